@@ -1 +1 @@
-"""Column expressions. They all run in the JVM, on tables and streams alike."""
+"""Column expressions, which run in the JVM on tables and streams alike, and matrix helpers."""

@@ -23,10 +23,11 @@ class StatusArchive:
         schema = f"{SCHEMAS['statuses']}, deleted boolean, received_at timestamp, line_id long"
         self._table = KeyedTable(spark, path, schema, ["status_id"])
 
-    def load(self, statuses: DataFrame) -> None:
-        """Store a table of statuses, each once."""
-        once = drop_redeliveries(statuses, *STATUS_COLUMNS[1:])
-        self._table.upsert(once.withColumn("deleted", F.lit(False)))
+    def start_from(self, statuses: DataFrame) -> None:
+        """Fill a new archive with ``statuses``, each once. An existing one stays as it is."""
+        if self._table.is_new():
+            once = drop_redeliveries(statuses, *STATUS_COLUMNS[1:])
+            self._table.upsert(once.withColumn("deleted", F.lit(False)))
 
     def merge(self, lines: DataFrame) -> None:
         """Apply a capture: its last line for a status replaces the row, and a delete is final."""
@@ -61,7 +62,7 @@ def _changes(lines: DataFrame) -> DataFrame:
 
 
 def score_archive(statuses: DataFrame, model_path: str, output: str) -> DataFrame:
-    """Label each status once with a saved model, replacing those days in the table at ``output``."""
+    """Label each status once with a saved model. Replaces their days in the table ``output``."""
     spark = statuses.sparkSession
     predictions = WordModel.load(spark, model_path).predict(statuses)
     once = drop_redeliveries(predictions, "ts", "predicted", "log_odds")

@@ -7,7 +7,7 @@ from moodmill.operators.lexicon import Lexicon, lexicon_entries, unpivot_polarit
 from moodmill.operators.series import chart_series, windowed_polarity
 from moodmill.sources.text_files import read_lexicon
 from moodmill.sources.topics import DEFAULT_TOPIC, open_log
-from moodmill.streaming.counts import count_history, stream_polarity
+from moodmill.streaming.counts import count_history, stream_polarity, write_count_history
 from moodmill.streaming.runner import RunOptions
 from moodmill.workspace import cached, store
 
@@ -31,15 +31,20 @@ def count_polarity(
     duration: float | None = DEFAULT_DURATION_SECONDS,
     follow: bool = False,
     lateness: str | None = None,
+    by_arrival: bool = False,
 ) -> DataFrame:
     """Count the listed words in a topic of the log at ``source``, and return the history.
 
-    The job stops after ``duration`` seconds, or sooner at the end of the input unless it is to
-    ``follow`` the log. Run it with the same ``output`` to resume.
+    Messages count in the 10-second window of their timestamp, or ``by_arrival`` in the batch that
+    consumes them. The job stops after ``duration`` seconds, or sooner at the end of the input
+    unless it is to ``follow`` the log. Run it with the same ``output`` to resume.
     """
     lexicon = Lexicon(read_lexicon(spark, positive_path, negative_path))
     messages = open_log(source).read_message_stream(spark, topic)
-    return stream_polarity(messages, lexicon, output, RunOptions(follow, duration), lateness)
+    options = RunOptions(follow, duration)
+    if by_arrival:
+        return write_count_history(messages, lexicon, output, options)
+    return stream_polarity(messages, lexicon, output, options, lateness)
 
 
 def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> DataFrame:

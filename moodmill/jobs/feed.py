@@ -9,8 +9,8 @@ from moodmill.functions.instants import utc_day
 from moodmill.operators.feed import STATUS_COLUMNS, holds_status, parse_feed
 from moodmill.operators.geo import WORLD, Box
 from moodmill.operators.statuses import ENGLISH
-from moodmill.sources.tables import SCHEMAS, stream_files
-from moodmill.sources.topics import DEFAULT_TOPIC, FolderLog, open_log
+from moodmill.sources.feed_capture import stream_feed_lines
+from moodmill.sources.topics import DEFAULT_TOPIC, open_log
 from moodmill.streaming.ingest import ingest_statuses
 from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions
 from moodmill.workspace import store
@@ -25,16 +25,14 @@ def ingest_feed(
     box: Box = WORLD,
     topic: str = DEFAULT_TOPIC,
     options: RunOptions = UNTIL_CAUGHT_UP,
+    capture_format: str = "parquet",
 ) -> None:
     """Stream the feed lines at ``source`` and publish the wanted texts to the log at ``sink``.
 
     ``output`` holds the checkpoint and the quarantine; use it again to resume.
     """
-    log = open_log(sink)
-    if isinstance(log, FolderLog):
-        log.create(spark)
-    lines = stream_files(spark, source, SCHEMAS["feed_lines"])
-    ingest_statuses(lines, log, output, languages, box, topic, options)
+    lines = stream_feed_lines(spark, source, capture_format)
+    ingest_statuses(lines, open_log(sink), output, languages, box, topic, options)
 
 
 def split_capture(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:

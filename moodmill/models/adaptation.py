@@ -13,7 +13,7 @@ from moodmill.models.word_model import WordModel
 from moodmill.operators.lexicon import Lexicon, score_lexicon
 from moodmill.operators.statuses import drop_redeliveries
 from moodmill.operators.vocabulary import Vocabulary, count_patterns, vectorize_binary
-from moodmill.operators.word_counts import ClassSizes
+from moodmill.operators.word_counts import ClassSizes, class_totals
 from moodmill.workspace import cached, materialize
 
 # Numbers that no word has. Counted along with the words, they yield totals in the same pass.
@@ -36,12 +36,8 @@ def weak_labels(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def _refit(start: WordModel, confident: DataFrame) -> Refit:
     """Add the counted patterns in ``confident`` to the training counts of ``start``."""
-    per_class = [
-        F.sum(F.when(F.col("predicted") == label, F.col("n_docs")).otherwise(0)).alias(label)
-        for label in LABELS
-    ]
     words = confident.withColumn("idx", F.explode(F.array_append("present", EVERY_STATUS)))
-    with cached(words.groupBy("idx").agg(*per_class)) as extra:
+    with cached(words.groupBy("idx").agg(*class_totals("predicted", "n_docs"))) as extra:
         totals = extra.where(F.col("idx") == EVERY_STATUS).select(*LABELS).collect()
         added = ClassSizes(*totals[0]) if totals else ClassSizes(0, 0)
         counts = [(F.col(f"{c}_df") + F.zeroifnull(c)).alias(f"{c}_df") for c in LABELS]
@@ -76,7 +72,7 @@ def vocabulary_drift(statuses: DataFrame, vocabulary: Vocabulary, sizes: ClassSi
     features = drop_redeliveries(vectorize_binary(statuses, vocabulary), hour_start(), "present")
     marks = F.when(F.size("present") > 0, F.col("present")).otherwise(F.lit([FEATURELESS]))
     idx, count = F.col("idx"), F.col("count")
-    words = features.select("hour_start", F.explode(F.array_append(marks, EVERY_STATUS)).alias("idx"))
+    words = features.withColumn("idx", F.explode(F.array_append(marks, EVERY_STATUS)))
     trained_share = (F.col("pos_df") + F.col("neg_df")) / max(sum(sizes), 1)
     correction = F.abs(count / F.col("n_statuses") - trained_share) - trained_share
     gaps = vocabulary.totals([trained_share])[0] + F.zeroifnull(F.sum(correction))

@@ -5,7 +5,7 @@ no pass over the documents of its own.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -89,19 +89,29 @@ class Variant(NamedTuple):
 
 
 def score_variants(
-    features: DataFrame, vocabulary: Vocabulary, variants: Sequence[Variant]
+    features: DataFrame,
+    vocabulary: Vocabulary,
+    variants: Sequence[Variant],
+    only: Column | None = None,
 ) -> DataFrame:
-    """Predict with all variants in one pass: a row per document and ``variant``, from 0."""
+    """Predict with several variants in one pass: a row per document and ``variant``, from 0.
 
-    def per_variant(weight) -> list[Column]:
+    With ``only``, each document is scored by just the variant of that number.
+    """
+
+    def terms(weight: Callable) -> list[Column]:
         return [F.when(uses, weight(counts, SMOOTHING)).otherwise(0.0) for counts, uses in variants]
 
-    absent = vocabulary.totals(per_variant(_absence_weight))
-    sums = {f"sum_{i}": weight for i, weight in enumerate(per_variant(_presence_weight))}
+    absent = vocabulary.totals(terms(_absence_weight))
+    sums = {f"sum_{number}": weight for number, weight in enumerate(terms(_presence_weight))}
     log_odds = [
         F.col(name) + (_log_prior_odds(variant.counts.sizes) + all_absent)
         for name, variant, all_absent in zip(sums, variants, absent)
     ]
-    each = F.posexplode(F.array(*log_odds)).alias("variant", "log_odds")
-    scored = vocabulary.sum_present(features, sums).select(*features.columns, each)
+    if only is None:
+        chosen = [F.posexplode(F.array(*log_odds)).alias("variant", "log_odds")]
+    else:
+        own = F.coalesce(*(F.when(only == number, each) for number, each in enumerate(log_odds)))
+        chosen = [only.alias("variant"), own.alias("log_odds")]
+    scored = vocabulary.sum_present(features, sums).select(*features.columns, *chosen)
     return with_prediction(scored, F.col("log_odds"))

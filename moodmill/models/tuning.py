@@ -88,9 +88,10 @@ def cross_validate(
             counts = WordCounts(*map(F.col, pair), sizes.require_both())
             variants.append(Variant(counts, rule.admits(counts)))
         vocabulary, vocabulary_size = _words_of_any(variants, frequencies, stop_words)
-    predictions = score_variants(vectorize_binary(docs, vocabulary), vocabulary, variants)
-    results = variant_accuracy(predictions.where(F.col("variant") == F.col("fold")), folds)
-    return results.withColumn("vocabulary_size", vocabulary_size).withColumnRenamed("variant", "fold")
+    features = vectorize_binary(docs, vocabulary)
+    predictions = score_variants(features, vocabulary, variants, only=F.col("fold"))
+    results = variant_accuracy(predictions, folds).withColumn("vocabulary_size", vocabulary_size)
+    return results.withColumnRenamed("variant", "fold")
 
 
 def sweep_rules(
@@ -112,7 +113,9 @@ def corpus_patterns(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return materialize(count_patterns(features, "split", "label"), "patterns")
 
 
-def sweep_penalties(corpus: DataFrame, stop_words: DataFrame, penalties: Sequence[int]) -> DataFrame:
+def sweep_penalties(
+    corpus: DataFrame, stop_words: DataFrame, penalties: Sequence[int]
+) -> DataFrame:
     """Per ``penalty``, the mean log loss of logistic regression on each split."""
     vocabulary, sizes = select_vocabulary(training(corpus), stop_words)
     patterns = corpus_patterns(corpus, vocabulary)

@@ -54,7 +54,7 @@ def activity_slots(parts: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     """Summarise each author's statuses, scored in parts, per clock slot of ``gap`` seconds.
 
     No pause inside a slot can exceed ``gap``, so a slot never spans two sessions. Unlike a
-    session, a slot is a fixed key: it combines before the shuffle and a late status just updates it.
+    session, a slot is a fixed key: it combines before the shuffle and a late status updates it.
     """
     slots = parts.groupBy("user_id", F.window("ts", f"{gap} seconds")).agg(
         F.min("ts").alias("first_ts"),

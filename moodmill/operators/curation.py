@@ -51,7 +51,7 @@ def candidate_words(
     statuses: DataFrame, lines: DataFrame, stop_words: DataFrame, min_statuses: int = 5
 ) -> DataFrame:
     """Unlisted words with their ``lean``: how much likelier they are in a positive status."""
-    texts = drop_redeliveries(statuses, "text").select(message_pieces(F.col("text")).alias("pieces"))
+    texts = drop_redeliveries(statuses, "text").withColumn("pieces", message_pieces(F.col("text")))
     polar = Lexicon(lines).score_tokens(texts, F.col("pieces")).where(is_polar())
     counts = count_documents(polar.withColumn("label", lexicon_label()), F.col("pieces"))
     n_positive, n_negative = F.col("pos_df"), F.col("neg_df")
@@ -64,6 +64,28 @@ def candidate_words(
     )
 
 
+def _graph_words(
+    mentions: DataFrame, lines: DataFrame, stop_words: DataFrame, least: int
+) -> DataFrame:
+    """The content words in at least ``least`` statuses, with an id and any ``anchor`` score."""
+    counts = mentions.groupBy("word").agg(F.count("*").alias("n_statuses"))
+    common = content_words(counts.where(F.col("n_statuses") >= least), stop_words)
+    anchor = (F.col("polarity") == "positive").cast("double").alias("anchor")
+    words = common.join(unambiguous_entries(lines).select("word", anchor), "word", "left")
+    return materialize(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
+
+
+def _spread_scores(links: DataFrame, scores: DataFrame, score_bytes: int) -> DataFrame:
+    """One iteration: statuses take the mean of their words, then words that of their statuses."""
+    status_score = F.avg(F.coalesce("anchor", "score")).over(Window.partitionBy("status_id"))
+    return (
+        lookup_join(links, scores, ["word_id"], score_bytes)
+        .withColumn("score", status_score)
+        .groupBy("word_id")
+        .agg(F.max("anchor").alias("anchor"), F.avg("score").alias("score"))
+    )
+
+
 def propagate_polarity(
     statuses: DataFrame,
     lines: DataFrame,
@@ -73,35 +95,24 @@ def propagate_polarity(
 ) -> DataFrame:
     """Score unlisted words from 0 to 1 by spreading polarity through the statuses they share.
 
-    Words in exactly one list are anchors, held at 1 or 0. In each iteration a status takes the
-    mean of its words, and then every other word takes the mean of its statuses. The links between
-    statuses and words are partitioned by status once; an iteration then brings the word scores to
-    them and shuffles only each task's sums per word.
+    Words in exactly one list are anchors, held at 1 or 0. The links between statuses and words
+    stay partitioned by status. While the scores are small enough to broadcast, an iteration
+    shuffles nothing but each task's sums per word.
     """
-    tokens = F.explode(tokenize_message(F.col("text"))).alias("word")
-    texts = drop_redeliveries(statuses, "text")
-    anchor = (F.col("polarity") == "positive").cast("double").alias("anchor")
-    counts = texts.select(tokens).groupBy("word").agg(F.count("*").alias("n_statuses"))
-    common = content_words(counts.where(F.col("n_statuses") >= min_statuses), stop_words)
-    words = common.join(unambiguous_entries(lines).select("word", anchor), "word", "left")
-    words = materialize(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
-    n_words, text_bytes = words.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-    score_bytes = n_words * WORD_ROW_BYTES
-
-    mentions = texts.select("status_id", tokens)
-    links = lookup_join(mentions, words, ["word"], score_bytes + (text_bytes or 0))
-    links = links.select("status_id", "word_id").repartition("status_id")
-    scores = words.select("word_id", "anchor", F.lit(NEUTRAL_SCORE).alias("score"))
-    status_score = F.avg(F.coalesce("anchor", "score")).over(Window.partitionBy("status_id"))
-    with cached(links.sortWithinPartitions("status_id")) as links:
-        for done in range(1, iterations + 1):
-            scores = (
-                lookup_join(links, scores, ["word_id"], score_bytes)
-                .withColumn("score", status_score)
-                .groupBy("word_id")
-                .agg(F.max("anchor").alias("anchor"), F.avg("score").alias("score"))
-            )
-            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores, "word-scores")
+    texts = statuses.select("status_id", "text").dropDuplicates(["status_id"])
+    tokenized = texts.select("status_id", tokenize_message(F.col("text")).alias("tokens"))
+    with cached(tokenized):
+        mentions = tokenized.select("status_id", F.explode("tokens").alias("word"))
+        words = _graph_words(mentions, lines, stop_words, min_statuses)
+        n_words, text_bytes = words.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
+        score_bytes = n_words * WORD_ROW_BYTES
+        links = lookup_join(mentions, words, ["word"], score_bytes + (text_bytes or 0))
+        links = links.select("status_id", "word_id").sortWithinPartitions("status_id")
+        scores = words.select("word_id", "anchor", F.lit(NEUTRAL_SCORE).alias("score"))
+        with cached(links):
+            for done in range(1, iterations + 1):
+                scores = _spread_scores(links, scores, score_bytes)
+                if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                    scores = materialize(scores, "word-scores")
     free = words.where(F.col("anchor").isNull())
     return free.join(scores.drop("anchor"), "word_id").select("word", "n_statuses", "score")

@@ -55,14 +55,18 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     status fields mean nothing.
     """
     record = F.col("record")
-    required = F.struct(
+    fields = F.struct(
         _integer(record["id"]).alias("status_id"),
         parse_zoned_timestamp(F.col("ts_text")).alias("ts"),
+        _integer(record["user_id"]).alias("user_id"),
         _string(record["text"]).alias("text"),
+        _string(record["lang"]).alias("lang"),
+        _number(record["lon"]).alias("lon"),
+        _number(record["lat"]).alias("lat"),
     )
     records = _with_record(lines).withColumn("ts_text", record["ts"].try_cast("string"))
-    typed = computed_once(records, "required", required).select("*", "required.*")
-    is_status = F.col("status_id").isNotNull() & F.col("ts").isNotNull() & F.col("text").isNotNull()
+    typed = computed_once(records, "fields", fields).select("*", "fields.*")
+    is_status = F.isnotnull("status_id") & F.isnotnull("ts") & F.isnotnull("text")
     has_notice_key = F.arrays_overlap(F.json_object_keys("payload"), F.lit(NOTICE_KEYS))
     kind = (
         F.when(is_status, "status")
@@ -70,19 +74,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
         .when(record.isNotNull() & has_notice_key, "notice")
         .otherwise("malformed")
     )
-    deleted_id = _integer(F.try_variant_get(record["delete"], "$.id", "variant"))
-    return typed.select(
-        *lines.columns,
-        kind.alias("kind"),
-        "status_id",
-        "ts",
-        _integer(record["user_id"]).alias("user_id"),
-        "text",
-        _string(record["lang"]).alias("lang"),
-        _number(record["lon"]).alias("lon"),
-        _number(record["lat"]).alias("lat"),
-        F.when(~is_status, deleted_id).alias("deleted_id"),
-    )
+    target = _integer(F.try_variant_get(record["delete"], "$.id", "variant"))
+    deleted_id = F.when(~is_status, target).alias("deleted_id")
+    return typed.select(*lines.columns, kind.alias("kind"), *STATUS_COLUMNS, deleted_id)
 
 
 def holds_status() -> Column:

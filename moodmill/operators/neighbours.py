@@ -5,11 +5,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.matrices import list_matrix
 from moodmill.operators.ordering import number_rows, top_per_group
 
 # Queries are broadcast in pages of this many vectors, each of which scans the candidates once.
@@ -19,7 +19,7 @@ FINALISTS = "query_no long, similar_word string, similarity double"
 
 
 def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    matrix = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1).astype(float)
+    matrix = list_matrix(embeddings).astype(float)
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
 
 

@@ -70,4 +70,5 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     shifts = ordered.groupBy("_block").agg((rows_before - F.min("_serial")).alias("_shift"))
     number = F.col("_serial") + F.col("_shift")
-    return ordered.join(shifts, "_block").select(*rows.columns, number.alias(name))
+    # There is one shift per shuffle partition, whatever the number of rows.
+    return ordered.join(F.broadcast(shifts), "_block").select(*rows.columns, number.alias(name))

@@ -44,7 +44,7 @@ def polarity_series(history: DataFrame) -> DataFrame:
 
 
 def batch_history_totals(history: DataFrame) -> DataFrame:
-    """Per polarity, the messages, hits and batches in a history by arrival; zeros if it is empty."""
+    """Per polarity, the messages, hits and batches in a history by arrival, even if none."""
     polarities = F.explode(F.lit(list(POLARITIES))).alias("polarity")
     both = history.sparkSession.range(1, numPartitions=1).select(polarities)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_messages", "hits")]

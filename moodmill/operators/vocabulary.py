@@ -107,6 +107,12 @@ def select_vocabulary(
         return Vocabulary.of(content_words(admitted, stop_words)), sizes
 
 
+def _count_vectorizer(spark: SparkSession, words: Sequence[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, without a JVM call for every word."""
+    array = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(words))
+    return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
+
+
 def vectorize_binary(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``present``, the ascending numbers of the vocabulary words in it."""
     # Short pieces need not be filtered out, as no vocabulary word equals one.
@@ -114,9 +120,9 @@ def vectorize_binary(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.inline_words is None:
         found = join_matches(cut, F.col("text"), vocabulary.table, "word", F.col("idx"), "present")
     elif vocabulary.inline_words:
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary.inline_words, "text", "present")
-        indices = F.unwrap_udt("present")["indices"]
-        found = computed_once(vectorizer.transform(cut), "present", indices)
+        vectorizer = _count_vectorizer(docs.sparkSession, vocabulary.inline_words)
+        vectors = vectorizer.setInputCol("text").setOutputCol("present").transform(cut)
+        found = computed_once(vectors, "present", F.unwrap_udt("present")["indices"])
     else:
         found = cut.withColumn("present", F.array().cast("array<int>"))
     return found.drop("text")

@@ -85,6 +85,11 @@ def _count_labels(suffix: str) -> list[Column]:
     return [F.count_if(F.col("label") == label).alias(label + suffix) for label in LABELS]
 
 
+def class_totals(label: str, value: str) -> list[Column]:
+    """The aggregates ``pos`` and ``neg``: the sum of ``value`` where ``label`` names that class."""
+    return [F.sum(F.when(F.col(label) == c, F.col(value)).otherwise(0)).alias(c) for c in LABELS]
+
+
 def class_sizes(docs: DataFrame) -> ClassSizes:
     """Count the documents of each class."""
     return ClassSizes(*docs.agg(*_count_labels("")).first())

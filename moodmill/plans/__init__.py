@@ -3,3 +3,16 @@
 A report that stores something does so in a new folder under ``spark.checkpoint.dir``. Where plain
 SQL can state a report's result, that SQL, in DuckDB's dialect, stands beside it for the tests.
 """
+
+REPORT_MODULES = (
+    "feed",
+    "messages",
+    "statuses",
+    "word_lists",
+    "features",
+    "classifiers",
+    "evaluation",
+    "unlabeled",
+    "embeddings",
+    "live",
+)

@@ -36,7 +36,8 @@ def bernoulli_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a table of the labels that a saved Naive Bayes model gives the test reviews."""
     model = WordModel.load(spark, saved(naive_bayes(spark, data_dir, "reviews")))
     predictions = model.predict(held_out(read_texts(spark, data_dir, "reviews")))
-    return materialize(predictions.select("doc_id", "label", "predicted", "log_odds"), "predictions")
+    labels = predictions.select("doc_id", "label", "predicted", "log_odds")
+    return materialize(labels, "predictions")
 
 
 BERNOULLI_PREDICTIONS_SQL = f"""
@@ -60,7 +61,7 @@ def logistic_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return _word_odds_ratios(spark, data_dir, penalize_intercept=False)
 
 
-def logistic_word_weights_penalized_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_weights_penalized_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same odds ratios when the intercept is penalised too, as LIBLINEAR's solver has it."""
     return _word_odds_ratios(spark, data_dir, penalize_intercept=True)
 

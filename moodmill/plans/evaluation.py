@@ -35,7 +35,7 @@ def _test_predictions(spark: SparkSession, data_dir: str, corpus: str) -> DataFr
 
 def cross_domain_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How Naive Bayes trained on each corpus does on the test documents of both."""
-    models = concurrently(spark, [partial(naive_bayes, spark, data_dir, name) for name in CORPORA])
+    models = concurrently(spark, *(partial(naive_bayes, spark, data_dir, name) for name in CORPORA))
     tests = {name: held_out(read_texts(spark, data_dir, name)) for name in CORPORA}
     results = {
         trained_on: union_by(
@@ -114,7 +114,8 @@ def naive_bayes_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROC_CURVE_SQL = f"""
 WITH {sql.naive_bayes(sql.REVIEWS)},
-tested AS (SELECT label, round(1000 * log_odds)::BIGINT AS score FROM predictions WHERE split = 'test'),
+tested AS (
+    SELECT label, round(1000 * log_odds)::BIGINT AS score FROM predictions WHERE split = 'test'),
 ranked AS (
     SELECT label, (rank() OVER (ORDER BY score) + count(*) OVER (ORDER BY score)) / 2 AS midrank
     FROM tested),

@@ -100,7 +100,7 @@ def _feature_words(
 
 def select_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select, number and save the feature words of each corpus."""
-    selected = concurrently(spark, [partial(_feature_words, spark, data_dir, c) for c in CORPORA])
+    selected = concurrently(spark, *(partial(_feature_words, spark, data_dir, c) for c in CORPORA))
     words = corpus.union_by("dataset", {c: each.table for c, each in zip(CORPORA, selected)})
     words = words.select("dataset", "word", "idx", "pos_df", "neg_df").hint("rebalance", "dataset")
     return materialize(words, "vocabularies", ["dataset"])

@@ -11,7 +11,7 @@ from moodmill.operators.series import polarity_series
 from moodmill.operators.sketches import delay_quantiles
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import word_lists
-from moodmill.sources.tables import read_table, read_texts, table_path
+from moodmill.sources.tables import read_texts, table_path
 from moodmill.sources.topics import FolderLog
 from moodmill.streaming.counts import stream_polarity
 from moodmill.workspace import new_folder
@@ -80,9 +80,9 @@ FROM parsed GROUP BY ALL"""
 
 
 def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive after the feed's new statuses, resent statuses and deletions have been applied."""
+    """The archive with the feed's new statuses, resent statuses and deletions applied."""
     archive = StatusArchive(spark, new_folder(spark, "archive"))
-    archive.load(read_texts(spark, data_dir, "statuses"))
+    archive.start_from(read_texts(spark, data_dir, "statuses"))
     archive.merge(read_texts(spark, data_dir, "feed_lines"))
     return archive.read()
 

@@ -28,7 +28,6 @@ def stream_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the English statuses that mention a followed keyword, and return what was sent."""
     folder = new_folder(spark, "keywords")
     log = FolderLog(f"{folder}/log")
-    log.create(spark)
     terms = read_table(spark, data_dir, "track_terms")
     ingest_keywords(stream_table(spark, data_dir, "statuses"), terms, log, f"{folder}/producer")
     return log.read_messages(spark, "status_id long, terms array<string>").select(
@@ -111,7 +110,8 @@ def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECODED_POSTS_SQL = """(
-    SELECT ts, try(decode(msg_value)) AS text FROM messages WHERE topic = 'posts' AND ts IS NOT NULL)"""
+    SELECT ts, try(decode(msg_value)) AS text
+    FROM messages WHERE topic = 'posts' AND ts IS NOT NULL)"""
 PREDICTED_WINDOWS_SQL = f"""
 WITH {sql.naive_bayes(sql.posts_and(DECODED_POSTS_SQL))}
 SELECT {sql.WINDOW_START} AS window_start, count(text) FILTER (predicted = 'pos') AS n_pos,

@@ -33,9 +33,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Scan the Parquet at ``path`` with the schema of the table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table ``name`` of a data folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return read_path(spark, table_path(data_dir, name), name)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

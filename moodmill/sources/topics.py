@@ -67,6 +67,9 @@ class KafkaLog:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka_records(reader.option("subscribe", topic).load())
 
+    def create(self, spark: SparkSession) -> None:
+        """Topics are created on the brokers, so there is nothing to do."""
+
     def write_messages(self, messages: DataFrame, batch_name: str) -> None:
         writer = to_kafka_records(messages, batch_name).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).save()

@@ -23,6 +23,8 @@ from moodmill.sources.tables import SCHEMAS
 from moodmill.streaming.runner import LARGE_STATE, UNTIL_CAUGHT_UP, RunOptions, run_stream
 
 VERDICTS = (*LABELS, "unreadable")
+WINDOW_SCHEMA = "window_start timestamp, n_pos long, n_neg long, n_unreadable long"
+WORD_COUNT_SCHEMA = "word string, pos_df long, neg_df long"
 
 
 def unreadable_messages(spark: SparkSession, output: str) -> BatchLog:
@@ -30,6 +32,23 @@ def unreadable_messages(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/unreadable", SCHEMAS["messages"])
 
 
+def _verdict_rows(decoded: DataFrame, model: WordModel) -> DataFrame:
+    """For each message, its window and a 1 in the counter of its verdict."""
+    window_start = period_start(F.col("ts"), INTERVAL_SECONDS).alias("window_start")
+    predictions = model.predict(decoded.select(window_start, "text", F.isnull("text").alias("bad")))
+    verdict = F.when(F.col("bad"), "unreadable").otherwise(F.col("predicted"))
+    ones = [(verdict == name).cast("long").alias(f"n_{name}") for name in VERDICTS]
+    return predictions.select("window_start", *ones)
+
+
+def _add_to_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The counters of the windows that ``new`` has rows for, with those rows added."""
+    sums = [F.sum(f"n_{name}").alias(f"n_{name}") for name in VERDICTS]
+    both = stored.unionByName(new.withColumn("changed", F.lit(True)), allowMissingColumns=True)
+    totals = both.groupBy("window_start").agg(F.max("changed").alias("changed"), *sums)
+    return totals.where("changed").drop("changed")
+
+
 def stream_predictions(
     messages: DataFrame, model_path: str, output: str, options: RunOptions = UNTIL_CAUGHT_UP
 ) -> DataFrame:
@@ -41,22 +60,13 @@ def stream_predictions(
     spark = messages.sparkSession
     model = WordModel.load(spark, model_path)
     set_aside = unreadable_messages(spark, output)
-    counters = [f"n_{verdict}" for verdict in VERDICTS]
-    schema = "window_start timestamp, " + ", ".join(f"{name} long" for name in counters)
-    table = KeyedTable(spark, f"{output}/windows", schema, ["window_start"])
-    text = F.try_validate_utf8(F.col("msg_value").cast("string")).alias("text")
-    window_start = period_start(F.col("ts"), INTERVAL_SECONDS).alias("window_start")
-    verdict = F.when(F.col("readable"), F.col("predicted")).otherwise("unreadable")
+    table = KeyedTable(spark, f"{output}/windows", WINDOW_SCHEMA, ["window_start"])
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
 
     def record(batch: DataFrame, batch_id: int) -> None:
         set_aside.append(batch.where(text.isNull()), batch_id)
-        predictions = model.predict(batch.select(window_start, text, text.isNotNull().alias("readable")))
-        new = predictions.select("window_start", *((verdict == v).cast("long") for v in VERDICTS))
-        both = table.read().withColumn("new", F.lit(False)).union(new.withColumn("new", F.lit(True)))
-        totals = both.groupBy("window_start").agg(
-            F.max("new").alias("changed"), *(F.sum(name).alias(name) for name in counters)
-        )
-        table.upsert(totals.where("changed").drop("changed"), batch_id)
+        verdicts = _verdict_rows(batch.withColumn("text", text), model)
+        table.upsert(_add_to_windows(table.read(), verdicts), batch_id)
 
     run_stream(messages.where(F.col("ts").isNotNull()), output, record, options)
     return table.read()
@@ -83,7 +93,7 @@ def stream_naive_bayes(
     """
     spark = train.sparkSession
     columns = ["word", "pos_df", "neg_df"]
-    counts = KeyedTable(spark, f"{output}/counts", "word string, pos_df long, neg_df long", ["word"])
+    counts = KeyedTable(spark, f"{output}/counts", WORD_COUNT_SCHEMA, ["word"])
 
     def record(changed_words: DataFrame, batch_id: int) -> None:
         candidates = counts.upsert(changed_words, batch_id)

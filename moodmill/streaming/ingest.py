@@ -40,6 +40,7 @@ def ingest_statuses(
     A message carries its line's number as the offset and its arrival as the time. Lines that are
     not statuses go to the quarantine under ``output``; a failed write stops the job.
     """
+    sink.create(lines.sparkSession)
     set_aside = quarantine(lines.sparkSession, output)
     wanted = ~holds_status() | (line_outcome(languages, box) == "published")
     body = F.when(holds_status(), F.col("text")).otherwise(F.col("payload")).alias("payload")
@@ -67,6 +68,7 @@ def ingest_keywords(
 
     In a folder log, each message also keeps its ``status_id`` and the ``terms`` that matched.
     """
+    sink.create(statuses.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         messages = encode_messages(filter_keywords(batch, track_terms), topic)

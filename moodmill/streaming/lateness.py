@@ -14,6 +14,7 @@ from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream
 
 # A shard is divided between tasks in runs of 2**16 offsets.
 OFFSET_BLOCK_BITS = 16
+POSITION = ("shard_id", "msg_offset", "ts")
 LATE_SCHEMA = (
     "shard_id long, msg_offset long, ts timestamp, behind_us long, positive long, negative long"
 )
@@ -22,7 +23,7 @@ PROGRESS_SCHEMA = "shard_id long, last_offset long, newest_ts timestamp, went_ba
 
 def _advance(progress: DataFrame, batch: DataFrame) -> DataFrame:
     """Each shard's last offset and greatest time once ``batch`` has been consumed."""
-    rows = batch.select("shard_id", "msg_offset", "ts").unionByName(progress, True)
+    rows = batch.select(*POSITION).unionByName(progress, allowMissingColumns=True)
     return rows.groupBy("shard_id").agg(
         F.max(F.coalesce("msg_offset", "last_offset")).alias("last_offset"),
         F.max(F.coalesce("ts", "newest_ts")).alias("newest_ts"),
@@ -32,10 +33,12 @@ def _advance(progress: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _late_in_batch(batch: DataFrame, progress: DataFrame, seconds: int) -> DataFrame:
     """The messages more than ``seconds`` behind an earlier one, of this batch or any before."""
+    # Each shard's progress joins the batch as one more message, ahead of all the others.
+    so_far = progress.select("shard_id", "last_offset", "newest_ts").toDF(*POSITION)
+    rows = batch.unionByName(so_far, allowMissingColumns=True)
     block = F.shiftright("msg_offset", OFFSET_BLOCK_BITS)
-    ordered = preceding_max(batch, ["shard_id"], block, ["msg_offset"], "ts", "newest_in_batch")
-    behind = F.unix_micros(F.greatest("newest_in_batch", "newest_ts")) - F.unix_micros("ts")
-    measured = ordered.join(progress, "shard_id", "left").withColumn("behind_us", behind)
+    ordered = preceding_max(rows, ["shard_id"], block, ["msg_offset"], "ts", "newest_ts")
+    measured = ordered.withColumn("behind_us", F.unix_micros("newest_ts") - F.unix_micros("ts"))
     return measured.where(F.col("behind_us") > seconds * MICROS)
 
 
@@ -61,8 +64,8 @@ def stream_late_messages(
         if rewound:
             raise OutOfOrderError(f"Batch {batch_id} goes back in shard {rewound.shard_id}.")
         scored = score_lexicon(_late_in_batch(batch, before, seconds), lexicon, "msg_value")
-        late.append(scored.select("shard_id", "msg_offset", "ts", "behind_us", *POLARITIES), batch_id)
+        late.append(scored.select(*POSITION, "behind_us", *POLARITIES), batch_id)
 
     timed = messages.where(F.col("ts").isNotNull())
-    run_stream(timed.select("shard_id", "msg_offset", "ts", "msg_value"), output, record, options)
+    run_stream(timed.select(*POSITION, "msg_value"), output, record, options)
     return late.read().drop("batch_id")

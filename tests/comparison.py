@@ -21,9 +21,11 @@ def run_sql(data_dir, sql):
 
 def _plain(table):
     """The column types and the sorted rows, with timestamps as numbers."""
-    is_time = [pa.types.is_timestamp(field.type) for field in table.schema]
-    types = ["timestamp" if time else str(field.type) for time, field in zip(is_time, table.schema)]
-    columns = [column.cast("int64") if time else column for time, column in zip(is_time, table.columns)]
+    types, columns = [], []
+    for column in table.columns:
+        is_time = pa.types.is_timestamp(column.type)
+        types.append("timestamp" if is_time else str(column.type))
+        columns.append(column.cast("int64") if is_time else column)
 
     def order(row):
         return [repr(value) for value in sorted(row, key=lambda value: isinstance(value, float))]
