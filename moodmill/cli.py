@@ -97,6 +97,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.start_from:
         target.start_from(read_path(spark, args.start_from, "statuses"))
     target.merge(read_path(spark, args.capture, "feed_lines"))
+    if args.compact:
+        target.compact()
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -148,6 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     merge = command(_merge)
     merge.add_argument("capture", help="a table of feed lines")
     merge.add_argument("--start-from", help="a table of statuses to fill a new archive with")
+    merge.add_argument("--compact", action="store_true", help="rewrite it for faster reading")
 
     report = command(_report)
     report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="%(choices)s")

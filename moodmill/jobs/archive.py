@@ -40,6 +40,10 @@ class StatusArchive:
             if changes.count():
                 self._table.upsert(changes)
 
+    def compact(self) -> None:
+        """Fold the merges into the stored rows. Until then, every read joins the two."""
+        self._table.compact()
+
     def read(self) -> DataFrame:
         """The statuses, with their ``origin``: ``feed`` if a line supplied the row."""
         origin = F.when(F.col("line_id").isNull(), "archive").otherwise("feed").alias("origin")

@@ -4,10 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.operators.lexicon import Lexicon, lexicon_entries, unpivot_polarity
-from moodmill.operators.series import chart_series, windowed_polarity
+from moodmill.operators.series import chart_series, chart_series_by_arrival, windowed_polarity
+from moodmill.sources.filesystem import Location
 from moodmill.sources.text_files import read_lexicon
 from moodmill.sources.topics import DEFAULT_TOPIC, open_log
-from moodmill.streaming.counts import count_history, stream_polarity, write_count_history
+from moodmill.streaming.counts import (
+    arrival_history,
+    count_history,
+    stream_polarity,
+    write_count_history,
+)
 from moodmill.streaming.runner import RunOptions
 from moodmill.workspace import cached, store
 
@@ -52,6 +58,8 @@ def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> Data
 
     Only missing or wrong counts are written, so a second run changes nothing. A corrected row
     keeps its first count as ``hits_before``. The table must hold all messages of its windows.
+    Stop any stream on this history first. If it is resumed, a late message will rewrite its window
+    from the stream's own counts.
     """
     history = count_history(messages.sparkSession, output)
     counts = unpivot_polarity(windowed_polarity(messages, lexicon))
@@ -72,5 +80,10 @@ def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> Data
 
 
 def export_chart_series(spark: SparkSession, counted: str, output: str) -> DataFrame:
-    """Write the two series of the history under ``counted`` to a folder for charting."""
+    """Write the series of the history under ``counted``, by window or by batch, for charting."""
+    if not Location(spark, counted).exists():
+        raise FileNotFoundError(f"There is no count history under {counted}.")
+    by_arrival = arrival_history(spark, counted)
+    if Location(spark, by_arrival.path).exists():
+        return store(chart_series_by_arrival(by_arrival.read()), output)
     return store(chart_series(count_history(spark, counted).read()), output)

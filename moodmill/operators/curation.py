@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.polarity import is_polar, lexicon_label
-from moodmill.functions.text import message_pieces, tokenize_message
+from moodmill.functions.polarity import POLARITIES, is_polar, lexicon_label, summed_hits
+from moodmill.functions.text import ascii_text, message_pieces, tokenize_message
 from moodmill.operators.evaluation import confusion_counts
 from moodmill.operators.lexicon import Lexicon, lexicon_entries, score_lexicon, unambiguous_entries
 from moodmill.operators.lookup import lookup_join
-from moodmill.operators.statuses import drop_redeliveries
+from moodmill.operators.statuses import drop_redeliveries, score_statuses
 from moodmill.operators.word_counts import (
     EVERY_DOCUMENT,
     class_sizes,
@@ -18,6 +18,8 @@ from moodmill.operators.word_counts import (
 )
 from moodmill.workspace import cached, materialize
 
+# White space and sentence punctuation. Hyphens, apostrophes, # and @ belong to their words.
+WORD_BOUNDARY = r'[\s.,;:!?"()]+'
 NEUTRAL_SCORE = 0.5
 # What a row of a joined word table takes in memory, apart from the word.
 WORD_ROW_BYTES = 64
@@ -47,6 +49,31 @@ def audit_entries(lines: DataFrame, docs: DataFrame) -> DataFrame:
     return entries.fillna(0).withColumn("verdict", verdict)
 
 
+def missed_hits(messages: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per listed word, the messages that it ``hits`` and those in which it is ``missed``.
+
+    A word is missed where it occurs only with punctuation or a line break attached.
+    """
+    bare_words = F.split(F.lower(ascii_text(F.col("msg_value"))), WORD_BOUNDARY)
+    counted = score_lexicon(messages, lexicon, "msg_value").select("msg_value", "hit_words")
+    both = lexicon.score_tokens(counted.withColumnRenamed("hit_words", "counted"), bare_words)
+    words = both.withColumn("word", F.explode(F.array_union("counted", "hit_words")))
+    is_hit = F.array_contains("counted", F.col("word"))
+    return words.groupBy("word").agg(
+        F.count_if(is_hit).alias("hits"), F.count_if(~is_hit).alias("missed")
+    )
+
+
+def coverage_by_language(statuses: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Per language tag, its statuses, their hits and the share of them that have any."""
+    has_hits = (F.greatest(*POLARITIES) > 0).cast("int")
+    return (
+        score_statuses(statuses, lexicon, "lang")
+        .groupBy("lang")
+        .agg(F.count("*").alias("n_statuses"), *summed_hits(), F.avg(has_hits).alias("hit_share"))
+    )
+
+
 def candidate_words(
     statuses: DataFrame, lines: DataFrame, stop_words: DataFrame, min_statuses: int = 5
 ) -> DataFrame:

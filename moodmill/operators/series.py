@@ -1,6 +1,6 @@
 """Polarity over time. Messages are reduced to windows first; the rest works on those."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.instants import DAY, HOUR, MINUTE, period_number, period_start
@@ -34,13 +34,13 @@ def windowed_polarity(
     return sum_windows(lexicon.score_in_parts(timed, "msg_value"), seconds, slide)
 
 
-def polarity_series(history: DataFrame) -> DataFrame:
-    """Turn a history's two rows per window into one, with a column for each polarity."""
+def polarity_series(history: DataFrame, by: str = "window_start") -> DataFrame:
+    """Turn a history's two rows per window or batch into one, with a column for each polarity."""
     hits = [
         F.sum(F.when(F.col("polarity") == p, F.col("hits")).otherwise(0)).alias(p)
         for p in POLARITIES
     ]
-    return history.groupBy("window_start").agg(F.max("n_messages").alias("n_messages"), *hits)
+    return history.groupBy(by).agg(F.max("n_messages").alias("n_messages"), *hits)
 
 
 def batch_history_totals(history: DataFrame) -> DataFrame:
@@ -57,29 +57,32 @@ def series_peak(series: DataFrame) -> DataFrame:
     return series.agg(F.max(F.greatest(*POLARITIES)).alias("peak"))
 
 
-def number_time_steps(series: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
-    """Give every window from the first to the last a ``step``, and the empty ones zeros.
+def number_time_steps(series: DataFrame, tick: Column) -> DataFrame:
+    """Give every whole ``tick`` from the first to the last a ``step``, and the missing ones zeros.
 
-    Steps are computed from the clock and generated in parallel, so nothing is sorted.
+    Steps are computed from the ticks and generated in parallel, so nothing is sorted.
     """
-    numbered = series.withColumn("id", period_number(F.col("window_start"), seconds))
-    first, last = numbered.agg(F.min("id"), F.max("id")).first()
+    ticked = series.withColumn("tick", tick)
+    first, last = ticked.agg(F.min("tick"), F.max("tick")).first()
     start, end = (0, 0) if first is None else (first, last + 1)
-    return (
-        series.sparkSession.range(start, end)
-        .join(numbered, "id", "left")
-        .select(
-            (F.col("id") - start).alias("step"),
-            F.timestamp_seconds(F.col("id") * seconds).alias("window_start"),
-            *(F.coalesce(p, F.lit(0)).alias(p) for p in POLARITIES),
-        )
-    )
+    every_tick = series.sparkSession.range(start, end).toDF("tick").join(ticked, "tick", "left")
+    return every_tick.select((F.col("tick") - start).alias("step"), "tick", *POLARITIES).fillna(0)
 
 
 def chart_series(history: DataFrame, seconds: int = INTERVAL_SECONDS) -> DataFrame:
-    """All that a chart of the history needs: both series by time step, and their ``peak``."""
+    """All that a chart of a history by window needs: both series by step, and their ``peak``."""
     series = polarity_series(history)
-    return number_time_steps(series, seconds).withColumn("peak", series_peak(series).scalar())
+    steps = number_time_steps(series, period_number(F.col("window_start"), seconds))
+    window_start = F.timestamp_seconds(F.col("tick") * seconds).alias("window_start")
+    chart = steps.select("step", window_start, *POLARITIES)
+    return chart.withColumn("peak", series_peak(series).scalar())
+
+
+def chart_series_by_arrival(history: DataFrame) -> DataFrame:
+    """The same for a history by batch, in which every batch is a step."""
+    series = polarity_series(history, "batch_id")
+    chart = number_time_steps(series, F.col("batch_id")).withColumnRenamed("tick", "batch_id")
+    return chart.withColumn("peak", series_peak(series).scalar())
 
 
 def running_totals(series: DataFrame) -> DataFrame:

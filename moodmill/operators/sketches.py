@@ -48,6 +48,7 @@ def vocabulary_sizes(docs: DataFrame, datasets: Sequence[str], overall: str) ->
     tokens = docs.select("dataset", F.explode(document_pieces(F.col("text"))).alias("token"))
     sketches = (
         tokens.where(is_document_token(F.col("token")))
+        .select("dataset", F.xxhash64("token").alias("token"))
         .groupBy("dataset")
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("token", SKETCH_BITS).alias("sketch"))
         .withColumn("dataset", F.explode(F.array("dataset", F.lit(overall))))

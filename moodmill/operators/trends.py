@@ -7,8 +7,12 @@ from moodmill.functions.instants import HOUR, hour_start, period_number
 from moodmill.functions.polarity import POLARITIES, is_polar, mood, summed_hits
 from moodmill.functions.text import is_hashtag, message_pieces
 from moodmill.operators.lexicon import Lexicon, score_lexicon
+from moodmill.operators.lookup import lookup_join
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.statuses import drop_redeliveries, with_mentions
+from moodmill.workspace import materialize
+
+WINNER_ROW_BYTES = 80
 
 
 def top_lexicon_words(messages: DataFrame, lines: DataFrame, k: int = 10) -> DataFrame:
@@ -67,5 +71,7 @@ def most_polar_statuses(statuses: DataFrame, lexicon: Lexicon, k: int = 5) -> Da
     polar = score_lexicon(statuses, lexicon).where(is_polar())
     entrants = drop_redeliveries(polar, hour_start(), mood(), margin)
     top = top_per_group(entrants, ["hour_start", "mood"], [F.desc("margin"), "status_id"], k)
-    with_text = statuses.select("status_id", "text").join(top, "status_id")
+    winners = materialize(top, "winners")
+    texts = statuses.select("status_id", "text")
+    with_text = lookup_join(texts, winners, ["status_id"], winners.count() * WINNER_ROW_BYTES)
     return with_text.select("hour_start", "mood", "place", "status_id", "margin", "text").distinct()

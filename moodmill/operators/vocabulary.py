@@ -97,19 +97,26 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.table({"word": words}))
 
 
-def select_vocabulary(
-    train: DataFrame, stop_words: DataFrame, rule: SelectionRule = DEFAULT_RULE
+def vocabulary_from_counts(
+    frequencies: DataFrame, stop_words: DataFrame | None, rule: SelectionRule
 ) -> tuple[Vocabulary, ClassSizes]:
-    """The words that ``rule`` admits, with their counts, and the class sizes, in one scan."""
-    with cached(word_frequencies(train)) as frequencies:
+    """The counted words that ``rule`` admits, and the class sizes. Computes the counts once."""
+    with cached(frequencies):
         sizes = counted_sizes(frequencies)
         admitted = frequencies.where(rule.admits(WordCounts.plain(sizes)))
         return Vocabulary.of(content_words(admitted, stop_words)), sizes
 
 
-def _count_vectorizer(spark: SparkSession, words: Sequence[str]) -> CountVectorizerModel:
+def select_vocabulary(
+    train: DataFrame, stop_words: DataFrame, rule: SelectionRule = DEFAULT_RULE
+) -> tuple[Vocabulary, ClassSizes]:
+    """The feature words of ``train`` with their document counts, and its class sizes."""
+    return vocabulary_from_counts(word_frequencies(train), stop_words, rule)
+
+
+def count_vectorizer(spark: SparkSession, words: Sequence[str]) -> CountVectorizerModel:
     """Like ``CountVectorizerModel.from_vocabulary``, without a JVM call for every word."""
-    array = spark._jvm.java.util.regex.Pattern.compile(" ").split(" ".join(words))
+    array = spark._jvm.java.util.regex.Pattern.compile("\n").split("\n".join(words))
     return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
 
 
@@ -120,7 +127,7 @@ def vectorize_binary(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.inline_words is None:
         found = join_matches(cut, F.col("text"), vocabulary.table, "word", F.col("idx"), "present")
     elif vocabulary.inline_words:
-        vectorizer = _count_vectorizer(docs.sparkSession, vocabulary.inline_words)
+        vectorizer = count_vectorizer(docs.sparkSession, vocabulary.inline_words)
         vectors = vectorizer.setInputCol("text").setOutputCol("present").transform(cut)
         found = computed_once(vectors, "present", F.unwrap_udt("present")["indices"])
     else:

@@ -114,9 +114,10 @@ def counted_sizes(frequencies: DataFrame) -> ClassSizes:
     return ClassSizes(*totals[0]) if totals else ClassSizes(0, 0)
 
 
-def content_words(frequencies: DataFrame, stop_words: DataFrame) -> DataFrame:
+def content_words(frequencies: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """The counted words that are not stop words."""
-    return frequencies.where(F.col("word") != EVERY_DOCUMENT).join(stop_words, "word", "left_anti")
+    words = frequencies.where(F.col("word") != EVERY_DOCUMENT)
+    return words if stop_words is None else words.join(stop_words, "word", "left_anti")
 
 
 def class_document_frequency(

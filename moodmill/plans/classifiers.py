@@ -48,7 +48,8 @@ SELECT doc_id, label, predicted, log_odds FROM predictions WHERE split = 'test'"
 def _word_odds_ratios(spark: SparkSession, data_dir: str, penalize_intercept: bool) -> DataFrame:
     train = training(read_texts(spark, data_dir, "reviews"))
     vocabulary, sizes = select_vocabulary(train, read_table(spark, data_dir, "stop_words"))
-    patterns = count_patterns(vectorize_binary(train, vocabulary), "label")
+    sizes.require_both()
+    patterns = count_patterns(vectorize_binary(train, vocabulary.require_words()), "label")
     (model,) = fit_word_logistic(patterns, vocabulary, sizes, penalize_intercept=penalize_intercept)
     model.save(new_folder(spark, "model"))
     intercept = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(model.bias))

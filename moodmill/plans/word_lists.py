@@ -6,12 +6,14 @@ from moodmill.operators.corpus import held_out, training, union_by
 from moodmill.operators.curation import (
     audit_entries,
     candidate_words,
+    coverage_by_language,
     lexicon_accuracy,
+    missed_hits,
     propagate_polarity,
 )
 from moodmill.operators.evaluation import OUTCOMES
 from moodmill.plans import sql_parts as sql
-from moodmill.plans.inputs import CORPORA, english_statuses, word_lists
+from moodmill.plans.inputs import CORPORA, english_statuses, post_messages, word_lists
 from moodmill.sources.tables import read_table, read_texts
 
 
@@ -54,6 +56,35 @@ SELECT word, polarity, pos_df, neg_df,
 FROM rated"""
 
 
+def missed_lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts each listed word loses to the rule that only a space ends a token."""
+    return missed_hits(post_messages(spark, data_dir), word_lists(spark, data_dir))
+
+
+MISSED_HITS_SQL = rf"""
+WITH {sql.SCORED_POSTS},
+bare AS (
+    SELECT tokens, string_split_regex(lower({sql.VALUE_AS_ASCII}), '[\x09-\x0D .,;:!?"()]') AS words
+    FROM tokenized)
+SELECT word, count(*) FILTER (word IN tokens) AS hits,
+    count(*) FILTER (word NOT IN tokens) AS missed
+FROM (SELECT tokens, unnest(list_distinct(tokens || words)) AS word FROM bare)
+WHERE word <> '' AND word IN (SELECT word FROM lexicon) GROUP BY ALL"""
+
+
+def lexicon_coverage_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often statuses of each language tag have hits: a sign of English under other tags."""
+    statuses = read_texts(spark, data_dir, "statuses")
+    return coverage_by_language(statuses, word_lists(spark, data_dir))
+
+
+LANGUAGE_COVERAGE_SQL = f"""
+WITH {sql.scored("(SELECT DISTINCT * FROM statuses)")}
+SELECT lang, count(*) AS n_statuses, {sql.SUMMED_HITS},
+    avg((positive + negative > 0)::INT) AS hit_share
+FROM scored GROUP BY ALL"""
+
+
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the lists lack, with the mood that their statuses lean to."""
     lines, stop_words = (read_table(spark, data_dir, name) for name in ("lexicon", "stop_words"))

@@ -28,6 +28,12 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
 
+    def file_sizes(self) -> Iterator[int]:
+        """The size of this file, or of each file below this folder. Lists lazily."""
+        files = self._fs.listFiles(self._path, True)
+        while files.hasNext():
+            yield files.next().getLen()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

@@ -110,7 +110,7 @@ class KeyedTable(_StoredTable):
             version = f"{number:010d}{tag}"
             self._add_own(rows, f"version={version}")
             if (number + 1) % UPSERTS_PER_SNAPSHOT == 0:
-                self._take_snapshot(version)
+                self.compact()
         else:
             # A stateful stream saves its state only when the batch is computed in full.
             rows.write.format("noop").mode("append").save()
@@ -133,6 +133,18 @@ class KeyedTable(_StoredTable):
         untouched = base.drop("version").join(changes, self.keys, "left_anti")
         return untouched.unionByName(self._winners(changes))
 
+    def compact(self) -> None:
+        """Fold all upserts into one snapshot, after which reading is a plain scan.
+
+        Of the folders that this object wrote, those before the previous snapshot are removed.
+        Waiting one snapshot lets reads that are under way finish.
+        """
+        newest, previous = (max(self._values(kind), default="") for kind in ("version", "snapshot"))
+        if newest > previous:
+            self._add_own(self.read(), f"snapshot={newest}")
+            while self._own_folders[0].partition("=")[2] < previous:
+                Location(self.spark, f"{self.path}/{self._own_folders.pop(0)}").remove()
+
     def _read_versions(self, versions: Sequence[str]) -> DataFrame:
         return self._scan([f"version={version}" for version in versions], "version string")
 
@@ -144,13 +156,3 @@ class KeyedTable(_StoredTable):
     def _add_own(self, rows: DataFrame, folder: str) -> None:
         self._add(rows, folder)
         self._own_folders.append(folder)
-
-    def _take_snapshot(self, version: str) -> None:
-        """Fold the table, and drop what this run wrote before the previous snapshot.
-
-        Waiting one snapshot lets reads that are under way finish.
-        """
-        previous = max(self._values("snapshot"), default="")
-        self._add_own(self.read(), f"snapshot={version}")
-        while self._own_folders[0].partition("=")[2] < previous:
-            Location(self.spark, f"{self.path}/{self._own_folders.pop(0)}").remove()

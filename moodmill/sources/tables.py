@@ -1,5 +1,8 @@
 """The input tables and their declared schemas. Each is a Parquet file or folder of files."""
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.sources.filesystem import Location
@@ -26,6 +29,8 @@ SCHEMAS = {
 }
 # A stream works through a backlog in steps of this many files, so a failure repeats one step.
 FILES_PER_BATCH = 4096
+# By default Spark does not cut a file into smaller splits than this.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -43,20 +48,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share out a file scan by ``key`` if its splits would leave most cores idle.
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose texts are about to be tokenized or parsed.
 
-    Tokenizing costs far more than moving text. Spark cuts files into at least one split per core
-    once they hold a few megabytes per core, so large input is never shuffled here.
+    That work costs far more than moving the texts, so a table whose splits would leave most cores
+    idle is first shared out by its id. One with a few megabytes per core is never shuffled.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose texts are about to be tokenized or parsed."""
-    scan = read_table(spark, data_dir, name)
-    return spread(scan, scan.columns[0])
+    scan, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    sizes = Location(spark, table_path(data_dir, name)).file_sizes()
+    splits_so_far = accumulate(math.ceil(size / MIN_SPLIT_BYTES) for size in sizes)
+    if any(2 * splits > cores for splits in splits_so_far):
+        return scan
+    return scan.repartition(cores, scan.columns[0])
 
 
 def stream_files(

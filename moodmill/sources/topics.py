@@ -65,7 +65,7 @@ class KafkaLog:
 
     def read_message_stream(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.option("subscribe", topic).load())
+        return from_kafka_records(reader.load(subscribe=topic, startingOffsets="earliest"))
 
     def create(self, spark: SparkSession) -> None:
         """Topics are created on the brokers, so there is nothing to do."""

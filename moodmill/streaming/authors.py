@@ -7,7 +7,7 @@ from moodmill.functions.polarity import is_polar, mood
 from moodmill.operators.authors import activity_slots, sessions_from_slots
 from moodmill.operators.lexicon import Lexicon, score_lexicon
 from moodmill.sources.stored import KeyedTable
-from moodmill.streaming.counts import first_deliveries
+from moodmill.streaming.redeliveries import first_deliveries
 from moodmill.streaming.runner import LARGE_STATE, UNTIL_CAUGHT_UP, RunOptions, run_stream
 
 

@@ -92,22 +92,23 @@ def stream_naive_bayes(
     vocabulary, without a look at the long tail of stored counts.
     """
     spark = train.sparkSession
-    columns = ["word", "pos_df", "neg_df"]
     counts = KeyedTable(spark, f"{output}/counts", WORD_COUNT_SCHEMA, ["word"])
+    model = latest_model(spark, output)
 
-    def record(changed_words: DataFrame, batch_id: int) -> None:
-        candidates = counts.upsert(changed_words, batch_id)
-        sizes, path = counted_sizes(candidates), f"{output}/models/{batch_id:010d}"
+    def record(batch: DataFrame, batch_id: int) -> None:
+        nonlocal model
+        changed = counts.upsert(batch, batch_id)
+        sizes, path = counted_sizes(changed), f"{output}/models/{batch_id:010d}"
         if not all(sizes) or Location(spark, path).exists():
             return
-        previous = latest_model(spark, output)
-        if previous is None:
+        if model is None:
             candidates = counts.read()
         else:
-            unchanged = previous.vocabulary.table.join(candidates, "word", "left_anti")
-            candidates = candidates.union(unchanged.select(columns))
+            unchanged = model.vocabulary.table.join(changed, "word", "left_anti")
+            candidates = changed.union(unchanged.select(changed.columns))
         admitted = candidates.where(rule.admits(WordCounts.plain(sizes)))
-        model_from_counts(Vocabulary.of(content_words(admitted, stop_words)), sizes).save(path)
+        model = model_from_counts(Vocabulary.of(content_words(admitted, stop_words)), sizes)
+        model.save(path)
 
     run_stream(word_frequencies(train), output, record, options, LARGE_STATE)
     return latest_model(spark, output)

@@ -14,6 +14,7 @@ from moodmill.operators.series import (
 )
 from moodmill.progress import preview_counts
 from moodmill.sources.stored import BatchLog, KeyedTable
+from moodmill.streaming.redeliveries import first_deliveries
 from moodmill.streaming.runner import (
     LARGE_STATE,
     UNTIL_CAUGHT_UP,
@@ -29,6 +30,11 @@ def count_history(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/history", schema, ["window_start", "polarity"])
 
 
+def arrival_history(spark: SparkSession, output: str) -> BatchLog:
+    """Hits per batch and polarity."""
+    return BatchLog(spark, f"{output}/batches", "polarity string, n_messages long, hits long")
+
+
 def _window_table(spark: SparkSession, output: str) -> KeyedTable:
     schema = "window_start timestamp, n_messages long, positive long, negative long"
     return KeyedTable(spark, f"{output}/windows", schema, ["window_start"])
@@ -58,8 +64,7 @@ def write_count_history(
     messages: DataFrame, lexicon: Lexicon, output: str, options: RunOptions = UNTIL_CAUGHT_UP
 ) -> DataFrame:
     """Count by arrival: record each non-empty batch's own hits under its ``batch_id``."""
-    schema = "polarity string, n_messages long, hits long"
-    history = BatchLog(messages.sparkSession, f"{output}/batches", schema)
+    history = arrival_history(messages.sparkSession, output)
 
     def record(batch: DataFrame, batch_id: int) -> None:
         counts = polarity_totals(score_lexicon(batch, lexicon, "msg_value"))
@@ -108,16 +113,6 @@ def stream_sliding_windows(
     return table.read()
 
 
-def first_deliveries(statuses: DataFrame, lexicon: Lexicon, lateness: str | None) -> DataFrame:
-    """Score a stream of statuses in parts, and drop the redeliveries in any later batch.
-
-    Scoring comes first, so that no text is shuffled. Copies share their ``ts``; having it in the
-    key lets a lateness limit expire the ids.
-    """
-    parts = lexicon.score_in_parts(limit_lateness(statuses, lateness), "text")
-    return parts.dropDuplicates(["status_id", "ts", "part"])
-
-
 def stream_distinct_statuses(
     statuses: DataFrame,
     lexicon: Lexicon,

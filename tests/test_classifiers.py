@@ -4,6 +4,9 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
 from moodmill.errors import EmptyVocabularyError, MissingClassError
@@ -12,6 +15,7 @@ from moodmill.jobs.classify import classify_bag_of_words, fit_word_models
 from moodmill.models.bernoulli import fit_bernoulli_nb
 from moodmill.models.gaussian import GaussianModel, fit_gaussian_nb
 from moodmill.models.logistic import fit_dense_logistic
+from moodmill.models.stages import DocumentTokenizer, FeatureWordSelector
 from moodmill.models.tuning import cross_validate
 from moodmill.models.word_model import WordModel
 from moodmill.operators import word_counts
@@ -121,10 +125,27 @@ def test_a_missing_class_is_an_error(spark, films, stop_words):
                 fit(frame(spark, DENSE, rows))
 
 
-def test_an_empty_vocabulary_is_an_error(spark, stop_words):
-    corpus = corpus_of(spark, [("train", "pos", "superb"), ("train", "neg", "awful")])
+def test_an_empty_vocabulary_leaves_the_priors_and_fails_the_job(spark, stop_words, tmp_path):
+    corpus = corpus_of(spark, [("train", "pos", "superb")] * 3 + [("train", "neg", "awful")])
+    bayes, logistic, _ = fit_word_models(corpus, stop_words)
+    assert [bayes.bias, logistic.bias] == pytest.approx(np.log([3, 3]))
     with pytest.raises(EmptyVocabularyError):
-        fit_word_models(corpus, stop_words)
+        classify_bag_of_words(corpus, stop_words, str(tmp_path))
+
+
+def test_stages_in_a_saved_mllib_pipeline(films, tmp_path):
+    stages = [
+        DocumentTokenizer(inputCol="text", outputCol="tokens"),
+        StopWordsRemover(inputCol="tokens", outputCol="content", caseSensitive=True),
+        FeatureWordSelector(inputCol="content", outputCol="features", ratio=3),
+        NaiveBayes(modelType="bernoulli"),
+    ]
+    Pipeline(stages=stages).save(f"{tmp_path}/recipe")
+    numeric = films.withColumn("label", (F.col("label") == "pos").cast("double"))
+    fitted = Pipeline.load(f"{tmp_path}/recipe").fit(training(numeric))
+    assert fitted.stages[2].vocabulary == ["dull", "great"]
+    predictions = fitted.transform(held_out(numeric)).orderBy("doc_id").collect()
+    assert [row.prediction for row in predictions] == [1, 1, 0, 0, 1]
 
 
 def test_rescoring_the_archive_replaces_its_days(spark, films, stop_words, tmp_path):

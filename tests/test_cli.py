@@ -81,7 +81,7 @@ def test_an_unknown_method_is_rejected(spark, run, corpus_dir):
 def test_merging_twice(spark, run, awkward_dir):
     capture, statuses = (table_path(awkward_dir, name) for name in ("feed_lines", "statuses"))
     for _ in range(2):
-        output = run("merge", capture, "--start-from", statuses, output="archive")
+        output = run("merge", capture, "--start-from", statuses, "--compact", output="archive")
     assert_matches_sql(StatusArchive(spark, output).read(), awkward_dir, feed.MERGED_ARCHIVE_SQL)
 
 

@@ -41,6 +41,8 @@ STATED_IN_SQL = {
     statuses.most_polar_statuses: statuses.MOST_POLAR_SQL,
     word_lists.lexicon_baseline_accuracy: word_lists.LEXICON_ACCURACY_SQL,
     word_lists.lexicon_label_audit: word_lists.ENTRY_VERDICTS_SQL,
+    word_lists.missed_lexicon_hits: word_lists.MISSED_HITS_SQL,
+    word_lists.lexicon_coverage_by_language: word_lists.LANGUAGE_COVERAGE_SQL,
     word_lists.lexicon_candidates: word_lists.CANDIDATE_WORDS_SQL,
     word_lists.propagate_word_polarity: word_lists.PROPAGATED_POLARITY_SQL,
     features.corpus_class_profile: features.CLASS_PROFILE_SQL,

@@ -8,14 +8,14 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.operators import lookup
+from moodmill.operators import lookup, trends
 from moodmill.operators.authors import author_profiles
 from moodmill.operators.geo import join_boxes
 from moodmill.operators.lexicon import score_lexicon
 from moodmill.operators.ordering import number_rows, preceding_max, running_sums
 from moodmill.plans import evaluation, feed, inputs, messages, statuses, unlabeled
 from moodmill.session import temporary_settings
-from moodmill.sources.tables import read_table, spread
+from moodmill.sources.tables import read_table, read_texts, table_path
 from tests.handmade import at, frame, rows_of
 
 
@@ -91,9 +91,11 @@ def test_word_tables_are_fetched_only_within_both_bounds(spark, monkeypatch):
     assert fetched(longest + "x") is None
 
 
-def test_input_with_enough_splits_is_not_shuffled(spark):
-    wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide
+def test_a_table_with_enough_splits_is_not_shuffled(spark, sample_dir, tmp_path, capsys):
+    reviews = read_table(spark, sample_dir, "reviews")
+    one_file_per_core = reviews.repartition(spark.sparkContext.defaultParallelism)
+    one_file_per_core.write.parquet(table_path(str(tmp_path), "reviews"))
+    assert "Exchange" not in plan_of(read_texts(spark, str(tmp_path), "reviews"), capsys)
 
 
 def test_texts_are_scored_where_they_are_read(spark, sample_dir, capsys):
@@ -120,7 +122,9 @@ def test_feed_lines_are_parsed_once(spark, sample_dir, capsys):
         evaluation.most_confident_errors,
     ],
 )
-def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys, report):
+def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, capsys, monkeypatch, report):
+    # Storing the winners would hide how they were ranked from the final plan.
+    monkeypatch.setattr(trends, "materialize", lambda rows, purpose: rows)
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(report(spark, sample_dir), capsys))
 
 

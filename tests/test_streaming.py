@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodmill.jobs.counting import export_chart_series
 from moodmill.jobs.feed import ingest_feed
 from moodmill.models.bernoulli import fit_bernoulli_nb
 from moodmill.operators.corpus import training
@@ -148,6 +149,8 @@ def test_each_batch_is_shown_and_recorded_by_itself(spark, lexicon, tmp_path, ca
         (2, "positive", 1),
     ]
     assert rows_of(batch_history_totals(history)) == [("negative", 2, 1, 2), ("positive", 2, 3, 2)]
+    chart = export_chart_series(spark, f"{tmp_path}/out", f"{tmp_path}/chart")
+    assert rows_of(chart) == [(0, 0, 2, 0, 2), (1, 1, 0, 0, 2), (2, 2, 1, 1, 2)]
     shown = " ".join(capsys.readouterr().err.split())
     assert "Batch 0 polarity n_messages hits positive 1 2" in shown
 
