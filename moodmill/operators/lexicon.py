@@ -31,6 +31,11 @@ class Lexicon:
             pairs = list(zip(small["word"].to_pylist(), small["polarity"].to_pylist()))
             self._lists = [{word for word, p in pairs if p == polarity} for polarity in POLARITIES]
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether the lists are small enough for scoring to need no join."""
+        return self._lists is not None
+
     def _flags(self) -> DataFrame:
         """One row per word, with 1 or 0 under each polarity."""
         flags = [F.max((F.col("polarity") == p).cast("long")).alias(p) for p in POLARITIES]
@@ -38,7 +43,7 @@ class Lexicon:
 
     def score_tokens(self, rows: DataFrame, tokens: Column) -> DataFrame:
         """Add ``hit_words``, the distinct listed tokens, and their number under each polarity."""
-        if self._lists is None:
+        if not self.is_inline:
             entry = F.struct("word", *POLARITIES)
             matched = join_matches(rows, tokens, self._flags(), "word", entry, "hit_words")
             hits = {p: F.size(F.array_remove(f"hit_words.{p}", 0)).cast("long") for p in POLARITIES}
@@ -59,7 +64,7 @@ class Lexicon:
         """
         pieces = message_pieces(F.col(text))
         others = [name for name in rows.columns if name != text]
-        if self._lists is not None:
+        if self.is_inline:
             scored = self.score_tokens(rows, pieces).withColumn("part", F.lit(0))
         else:
             parts = F.posexplode_outer(F.array_distinct(pieces)).alias("part", "word")

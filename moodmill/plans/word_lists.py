@@ -64,11 +64,12 @@ def missed_lexicon_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSED_HITS_SQL = rf"""
 WITH {sql.SCORED_POSTS},
 bare AS (
-    SELECT tokens, string_split_regex(lower({sql.VALUE_AS_ASCII}), '[\x09-\x0D .,;:!?"()]') AS words
+    SELECT row_id, word FROM hit
+    UNION
+    SELECT row_id, unnest(string_split_regex(lower({sql.VALUE_AS_ASCII}), '[\x09-\x0D .,;:!?"()]'))
     FROM tokenized)
-SELECT word, count(*) FILTER (word IN tokens) AS hits,
-    count(*) FILTER (word NOT IN tokens) AS missed
-FROM (SELECT tokens, unnest(list_distinct(tokens || words)) AS word FROM bare)
+SELECT word, count(counted) AS hits, count(*) - count(counted) AS missed
+FROM bare LEFT JOIN (SELECT DISTINCT row_id, word, true AS counted FROM hit) USING (row_id, word)
 WHERE word <> '' AND word IN (SELECT word FROM lexicon) GROUP BY ALL"""
 
 

@@ -23,6 +23,18 @@ from moodmill.streaming.runner import (
     run_stream,
 )
 
+WINDOW_STATE_PARTITIONS = 4
+
+
+def _window_state(lexicon: Lexicon) -> dict[str, str]:
+    """Settings for a stream that shuffles nothing but each task's totals per window.
+
+    Every state partition costs a commit per batch, so the thousands that suit a large cluster's
+    other shuffles would take longer than the counting.
+    """
+    few_partitions = {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)}
+    return few_partitions if lexicon.is_inline else {}
+
 
 def count_history(spark: SparkSession, output: str) -> KeyedTable:
     """Hits per window and polarity. ``hits_before`` is set where a backfill has changed them."""
@@ -56,7 +68,7 @@ def stream_polarity(
         preview_counts(f"Batch {batch_id}, latest windows", newest_first)
 
     windows = windowed_polarity(limit_lateness(messages, lateness), lexicon)
-    run_stream(windows, output, record, options)
+    run_stream(windows, output, record, options, _window_state(lexicon))
     return history.read()
 
 
@@ -94,7 +106,7 @@ def stream_running_totals(
         preview_counts(f"Totals after batch {batch_id}", table.read().agg(*summed_hits()))
 
     windows = windowed_polarity(limit_lateness(messages, lateness), lexicon)
-    run_stream(windows, output, record, options)
+    run_stream(windows, output, record, options, _window_state(lexicon))
     return running_totals(table.read())
 
 
@@ -109,7 +121,7 @@ def stream_sliding_windows(
     table = _window_table(messages.sparkSession, output)
     timely = limit_lateness(messages, lateness)
     windows = windowed_polarity(timely, lexicon, MINUTE, slide=INTERVAL_SECONDS)
-    run_stream(windows, output, table.upsert, options)
+    run_stream(windows, output, table.upsert, options, _window_state(lexicon))
     return table.read()
 
 

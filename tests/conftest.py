@@ -17,6 +17,15 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.ui.showConsoleProgress": "false",
+        # Tiny inputs leave mostly fixed costs: compiling plans, and checksum files on local disk.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.sql.artifact.isolation.enabled": "false",
         # Hours and days must come out in UTC even where the clock is off by a fraction of an hour.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
