@@ -7,6 +7,7 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
+from moodmill.errors import InputError
 from moodmill.jobs import archive, classify, counting, feed
 from moodmill.operators.geo import WORLD, Box
 from moodmill.operators.lexicon import Lexicon
@@ -20,6 +21,7 @@ from moodmill.sources.topics import DEFAULT_TOPIC, FolderLog, select_topic
 from moodmill.streaming.runner import RunOptions
 
 LOG_HELP = "a folder of messages, or kafka://host:port"
+FORMAT_HELP = "a feed_lines table, or text files of JSON lines (default: %(default)s)"
 DURATION_HELP = "stop after this many seconds; 0 for no limit (default: %(default)s)"
 
 
@@ -123,8 +125,10 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command(_ingest)
     ingest.add_argument("source", help="the feed capture")
     ingest.add_argument("sink", help=LOG_HELP)
-    ingest.add_argument("--format", choices=CAPTURE_FORMATS, default=CAPTURE_FORMATS[0])
-    ingest.add_argument("--box", nargs=4, type=float, default=WORLD, metavar=Box._fields)
+    ingest.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet", help=FORMAT_HELP)
+    ingest.add_argument(
+        "--box", nargs=4, type=float, default=WORLD, metavar=Box._fields, help="default: the world"
+    )
 
     count = command(_count)
     count.add_argument("source", help=LOG_HELP)
@@ -141,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     fit.add_argument("corpus", help="the folder with train-pos.txt and the three other files")
     fit.add_argument("method", choices=classify.METHODS)
     fit.add_argument("--stop-words", help="a word list; by default Spark's English one")
-    fit.add_argument("--penalize-intercept", action="store_true")
+    fit.add_argument("--penalize-intercept", action="store_true", help="as LIBLINEAR does")
 
     label = command(_label)
     label.add_argument("statuses", help="a table of statuses")
@@ -157,9 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("data", help="the folder that holds the input tables")
 
     for job in (ingest, label):
-        job.add_argument("--languages", nargs="+", default=ENGLISH)
+        job.add_argument("--languages", nargs="+", default=ENGLISH, help="tags (default: en)")
     for job in (ingest, count, backfill):
-        job.add_argument("--topic", default=DEFAULT_TOPIC)
+        job.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
     for job in (count, backfill):
         job.add_argument("--positive", required=True, help="the positive word list")
         job.add_argument("--negative", required=True, help="the negative word list")
@@ -172,4 +176,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, on ``spark`` or on a session of its own."""
     args = _parser().parse_args(argv)
-    args.run(spark or get_session("moodmill"), args)
+    try:
+        args.run(spark or get_session("moodmill"), args)
+    except (InputError, FileNotFoundError, FileExistsError) as problem:
+        raise SystemExit(f"moodmill: {problem}") from problem

@@ -1,13 +1,17 @@
 """Problems with the input that a job cannot work around."""
 
 
-class MissingClassError(ValueError):
+class InputError(ValueError):
+    """The input does not allow what was asked for."""
+
+
+class MissingClassError(InputError):
     """The training data lacks positive or negative documents."""
 
 
-class EmptyVocabularyError(ValueError):
+class EmptyVocabularyError(InputError):
     """No word passed the selection rule, so there is nothing to learn from."""
 
 
-class OutOfOrderError(ValueError):
+class OutOfOrderError(InputError):
     """A shard of the message log went back to offsets that were already consumed."""

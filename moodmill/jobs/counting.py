@@ -81,8 +81,7 @@ def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> Data
 
 def export_chart_series(spark: SparkSession, counted: str, output: str) -> DataFrame:
     """Write the series of the history under ``counted``, by window or by batch, for charting."""
-    if not Location(spark, counted).exists():
-        raise FileNotFoundError(f"There is no count history under {counted}.")
+    Location(spark, counted).require_present()
     by_arrival = arrival_history(spark, counted)
     if Location(spark, by_arrival.path).exists():
         return store(chart_series_by_arrival(by_arrival.read()), output)

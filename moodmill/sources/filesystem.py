@@ -19,6 +19,14 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def require_present(self) -> None:
+        if not self.exists():
+            raise FileNotFoundError(f"{self._path} is missing.")
+
+    def require_new(self) -> None:
+        if self.exists():
+            raise FileExistsError(f"{self._path} exists already, and jobs never overwrite.")
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
@@ -40,8 +48,7 @@ class Location:
     def rename(self, target: str) -> None:
         """Give this folder a name that is not taken yet."""
         destination = Location(self._spark, target)
-        if destination.exists():
-            raise FileExistsError(target)
+        destination.require_new()
         if not self._fs.rename(self._path, destination._path):
             raise OSError(f"Could not rename {self._path} to {target}.")
 
@@ -55,8 +62,7 @@ class Location:
             stream.write(json.dumps(value, indent=1).encode())
 
     def read_json(self) -> dict:
-        if not self.exists():
-            raise FileNotFoundError(str(self._path))
+        self.require_present()
         with closing(self._fs.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
 
@@ -68,8 +74,7 @@ def published(spark: SparkSession, target: str) -> Iterator[str]:
     Readers see all of ``target`` or nothing. Spark skips names that start with an underscore, so
     what a failed attempt leaves behind is never read.
     """
-    if Location(spark, target).exists():
-        raise FileExistsError(target)
+    Location(spark, target).require_new()
     parent, separator, _ = target.rstrip("/").rpartition("/")
     pending = f"{parent}{separator}_pending-{uuid.uuid4().hex}"
     yield pending

@@ -73,7 +73,9 @@ def stream_files(
 
     With ``files_per_batch=None``, a batch takes every file that has arrived.
     """
-    if Location(spark, path).is_file():
+    source = Location(spark, path)
+    source.require_present()
+    if source.is_file():
         # The file source wants a folder or a pattern, so name the one file by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"

@@ -1,6 +1,5 @@
 """Producers: pick statuses from the feed and publish their texts as messages."""
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +11,14 @@ from moodmill.operators.statuses import ENGLISH, filter_keywords, filter_languag
 from moodmill.sources.stored import BatchLog
 from moodmill.sources.tables import SCHEMAS
 from moodmill.sources.topics import DEFAULT_TOPIC, MessageLog, encode_messages
-from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream
+from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream, stream_id
 from moodmill.workspace import cached
 
 
-def _batch_name(output: str, batch_id: int) -> str:
-    """A name that is the same on a replay, and differs between producers that share a log."""
-    return f"{uuid.uuid5(uuid.NAMESPACE_URL, output.rstrip('/')).hex[:12]}-{batch_id:010d}"
+def _send(posts: DataFrame, sink: MessageLog, topic: str, output: str, batch_id: int) -> None:
+    """Publish a batch under a name that a replay repeats and no other producer uses."""
+    name = f"{stream_id(posts.sparkSession, output)}-{batch_id:010d}"
+    sink.write_messages(encode_messages(posts, topic), name)
 
 
 def quarantine(spark: SparkSession, output: str) -> BatchLog:
@@ -49,7 +49,7 @@ def ingest_statuses(
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             posts = batch.where(holds_status()).drop("kind").toDF("msg_offset", "ts", "text")
-            sink.write_messages(encode_messages(posts, topic), _batch_name(output, batch_id))
+            _send(posts, sink, topic, output, batch_id)
             set_aside.append(batch.where(~holds_status()), batch_id)
 
     run_stream(routed, output, publish, options)
@@ -71,8 +71,7 @@ def ingest_keywords(
     sink.create(statuses.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        messages = encode_messages(filter_keywords(batch, track_terms), topic)
-        sink.write_messages(messages, _batch_name(output, batch_id))
+        _send(filter_keywords(batch, track_terms), sink, topic, output, batch_id)
 
     candidates = filter_language(statuses, languages).select("status_id", "ts", "text")
     run_stream(candidates, output, publish, options)

@@ -4,11 +4,12 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from moodmill.operators.series import INTERVAL_SECONDS
 from moodmill.session import temporary_settings
+from moodmill.sources.filesystem import Location
 
 # State with a row per status, author or word is kept on the executors' disks, not in their heaps.
 LARGE_STATE = {
@@ -51,6 +52,11 @@ def checkpointed_stream(writer: DataStreamWriter, output: str) -> DataStreamWrit
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
+def stream_id(spark: SparkSession, output: str) -> str:
+    """The id that Spark gave the stream when its checkpoint was new. Restarts keep it."""
+    return Location(spark, f"{output}/checkpoint/metadata").read_json()["id"]
+
+
 def run_bounded(query: StreamingQuery, duration: float | None) -> None:
     """Wait until the query ends or ``duration`` is over, then let the running batch finish.
 

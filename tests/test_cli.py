@@ -78,6 +78,13 @@ def test_an_unknown_method_is_rejected(spark, run, corpus_dir):
         classify_corpus(spark, str(corpus_dir), "astrology", f"{corpus_dir}/models")
 
 
+def test_path_problems_end_a_job_before_it_starts(run, corpus_dir):
+    with pytest.raises(SystemExit, match="nowhere/train-pos.txt is missing"):
+        run("classify", f"{corpus_dir}/nowhere/", "bag_of_words", output="models")
+    with pytest.raises(SystemExit, match="exists already"):
+        run("classify", corpus_dir, "bag_of_words", output="train-pos.txt")
+
+
 def test_merging_twice(spark, run, awkward_dir):
     capture, statuses = (table_path(awkward_dir, name) for name in ("feed_lines", "statuses"))
     for _ in range(2):

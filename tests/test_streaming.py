@@ -249,3 +249,12 @@ def test_producers_and_counter_run_independently(spark, lexicon, tmp_path):
     produce("north", "2.jsonl", "great love")
     produce("south", "1.jsonl", "bad")
     assert count() == {"positive": 3, "negative": 1}
+
+
+def test_a_producer_that_starts_afresh_is_not_taken_for_a_replay(spark, awkward_dir, tmp_path):
+    log, state, sizes = FolderLog(f"{tmp_path}/log"), tmp_path / "state", []
+    for generation in ("first", "second"):
+        ingest_feed(spark, table_path(awkward_dir, "feed_lines"), log.path, str(state))
+        state.rename(tmp_path / generation)
+        sizes.append(log.read_messages(spark).count())
+    assert sizes[1] == 2 * sizes[0] > 0
