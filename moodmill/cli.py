@@ -15,6 +15,7 @@ from moodmill.operators.statuses import ENGLISH, filter_language
 from moodmill.plans import REPORT_MODULES
 from moodmill.session import get_session
 from moodmill.sources.feed_capture import CAPTURE_FORMATS
+from moodmill.sources.filesystem import Location
 from moodmill.sources.tables import read_path
 from moodmill.sources.text_files import read_lexicon, read_lines
 from moodmill.sources.topics import DEFAULT_TOPIC, FolderLog, select_topic
@@ -105,7 +106,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made report over a data folder and write its result as Parquet."""
-    reports()[args.name](spark, args.data).write.parquet(args.output)
+    report, kept = reports()[args.name], {"output": args.keep} if args.keep else {}
+    if kept and "output" not in inspect.signature(report).parameters:
+        raise InputError(f"{args.name} has no tables or models to keep.")
+    Location(spark, args.output).require_new()
+    report(spark, args.data, **kept).write.parquet(args.output)
 
 
 def _seconds(text: str) -> float | None:
@@ -159,6 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command(_report)
     report.add_argument("name", choices=sorted(reports()), metavar="NAME", help="%(choices)s")
     report.add_argument("data", help="the folder that holds the input tables")
+    report.add_argument("--keep", help="a folder for the report's own tables, model or checkpoint")
 
     for job in (ingest, label):
         job.add_argument("--languages", nargs="+", default=ENGLISH, help="tags (default: en)")

@@ -43,9 +43,14 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(period_number(ts, DAY).cast("int"))
 
 
+def _in_usual_spelling(text: Column) -> Column:
+    """Add the separators, seconds and fraction that zoned ISO-8601 ``text`` may leave out."""
+    # The escaped 0 is a literal digit, which keeps the fraction from being empty.
+    separated = F.regexp_replace(text, ZONED_ISO_8601, r"$1-$2-$3T$4:$5:$6.$7\0$8")
+    return F.replace(separated, F.lit(":."), F.lit(":00."))
+
+
 def parse_zoned_timestamp(text: Column) -> Column:
     """The instant that ISO-8601 ``text`` names. Null without a zone, or for anything else."""
-    extended = F.regexp_replace(text, ZONED_ISO_8601, r"$1-$2-$3T$4:$5:$6.$7\0$8")
-    with_seconds = F.replace(extended, F.lit(":."), F.lit(":00."))
     castable = F.when(text.rlike(CASTABLE_ISO_8601), text)
-    return castable.when(text.rlike(ZONED_ISO_8601), with_seconds).try_cast("timestamp")
+    return castable.when(text.rlike(ZONED_ISO_8601), _in_usual_spelling(text)).try_cast("timestamp")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import LABELS
-from moodmill.models.word_model import WordModel, with_prediction
+from moodmill.models.base import with_prediction
+from moodmill.models.word_model import WordModel
 from moodmill.operators.vocabulary import Vocabulary, select_vocabulary
 from moodmill.operators.word_counts import DEFAULT_RULE, ClassSizes, SelectionRule, WordCounts
 

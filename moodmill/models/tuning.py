@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.functions.polarity import LABELS, log_loss
+from moodmill.functions.polarity import log_loss
+from moodmill.models.base import with_prediction
 from moodmill.models.bernoulli import Variant, score_variants
 from moodmill.models.logistic import fit_word_logistic
-from moodmill.models.word_model import WordModel, with_prediction
+from moodmill.models.word_model import WordModel
 from moodmill.operators.corpus import held_out, training
 from moodmill.operators.vocabulary import (
     Vocabulary,
@@ -26,6 +27,7 @@ from moodmill.operators.word_counts import (
     counted_sizes,
     word_frequencies,
 )
+from moodmill.session import keys_frame
 from moodmill.workspace import cached, materialize
 
 
@@ -46,10 +48,10 @@ def score_each(features: DataFrame, models: Sequence[WordModel]) -> DataFrame:
 def variant_accuracy(predictions: DataFrame, n_variants: int) -> DataFrame:
     """``n_docs``, ``n_correct`` and ``accuracy`` of each ``variant``, even without documents."""
     correct = (F.col("label") == F.col("predicted")).alias("correct")
-    numbers = predictions.sparkSession.range(n_variants, numPartitions=1)
+    every_variant = keys_frame(predictions.sparkSession, "variant", range(n_variants))
     return (
         predictions.select("variant", correct)
-        .union(numbers.select(F.col("id").cast("int"), F.lit(None)))
+        .unionByName(every_variant, allowMissingColumns=True)
         .groupBy("variant")
         .agg(F.count("correct").alias("n_docs"), F.count_if("correct").alias("n_correct"))
         .withColumn("accuracy", F.try_divide("n_correct", "n_docs"))
@@ -66,6 +68,17 @@ def _words_of_any(
     return vocabulary, per_variant([int(size) for size in sizes]).cast("long")
 
 
+def _counts_without_each_fold(docs: DataFrame, folds: int) -> DataFrame:
+    """Per word, ``pos_df`` and ``neg_df`` as arrays whose n-th element leaves out fold n."""
+
+    def without_each(df: str) -> Column:
+        in_fold = [F.when(F.col("fold") == fold, F.col(df)).otherwise(0) for fold in range(folds)]
+        return F.array(*(F.sum(df) - F.sum(part) for part in in_fold)).alias(df)
+
+    per_fold = word_frequencies(docs, by=["fold"])
+    return per_fold.groupBy("word").agg(without_each("pos_df"), without_each("neg_df"))
+
+
 def cross_validate(
     train: DataFrame, stop_words: DataFrame, folds: int = 5, rule: SelectionRule = DEFAULT_RULE
 ) -> DataFrame:
@@ -74,18 +87,13 @@ def cross_validate(
     Document counts add up, so words are counted per fold once and every model is a sum of folds.
     """
     docs = train.withColumn("fold", F.pmod("doc_id", F.lit(folds)).cast("int"))
-    names = [[f"{label}_without_{fold}" for label in LABELS] for fold in range(folds)]
-    other_folds = [
-        F.sum(F.when(F.col("fold") != fold, F.col(f"{label}_df")).otherwise(0)).alias(name)
-        for fold in range(folds)
-        for label, name in zip(LABELS, names[fold])
-    ]
-    with cached(word_frequencies(docs, ["fold"]).groupBy("word").agg(*other_folds)) as frequencies:
+    with cached(_counts_without_each_fold(docs, folds)) as frequencies:
         totals = frequencies.where(F.col("word") == EVERY_DOCUMENT).collect()
         variants = []
-        for pair in names:
-            sizes = ClassSizes(*(totals[0][name] if totals else 0 for name in pair))
-            counts = WordCounts(*map(F.col, pair), sizes.require_both())
+        for fold in range(folds):
+            n_docs = (totals[0].pos_df[fold], totals[0].neg_df[fold]) if totals else (0, 0)
+            sizes = ClassSizes(*n_docs).require_both()
+            counts = WordCounts(F.col("pos_df")[fold], F.col("neg_df")[fold], sizes)
             variants.append(Variant(counts, rule.admits(counts)))
         vocabulary, vocabulary_size = _words_of_any(variants, frequencies, stop_words)
     features = vectorize_binary(docs, vocabulary)

@@ -2,25 +2,16 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moodmill.functions.polarity import predicted_label, settle_ties
+from moodmill.models.base import MODEL_FILE, with_prediction
 from moodmill.operators.ordering import top_per_group
 from moodmill.operators.vocabulary import Vocabulary, vectorize_binary
 from moodmill.operators.word_counts import ClassSizes
 from moodmill.sources.filesystem import Location, published
 
-MODEL_FILE = "model.json"
-
-
-def with_prediction(rows: DataFrame, log_odds: Column) -> DataFrame:
-    """Add ``log_odds``, the natural log of P(pos) / P(neg), and the ``predicted`` label."""
-    scored = rows.withColumn("log_odds", log_odds)
-    scored = scored.withColumn("log_odds", settle_ties(F.col("log_odds")))
-    return scored.withColumn("predicted", predicted_label(F.col("log_odds")))
-
 
 @dataclass(frozen=True)
 class WordModel:
@@ -60,6 +51,7 @@ class WordModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordModel":
+        """The model that was saved at ``path``."""
         saved = Location(spark, f"{path}/{MODEL_FILE}").read_json()
         words = spark.read.schema(StructType.fromJson(saved["schema"])).parquet(f"{path}/words")
         return cls(Vocabulary.of(words), saved["bias"], ClassSizes(*saved["sizes"]))

@@ -16,6 +16,7 @@ from moodmill.operators.word_counts import (
     count_documents,
     counted_sizes,
 )
+from moodmill.progress import report
 from moodmill.workspace import cached, materialize
 
 # White space and sentence punctuation. Hyphens, apostrophes, # and @ belong to their words.
@@ -128,8 +129,8 @@ def propagate_polarity(
     """
     texts = statuses.select("status_id", "text").dropDuplicates(["status_id"])
     tokenized = texts.select("status_id", tokenize_message(F.col("text")).alias("tokens"))
+    mentions = tokenized.select("status_id", F.explode("tokens").alias("word"))
     with cached(tokenized):
-        mentions = tokenized.select("status_id", F.explode("tokens").alias("word"))
         words = _graph_words(mentions, lines, stop_words, min_statuses)
         n_words, text_bytes = words.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
         score_bytes = n_words * WORD_ROW_BYTES
@@ -137,6 +138,8 @@ def propagate_polarity(
         links = links.select("status_id", "word_id").sortWithinPartitions("status_id")
         scores = words.select("word_id", "anchor", F.lit(NEUTRAL_SCORE).alias("score"))
         with cached(links):
+            # Counting fills the cache, and only then does the planner know its partitioning.
+            report(f"Spreading polarity along {links.count()} links to {n_words} words")
             for done in range(1, iterations + 1):
                 scores = _spread_scores(links, scores, score_bytes)
                 if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:

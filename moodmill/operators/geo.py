@@ -51,6 +51,7 @@ def _grid_line(coordinate: str) -> Column:
 
 
 def _cell(x: Column, y: Column) -> Column:
+    """A cell of ``grid`` as a single number, which is the fastest kind of join key."""
     return (F.shiftleft(x, 32) + F.shiftleft(y, 8) + F.col("grid")).alias("cell")
 
 

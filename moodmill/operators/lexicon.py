@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from moodmill.functions.literals import elements_in
 from moodmill.functions.polarity import POLARITIES, summed_hits
 from moodmill.functions.text import can_match_message, message_pieces
-from moodmill.operators.lookup import fetch_if_small, inline_matches, join_matches, salted_join
+from moodmill.operators.lookup import fetch_list_if_small, inline_matches, join_matches, salted_join
+from moodmill.session import keys_frame
 
 
 class Lexicon:
@@ -23,10 +24,10 @@ class Lexicon:
         word = F.col("word")
         self._lines = lines.select("word", "polarity").where((word != "") & can_match_message(word))
         if keep_empty:
-            empty = lines.sparkSession.range(1).select(F.lit(""), F.explode(F.lit([*POLARITIES])))
-            self._lines = self._lines.union(empty)
+            both_lists = keys_frame(lines.sparkSession, "polarity", POLARITIES)
+            self._lines = self._lines.unionByName(both_lists.withColumn("word", F.lit("")))
         self._lists = None
-        small = fetch_if_small(self._lines)
+        small = fetch_list_if_small(self._lines)
         if small is not None:
             pairs = list(zip(small["word"].to_pylist(), small["polarity"].to_pylist()))
             self._lists = [{word for word, p in pairs if p == polarity} for polarity in POLARITIES]

@@ -37,11 +37,20 @@ def fetch_if_small(words: DataFrame) -> pa.Table | None:
     return fetched
 
 
+def fetch_list_if_small(lines: DataFrame) -> pa.Table | None:
+    """The same for a list whose repeats do not matter. They are removed only if it is too long."""
+    fetched = fetch_if_small(lines)
+    return fetch_if_small(lines.distinct()) if fetched is None else fetched
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a smaller table, dividing each key's rows between several tasks."""
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int"))
+    """Join many ``rows`` to a smaller table, dividing each key's rows between several tasks.
+
+    The salt comes from the partition that a row is in, so that exact copies are divided too.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
@@ -81,7 +90,7 @@ def inline_matches(rows: DataFrame, tokens: Column, words: set[str], name: str)
 def match_words(rows: DataFrame, tokens: Column, words: DataFrame, name: str) -> DataFrame:
     """Add the array ``name``: the distinct ``tokens`` found in the ``word`` column of ``words``."""
     words = words.select("word").dropna()
-    small = fetch_if_small(words)
+    small = fetch_list_if_small(words)
     if small is None:
         return join_matches(rows, tokens, words.distinct(), "word", F.col("word"), name)
     return inline_matches(rows, tokens, set(small["word"].to_pylist()), name)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.matrices import list_matrix
 from moodmill.operators.ordering import number_rows, top_per_group
+from moodmill.session import empty_frame
 
 # Queries are broadcast in pages of this many vectors, each of which scans the candidates once.
 QUERIES_PER_PAGE = 8_192
-CANDIDATES_PER_PRODUCT = 2_048
+QUERIES_PER_PRODUCT = 64
 FINALISTS = "query_no long, similar_word string, similarity double"
 
 
@@ -23,49 +24,44 @@ def _unit_rows(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
 
 
-def _best_in_task(batches: Iterator[pa.RecordBatch], page: Broadcast, k: int):
-    """Each query's ``k`` most similar among a task's candidates, which come sorted by word."""
+def _finalists(
+    batches: Iterator[pa.RecordBatch], page: Broadcast, k: int
+) -> Iterator[pa.RecordBatch]:
+    """From every batch of candidates, the ``k`` that are most similar to each query of a page."""
     numbers, queries = page.value
-    best, words = np.empty((len(queries), 0)), np.empty((len(queries), 0), object)
     for batch in batches:
-        for start in range(0, len(batch), CANDIDATES_PER_PRODUCT):
-            block = batch.slice(start, CANDIDATES_PER_PRODUCT)
-            scores = np.hstack([best, queries @ _unit_rows(block["embedding"]).T])
-            held, picks = best.shape[1], []
-            best = np.empty((len(queries), min(k, scores.shape[1])))
-            for place in range(best.shape[1]):
-                # Of equal scores argmax takes the first, which is the word that sorts first.
-                pick = np.arange(len(queries)), scores.argmax(axis=1)
-                best[:, place], scores[pick] = scores[pick], -np.inf
-                picks.append(pick[1])
-            picks = np.column_stack(picks)
-            newcomers = block["word"].to_numpy(zero_copy_only=False)[np.maximum(picks - held, 0)]
-            stays = np.nonzero(picks < held)
-            newcomers[stays] = words[stays[0], picks[stays]]
-            words = newcomers
-    if best.size:
-        columns = [np.repeat(numbers, best.shape[1]), words.ravel(), best.ravel()]
-        yield pa.record_batch(columns, ["query_no", "similar_word", "similarity"])
+        candidates, n_best = _unit_rows(batch["embedding"]), min(k, len(batch))
+        for start in range(0, len(queries), QUERIES_PER_PRODUCT):
+            span = slice(start, start + QUERIES_PER_PRODUCT)
+            similarities = queries[span] @ candidates.T
+            best = similarities.argpartition(-n_best)[:, -n_best:]
+            yield pa.record_batch(
+                {
+                    "query_no": np.repeat(numbers[span], n_best),
+                    "similar_word": batch["word"].take(best.ravel()),
+                    "similarity": np.take_along_axis(similarities, best, axis=1).ravel(),
+                }
+            )
 
 
 def nearest_words(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each query, its ``k`` nearest candidates as ``place``, ``similar_word``, ``similarity``.
 
-    Both sides have an ``embedding`` and the candidates a ``word``. A task compares its candidates
-    with a page of queries by matrix products and hands on only ``k`` finalists per query.
+    Both sides have an ``embedding`` and the candidates a ``word``. Candidates are compared with a
+    page of queries where they are read, by matrix products, and only finalists are ranked.
     """
     spark = queries.sparkSession
-    order = [name for name in queries.columns if name != "embedding"]
-    numbered = number_rows(queries, order, "query_no")
-    in_order = candidates.select("word", "embedding").sortWithinPartitions("word")
-    finalists = [spark.createDataFrame([], FINALISTS).limit(0)]
+    identity = [name for name in queries.columns if name != "embedding"]
+    numbered = number_rows(queries, identity, "query_no")
+    vectors = candidates.select("word", "embedding")
+    per_page = [empty_frame(spark, FINALISTS)]
     for start in range(0, numbered.count(), QUERIES_PER_PAGE):
         on_page = F.col("query_no").between(start, start + QUERIES_PER_PAGE - 1)
-        page = numbered.where(on_page).select("query_no", "embedding").toArrow()
-        shared = spark.sparkContext.broadcast(
-            (page["query_no"].to_numpy(), _unit_rows(page["embedding"]))
+        rows = numbered.where(on_page).select("query_no", "embedding").toArrow()
+        page = spark.sparkContext.broadcast(
+            (rows["query_no"].to_numpy(), _unit_rows(rows["embedding"]))
         )
-        finalists.append(in_order.mapInArrow(partial(_best_in_task, page=shared, k=k), FINALISTS))
+        per_page.append(vectors.mapInArrow(partial(_finalists, page=page, k=k), FINALISTS))
     ranking = [F.desc("similarity"), "similar_word"]
-    top = top_per_group(reduce(DataFrame.union, finalists), ["query_no"], ranking, k)
-    return numbered.join(top, "query_no").select(*order, "place", "similar_word", "similarity")
+    top = top_per_group(reduce(DataFrame.union, per_page), ["query_no"], ranking, k)
+    return numbered.join(top, "query_no").select(*identity, "place", "similar_word", "similarity")

@@ -7,6 +7,7 @@ from moodmill.functions.instants import DAY, HOUR, MINUTE, period_number, period
 from moodmill.functions.polarity import POLARITIES, summed_hits
 from moodmill.operators.lexicon import Lexicon, unpivot_polarity
 from moodmill.operators.ordering import running_sums
+from moodmill.session import keys_frame
 
 INTERVAL_SECONDS = 10
 GRAIN_SECONDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -45,8 +46,7 @@ def polarity_series(history: DataFrame, by: str = "window_start") -> DataFrame:
 
 def batch_history_totals(history: DataFrame) -> DataFrame:
     """Per polarity, the messages, hits and batches in a history by arrival, even if none."""
-    polarities = F.explode(F.lit(list(POLARITIES))).alias("polarity")
-    both = history.sparkSession.range(1, numPartitions=1).select(polarities)
+    both = keys_frame(history.sparkSession, "polarity", POLARITIES)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_messages", "hits")]
     padded = history.unionByName(both, allowMissingColumns=True)
     return padded.groupBy("polarity").agg(*sums, F.count("batch_id").alias("n_batches"))

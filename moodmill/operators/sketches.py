@@ -18,6 +18,7 @@ from moodmill.functions.text import (
 )
 from moodmill.operators.feed import holds_status
 from moodmill.operators.lexicon import Lexicon, score_lexicon
+from moodmill.session import keys_frame
 from moodmill.workspace import materialize
 
 # HyperLogLog sketches with 2**16 registers have a standard error of 0.4%.
@@ -53,13 +54,12 @@ def vocabulary_sizes(docs: DataFrame, datasets: Sequence[str], overall: str) ->
         .agg(F.count("*").alias("n"), F.hll_sketch_agg("token", SKETCH_BITS).alias("sketch"))
         .withColumn("dataset", F.explode(F.array("dataset", F.lit(overall))))
     )
-    names = F.explode(F.lit([*datasets, overall])).alias("dataset")
-    even_if_empty = docs.sparkSession.range(1, numPartitions=1).select(names, F.lit(0).alias("n"))
+    even_if_empty = keys_frame(docs.sparkSession, "dataset", [*datasets, overall])
     return (
         sketches.unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("dataset")
         .agg(
-            F.sum("n").alias("n_tokens"),
+            F.zeroifnull(F.sum("n")).alias("n_tokens"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_tokens"),
         )
     )
@@ -80,7 +80,9 @@ def delay_quantiles(parsed_lines: DataFrame) -> DataFrame:
     )
 
 
-def _count_common_tokens(batches: Iterator[pa.RecordBatch], error: float):
+def _count_common_tokens(
+    batches: Iterator[pa.RecordBatch], error: float
+) -> Iterator[pa.RecordBatch]:
     """Count tokens per batch and mood, and keep those in at least ``error`` of its messages."""
     for batch in batches:
         for name in batch["mood"].unique():

@@ -50,11 +50,13 @@ class Vocabulary:
         return cls(words.sparkSession.createDataFrame(small), len(small), small["word"].to_pylist())
 
     def require_words(self) -> "Vocabulary":
+        """This vocabulary, or an error if it is empty."""
         if not self.size:
             raise EmptyVocabularyError("No word is frequent and one-sided enough to be a feature.")
         return self
 
     def with_column(self, name: str, value: Column) -> "Vocabulary":
+        """The same words with one more number about each."""
         return replace(self, table=self.table.withColumn(name, value))
 
     def write(self, path: str) -> None:
@@ -68,6 +70,7 @@ class Vocabulary:
         return rows.join(F.broadcast(self.table), "idx")
 
     def _evaluate_inline(self, values: Sequence[Column]) -> list[list[float]]:
+        """Each of ``values`` in word order. The table is local, so this starts no job."""
         rows = self.table.select([value.alias(f"v{i}") for i, value in enumerate(values)]).collect()
         return [[row[i] for row in rows] for i in range(len(values))]
 

@@ -24,6 +24,7 @@ class ClassSizes(NamedTuple):
     neg: int
 
     def require_both(self) -> "ClassSizes":
+        """These sizes, or an error if a class is empty."""
         missing = [label for label, size in self._asdict().items() if not size]
         if missing:
             raise MissingClassError(f"No training document is labelled {' or '.join(missing)}.")
@@ -71,6 +72,7 @@ class SelectionRule:
         return towards_pos.when(neg_df >= self.ratio * pos_df, "neg").otherwise("none")
 
     def admits(self, counts: WordCounts) -> Column:
+        """Whether a word with these counts is a feature."""
         pos_df, neg_df, sizes = counts
         least = self.min_documents(sizes)
         frequent = (pos_df >= least.pos) | (neg_df >= least.neg)

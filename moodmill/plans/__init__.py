@@ -1,7 +1,9 @@
 """Ready-made reports. Each takes a session and a data folder, and returns a DataFrame.
 
-A report that stores something does so in a new folder under ``spark.checkpoint.dir``. Where plain
-SQL can state a report's result, that SQL, in DuckDB's dialect, stands beside it for the tests.
+A report that keeps tables, a model or a stream's checkpoint also takes an ``output`` folder for
+them, by default a new one under ``spark.checkpoint.dir``. Given the same folder again, a stream
+resumes. Where plain SQL can state a report's result, that SQL, in DuckDB's dialect, stands beside
+the report for the tests.
 """
 
 REPORT_MODULES = (

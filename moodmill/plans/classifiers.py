@@ -12,16 +12,18 @@ from moodmill.operators.corpus import held_out, training, usable_vectors
 from moodmill.operators.evaluation import confusion_counts, confusion_matrix
 from moodmill.operators.vocabulary import count_patterns, select_vocabulary, vectorize_binary
 from moodmill.plans import sql_parts as sql
-from moodmill.plans.inputs import REVIEW_VECTOR_WIDTH, naive_bayes, saved
+from moodmill.plans.inputs import REVIEW_VECTOR_WIDTH, naive_bayes
+from moodmill.session import keys_frame
 from moodmill.sources.tables import read_table, read_texts
-from moodmill.workspace import materialize, new_folder
+from moodmill.workspace import new_folder, store
 
 
-def bernoulli_nb_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def bernoulli_nb_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save Bernoulli Naive Bayes on the reviews' words, and return its parameters."""
+    output = output or new_folder(spark, "model")
     model = naive_bayes(spark, data_dir, "reviews")
     model.vocabulary.require_words()
-    model.save(new_folder(spark, "model"))
+    model.save(output)
     return parameter_table(model)
 
 
@@ -32,12 +34,16 @@ FROM vocabulary
 UNION ALL SELECT 'neg', word, neg_df, q, n_neg / (n_pos + n_neg) FROM vocabulary"""
 
 
-def bernoulli_nb_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def bernoulli_nb_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write a table of the labels that a saved Naive Bayes model gives the test reviews."""
-    model = WordModel.load(spark, saved(naive_bayes(spark, data_dir, "reviews")))
+    output = output or new_folder(spark, "predictions")
+    naive_bayes(spark, data_dir, "reviews").save(f"{output}/model")
+    model = WordModel.load(spark, f"{output}/model")
     predictions = model.predict(held_out(read_texts(spark, data_dir, "reviews")))
     labels = predictions.select("doc_id", "label", "predicted", "log_odds")
-    return materialize(labels, "predictions")
+    return store(labels, f"{output}/predictions")
 
 
 BERNOULLI_PREDICTIONS_SQL = f"""
@@ -45,26 +51,32 @@ WITH {sql.naive_bayes(sql.REVIEWS)}
 SELECT doc_id, label, predicted, log_odds FROM predictions WHERE split = 'test'"""
 
 
-def _word_odds_ratios(spark: SparkSession, data_dir: str, penalize_intercept: bool) -> DataFrame:
+def _word_odds_ratios(
+    spark: SparkSession, data_dir: str, output: str | None, penalize_intercept: bool
+) -> DataFrame:
     train = training(read_texts(spark, data_dir, "reviews"))
     vocabulary, sizes = select_vocabulary(train, read_table(spark, data_dir, "stop_words"))
     sizes.require_both()
     patterns = count_patterns(vectorize_binary(train, vocabulary.require_words()), "label")
     (model,) = fit_word_logistic(patterns, vocabulary, sizes, penalize_intercept=penalize_intercept)
-    model.save(new_folder(spark, "model"))
-    intercept = spark.range(1, numPartitions=1).select(F.lit(""), F.lit(model.bias))
+    model.save(output or new_folder(spark, "model"))
+    intercept = keys_frame(spark, "word", [""]).withColumn("weight", F.lit(model.bias))
     weights = model.vocabulary.table.select("word", "weight").union(intercept)
     return weights.select("word", F.exp("weight").alias("odds_ratio"))
 
 
-def logistic_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_word_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What each word multiplies a review's odds of ``pos`` by. The empty word is the intercept."""
-    return _word_odds_ratios(spark, data_dir, penalize_intercept=False)
+    return _word_odds_ratios(spark, data_dir, output, penalize_intercept=False)
 
 
-def logistic_weights_penalized_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_weights_penalized_bias(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The same odds ratios when the intercept is penalised too, as LIBLINEAR's solver has it."""
-    return _word_odds_ratios(spark, data_dir, penalize_intercept=True)
+    return _word_odds_ratios(spark, data_dir, output, penalize_intercept=True)
 
 
 def _dense_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +84,11 @@ def _dense_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_vectors(reviews, vectors, REVIEW_VECTOR_WIDTH)
 
 
-def gaussian_nb_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def gaussian_nb_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save Gaussian Naive Bayes on the reviews' vectors, and return its parameters."""
+    output = output or new_folder(spark, "model")
     model = fit_gaussian_nb(training(_dense_reviews(spark, data_dir)))
-    model.save(spark, new_folder(spark, "model"))
+    model.save(spark, output)
     return model.parameter_table(spark)
 
 
@@ -116,10 +129,13 @@ FROM (SELECT unnest(['pos', 'neg']) AS actual) LEFT JOIN predictions ON actual =
 GROUP BY actual"""
 
 
-def logistic_dense_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_dense_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each test review's probability of ``pos`` under a saved logistic model of the vectors."""
-    reviews, path = _dense_reviews(spark, data_dir), new_folder(spark, "model")
-    fit_dense_logistic(training(reviews)).save(spark, path)
-    predictions = LogisticModel.load(spark, path).predict(held_out(reviews))
+    output = output or new_folder(spark, "model")
+    reviews = _dense_reviews(spark, data_dir)
+    fit_dense_logistic(training(reviews)).save(spark, output)
+    predictions = LogisticModel.load(spark, output).predict(held_out(reviews))
     p_pos = probability(F.col("log_odds")).alias("p_pos")
     return predictions.select("doc_id", "label", p_pos, "predicted")

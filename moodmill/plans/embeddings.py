@@ -37,20 +37,24 @@ def shuffle_training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.training_order(reviews, DEFAULT_SETTINGS.epochs, DEFAULT_SETTINGS.seed)
 
 
-def paragraph_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def paragraph_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save a vector of 100 numbers for every review."""
+    output = output or new_folder(spark, "embedding")
     reviews = read_texts(spark, data_dir, "reviews")
-    return fit_paragraph_vectors(reviews, new_folder(spark, "embedding")).document_vectors()
+    return fit_paragraph_vectors(reviews, output).document_vectors()
 
 
-def infer_status_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_status_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A vector and a label for every English status, from an embedding of the labelled posts.
 
     The classifier learns from posts whose vectors are inferred just as the statuses' are, so that
     it is applied to the kind of vector it was fitted on.
     """
+    output = output or new_folder(spark, "embedding")
     posts = read_texts(spark, data_dir, "labeled_posts")
-    embedding = fit_paragraph_vectors(posts, new_folder(spark, "embedding"))
+    embedding = fit_paragraph_vectors(posts, output)
     train = corpus.training(posts)
     classifier = fit_dense_logistic(embedding.infer(train).join(train, "doc_id"))
     statuses = drop_redeliveries(english_statuses(spark, data_dir), "text")
@@ -64,10 +68,13 @@ def infer_status_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def similar_lexicon_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_lexicon_words(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Suggested additions: the five unlisted words nearest to each listed word in the reviews."""
+    output = output or new_folder(spark, "embedding")
     reviews = read_texts(spark, data_dir, "reviews")
-    embedding = fit_paragraph_vectors(reviews, new_folder(spark, "embedding"))
+    embedding = fit_paragraph_vectors(reviews, output)
     entries = read_table(spark, data_dir, "lexicon").distinct()
     words = embedding.words().select("word", "occurrences", "weights")
     listed = words.join(entries, "word").drop("occurrences")

@@ -14,7 +14,7 @@ from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import CORPORA, REVIEW_VECTOR_WIDTH, both_corpora
 from moodmill.session import concurrently
 from moodmill.sources.tables import read_table, read_texts
-from moodmill.workspace import materialize, new_folder, store
+from moodmill.workspace import new_folder, store
 
 
 def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,13 @@ def _feature_words(
     return words
 
 
-def select_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Select, number and save the feature words of each corpus."""
+    output = output or new_folder(spark, "vocabularies")
     selected = concurrently(spark, *(partial(_feature_words, spark, data_dir, c) for c in CORPORA))
     words = corpus.union_by("dataset", {c: each.table for c, each in zip(CORPORA, selected)})
     words = words.select("dataset", "word", "idx", "pos_df", "neg_df").hint("rebalance", "dataset")
-    return materialize(words, "vocabularies", ["dataset"])
+    return store(words, output, ["dataset"])
 
 
 VOCABULARIES_SQL = f"""
@@ -128,12 +129,15 @@ WHERE greatest(pos_df, neg_df) >= 2 * least(pos_df, neg_df)
     AND (pos_df >= greatest(1, n_pos // 100) OR neg_df >= greatest(1, n_neg // 100))"""
 
 
-def binary_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def binary_feature_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write every review as a 0/1 vector, together with the vocabulary that it refers to."""
-    folder, words = new_folder(spark, "features"), _feature_words(spark, data_dir, "reviews")
-    words.write(f"{folder}/vocabulary")
+    output = output or new_folder(spark, "features")
+    words = _feature_words(spark, data_dir, "reviews")
+    words.write(f"{output}/vocabulary")
     features = vocabulary.vectorize_binary(read_texts(spark, data_dir, "reviews"), words)
-    return store(features, f"{folder}/vectors").select(
+    return store(features, f"{output}/vectors").select(
         "doc_id",
         "split",
         "label",
@@ -151,12 +155,15 @@ SELECT doc_id, split, label, (SELECT count(*) FROM vocabulary)::INT AS width,
 FROM docs LEFT JOIN evidence USING (doc_no)"""
 
 
-def lookup_document_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_document_vectors(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the reviews with their dense vectors, the unusable ones set aside by their flaw."""
+    output = output or new_folder(spark, "vectors")
     reviews, vectors = (read_table(spark, data_dir, name) for name in ("reviews", "review_vectors"))
     matched = corpus.lookup_document_vectors(reviews, vectors, REVIEW_VECTOR_WIDTH)
     norm = F.when(F.col("state") == "ok", euclidean_norm(F.col("embedding"))).alias("norm")
-    stored = materialize(matched, "vectors", ["state"])
+    stored = store(matched, output, ["state"])
     return stored.select("doc_id", "split", "label", "state", norm)
 
 

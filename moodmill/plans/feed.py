@@ -17,11 +17,13 @@ from moodmill.streaming.counts import stream_polarity
 from moodmill.workspace import new_folder
 
 
-def ingest_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_feed_to_topic(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the feed's located English statuses, and return the messages that reached the log."""
-    folder = new_folder(spark, "ingest")
-    log = FolderLog(f"{folder}/log")
-    ingest_feed(spark, table_path(data_dir, "feed_lines"), log.path, f"{folder}/producer")
+    output = output or new_folder(spark, "ingest")
+    log = FolderLog(f"{output}/log")
+    ingest_feed(spark, table_path(data_dir, "feed_lines"), log.path, f"{output}/producer")
     return log.read_messages(spark).select(
         F.col("msg_offset").alias("line_id"), "topic", "ts", F.hex("msg_value").alias("value_hex")
     )
@@ -33,13 +35,15 @@ SELECT line_id, 'posts' AS topic, {sql.instant("received_at")} AS ts, hex(encode
 FROM {sql.PUBLISHED_LINES}"""
 
 
-def feed_to_polarity_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_to_polarity_series(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the producer and then the counter, which share nothing but the log between them."""
-    folder = new_folder(spark, "feed-to-series")
-    log = FolderLog(f"{folder}/log")
-    ingest_feed(spark, table_path(data_dir, "feed_lines"), log.path, f"{folder}/producer")
+    output = output or new_folder(spark, "feed-to-series")
+    log = FolderLog(f"{output}/log")
+    ingest_feed(spark, table_path(data_dir, "feed_lines"), log.path, f"{output}/producer")
     messages, lexicon = log.read_message_stream(spark), word_lists(spark, data_dir)
-    return polarity_series(stream_polarity(messages, lexicon, f"{folder}/counter"))
+    return polarity_series(stream_polarity(messages, lexicon, f"{output}/counter"))
 
 
 FEED_SERIES_SQL = f"""
@@ -48,10 +52,10 @@ SELECT {sql.period("received_at", 10)} AS window_start, count(*) AS n_messages,
 FROM scored GROUP BY ALL"""
 
 
-def parse_feed_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_feed_statuses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the feed's statuses as a typed table, apart from its other lines, and return them."""
-    lines = read_texts(spark, data_dir, "feed_lines")
-    statuses, _ = split_capture(lines, new_folder(spark, "capture"))
+    output = output or new_folder(spark, "capture")
+    statuses, _ = split_capture(read_texts(spark, data_dir, "feed_lines"), output)
     return statuses
 
 
@@ -79,9 +83,12 @@ SELECT {sql.period("received_at", 3600)} AS hour_start,
 FROM parsed GROUP BY ALL"""
 
 
-def merge_feed_into_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_feed_into_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The archive with the feed's new statuses, resent statuses and deletions applied."""
-    archive = StatusArchive(spark, new_folder(spark, "archive"))
+    output = output or new_folder(spark, "archive")
+    archive = StatusArchive(spark, output)
     archive.start_from(read_texts(spark, data_dir, "statuses"))
     archive.merge(read_texts(spark, data_dir, "feed_lines"))
     return archive.read()

@@ -9,6 +9,7 @@ from moodmill.operators.corpus import training
 from moodmill.operators.statuses import filter_language
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import naive_bayes, saved, word_lists
+from moodmill.session import empty_frame
 from moodmill.sources.tables import read_table, stream_table
 from moodmill.sources.topics import FolderLog, select_topic
 from moodmill.streaming import authors, classifier, counts, lateness
@@ -24,12 +25,14 @@ def _english_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_language(stream_table(spark, data_dir, "statuses"))
 
 
-def stream_keyword_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_keyword_filter(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the English statuses that mention a followed keyword, and return what was sent."""
-    folder = new_folder(spark, "keywords")
-    log = FolderLog(f"{folder}/log")
+    output = output or new_folder(spark, "keywords")
+    log = FolderLog(f"{output}/log")
     terms = read_table(spark, data_dir, "track_terms")
-    ingest_keywords(stream_table(spark, data_dir, "statuses"), terms, log, f"{folder}/producer")
+    ingest_keywords(stream_table(spark, data_dir, "statuses"), terms, log, f"{output}/producer")
     return log.read_messages(spark, "status_id long, terms array<string>").select(
         "status_id",
         "ts",
@@ -45,9 +48,12 @@ FROM (SELECT *, unnest(tokens) AS term FROM tokenized) JOIN {sql.TERMS} USING (t
 GROUP BY row_id, status_id, ts, text"""
 
 
-def stream_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_running_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The positive and negative hits so far, at every 10-second step."""
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "running-totals")
+    output = output or new_folder(spark, "running-totals")
+    lexicon = word_lists(spark, data_dir)
     return counts.stream_running_totals(_posts(spark, data_dir), lexicon, output)
 
 
@@ -59,9 +65,12 @@ SELECT window_start, (sum(positive) OVER (ORDER BY window_start))::BIGINT AS pos
 FROM windows"""
 
 
-def stream_sliding_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_polarity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A smoothed live curve: the last minute's polarity, every 10 seconds."""
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "sliding")
+    output = output or new_folder(spark, "sliding")
+    lexicon = word_lists(spark, data_dir)
     windows = counts.stream_sliding_windows(_posts(spark, data_dir), lexicon, output)
     return windows.select("*", positive_share())
 
@@ -73,9 +82,12 @@ SELECT {sql.WINDOW_START} - to_seconds(back) AS window_start, count(*) AS n_mess
 FROM (SELECT *, unnest(range(0, 60, 10)) AS back FROM scored) GROUP BY ALL"""
 
 
-def stream_distinct_status_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_status_polarity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Live counts per 10 seconds that redelivered statuses do not inflate."""
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "distinct-statuses")
+    output = output or new_folder(spark, "distinct-statuses")
+    lexicon = word_lists(spark, data_dir)
     return counts.stream_distinct_statuses(_english_statuses(spark, data_dir), lexicon, output)
 
 
@@ -85,11 +97,14 @@ SELECT {sql.WINDOW_START} AS window_start, count(*) AS n_statuses, {sql.SUMMED_H
 FROM scored GROUP BY ALL"""
 
 
-def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The posts more than 10 seconds behind their shard, with the hits they add to old windows."""
     # A table's files need not be in offset order, so a batch has to take all that are there.
     posts = select_topic(stream_table(spark, data_dir, "messages", files_per_batch=None))
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "late-messages")
+    output = output or new_folder(spark, "late-messages")
+    lexicon = word_lists(spark, data_dir)
     return lateness.stream_late_messages(posts, lexicon, output)
 
 
@@ -102,10 +117,12 @@ SELECT shard_id, msg_offset, {sql.instant("scored.ts")} AS ts,
 FROM scored QUALIFY behind_us > 10000000"""
 
 
-def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per 10 seconds, the posts that the trained classifier finds positive and negative."""
     model_path = saved(naive_bayes(spark, data_dir, "labeled_posts"))
-    output = new_folder(spark, "live-predictions")
+    output = output or new_folder(spark, "live-predictions")
     return classifier.stream_predictions(_posts(spark, data_dir), model_path, output)
 
 
@@ -119,9 +136,12 @@ SELECT {sql.WINDOW_START} AS window_start, count(text) FILTER (predicted = 'pos'
 FROM predictions WHERE split = 'live' GROUP BY ALL"""
 
 
-def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each author's bouts of posting, which a pause of over 10 minutes ends, with their hits."""
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "sessions")
+    output = output or new_folder(spark, "sessions")
+    lexicon = word_lists(spark, data_dir)
     return authors.stream_sessions(_english_statuses(spark, data_dir), lexicon, output)
 
 
@@ -138,9 +158,12 @@ SELECT user_id, {sql.instant("min(ts)")} AS first_ts, {sql.instant("max(ts)")} A
 FROM sessions GROUP BY user_id, session"""
 
 
-def stream_author_latest_mood(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_author_latest_mood(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Every author's latest positive or negative status."""
-    lexicon, output = word_lists(spark, data_dir), new_folder(spark, "moods")
+    output = output or new_folder(spark, "moods")
+    lexicon = word_lists(spark, data_dir)
     return authors.stream_latest_moods(_english_statuses(spark, data_dir), lexicon, output)
 
 
@@ -150,14 +173,17 @@ SELECT user_id, status_id, {sql.instant("ts")} AS ts, mood FROM scored WHERE moo
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY scored.ts DESC, status_id DESC) = 1"""
 
 
-def stream_naive_bayes_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_naive_bayes_update(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The words and probabilities of a model kept current while the training posts stream in."""
     train = training(stream_table(spark, data_dir, "labeled_posts"))
-    stop_words, output = read_table(spark, data_dir, "stop_words"), new_folder(spark, "live-model")
+    output = output or new_folder(spark, "live-model")
+    stop_words = read_table(spark, data_dir, "stop_words")
     model = classifier.stream_naive_bayes(train, stop_words, output)
     if model is None:
         schema = "word string, pos_df long, neg_df long, p_given_pos double, p_given_neg double"
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return model.vocabulary.table.select(
         "word",
         "pos_df",

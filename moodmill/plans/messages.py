@@ -19,7 +19,8 @@ from moodmill.operators.sketches import frequent_tokens
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import post_messages, word_lists
 from moodmill.sources.tables import read_table, read_texts
-from moodmill.workspace import materialize, new_folder
+from moodmill.streaming.counts import count_history
+from moodmill.workspace import new_folder, store
 
 
 def tokenize_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +47,11 @@ SELECT shard_id, msg_offset, ascii_text, coalesce(array_to_string(once, ' '), ''
 FROM kept"""
 
 
-def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a table of every post's positive and negative hits."""
+    output = output or new_folder(spark, "scores")
     scored = score_lexicon(post_messages(spark, data_dir), word_lists(spark, data_dir), "msg_value")
-    return materialize(scored.select("shard_id", "msg_offset", "ts", *POLARITIES), "scores")
+    return store(scored.select("shard_id", "msg_offset", "ts", *POLARITIES), output)
 
 
 MESSAGE_SCORES_SQL = f"""
@@ -71,11 +73,13 @@ SELECT topic, polarity, count(*) AS n_messages, sum(hits)::BIGINT AS hits,
 FROM {sql.BY_POLARITY} GROUP BY ALL"""
 
 
-def polarity_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_chart_series(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The positive and the negative curve at every 10-second step, with their peak."""
-    folder = new_folder(spark, "chart")
-    backfill_history(post_messages(spark, data_dir), word_lists(spark, data_dir), folder)
-    return export_chart_series(spark, folder, f"{folder}/series")
+    output = output or new_folder(spark, "chart")
+    backfill_history(post_messages(spark, data_dir), word_lists(spark, data_dir), output)
+    return export_chart_series(spark, output, f"{output}/series")
 
 
 CHART_SERIES_SQL = f"""
@@ -91,12 +95,15 @@ SELECT row_number() OVER (ORDER BY window_start) - 1 AS step, window_start,
 FROM clock LEFT JOIN windows USING (window_start)"""
 
 
-def backfill_polarity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_polarity_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Build the count history, then correct it for word lists rid of their contradictory words."""
-    folder = new_folder(spark, "backfill")
+    output = output or new_folder(spark, "backfill")
     messages, lines = post_messages(spark, data_dir), read_table(spark, data_dir, "lexicon")
-    backfill_history(messages, Lexicon(lines), folder)
-    history = backfill_history(messages, Lexicon(unambiguous_entries(lines)), folder)
+    if count_history(spark, output).is_new():
+        backfill_history(messages, Lexicon(lines), output)
+    history = backfill_history(messages, Lexicon(unambiguous_entries(lines)), output)
     hits_before = F.coalesce("hits_before", "hits").alias("hits_before")
     return history.select("window_start", "polarity", hits_before, "hits")
 
@@ -110,10 +117,13 @@ SELECT {sql.WINDOW_START} AS window_start, polarity, sum(hits)::BIGINT AS hits_b
 FROM {sql.BY_POLARITY} LEFT JOIN in_both USING (row_id) GROUP BY ALL"""
 
 
-def polarity_time_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def polarity_time_rollup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write hits per minute, hour, day and overall, each grain in a folder of its own."""
+    output = output or new_folder(spark, "rollup")
     minutes = windowed_polarity(post_messages(spark, data_dir), word_lists(spark, data_dir), MINUTE)
-    return materialize(time_rollup(minutes), "rollup", ["grain"])
+    return store(time_rollup(minutes), output, ["grain"])
 
 
 TIME_ROLLUP_SQL = f"""

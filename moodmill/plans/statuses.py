@@ -10,15 +10,18 @@ from moodmill.operators.statuses import drop_redeliveries, score_statuses
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import english_statuses, word_lists
 from moodmill.sources.tables import read_table
-from moodmill.workspace import materialize
+from moodmill.workspace import new_folder, store
 
 
-def route_statuses_to_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_statuses_to_boxes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write each watched area's statuses, texts included, to a folder of its own."""
+    output = output or new_folder(spark, "boxes")
     statuses = drop_redeliveries(english_statuses(spark, data_dir), "ts", "text", "lon", "lat")
     routed = geo.join_boxes(statuses, read_table(spark, data_dir, "watch_boxes"))
     # Rebalancing gives a small area one file, and divides a large one between tasks.
-    delivered = materialize(routed.hint("rebalance", "box_id"), "boxes", ["box_id"])
+    delivered = store(routed.hint("rebalance", "box_id"), output, ["box_id"])
     return delivered.select("box_id", "status_id", "ts")
 
 

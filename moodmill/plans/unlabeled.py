@@ -19,10 +19,12 @@ from moodmill.sources.tables import read_table, read_texts
 from moodmill.workspace import new_folder
 
 
-def score_archive_with_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_archive_with_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Label every English status with the saved post classifier, in a table divided by day."""
     model_path = saved(naive_bayes(spark, data_dir, "labeled_posts"))
-    output = new_folder(spark, "predictions")
+    output = output or new_folder(spark, "predictions")
     return score_archive(english_statuses(spark, data_dir), model_path, output).drop("day")
 
 
@@ -96,11 +98,14 @@ SELECT n_pos AS train_pos, n_neg AS train_neg, vocabulary_size,
 FROM predictions GROUP BY n_pos, n_neg, vocabulary_size"""
 
 
-def self_train_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def self_train_naive_bayes(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Adapt the post classifier to the statuses, save it, and report each iteration's accuracy."""
+    output = output or new_folder(spark, "model")
     start = naive_bayes(spark, data_dir, "labeled_posts")
     models, added = zip(*adaptation.self_train(start, english_statuses(spark, data_dir)))
-    models[-1].save(new_folder(spark, "model"))
+    models[-1].save(output)
     test = held_out(read_texts(spark, data_dir, "labeled_posts"))
     predictions = score_each(vectorize_binary(test, start.vocabulary), models)
     return variant_accuracy(predictions, len(models)).select(

@@ -1,11 +1,12 @@
 """Session helpers. The library itself runs on any session, whatever its time zone."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -42,6 +43,16 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows, in a form that the optimizer recognises and removes from a plan."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def keys_frame(spark: SparkSession, name: str, keys: Iterable) -> DataFrame:
+    """A row for each of a few ``keys``. Added before grouping, it keeps the empty groups."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(keys))).alias(name))
+
+
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

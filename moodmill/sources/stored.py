@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.session import empty_frame
 from moodmill.sources.filesystem import Location, published
 
 # After this many upserts a keyed table is folded into one snapshot, which bounds a read's work.
@@ -17,6 +18,8 @@ UPSERTS_PER_SNAPSHOT = 30
 
 
 class _StoredTable:
+    """A folder of Parquet subfolders named ``column=value``."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -31,7 +34,7 @@ class _StoredTable:
         """The rows in ``folders``, with the column that the folders are named by."""
         schema = f"{self.schema}, {folder_column}"
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
@@ -56,6 +59,7 @@ class BatchLog(_StoredTable):
         return self._scan(folders, "batch_id long").drop("batch_id")
 
     def read(self) -> DataFrame:
+        """The rows of all batches, with their ``batch_id``."""
         folders = ["batch_id=*"] if self._values("batch_id") else []
         return self._scan(folders, "batch_id long")
 
@@ -64,10 +68,12 @@ class DailyTable(_StoredTable):
     """A table divided by its ``day`` column, in which a run replaces the days it has rows for."""
 
     def replace_days(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new run, which from then on supplies all of their days."""
         run = max(map(int, self._values("run")), default=-1) + 1
         self._add(rows, f"run={run}", ["day"])
 
     def read(self) -> DataFrame:
+        """Every day's rows, from the last run that had any for it."""
         runs = sorted(map(int, self._values("run")))
         newest = {day: run for run in runs for day in self._values("day", f"run={run}")}
         folders = [f"run={run}/day={day}" for day, run in newest.items()]
@@ -78,6 +84,8 @@ class KeyedTable(_StoredTable):
     """A table with one row per key. An upsert writes only the rows that it changes.
 
     The row of the latest upsert wins, or with ``newest_by`` the row greatest in those columns.
+    Upserts are the folders ``version=<number>``, followed by ``-batch-<id>`` if a stream made them.
+    A folder ``snapshot=<version>`` holds the whole table as of that version.
     """
 
     def __init__(

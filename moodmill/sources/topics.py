@@ -36,6 +36,7 @@ class FolderLog:
     files_per_batch: int | None = FILES_PER_BATCH
 
     def read_message_stream(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
+        """One topic's messages as a stream, from the oldest file on."""
         messages = stream_files(
             spark, self.path, SCHEMAS["messages"], self.files_per_batch, recursiveFileLookup="true"
         )
@@ -51,6 +52,7 @@ class FolderLog:
         Location(spark, self.path).make_folder()
 
     def write_messages(self, messages: DataFrame, batch_name: str) -> None:
+        """Publish a batch, unless one of that name has been published."""
         spark, folder = messages.sparkSession, f"{self.path}/{batch_name}"
         if not Location(spark, folder).exists():
             with published(spark, folder) as pending:
@@ -64,6 +66,7 @@ class KafkaLog:
     servers: str
 
     def read_message_stream(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
+        """One topic's messages as a stream, from the earliest offsets on."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         return from_kafka_records(reader.load(subscribe=topic, startingOffsets="earliest"))
 
@@ -71,6 +74,7 @@ class KafkaLog:
         """Topics are created on the brokers, so there is nothing to do."""
 
     def write_messages(self, messages: DataFrame, batch_name: str) -> None:
+        """Publish a batch. The messages get the time at which they are sent."""
         writer = to_kafka_records(messages, batch_name).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).save()
 

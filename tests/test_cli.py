@@ -5,7 +5,7 @@ import pytest
 from moodmill import cli
 from moodmill.jobs.archive import StatusArchive
 from moodmill.jobs.classify import classify_corpus
-from moodmill.plans import feed, messages
+from moodmill.plans import feed, live, messages
 from moodmill.sources.tables import table_path
 from moodmill.sources.text_files import corpus_file
 from moodmill.streaming.counts import count_history
@@ -95,3 +95,20 @@ def test_merging_twice(spark, run, awkward_dir):
 def test_a_report_by_name(spark, run, awkward_dir):
     output = run("report", "polarity_totals", awkward_dir, output="totals")
     assert_matches_sql(spark.read.parquet(output), awkward_dir, messages.TOPIC_TOTALS_SQL)
+
+
+@pytest.mark.parametrize(
+    "name, sql",
+    [
+        ("stream_running_totals", live.RUNNING_TOTALS_SQL),
+        ("backfill_polarity_history", messages.CORRECTED_HISTORY_SQL),
+    ],
+    ids=["stream", "backfill"],
+)
+def test_a_kept_report_carries_on_where_it_was(spark, run, awkward_dir, tmp_path, name, sql):
+    versions = []
+    for attempt in ("first", "second"):
+        output = run("report", name, awkward_dir, "--keep", tmp_path / "kept", output=attempt)
+        versions.append(sorted(tmp_path.glob("kept/*/version=*")))
+    assert versions[0] and versions[0] == versions[1]
+    assert_matches_sql(spark.read.parquet(output), awkward_dir, sql)

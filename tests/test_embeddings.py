@@ -144,7 +144,7 @@ def test_suggested_words_share_the_topic_of_the_listed_word(spark, topical_docs,
 @pytest.mark.parametrize("n_candidates", [3, 90])
 def test_nearest_words_are_exact(spark, monkeypatch, n_candidates):
     monkeypatch.setattr(neighbours, "QUERIES_PER_PAGE", 4)
-    monkeypatch.setattr(neighbours, "CANDIDATES_PER_PRODUCT", 3)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 3)
     vectors = np.random.default_rng(8).standard_normal((9 + n_candidates, 6), np.float32)
     queries, candidates = np.split(vectors.astype(float), [9])
     candidates[0] = 0

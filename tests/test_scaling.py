@@ -84,9 +84,10 @@ def test_word_tables_are_fetched_only_within_both_bounds(spark, monkeypatch):
     longest = "x" * lookup.MAX_INLINE_WORD_BYTES
 
     def fetched(*words):
-        return lookup.fetch_if_small(frame(spark, "word string", [(word,) for word in words]))
+        return lookup.fetch_list_if_small(frame(spark, "word string", [(word,) for word in words]))
 
     assert fetched("a", longest).num_rows == 2
+    assert fetched("a", "b", "a", "a").num_rows == 2
     assert fetched("a", "b", "c") is None
     assert fetched(longest + "x") is None
 
