@@ -1,13 +1,12 @@
 """Checking and growing the word lists, from labelled posts or from the statuses themselves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import POLARITIES, is_polar, lexicon_label, summed_hits
-from moodmill.functions.text import ascii_text, message_pieces, tokenize_message
+from moodmill.functions.text import ascii_text, message_pieces
 from moodmill.operators.evaluation import confusion_counts
-from moodmill.operators.lexicon import Lexicon, lexicon_entries, score_lexicon, unambiguous_entries
-from moodmill.operators.lookup import lookup_join
+from moodmill.operators.lexicon import Lexicon, lexicon_entries, score_lexicon
 from moodmill.operators.statuses import drop_redeliveries, score_statuses
 from moodmill.operators.word_counts import (
     EVERY_DOCUMENT,
@@ -16,15 +15,10 @@ from moodmill.operators.word_counts import (
     count_documents,
     counted_sizes,
 )
-from moodmill.progress import report
-from moodmill.workspace import cached, materialize
+from moodmill.workspace import materialize
 
 # White space and sentence punctuation. Hyphens, apostrophes, # and @ belong to their words.
 WORD_BOUNDARY = r'[\s.,;:!?"()]+'
-NEUTRAL_SCORE = 0.5
-# What a row of a joined word table takes in memory, apart from the word.
-WORD_ROW_BYTES = 64
-ITERATIONS_PER_CHECKPOINT = 5
 
 
 def lexicon_accuracy(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -90,59 +84,3 @@ def candidate_words(
     return content_words(counts, stop_words.union(lines.select("word"))).select(
         "word", n_positive.alias("n_positive"), n_negative.alias("n_negative"), lean.alias("lean")
     )
-
-
-def _graph_words(
-    mentions: DataFrame, lines: DataFrame, stop_words: DataFrame, least: int
-) -> DataFrame:
-    """The content words in at least ``least`` statuses, with an id and any ``anchor`` score."""
-    counts = mentions.groupBy("word").agg(F.count("*").alias("n_statuses"))
-    common = content_words(counts.where(F.col("n_statuses") >= least), stop_words)
-    anchor = (F.col("polarity") == "positive").cast("double").alias("anchor")
-    words = common.join(unambiguous_entries(lines).select("word", anchor), "word", "left")
-    return materialize(words.withColumn("word_id", F.monotonically_increasing_id()), "words")
-
-
-def _spread_scores(links: DataFrame, scores: DataFrame, score_bytes: int) -> DataFrame:
-    """One iteration: statuses take the mean of their words, then words that of their statuses."""
-    status_score = F.avg(F.coalesce("anchor", "score")).over(Window.partitionBy("status_id"))
-    return (
-        lookup_join(links, scores, ["word_id"], score_bytes)
-        .withColumn("score", status_score)
-        .groupBy("word_id")
-        .agg(F.max("anchor").alias("anchor"), F.avg("score").alias("score"))
-    )
-
-
-def propagate_polarity(
-    statuses: DataFrame,
-    lines: DataFrame,
-    stop_words: DataFrame,
-    iterations: int = 10,
-    min_statuses: int = 5,
-) -> DataFrame:
-    """Score unlisted words from 0 to 1 by spreading polarity through the statuses they share.
-
-    Words in exactly one list are anchors, held at 1 or 0. The links between statuses and words
-    stay partitioned by status. While the scores are small enough to broadcast, an iteration
-    shuffles nothing but each task's sums per word.
-    """
-    texts = statuses.select("status_id", "text").dropDuplicates(["status_id"])
-    tokenized = texts.select("status_id", tokenize_message(F.col("text")).alias("tokens"))
-    mentions = tokenized.select("status_id", F.explode("tokens").alias("word"))
-    with cached(tokenized):
-        words = _graph_words(mentions, lines, stop_words, min_statuses)
-        n_words, text_bytes = words.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-        score_bytes = n_words * WORD_ROW_BYTES
-        links = lookup_join(mentions, words, ["word"], score_bytes + (text_bytes or 0))
-        links = links.select("status_id", "word_id").sortWithinPartitions("status_id")
-        scores = words.select("word_id", "anchor", F.lit(NEUTRAL_SCORE).alias("score"))
-        with cached(links):
-            # Counting fills the cache, and only then does the planner know its partitioning.
-            report(f"Spreading polarity along {links.count()} links to {n_words} words")
-            for done in range(1, iterations + 1):
-                scores = _spread_scores(links, scores, score_bytes)
-                if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                    scores = materialize(scores, "word-scores")
-    free = words.where(F.col("anchor").isNull())
-    return free.join(scores.drop("anchor"), "word_id").select("word", "n_statuses", "score")

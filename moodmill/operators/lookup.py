@@ -55,11 +55,16 @@ def salted_join(
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def can_broadcast(table_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return table_bytes <= MAX_BROADCAST_BYTES
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int
 ) -> DataFrame:
     """Inner join to a table of measured size: broadcast if it is small, else salted."""
-    if table_bytes <= MAX_BROADCAST_BYTES:
+    if can_broadcast(table_bytes):
         return rows.join(F.broadcast(table), list(on))
     return salted_join(rows, table, on)
 

@@ -9,9 +9,9 @@ from moodmill.operators.curation import (
     coverage_by_language,
     lexicon_accuracy,
     missed_hits,
-    propagate_polarity,
 )
 from moodmill.operators.evaluation import OUTCOMES
+from moodmill.operators.propagation import propagate_polarity
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import CORPORA, english_statuses, post_messages, word_lists
 from moodmill.sources.tables import read_table, read_texts

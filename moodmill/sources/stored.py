@@ -15,6 +15,9 @@ from moodmill.sources.filesystem import Location, published
 
 # After this many upserts a keyed table is folded into one snapshot, which bounds a read's work.
 UPSERTS_PER_SNAPSHOT = 30
+# A larger table than this waits until its upserts make up a quarter of it, or are very many.
+SMALL_TABLE_ROWS = 10_000_000
+MAX_PENDING_UPSERTS = 1_000
 
 
 class _StoredTable:
@@ -117,7 +120,7 @@ class KeyedTable(_StoredTable):
             number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
             version = f"{number:010d}{tag}"
             self._add_own(rows, f"version={version}")
-            if (number + 1) % UPSERTS_PER_SNAPSHOT == 0:
+            if (number + 1) % UPSERTS_PER_SNAPSHOT == 0 and self._is_worth_rewriting():
                 self.compact()
         else:
             # A stateful stream saves its state only when the batch is computed in full.
@@ -126,13 +129,7 @@ class KeyedTable(_StoredTable):
 
     def read(self) -> DataFrame:
         """The current rows. Later upserts do not show in the returned DataFrame."""
-        versions, snapshots = self._values("version"), self._values("snapshot")
-        if snapshots:
-            base = self._scan([f"snapshot={snapshots[-1]}"], "snapshot string")
-            base = base.withColumnRenamed("snapshot", "version")
-            later = [version for version in versions if version > snapshots[-1]]
-        else:
-            base, later = self._read_versions(versions[:1]), versions[1:]
+        base, later = self._layers()
         if not later:
             return base.drop("version")
         changes = self._read_versions(later)
@@ -153,6 +150,20 @@ class KeyedTable(_StoredTable):
             while self._own_folders[0].partition("=")[2] < previous:
                 Location(self.spark, f"{self.path}/{self._own_folders.pop(0)}").remove()
 
+    def _layers(self) -> tuple[DataFrame, list[str]]:
+        """The newest snapshot, or failing that the first upsert, and the versions after it."""
+        versions, snapshots = self._values("version"), self._values("snapshot")
+        if not snapshots:
+            return self._read_versions(versions[:1]), versions[1:]
+        base = self._scan([f"snapshot={snapshots[-1]}"], "snapshot string")
+        later = [version for version in versions if version > snapshots[-1]]
+        return base.withColumnRenamed("snapshot", "version"), later
+
+    def _is_worth_rewriting(self) -> bool:
+        base, later = self._layers()
+        affordable = max(SMALL_TABLE_ROWS, 4 * self._read_versions(later).count())
+        return len(later) >= MAX_PENDING_UPSERTS or base.count() <= affordable
+
     def _read_versions(self, versions: Sequence[str]) -> DataFrame:
         return self._scan([f"version={version}" for version in versions], "version string")
 

@@ -35,7 +35,7 @@ MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:

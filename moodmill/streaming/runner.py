@@ -1,5 +1,6 @@
 """Starting a stream from its checkpoint and stopping it between batches."""
 
+import threading
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ LARGE_STATE = {
 }
 GRACE_SECONDS = 300
 POLL_SECONDS = 0.05
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -86,6 +89,6 @@ def run_stream(
         writer = writer.trigger(processingTime=f"{options.interval} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    with temporary_settings(stream.sparkSession, settings or {}):
+    with _STARTING, temporary_settings(stream.sparkSession, settings or {}):
         query = writer.foreachBatch(handle_batch).start()
     run_bounded(query, options.duration)

@@ -8,14 +8,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.operators import lookup, trends
+from moodmill.operators import lookup, propagation, trends
 from moodmill.operators.authors import author_profiles
 from moodmill.operators.geo import join_boxes
 from moodmill.operators.lexicon import score_lexicon
 from moodmill.operators.ordering import number_rows, preceding_max, running_sums
-from moodmill.plans import evaluation, feed, inputs, messages, statuses, unlabeled
+from moodmill.plans import evaluation, feed, inputs, messages, statuses, unlabeled, word_lists
 from moodmill.session import temporary_settings
 from moodmill.sources.tables import read_table, read_texts, table_path
+from tests.comparison import assert_matches_sql
 from tests.handmade import at, frame, rows_of
 
 
@@ -79,6 +80,20 @@ def test_boxes_of_every_size_find_exactly_their_statuses(spark, any_table_size):
     )
 
 
+def test_propagation_with_more_words_than_can_be_broadcast(spark, awkward_dir, monkeypatch, capsys):
+    plans, materialize = [], propagation.materialize
+
+    def note_plan(rows, purpose):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(propagation, "MAX_COMMON_WORDS", 8)
+    monkeypatch.setattr(propagation, "materialize", note_plan)
+    scores = word_lists.propagate_word_polarity(spark, awkward_dir)
+    assert_matches_sql(scores, awkward_dir, word_lists.PROPAGATED_POLARITY_SQL)
+    assert not re.search(r"hashpartitioning\(status_id.*ENSURE_REQUIREMENTS", plans[-1])
+
+
 def test_word_tables_are_fetched_only_within_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 2)
     longest = "x" * lookup.MAX_INLINE_WORD_BYTES

@@ -103,6 +103,16 @@ def test_snapshots_keep_the_rows_and_spare_other_runs(spark, tmp_path, monkeypat
     assert versions[:2] == ["version=0000000000", "version=0000000008-batch-7"]
 
 
+def test_a_large_table_is_not_rewritten_for_a_few_changes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "UPSERTS_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(stored, "SMALL_TABLE_ROWS", 10)
+    table, n_snapshots = KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), []
+    for n_rows in (100, 20, 5):
+        table.upsert(frame(spark, PAIRS, [(key, n_rows) for key in range(n_rows)]))
+        n_snapshots.append(len(list(tmp_path.glob("snapshot=*"))))
+    assert n_snapshots == [0, 0, 1]
+
+
 def test_a_rerun_replaces_only_its_days(spark, tmp_path):
     schema, monday, tuesday = "value long, day date", date(2024, 1, 1), date(2024, 1, 2)
     table = DailyTable(spark, str(tmp_path), schema)
