@@ -58,6 +58,7 @@ class Location:
 
     def write_json(self, value: dict) -> None:
         """Write a small description, such as a model's settings, to a new file."""
+        self.require_new()
         with closing(self._fs.create(self._path, False)) as stream:
             stream.write(json.dumps(value, indent=1).encode())
 

@@ -1,5 +1,7 @@
 """Every report that SQL can state returns what that SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from moodmill.errors import EmptyVocabularyError, MissingClassError
@@ -15,6 +17,7 @@ from moodmill.plans import (
     unlabeled,
     word_lists,
 )
+from moodmill.session import MAX_CONCURRENT_JOBS
 from tests.comparison import assert_matches_sql
 from tests.handmade import write_tables
 
@@ -115,25 +118,31 @@ def barren_dir(tmp_path_factory):
     return write_tables(folder, reviews=corpus, labeled_posts=corpus, review_vectors=vectors)
 
 
-@pytest.mark.parametrize("report", STATED_IN_SQL, ids=name_of)
-def test_on_sample_data(spark, sample_dir, report):
-    assert_matches_sql(report(spark, sample_dir), sample_dir, STATED_IN_SQL[report])
+def compare(spark, report, data_dir):
+    assert_matches_sql(report(spark, data_dir), data_dir, STATED_IN_SQL[report])
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The finished comparison for every selected case. Small jobs mostly wait, so they overlap."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    cases = [(item.callspec.params["report"], item.callspec.params["data"]) for item in selected]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        return {
+            (report, data): pool.submit(compare, spark, report, request.getfixturevalue(data))
+            for report, data in cases
+        }
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "barren_dir"])
 @pytest.mark.parametrize("report", STATED_IN_SQL, ids=name_of)
-def test_on_awkward_rows(spark, awkward_dir, report):
-    assert_matches_sql(report(spark, awkward_dir), awkward_dir, STATED_IN_SQL[report])
+def test_report_matches_its_sql(comparisons, report, data):
+    if data == "barren_dir" and report in NOTHING_TO_LEARN:
+        assert isinstance(comparisons[report, data].exception(), NOTHING_TO_LEARN[report])
+    else:
+        comparisons[report, data].result()
 
 
 @pytest.mark.parametrize("report", WITH_LOOKUPS, ids=name_of)
 def test_with_oversized_lookup_tables(spark, awkward_dir, oversized, report):
-    assert_matches_sql(report(spark, awkward_dir), awkward_dir, STATED_IN_SQL[report])
-
-
-@pytest.mark.parametrize("report", STATED_IN_SQL, ids=name_of)
-def test_on_nearly_no_rows(spark, barren_dir, report):
-    if report in NOTHING_TO_LEARN:
-        with pytest.raises(NOTHING_TO_LEARN[report]):
-            report(spark, barren_dir)
-    else:
-        assert_matches_sql(report(spark, barren_dir), barren_dir, STATED_IN_SQL[report])
+    compare(spark, report, awkward_dir)
