@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from moodmill.functions.literals import elements_in
 from moodmill.functions.polarity import POLARITIES, summed_hits
 from moodmill.functions.text import can_match_message, message_pieces
-from moodmill.operators.lookup import fetch_list_if_small, inline_matches, join_matches, salted_join
+from moodmill.operators.lookup import (
+    fetch_list_if_small,
+    inline_matches,
+    join_matches,
+    lookup_join,
+    word_table_bytes,
+)
 from moodmill.session import keys_frame
 
 
@@ -69,7 +75,8 @@ class Lexicon:
             scored = self.score_tokens(rows, pieces).withColumn("part", F.lit(0))
         else:
             parts = F.posexplode_outer(F.array_distinct(pieces)).alias("part", "word")
-            scored = salted_join(rows.select(*others, parts), self._flags(), ["word"], "left")
+            words, flags = rows.select(*others, parts), self._flags()
+            scored = lookup_join(words, flags, ["word"], word_table_bytes(flags), "left")
             scored = scored.fillna(0, ["part", *POLARITIES])
             scored = scored.where((F.col("part") == 0) | (F.greatest(*POLARITIES) > 0))
         return scored.select(*others, "part", *POLARITIES)

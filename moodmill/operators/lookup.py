@@ -1,7 +1,8 @@
 """Looking up the tokens of many texts in a table of words, whatever the size of that table.
 
 A table that is measured to be small becomes part of the plan, and each text is matched where it
-is read, with no shuffle. A larger one is joined, with salt against very common words.
+is read, with no shuffle. A larger one is joined: broadcast if its size allows, and otherwise with
+salt against very common words.
 """
 
 from collections.abc import Sequence
@@ -11,12 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.literals import elements_in
+from moodmill.session import shuffle_partitions
 
-# A word table goes into the plan only within both of these bounds.
-MAX_INLINE_WORDS = 50_000
-MAX_INLINE_WORD_BYTES = 1_024
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
+# Beyond this many constants, planning a micro-batch would take seconds.
+MAX_INLINE_WORDS = 50_000
+# That many words of at most this length are within MAX_BROADCAST_BYTES without being measured.
+SHORT_WORD_BYTES = 1_024
+# What a row of a word table takes in memory, apart from the word.
+WORD_ROW_BYTES = 64
+MAX_SALTS = 32
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -29,12 +34,14 @@ def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def fetch_if_small(words: DataFrame) -> pa.Table | None:
-    """A table of ``word`` and fixed-size columns, or None if it exceeds the inline bounds."""
-    short_word = F.when(F.octet_length("word") <= MAX_INLINE_WORD_BYTES, F.col("word"))
+    """A table of ``word`` and fixed-size columns, or None if it has too many words or bytes."""
+    short_word = F.when(F.octet_length("word") <= SHORT_WORD_BYTES, F.col("word"))
     fetched = words.withColumn("word", short_word).limit(MAX_INLINE_WORDS + 1).toArrow()
-    if fetched.num_rows > MAX_INLINE_WORDS or fetched["word"].null_count:
+    if fetched.num_rows > MAX_INLINE_WORDS:
         return None
-    return fetched
+    if not fetched["word"].null_count:
+        return fetched
+    return words.toArrow() if can_broadcast(word_table_bytes(words)) else None
 
 
 def fetch_list_if_small(lines: DataFrame) -> pa.Table | None:
@@ -43,46 +50,57 @@ def fetch_list_if_small(lines: DataFrame) -> pa.Table | None:
     return fetch_if_small(lines.distinct()) if fetched is None else fetched
 
 
+def can_broadcast(table_bytes: int) -> bool:
+    """Whether a table of this measured size may be sent to every executor."""
+    return table_bytes <= MAX_BROADCAST_BYTES
+
+
+def word_table_bytes(words: DataFrame) -> int:
+    """Measure a table of ``word`` and a few numbers."""
+    return words.agg(F.zeroifnull(F.sum(F.octet_length("word") + WORD_ROW_BYTES))).first()[0]
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a smaller table, dividing each key's rows between several tasks.
+    """Join many ``rows`` to a far smaller table, dividing each key's rows between several tasks.
 
     The salt comes from the partition that a row is in, so that exact copies are divided too.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    n_salts = F.lit(min(MAX_SALTS, shuffle_partitions(rows.sparkSession)))
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def can_broadcast(table_bytes: int) -> bool:
-    """Whether a table of this measured size may be sent to every executor."""
-    return table_bytes <= MAX_BROADCAST_BYTES
-
-
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int
+    rows: DataFrame, table: DataFrame, on: Sequence[str], table_bytes: int, how: str = "inner"
 ) -> DataFrame:
-    """Inner join to a table of measured size: broadcast if it is small, else salted."""
+    """Join to a table of measured size: broadcast if it is small, else salted."""
     if can_broadcast(table_bytes):
-        return rows.join(F.broadcast(table), list(on))
-    return salted_join(rows, table, on)
+        return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
 
 
 def join_matches(
-    rows: DataFrame, elements: Column, table: DataFrame, key: str, value: Column, name: str
+    rows: DataFrame, elements: Column, words: DataFrame, key: str, value: Column, name: str
 ) -> DataFrame:
-    """Add the array ``name``: the sorted ``value`` of each table row with ``key`` in ``elements``.
+    """Add the array ``name``: the sorted ``value`` of each word whose ``key`` is in ``elements``.
 
     Rows are identified by a digest of their elements, so they need no key of their own and equal
     texts share one result. A result is never longer than its own text.
     """
     digested = rows.withColumn("_elements", elements)
-    digested = digested.withColumn("_digest", F.unhex(F.sha2(F.to_json("_elements"), 256)))
-    probes = digested.select("_digest", "_elements").withColumn(key, F.explode("_elements"))
-    found = salted_join(probes.drop("_elements"), table.select(key, value.alias(name)), [key])
-    matches = found.groupBy("_digest").agg(F.sort_array(F.collect_set(name)).alias(name))
-    matched = salted_join(digested.drop("_elements"), matches, ["_digest"], "left")
+    digested = digested.withColumn("_digest", F.sha2(F.to_json("_elements"), 256))
+    probes = digested.select(F.unhex("_digest").alias("_short"), "_elements")
+    probes = probes.select("_short", F.explode("_elements").alias(key))
+    values = words.select(key, value.alias(name))
+    found = lookup_join(probes, values, [key], word_table_bytes(words))
+    matches = found.groupBy("_short").agg(F.sort_array(F.collect_set(name)).alias(name))
+    # Recoding the key gives both sides a shuffle of their own. Only then can adaptive execution
+    # split the rows of a much repeated text.
+    matches = matches.select(F.lower(F.hex("_short")).alias("_digest"), name)
+    matched = digested.join(matches.hint("merge"), "_digest", "left")
     return matched.select(*rows.columns, F.coalesce(name, F.array()).alias(name))
 
 

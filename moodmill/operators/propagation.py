@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.text import tokenize_message
 from moodmill.operators.lexicon import unambiguous_entries
-from moodmill.operators.lookup import can_broadcast, salted_join
+from moodmill.operators.lookup import WORD_ROW_BYTES, can_broadcast, salted_join
 from moodmill.operators.ordering import number_rows
 from moodmill.operators.word_counts import content_words
+from moodmill.session import shuffle_partitions
 from moodmill.workspace import cached, materialize
 
 NEUTRAL_SCORE = 0.5
 MAX_COMMON_WORDS = 1_000_000
-# What a row of the word table takes in memory, apart from the word.
-WORD_ROW_BYTES = 64
 ITERATIONS_PER_CHECKPOINT = 5
 
 
@@ -44,8 +43,7 @@ class _Links(NamedTuple):
 
 def _by_status(links: DataFrame) -> DataFrame:
     """With a stated number of partitions, so that two such tables line up."""
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return links.repartition(partitions, "status_id")
+    return links.repartition(shuffle_partitions(links.sparkSession), "status_id")
 
 
 def _graph_words(

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from moodmill.errors import EmptyVocabularyError
 from moodmill.functions.text import document_pieces
 from moodmill.functions.vectors import array_sum, sum_at
-from moodmill.operators.lookup import computed_once, fetch_if_small, join_matches, salted_join
+from moodmill.operators.lookup import (
+    computed_once,
+    fetch_if_small,
+    join_matches,
+    lookup_join,
+    word_table_bytes,
+)
 from moodmill.operators.ordering import number_rows
 from moodmill.operators.word_counts import (
     DEFAULT_RULE,
@@ -66,7 +72,7 @@ class Vocabulary:
     def join(self, rows: DataFrame) -> DataFrame:
         """Attach the table's columns to rows that name a word by its ``idx``."""
         if self.inline_words is None:
-            return salted_join(rows, self.table, ["idx"])
+            return lookup_join(rows, self.table, ["idx"], word_table_bytes(self.table))
         return rows.join(F.broadcast(self.table), "idx")
 
     def _evaluate_inline(self, values: Sequence[Column]) -> list[list[float]]:

@@ -56,8 +56,10 @@ def oversized(monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
 
 
-@pytest.fixture(params=["small", "oversized"])
-def any_table_size(request):
-    """Run a test once with inlined lookup tables and once with joined ones."""
-    if request.param == "oversized":
+@pytest.fixture(params=["inlined", "broadcast", "oversized"])
+def any_table_size(request, monkeypatch):
+    """Run a test once for each way in which a lookup table can reach the rows."""
+    if request.param == "broadcast":
+        monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 0)
+    elif request.param == "oversized":
         request.getfixturevalue("oversized")

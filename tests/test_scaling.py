@@ -3,6 +3,7 @@
 import math
 import random
 import re
+from collections import Counter
 from itertools import accumulate
 
 import pytest
@@ -96,15 +97,29 @@ def test_propagation_with_more_words_than_can_be_broadcast(spark, awkward_dir, m
 
 def test_word_tables_are_fetched_only_within_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 2)
-    longest = "x" * lookup.MAX_INLINE_WORD_BYTES
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 5_000 + 2 * lookup.WORD_ROW_BYTES)
 
     def fetched(*words):
         return lookup.fetch_list_if_small(frame(spark, "word string", [(word,) for word in words]))
 
-    assert fetched("a", longest).num_rows == 2
+    assert fetched("a", "x" * 4_999)["word"].to_pylist() == ["a", "x" * 4_999]
     assert fetched("a", "b", "a", "a").num_rows == 2
     assert fetched("a", "b", "c") is None
-    assert fetched(longest + "x") is None
+    assert fetched("a", "x" * 5_000) is None
+
+
+def test_a_much_repeated_text_is_split_when_matches_are_joined_back(spark, capsys):
+    tokens = F.array(F.lit("hot"), F.greatest("id", F.lit(20_000)).cast("string"))
+    rows, words = spark.range(21_000), frame(spark, "word string", [("hot",), ("20001",)])
+    matched = lookup.join_matches(rows, tokens, words, "word", F.col("word"), "found")
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with temporary_settings(spark, small_partitions):
+        found = Counter(tuple(row.found) for row in matched.collect())
+    assert found == {("hot",): 20_999, ("20001", "hot"): 1}
+    assert "SortMergeJoin(skew=true)" in plan_of(matched, capsys)
 
 
 def test_a_table_with_enough_splits_is_not_shuffled(spark, sample_dir, tmp_path, capsys):
