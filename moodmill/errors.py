@@ -14,4 +14,4 @@ class EmptyVocabularyError(InputError):
 
 
 class OutOfOrderError(InputError):
-    """A shard of the message log went back to offsets that were already consumed."""
+    """A stream went back to offsets or batches that were already consumed."""

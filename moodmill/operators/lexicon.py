@@ -27,8 +27,9 @@ class Lexicon:
     """
 
     def __init__(self, lines: DataFrame, keep_empty: bool = False):
-        word = F.col("word")
-        self._lines = lines.select("word", "polarity").where((word != "") & can_match_message(word))
+        usable = (F.col("word") != "") & can_match_message(F.col("word"))
+        listed = F.col("polarity").isin(*POLARITIES)
+        self._lines = lines.select("word", "polarity").where(usable & listed)
         if keep_empty:
             both_lists = keys_frame(lines.sparkSession, "polarity", POLARITIES)
             self._lines = self._lines.unionByName(both_lists.withColumn("word", F.lit("")))

@@ -10,9 +10,13 @@ CAPTURE_FORMATS = ("parquet", "text")
 
 
 def _as_feed_lines(lines: DataFrame) -> DataFrame:
-    """A plain line has no number, and counts as received when its file was written."""
-    received_at = F.col("_metadata.file_modification_time").alias("received_at")
-    return lines.select(F.lit(None).cast("long").alias("line_id"), received_at, "payload")
+    """A plain line has neither a number nor a time of arrival."""
+    unknown = F.lit(None)
+    return lines.select(
+        unknown.cast("long").alias("line_id"),
+        unknown.cast("timestamp").alias("received_at"),
+        "payload",
+    )
 
 
 def stream_feed_lines(spark: SparkSession, path: str, capture_format: str = "parquet") -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.errors import OutOfOrderError
 from moodmill.session import empty_frame
 from moodmill.sources.filesystem import Location, published
 
@@ -18,6 +19,7 @@ UPSERTS_PER_SNAPSHOT = 30
 # A larger table than this waits until its upserts make up a quarter of it, or are very many.
 SMALL_TABLE_ROWS = 10_000_000
 MAX_PENDING_UPSERTS = 1_000
+BATCH_TAG = "-batch-"
 
 
 class _StoredTable:
@@ -41,6 +43,11 @@ class _StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
+    def _refuse_if_rewound(self, has_later_batch: bool) -> None:
+        """Only a stream's last batch is ever replayed. An earlier one means another checkpoint."""
+        if has_later_batch:
+            raise OutOfOrderError(f"{self.path} is ahead of the stream's checkpoint.")
+
     def _add(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         with published(self.spark, f"{self.path}/{folder}") as pending:
             rows.write.partitionBy(*partition_by).parquet(pending)
@@ -51,6 +58,8 @@ class BatchLog(_StoredTable):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Record a batch unless it is recorded already, and return its stored rows."""
+        following = Location(self.spark, f"{self.path}/batch_id={batch_id + 1}")
+        self._refuse_if_rewound(following.exists())
         folder = f"batch_id={batch_id}"
         if not Location(self.spark, f"{self.path}/{folder}").exists():
             self._add(rows, folder)
@@ -114,17 +123,18 @@ class KeyedTable(_StoredTable):
         A stream passes its ``batch_id``, so that a replay of the batch changes nothing.
         """
         versions = self._values("version")
-        tag = "" if batch_id is None else f"-batch-{batch_id}"
-        version = next((known for known in versions if tag and known.endswith(tag)), None)
-        if version is None:
-            number = int(versions[-1].partition("-")[0]) + 1 if versions else 0
-            version = f"{number:010d}{tag}"
+        by_batch = {int(v.partition(BATCH_TAG)[2]): v for v in versions if BATCH_TAG in v}
+        self._refuse_if_rewound(batch_id is not None and batch_id < max(by_batch, default=0))
+        if batch_id in by_batch:
+            version = by_batch[batch_id]
+            # A stateful stream saves its state only when the batch is computed in full.
+            rows.write.format("noop").mode("append").save()
+        else:
+            number = int(versions[-1].partition(BATCH_TAG)[0]) + 1 if versions else 0
+            version = f"{number:010d}" + ("" if batch_id is None else f"{BATCH_TAG}{batch_id}")
             self._add_own(rows, f"version={version}")
             if (number + 1) % UPSERTS_PER_SNAPSHOT == 0 and self._is_worth_rewriting():
                 self.compact()
-        else:
-            # A stateful stream saves its state only when the batch is computed in full.
-            rows.write.format("noop").mode("append").save()
         return self._read_versions([version]).drop("version")
 
     def read(self) -> DataFrame:

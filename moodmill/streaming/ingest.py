@@ -37,14 +37,16 @@ def ingest_statuses(
 ) -> None:
     """Publish the statuses in a stream of feed lines that are in ``languages`` and in ``box``.
 
-    A message carries its line's number as the offset and its arrival as the time. Lines that are
-    not statuses go to the quarantine under ``output``; a failed write stops the job.
+    A message carries its line's number as the offset and its arrival as the time; if that is not
+    known, the time of the status. Lines that are not statuses go to the quarantine under
+    ``output``. A failed write stops the job.
     """
     sink.create(lines.sparkSession)
     set_aside = quarantine(lines.sparkSession, output)
     wanted = ~holds_status() | (line_outcome(languages, box) == "published")
     body = F.when(holds_status(), F.col("text")).otherwise(F.col("payload")).alias("payload")
-    routed = parse_feed(lines).where(wanted).select("line_id", "received_at", body, "kind")
+    arrival = F.coalesce("received_at", F.when(holds_status(), F.col("ts"))).alias("received_at")
+    routed = parse_feed(lines).where(wanted).select("line_id", arrival, body, "kind")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

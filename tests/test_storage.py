@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from moodmill.errors import OutOfOrderError
 from moodmill.session import temporary_settings
 from moodmill.sources import stored
 from moodmill.sources.filesystem import published
@@ -77,6 +78,16 @@ def test_a_replayed_upsert_changes_nothing(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 10), (2, 21), (3, 30)]
 
 
+def test_a_stream_that_lost_its_checkpoint_is_refused(spark, tmp_path):
+    rows = frame(spark, PAIRS, [(1, 10)])
+    table = KeyedTable(spark, f"{tmp_path}/table", PAIRS, ["key"])
+    for write in (table.upsert, BatchLog(spark, f"{tmp_path}/log", PAIRS).append):
+        write(rows, 0)
+        write(rows, 1)
+        with pytest.raises(OutOfOrderError, match="ahead of the stream's checkpoint"):
+            write(rows, 0)
+
+
 def test_a_failed_upsert_is_never_seen(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(frame(spark, PAIRS, [(1, 10)]), 0)

@@ -234,7 +234,7 @@ def test_producers_and_counter_run_independently(spark, lexicon, tmp_path):
     log = FolderLog(f"{tmp_path}/log")
 
     def produce(producer, file, text):
-        line = {"id": 1, "ts": "2024-01-01T00:00Z", "text": text, "lang": "en", "lon": 0, "lat": 0}
+        line = {"id": 1, "ts": "1970-01-01T00:01Z", "text": text, "lang": "en", "lon": 0, "lat": 0}
         (tmp_path / producer).mkdir(exist_ok=True)
         (tmp_path / producer / file).write_text(json.dumps(line) + "\n\n")
         source = f"{tmp_path}/{producer}"
@@ -249,6 +249,7 @@ def test_producers_and_counter_run_independently(spark, lexicon, tmp_path):
     produce("north", "2.jsonl", "great love")
     produce("south", "1.jsonl", "bad")
     assert count() == {"positive": 3, "negative": 1}
+    assert rows_of(log.read_messages(spark).select("ts")) == [(at(60),)] * 3
 
 
 def test_a_producer_that_starts_afresh_is_not_taken_for_a_replay(spark, awkward_dir, tmp_path):
