@@ -75,7 +75,7 @@ def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> Data
     differs = ~F.struct("n_messages", "hits").eqNullSafe(F.col("stored"))
     with cached(compared.where(differs).drop("stored")) as corrections:
         if corrections.count():
-            history.upsert(corrections)
+            history.upsert(corrections.hint("rebalance"))
     return history.read()
 
 

@@ -13,7 +13,7 @@ from moodmill.models.word_model import WordModel
 from moodmill.operators.corpus import held_out, training
 from moodmill.operators.vocabulary import (
     Vocabulary,
-    count_patterns,
+    corpus_patterns,
     select_vocabulary,
     vectorize_binary,
 )
@@ -28,7 +28,7 @@ from moodmill.operators.word_counts import (
     word_frequencies,
 )
 from moodmill.session import keys_frame
-from moodmill.workspace import cached, materialize
+from moodmill.workspace import cached
 
 
 def per_variant(values: Sequence[int]) -> Column:
@@ -115,12 +115,6 @@ def sweep_rules(
     return results.withColumn("vocabulary_size", vocabulary_size)
 
 
-def corpus_patterns(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Vectorize a corpus once, and store its counted patterns for fitting and evaluating."""
-    features = vectorize_binary(corpus, vocabulary)
-    return materialize(count_patterns(features, "split", "label"), "patterns")
-
-
 def sweep_penalties(
     corpus: DataFrame, stop_words: DataFrame, penalties: Sequence[int]
 ) -> DataFrame:

@@ -18,13 +18,23 @@ SESSION_SETTINGS = {
     # Unlike the INT96 default, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 4
 
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # A stream would open a state store for each of the 200 that Spark defaults to.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager
@@ -45,7 +55,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:

@@ -13,6 +13,7 @@ from moodmill.operators.series import (
     windowed_polarity,
 )
 from moodmill.progress import preview_counts
+from moodmill.session import SHUFFLE_PARTITIONS
 from moodmill.sources.stored import BatchLog, KeyedTable
 from moodmill.streaming.redeliveries import first_deliveries
 from moodmill.streaming.runner import (
@@ -32,8 +33,7 @@ def _window_state(lexicon: Lexicon) -> dict[str, str]:
     Every state partition costs a commit per batch, so the thousands that suit a large cluster's
     other shuffles would take longer than the counting.
     """
-    few_partitions = {"spark.sql.shuffle.partitions": str(WINDOW_STATE_PARTITIONS)}
-    return few_partitions if lexicon.is_inline else {}
+    return {SHUFFLE_PARTITIONS: str(WINDOW_STATE_PARTITIONS)} if lexicon.is_inline else {}
 
 
 def count_history(spark: SparkSession, output: str) -> KeyedTable:

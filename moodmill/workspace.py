@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.session import is_local
 from moodmill.sources.filesystem import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach.")
     context.setCheckpointDir("file://" + tempfile.mkdtemp(prefix="moodmill-"))
     return context.getCheckpointDir()

@@ -99,6 +99,12 @@ def test_penalised_intercept_by_hand(films, stop_words, any_table_size):
     assert model.bias == pytest.approx(0.19675, abs=1e-5)
 
 
+def test_a_fit_that_is_cut_short_says_so(films, stop_words, monkeypatch, capsys):
+    monkeypatch.setattr("moodmill.models.logistic.MAX_ITERATIONS", 2)
+    fit_word_models(films, stop_words)
+    assert "still improving after 2 iterations" in capsys.readouterr().err
+
+
 def test_saved_gaussian_naive_bayes_by_hand(spark, tmp_path):
     train = [("pos", [1, 2]), ("pos", [3, 4]), ("neg", [-1, 0]), ("neg", [-3, -4])]
     fit_gaussian_nb(frame(spark, DENSE, train)).save(spark, str(tmp_path))
