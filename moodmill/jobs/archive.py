@@ -73,5 +73,6 @@ def score_archive(statuses: DataFrame, model_path: str, output: str) -> DataFram
     schema = "status_id long, ts timestamp, predicted string, log_odds double, day date"
     table = DailyTable(spark, output, schema)
     by_day = once.withColumn("day", utc_day(F.col("ts")))
-    table.replace_days(by_day.hint("rebalance", "day"))
+    # Ranges give a quiet day few files and share a busy one between tasks.
+    table.replace_days(by_day.repartitionByRange("day", "status_id"))
     return table.read()

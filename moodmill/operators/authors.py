@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.instants import MICROS, MINUTE
 from moodmill.functions.polarity import POLARITIES, is_polar, summed_hits
+from moodmill.session import shuffle_partitions
 
 SESSION_GAP_SECONDS = 10 * MINUTE
 
@@ -45,7 +46,10 @@ def author_profiles(scores: DataFrame) -> DataFrame:
             "closes_positive": leans_positive,
         }
     )
-    ranges = _join_stretches(single_statuses, ["user_id", "range_id"], ["ts", "status_id"])
+    # Left to a hash of the window's keys, several ranges of a busy author could meet in one task.
+    n_ranges = shuffle_partitions(scores.sparkSession)
+    range_per_task = single_statuses.repartitionById(n_ranges, "range_id")
+    ranges = _join_stretches(range_per_task, ["user_id", "range_id"], ["ts", "status_id"])
     authors = _join_stretches(ranges, ["user_id"], ["range_id"])
     return authors.select("user_id", "n_statuses", *POLARITIES, "n_flips")
 
