@@ -95,6 +95,28 @@ def test_propagation_with_more_words_than_can_be_broadcast(spark, awkward_dir, m
     assert not re.search(r"hashpartitioning\(status_id.*ENSURE_REQUIREMENTS", plans[-1])
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle output and cached blocks, as the loss of an executor would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cache_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cache_id, True)
+
+
+def test_propagation_survives_losing_caches_and_shuffles(spark, awkward_dir, monkeypatch):
+    materialize = propagation.materialize
+
+    def after_a_loss(rows, purpose):
+        lose_executor_data(spark)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(propagation, "materialize", after_a_loss)
+    scores = word_lists.propagate_word_polarity(spark, awkward_dir)
+    lose_executor_data(spark)
+    assert_matches_sql(scores, awkward_dir, word_lists.PROPAGATED_POLARITY_SQL)
+
+
 def test_word_tables_are_fetched_only_within_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_INLINE_WORDS", 2)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 5_000 + 2 * lookup.WORD_ROW_BYTES)
