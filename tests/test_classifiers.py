@@ -20,6 +20,7 @@ from moodmill.models.tuning import cross_validate
 from moodmill.models.word_model import WordModel
 from moodmill.operators import word_counts
 from moodmill.operators.corpus import held_out, training
+from moodmill.operators.evaluation import calibration
 from moodmill.operators.vocabulary import english_stop_words
 from moodmill.operators.word_counts import ClassSizes, SelectionRule
 from moodmill.plans import classifiers, evaluation, unlabeled
@@ -92,6 +93,13 @@ def test_an_exact_tie_is_negative(spark, stop_words):
     assert rows_of(predictions.select("log_odds", "predicted")) == [(0.0, "neg")] * 3
 
 
+def test_probabilities_on_a_bin_edge_fall_in_the_upper_bin(spark):
+    rows = [(float(np.log(tenths / (10 - tenths))), "pos", []) for tenths in range(1, 10)]
+    predictions = frame(spark, "log_odds double, label string, present array<float>", rows)
+    bins = calibration(predictions).select("bin", "n_docs")
+    assert rows_of(bins) == [(tenths, 1) for tenths in range(1, 10)]
+
+
 def test_penalised_intercept_by_hand(films, stop_words, any_table_size):
     _, model, _ = fit_word_models(films, stop_words, penalize_intercept=True)
     weights = dict(rows_of(model.vocabulary.table.select("word", "weight")))
