@@ -55,6 +55,11 @@ def can_broadcast(table_bytes: int) -> bool:
     return table_bytes <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_small(table: DataFrame, row_bytes: int) -> DataFrame:
+    """Count a stored table of rows of a known size, and mark it for broadcast if it fits."""
+    return F.broadcast(table) if can_broadcast(table.count() * row_bytes) else table
+
+
 def word_table_bytes(words: DataFrame) -> int:
     """Measure a table of ``word`` and a few numbers."""
     return words.agg(F.zeroifnull(F.sum(F.octet_length("word") + WORD_ROW_BYTES))).first()[0]

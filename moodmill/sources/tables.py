@@ -48,20 +48,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_path(spark, table_path(data_dir, name), name)
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose texts are about to be tokenized or parsed.
+def share_out(scan: DataFrame, path: str) -> DataFrame:
+    """Prepare the scan of the table at ``path`` for tokenizing or parsing its texts.
 
     That work costs far more than moving the texts, so a table whose splits would leave most cores
     idle is first shared out by its id. One with a few megabytes per core is never shuffled.
     """
-    scan, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    sizes = Location(spark, table_path(data_dir, name)).file_sizes()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    sizes = Location(scan.sparkSession, path).file_sizes()
     splits_so_far = accumulate(math.ceil(size / MIN_SPLIT_BYTES) for size in sizes)
     if any(2 * splits > cores for splits in splits_so_far):
         return scan
     return scan.repartition(cores, scan.columns[0])
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a table whose texts are about to be tokenized or parsed."""
+    return share_out(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def stream_files(
     spark: SparkSession,
     path: str,
