@@ -34,7 +34,12 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path))
+        # Joined in the JVM, the names take one call instead of two each.
+        jvm = self._spark._jvm
+        entries = self._fs.listStatus(self._path)
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in joined.split("\0") if path)
 
     def file_sizes(self) -> Iterator[int]:
         """The size of this file, or of each file below this folder. Lists lazily."""
@@ -56,6 +61,13 @@ class Location:
         """Remove this folder. Only for folders that the running job has made itself."""
         self._fs.delete(self._path, True)
 
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether this is a file whose first bytes are ``prefix``."""
+        if not self.is_file():
+            return False
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+
     def write_json(self, value: dict) -> None:
         """Write a small description, such as a model's settings, to a new file."""
         self.require_new()
