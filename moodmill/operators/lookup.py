@@ -21,7 +21,7 @@ MAX_INLINE_WORDS = 50_000
 SHORT_WORD_BYTES = 1_024
 # What a row of a word table takes in memory, apart from the word.
 WORD_ROW_BYTES = 64
-MAX_SALTS = 32
+STREAM_SALTS = 32
 
 
 def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -65,17 +65,34 @@ def word_table_bytes(words: DataFrame) -> int:
     return words.agg(F.zeroifnull(F.sum(F.octet_length("word") + WORD_ROW_BYTES))).first()[0]
 
 
+def _salts_by_key(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The busiest keys, at most one per partition, with ``_salts`` in proportion to their rows."""
+    n_partitions = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
+    busiest = counts.orderBy(F.desc("_rows"), *on).limit(n_partitions).toArrow()
+    share = F.col("_rows") / max(sum(busiest["_rows"].to_pylist()), 1)
+    salts = F.ceil(share * n_partitions).cast("int").alias("_salts")
+    return F.broadcast(rows.sparkSession.createDataFrame(busiest).select(*on, salts))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many ``rows`` to a far smaller table, dividing each key's rows between several tasks.
+    """Join many ``rows`` to a far smaller table, dividing a busy key's rows between tasks.
 
-    The salt comes from the partition that a row is in, so that exact copies are divided too.
+    The busier a key, the more tasks it gets, and only the busy keys' rows of the table are copied.
+    A stream cannot be counted beforehand, so there every key gets ``STREAM_SALTS`` tasks. The salt
+    comes from the partition that a row is in, so that exact copies are divided too.
     """
-    n_salts = F.lit(min(MAX_SALTS, shuffle_partitions(rows.sparkSession)))
-    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    if rows.isStreaming:
+        salts = F.lit(min(STREAM_SALTS, shuffle_partitions(rows.sparkSession)))
+        sides = [side.withColumn("_salts", salts) for side in (rows, table)]
+    else:
+        busiest = _salts_by_key(rows, on)
+        sides = [side.join(busiest, list(on), "left").fillna(1, "_salts") for side in (rows, table)]
+    salted = sides[0].withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts")).drop("_salts")
+    copies = sides[1].withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return salted.join(copies.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.text import tokenize_message
 from moodmill.operators.lexicon import unambiguous_entries
-from moodmill.operators.lookup import WORD_ROW_BYTES, can_broadcast, salted_join
+from moodmill.operators.lookup import match_words
 from moodmill.operators.ordering import number_rows
-from moodmill.operators.word_counts import content_words
 from moodmill.session import shuffle_partitions
 from moodmill.workspace import cached, materialize
 
@@ -46,12 +45,18 @@ def _by_status(links: DataFrame) -> DataFrame:
     return links.repartition(shuffle_partitions(links.sparkSession), "status_id")
 
 
-def _graph_words(
-    mentions: DataFrame, lines: DataFrame, stop_words: DataFrame, min_statuses: int
-) -> DataFrame:
+def _content_tokens(statuses: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Each status once with its ``tokens``. Stop words go before anything is shuffled."""
+    tokenized = statuses.select("status_id", tokenize_message(F.col("text")).alias("tokens"))
+    marked = match_words(tokenized, F.col("tokens"), stop_words, "stopped")
+    content = marked.select("status_id", F.array_except("tokens", "stopped").alias("tokens"))
+    return content.dropDuplicates(["status_id"])
+
+
+def _graph_words(mentions: DataFrame, lines: DataFrame, min_statuses: int) -> DataFrame:
     """The words that take part, numbered from the most common, with any ``anchor`` score."""
     counts = mentions.groupBy("word").agg(F.count("*").alias("n_statuses"))
-    eligible = content_words(counts.where(F.col("n_statuses") >= min_statuses), stop_words)
+    eligible = counts.where(F.col("n_statuses") >= min_statuses)
     anchor = (F.col("polarity") == "positive").cast("double").alias("anchor")
     words = eligible.join(unambiguous_entries(lines).select("word", anchor), "word", "left")
     return materialize(number_rows(words, [F.desc("n_statuses"), "word"], "word_id"), "words")
@@ -59,15 +64,18 @@ def _graph_words(
 
 def _link(mentions: DataFrame, words: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> _Links:
     """Number the words of ``mentions``, which are partitioned by status, and ``keep`` the links."""
-    n_words, text_bytes = words.agg(F.count("*"), F.sum(F.octet_length("word"))).first()
-    numbers = words.select("word", "word_id")
-    if n_words <= MAX_COMMON_WORDS and can_broadcast(n_words * WORD_ROW_BYTES + (text_bytes or 0)):
-        links = mentions.join(F.broadcast(numbers), "word").drop("word")
-        return _Links(keep(links.sortWithinPartitions("status_id")), None)
-    links = materialize(salted_join(mentions, numbers, ["word"]).drop("word"), "links")
     is_common = F.col("word_id") < MAX_COMMON_WORDS
-    rare = links.where(~is_common).repartition("word_id").sortWithinPartitions("word_id")
-    return _Links(keep(_by_status(links.where(is_common))), keep(rare))
+    # Hashes have a fixed size, so the common words can be broadcast however long they are.
+    key = F.xxhash64("word").alias("key")
+    numbers = F.broadcast(words.where(is_common).select(key, "word_id"))
+    numbered = mentions.select("*", key).join(numbers, "key", "left")
+    common = numbered.select("status_id", "word_id").dropna(subset="word_id")
+    common = keep(common.sortWithinPartitions("status_id"))
+    if words.count() <= MAX_COMMON_WORDS:
+        return _Links(common, None)
+    others = numbered.where(F.isnull("word_id")).select("status_id", "word")
+    rare = others.join(words.where(~is_common), "word").select("status_id", "word_id")
+    return _Links(common, keep(rare.repartition("word_id").sortWithinPartitions("word_id")))
 
 
 def _spread(links: _Links, scores: DataFrame) -> DataFrame:
@@ -99,11 +107,9 @@ def propagate_polarity(
             caches.enter_context(cached(rows)).count()
             return rows
 
-        texts = statuses.select("status_id", "text").dropDuplicates(["status_id"])
-        tokenized = texts.select("status_id", tokenize_message(F.col("text")).alias("tokens"))
-        caches.enter_context(cached(tokenized))
+        tokenized = caches.enter_context(cached(_content_tokens(statuses, stop_words)))
         mentions = tokenized.select("status_id", F.explode("tokens").alias("word"))
-        words = _graph_words(mentions, lines, stop_words, min_statuses)
+        words = _graph_words(mentions, lines, min_statuses)
         links = _link(mentions, words, keep)
         # Scores that are read twice, for common and for rare words, are stored every time.
         per_checkpoint = ITERATIONS_PER_CHECKPOINT if links.rare is None else 1

@@ -8,6 +8,7 @@ from moodmill.functions.polarity import POLARITIES, summed_hits
 from moodmill.operators.lexicon import Lexicon, unpivot_polarity
 from moodmill.operators.ordering import running_sums
 from moodmill.session import keys_frame
+from moodmill.workspace import materialize
 
 INTERVAL_SECONDS = 10
 GRAIN_SECONDS = {"minute": MINUTE, "hour": HOUR, "day": DAY}
@@ -120,7 +121,8 @@ def find_spikes(
     A minute is judged once the log is ``lookback`` minutes old. Each minute's count is sent to
     the minutes that look back on it, so no task has to hold the whole timeline.
     """
-    counts = unpivot_polarity(windowed_polarity(messages, lexicon, MINUTE))
+    minutes = materialize(windowed_polarity(messages, lexicon, MINUTE), "minutes")
+    counts = unpivot_polarity(minutes)
     lag = F.col("lag")
     minute = period_number(F.col("window_start"), MINUTE) + lag
     judged = (
@@ -131,7 +133,7 @@ def find_spikes(
             F.sum(F.when(lag > 0, F.col("hits")).otherwise(0)).alias("recent"),
         )
     )
-    first_minute = messages.agg(period_number(F.min("ts"), MINUTE)).scalar()
+    first_minute = minutes.agg(period_number(F.min("window_start"), MINUTE)).scalar()
     return judged.where(
         (F.col("minute") >= first_minute + lookback)
         & (F.col("hits") >= min_hits)

@@ -69,8 +69,14 @@ def most_polar_statuses(statuses: DataFrame, lexicon: Lexicon, k: int = 5) -> Da
     """
     margin = F.abs(F.col("positive") - F.col("negative")).alias("margin")
     polar = score_lexicon(statuses, lexicon).where(is_polar())
-    entrants = drop_redeliveries(polar, hour_start(), mood(), margin)
-    top = top_per_group(entrants, ["hour_start", "mood"], [F.desc("margin"), "status_id"], k)
+    group, order = ["hour_start", "mood"], [F.desc("margin"), "status_id"]
+    # Each task sends on only its own best, among which a status and its redeliveries rank as one.
+    in_task = F.dense_rank().over(Window.partitionBy(*group, "task").orderBy(*order))
+    task = F.spark_partition_id().alias("task")
+    ranked = polar.select("status_id", hour_start(), mood(), margin, task)
+    ranked = ranked.withColumn("rank", in_task)
+    entrants = drop_redeliveries(ranked.where(F.col("rank") <= k), *group, "margin")
+    top = top_per_group(entrants, group, order, k)
     winners = materialize(top, "winners")
     texts = statuses.select("status_id", "text")
     with_text = lookup_join(texts, winners, ["status_id"], winners.count() * WINNER_ROW_BYTES)

@@ -9,7 +9,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from moodmill.operators import lookup, propagation, trends
+from moodmill.operators import lookup, propagation, skew, trends
 from moodmill.operators.authors import author_profiles
 from moodmill.operators.geo import join_boxes
 from moodmill.operators.lexicon import score_lexicon
@@ -95,6 +95,50 @@ def test_propagation_with_more_words_than_can_be_broadcast(spark, awkward_dir, m
     assert not re.search(r"hashpartitioning\(status_id.*ENSURE_REQUIREMENTS", plans[-1])
 
 
+def test_propagation_drops_stop_words_before_any_shuffle(spark, capsys):
+    texts = frame(spark, "status_id long, text string", [(1, "The good day"), (1, "The good day")])
+    tokens = propagation._content_tokens(texts, frame(spark, "stop_words", [("the",)]))
+    assert rows_of(tokens) == [(1, ["good", "day"])]
+    assert not re.search(r"Exchange\nInput.*(text|stopped)#", plan_of(tokens, capsys))
+
+
+def largest_share(rows):
+    """The part of all rows that the fullest partition holds."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
+    return max(sizes.values()) / sizes.total()
+
+
+@pytest.fixture
+def lopsided(spark, many_partitions):
+    """Rows of which over half have the key 0, and which Spark will not broadcast by itself."""
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        key = F.when(F.col("id") % 5 < 3, 0).when(F.col("id") % 5 == 3, F.col("id"))
+        yield spark.range(4_000, numPartitions=32).withColumn("key", key)
+
+
+def test_salts_follow_the_frequency_of_keys(spark, lopsided):
+    rows = lopsided.dropna()
+    salts = dict(rows_of(lookup._salts_by_key(rows, ["key"])))
+    assert salts.pop(0) == 8 and set(salts.values()) == {1}
+    joined = lookup.salted_join(rows, spark.range(4_000).toDF("key"), ["key"])
+    assert joined.count() == 3_200 and largest_share(joined) < 0.45
+
+
+def test_a_skewed_join_spreads_busy_and_null_keys(spark, lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "BUSIEST_KEYS", 2)
+    table = spark.range(100).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = skew.join_skewed(lopsided, skew.with_counts(table, lopsided, "key"), "key")
+    assert rows_of(joined) == rows_of(lopsided.join(table, "key", "left").select(joined.columns))
+    assert largest_share(joined) < 0.2
+
+
+def test_the_box_of_the_whole_world_is_written_by_several_tasks(spark, data_root, tmp_path):
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        routed = statuses.route_statuses_to_boxes(spark, f"{data_root}/sf0.1", f"{tmp_path}/out")
+    busiest = routed.groupBy("box_id").count().orderBy(F.desc("count")).first().box_id
+    assert len(list(tmp_path.glob(f"out/box_id={busiest}/*.parquet"))) > 3
+
+
 def lose_executor_data(spark):
     """Forget all shuffle output and cached blocks, as the loss of an executor would."""
     context = spark.sparkContext._jsc
