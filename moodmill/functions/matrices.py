@@ -4,6 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+SMALLEST_EXPONENT = -16
+
 
 def list_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -17,16 +19,24 @@ def float_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def pack(matrix: np.ndarray) -> pa.Array:
-    """Each row as half-precision bytes, which Spark shuffles and stores without unpacking."""
-    halves = np.ascontiguousarray(matrix, "<f2")
-    row_type = pa.binary(2 * halves.shape[1])
-    return pa.Array.from_buffers(row_type, len(halves), [None, pa.py_buffer(halves)]).cast("binary")
+    """Each row as one byte per number, after one for the power of two that scales them all.
+
+    Spark shuffles and stores these without unpacking. Their sums are exact in double precision, so
+    they do not depend on the order in which rows arrive.
+    """
+    _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True) / 127)
+    exponents = np.maximum(exponents, SMALLEST_EXPONENT)
+    steps = np.rint(matrix * np.ldexp(np.float32(1), -exponents))
+    rows = np.hstack([exponents.astype(np.int8), steps.astype(np.int8)])
+    row_type = pa.binary(rows.shape[1])
+    return pa.Array.from_buffers(row_type, len(rows), [None, pa.py_buffer(rows)]).cast("binary")
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The single-precision matrix for rows written by ``pack``."""
-    halves = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), "<f2")
-    return halves.reshape(-1, width).astype(np.float32)
+    rows = np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.int8)
+    rows = rows.reshape(-1, width + 1)
+    return rows[:, 1:] * np.ldexp(np.float32(1), rows[:, :1])
 
 
 def sum_by_key(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,6 +64,11 @@ def tokenize_document(text: Column, min_length: int = MIN_TOKEN_BYTES) -> Column
     return F.filter(document_pieces(text), lambda piece: is_document_token(piece, min_length))
 
 
+def bare_word(token: Column) -> Column:
+    """A token's first word without the punctuation or markup around it; empty if it has none."""
+    return F.regexp_extract(token, r"[\p{L}\p{N}]+(?:['-][\p{L}\p{N}]+)*", 0)
+
+
 def is_hashtag(token: Column) -> Column:
     """Whether a message token is ``#`` followed by letters, digits and underscores only."""
     return token.startswith("#") & token.rlike(r"\A#[a-z0-9_]+\z")

@@ -66,11 +66,16 @@ def class_profile(docs: DataFrame) -> DataFrame:
     return classes.withColumn("class_share", F.col("n_docs") / split_size)
 
 
+def word_mentions(docs: DataFrame, *columns: str) -> DataFrame:
+    """A row for each token as ``word``, stop words and repeats included, with ``columns``."""
+    words = docs.select(*columns, F.explode(document_pieces(F.col("text"))).alias("word"))
+    return words.where(is_document_token(F.col("word")))
+
+
 def word_occurrences(docs: DataFrame, min_count: int = 1) -> DataFrame:
-    """How often each ``word`` appears, stop words and repeats within a document included."""
-    words = docs.select(F.explode(document_pieces(F.col("text"))).alias("word"))
-    counted = words.where(is_document_token(F.col("word"))).groupBy("word")
-    return counted.agg(F.count("*").alias("occurrences")).where(F.col("occurrences") >= min_count)
+    """How often each ``word`` appears."""
+    counted = word_mentions(docs).groupBy("word").agg(F.count("*").alias("occurrences"))
+    return counted.where(F.col("occurrences") >= min_count)
 
 
 def embedding_vocabulary(docs: DataFrame, min_count: int = 1) -> DataFrame:
@@ -86,8 +91,10 @@ def _sort_key(epoch: Column, seed: int) -> Column:
 
 
 def shuffle_documents(docs: DataFrame, epoch: int, n_shards: int, seed: int = 0) -> DataFrame:
-    """Add the ``shard`` that trains each document in this pass, and its ``sort_key`` there."""
+    """Add each document's ``sort_key`` in this pass, and a random ``shard`` if it has none yet."""
     keyed = docs.withColumn("sort_key", _sort_key(F.lit(epoch), seed))
+    if "shard" in docs.columns:
+        return keyed
     return keyed.withColumn("shard", F.pmod("sort_key", F.lit(n_shards)).cast("int"))
 
 

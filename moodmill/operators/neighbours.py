@@ -1,7 +1,7 @@
 """Exact nearest words by cosine similarity, without a table of all pairs."""
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from moodmill.functions.matrices import list_matrix
 from moodmill.operators.ordering import number_rows, top_per_group
 from moodmill.session import empty_frame
+from moodmill.workspace import materialize
 
-# Queries are broadcast in pages of this many vectors, each of which scans the candidates once.
-QUERIES_PER_PAGE = 8_192
+# Queries are broadcast one page of this size at a time, and each page scans the candidates once.
+PAGE_BYTES = 48 * 1024 * 1024
 QUERIES_PER_PRODUCT = 64
 FINALISTS = "query_no long, similar_word string, similarity double"
 
@@ -54,14 +55,16 @@ def nearest_words(queries: DataFrame, candidates: DataFrame, k: int) -> DataFram
     identity = [name for name in queries.columns if name != "embedding"]
     numbered = number_rows(queries, identity, "query_no")
     vectors = candidates.select("word", "embedding")
-    per_page = [empty_frame(spark, FINALISTS)]
-    for start in range(0, numbered.count(), QUERIES_PER_PAGE):
-        on_page = F.col("query_no").between(start, start + QUERIES_PER_PAGE - 1)
+    n_queries, width = numbered.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+    per_page, ranking = PAGE_BYTES // (8 * (width + 1)), [F.desc("similarity"), "similar_word"]
+    top = empty_frame(spark, f"{FINALISTS}, place int")
+    for start in range(0, n_queries, per_page):
+        on_page = F.col("query_no").between(start, start + per_page - 1)
         rows = numbered.where(on_page).select("query_no", "embedding").toArrow()
         page = spark.sparkContext.broadcast(
             (rows["query_no"].to_numpy(), _unit_rows(rows["embedding"]))
         )
-        per_page.append(vectors.mapInArrow(partial(_finalists, page=page, k=k), FINALISTS))
-    ranking = [F.desc("similarity"), "similar_word"]
-    top = top_per_group(reduce(DataFrame.union, per_page), ["query_no"], ranking, k)
+        finalists = vectors.mapInArrow(partial(_finalists, page=page, k=k), FINALISTS)
+        top = top.union(materialize(top_per_group(finalists, ["query_no"], ranking, k), "nearest"))
+        page.destroy()
     return numbered.join(top, "query_no").select(*identity, "place", "similar_word", "similarity")

@@ -4,21 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import probability
-from moodmill.functions.text import can_match_message
 from moodmill.models.logistic import fit_dense_logistic
 from moodmill.models.paragraph_vectors import DEFAULT_SETTINGS, fit_paragraph_vectors
+from moodmill.models.suggestions import suggest_words
 from moodmill.operators import corpus
-from moodmill.operators.neighbours import nearest_words
 from moodmill.operators.statuses import drop_redeliveries
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import english_statuses
 from moodmill.sources.tables import read_table, read_texts
 from moodmill.workspace import new_folder
 
-SUGGESTIONS_PER_WORD = 5
-# The vector of a word seen less often than this says more about one review than about the word.
-MIN_SUGGESTION_OCCURRENCES = 5
-
 
 def embedding_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of the reviews with its frequency, numbered from the most frequent."""
@@ -69,16 +64,10 @@ def infer_status_vectors(
 
 
 def similar_lexicon_words(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, min_occurrences: int = 1
 ) -> DataFrame:
     """Suggested additions: the five unlisted words nearest to each listed word in the reviews."""
     output = output or new_folder(spark, "embedding")
-    reviews = read_texts(spark, data_dir, "reviews")
-    embedding = fit_paragraph_vectors(reviews, output)
-    entries = read_table(spark, data_dir, "lexicon").distinct()
-    words = embedding.words().select("word", "occurrences", "weights")
-    listed = words.join(entries, "word").drop("occurrences")
-    usable = can_match_message(F.col("word")) & (F.col("occurrences") >= MIN_SUGGESTION_OCCURRENCES)
-    unlisted = words.where(usable).join(entries, "word", "left_anti")
-    queries, candidates = embedding.word_vectors(listed), embedding.word_vectors(unlisted)
-    return nearest_words(queries, candidates, SUGGESTIONS_PER_WORD)
+    embedding = fit_paragraph_vectors(read_texts(spark, data_dir, "reviews"), output)
+    lines, stop_words = (read_table(spark, data_dir, name) for name in ("lexicon", "stop_words"))
+    return suggest_words(embedding, lines, stop_words, min_occurrences=min_occurrences)

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from moodmill.errors import MissingClassError
 from moodmill.jobs.classify import classify_embeddings
-from moodmill.models import paragraph_vectors
+from moodmill.models import embedding_steps, paragraph_vectors
 from moodmill.models.embedding_steps import EmbeddingSettings
 from moodmill.models.paragraph_vectors import ParagraphVectors, fit_paragraph_vectors
+from moodmill.models.suggestions import SUGGESTIONS_PER_WORD, suggest_words
 from moodmill.operators import neighbours
 from moodmill.operators.corpus import shuffle_documents, training_order
 from moodmill.plans import embeddings
@@ -21,7 +22,7 @@ from tests import plain
 from tests.handmade import at, frame, read_rows, rows_of, write_tables
 
 # Few passes over several shards, for the tests that are about the mechanics.
-QUICK = EmbeddingSettings(size=16, sample=0.01, epochs=2, shard_tokens=9_000)
+QUICK = EmbeddingSettings(size=16, sample=0.01, epochs=2, shards=2, shard_tokens=9_000)
 
 
 def topical_text(rng, label):
@@ -60,19 +61,31 @@ def test_shards_follow_the_training_order(spark, topical_docs):
     assert [row[1] for row in rows_of(placed.select("sort_key", "position"))] == list(range(600))
 
 
-def test_review_vectors_carry_polarity(spark, data_root, capsys):
+def accuracy_of(x, docs):
+    """How well logistic regression on the training documents' vectors labels the others."""
+    test, is_pos = np.array([doc["split"] == "test" for doc in docs]), plain.targets(docs)
+    weights, bias = plain.logistic_minimum(x[~test], is_pos[~test])
+    return np.mean((x[test] @ weights + bias > 0) == is_pos[test])
+
+
+def test_review_vectors_carry_polarity_in_any_number_of_shards(spark, data_root, tmp_path, capsys):
     data_dir = str(data_root / "sf0.1")
     docs = sorted(read_rows(data_dir, "reviews"), key=lambda doc: doc["doc_id"])
     vectors = embeddings.paragraph_vectors(spark, data_dir)
     assert capsys.readouterr().err.count("mean loss") == 5
     lengths = [(doc["doc_id"], len(plain.document_tokens(doc["text"]))) for doc in docs]
     assert rows_of(vectors.select("doc_id", "n_tokens")) == lengths
-    x, is_pos = matrix_of(vectors), plain.targets(docs)
+    x = matrix_of(vectors)
     assert x.shape == (len(docs), 100) and np.isfinite(x).all()
     assert len(np.unique(x, axis=0)) == len(docs)
-    test = np.array([doc["split"] == "test" for doc in docs])
-    weights, bias = plain.logistic_minimum(x[~test], is_pos[~test])
-    assert np.mean((x[test] @ weights + bias > 0) == is_pos[test]) > 0.8
+
+    accuracies, reviews = [accuracy_of(x, docs)], read_table(spark, data_dir, "reviews")
+    for shards in (1, 32):
+        settings = EmbeddingSettings(shards=shards)
+        model = fit_paragraph_vectors(reviews, f"{tmp_path}/{shards}", settings)
+        assert model.n_shards == shards
+        accuracies.append(accuracy_of(matrix_of(model.document_vectors()), docs))
+    assert min(accuracies) > 0.8 and np.ptp(accuracies) < 0.035
 
 
 def test_training_repeats_on_any_partitioning(spark, topical_docs, tmp_path, monkeypatch):
@@ -86,6 +99,8 @@ def test_training_repeats_on_any_partitioning(spark, topical_docs, tmp_path, mon
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert (train("again", docs.repartition(5)) == vectors).all()
     assert not np.allclose(train("reseeded", docs, replace(QUICK, seed=1)), vectors, atol=0.02)
+    monkeypatch.setattr(paragraph_vectors, "BROADCAST_BYTES", 80_000)
+    assert (train("partly-joined", docs) == vectors).all()
     monkeypatch.setattr(paragraph_vectors, "MERGE_FAN_IN", 2)
     assert np.allclose(train("merged-in-steps", docs), vectors, atol=0.02)
 
@@ -134,8 +149,10 @@ def test_unseen_statuses_are_classified_by_their_inferred_vectors(spark, topical
 def test_suggested_words_share_the_topic_of_the_listed_word(spark, topical_docs, tmp_path):
     lexicon = [(f"{p[:3]}{n}", p) for p in ("positive", "negative") for n in [*range(20), 0, 999]]
     data_dir = write_tables(tmp_path, reviews=topical_docs, lexicon=lexicon)
-    suggestions = embeddings.similar_lexicon_words(spark, data_dir).collect()
-    assert len(suggestions) == 40 * embeddings.SUGGESTIONS_PER_WORD
+    rows = embeddings.similar_lexicon_words(spark, data_dir).collect()
+    assert sorted(row.word for row in rows if not row.place) == ["neg999", "pos999"]
+    suggestions = [row for row in rows if row.place]
+    assert len(suggestions) == 40 * SUGGESTIONS_PER_WORD
     assert not {row.similar_word for row in suggestions} & {word for word, _ in lexicon}
     polar = [row for row in suggestions if not row.similar_word.startswith("any")]
     assert np.mean([row.similar_word[:3] == row.polarity[:3] for row in polar]) > 0.9
@@ -143,7 +160,7 @@ def test_suggested_words_share_the_topic_of_the_listed_word(spark, topical_docs,
 
 @pytest.mark.parametrize("n_candidates", [3, 90])
 def test_nearest_words_are_exact(spark, monkeypatch, n_candidates):
-    monkeypatch.setattr(neighbours, "QUERIES_PER_PAGE", 4)
+    monkeypatch.setattr(neighbours, "PAGE_BYTES", 4 * 56)
     monkeypatch.setattr(neighbours, "QUERIES_PER_PRODUCT", 3)
     vectors = np.random.default_rng(8).standard_normal((9 + n_candidates, 6), np.float32)
     queries, candidates = np.split(vectors.astype(float), [9])
@@ -160,3 +177,36 @@ def test_nearest_words_are_exact(spark, monkeypatch, n_candidates):
         for q, row in enumerate(cosines)
         for place, c in enumerate(np.argsort(-row)[:5], 1)
     ]
+
+
+def test_no_window_ends_at_the_edge_of_a_batch(monkeypatch):
+    settings = EmbeddingSettings(size=4, window=1, sample=1)
+    weights = np.random.default_rng(9).standard_normal((40, 8), np.float32)
+    tokens, owners = np.arange(40), np.repeat([0, 1], [29, 11])
+
+    def contexts(batch_rows):
+        seen = []
+        monkeypatch.setattr(embedding_steps, "BATCH_ROWS", batch_rows)
+        monkeypatch.setattr(embedding_steps, "_contrast", lambda h, *_: seen.append(h) or (0, 0))
+        sampling, rng = embedding_steps.Sampling(settings, 40), np.random.default_rng(0)
+        vectors = np.zeros((2, 4), np.float32)
+        embedding_steps._learn(tokens, owners, vectors, weights, np.ones(40), 0.5, sampling, rng)
+        return np.vstack(seen)
+
+    assert np.allclose(contexts(8), contexts(1_000), atol=1e-5)
+
+
+def test_suggestions_are_bare_words_that_are_not_listed_yet(spark, tmp_path):
+    texts = ["Good! (fine) the, good fine? bad.<br café", "fine, once ... don't BAD"]
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
+    model = fit_paragraph_vectors(docs, f"{tmp_path}/model", replace(QUICK, epochs=1))
+    assert model.noise_table().count() == model.words().count()
+    lines = frame(spark, "lexicon", [("Good", "positive"), ("bad", "negative"), ("", "negative")])
+
+    def suggested(**options):
+        found = suggest_words(model, lines, frame(spark, "stop_words", [("the",)]), **options)
+        return rows_of(found.select("word", "similar_word", "occurrences"))
+
+    unlisted = [("don't", 1), ("fine", 3), ("once", 1)]
+    assert suggested() == [(word, *other) for word in ("Good", "bad") for other in unlisted]
+    assert suggested(min_occurrences=2) == [("Good", "fine", 3), ("bad", "fine", 3)]
