@@ -15,3 +15,7 @@ class EmptyVocabularyError(InputError):
 
 class OutOfOrderError(InputError):
     """A stream went back to offsets or batches that were already consumed."""
+
+
+class UnfinishedFitError(InputError):
+    """An optimizer ran out of iterations before it reached the minimum."""

@@ -48,7 +48,6 @@ class FeatureWordSelector(_Stage, HasLabelCol, Estimator):
         rule = SelectionRule(self.getOrDefault("support"), self.getOrDefault("ratio"))
         vocabulary, sizes = vocabulary_from_counts(counts, None, rule)
         sizes.require_both()
-        if vocabulary.require_words().inline_words is None:
-            raise ValueError("The vocabulary is too large for MLlib; use vectorize_binary instead.")
-        vectorizer = count_vectorizer(dataset.sparkSession, vocabulary.inline_words).setBinary(True)
+        words = vocabulary.require_words().word_list()
+        vectorizer = count_vectorizer(dataset.sparkSession, words).setBinary(True)
         return vectorizer.setInputCol(self.getInputCol()).setOutputCol(self.getOutputCol())

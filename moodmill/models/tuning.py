@@ -13,8 +13,8 @@ from moodmill.models.word_model import WordModel
 from moodmill.operators.corpus import held_out, training
 from moodmill.operators.vocabulary import (
     Vocabulary,
-    corpus_patterns,
     select_vocabulary,
+    stored_examples,
     vectorize_binary,
 )
 from moodmill.operators.word_counts import (
@@ -120,13 +120,13 @@ def sweep_penalties(
 ) -> DataFrame:
     """Per ``penalty``, the mean log loss of logistic regression on each split."""
     vocabulary, sizes = select_vocabulary(training(corpus), stop_words)
-    patterns = corpus_patterns(corpus, vocabulary)
-    models = fit_word_logistic(training(patterns), vocabulary, sizes, penalties)
+    examples = stored_examples(corpus, vocabulary, sizes)
+    models = fit_word_logistic(training(examples), vocabulary, sizes, penalties)
     loss = log_loss(F.col("log_odds"), F.col("label"))
 
     def mean_loss(split: str) -> Column:
         n_docs = F.when(F.col("split") == split, F.col("n_docs"))
         return (F.sum(n_docs * loss) / F.sum(n_docs)).alias(f"{split}_loss")
 
-    by_penalty = score_each(patterns, models).groupBy(per_variant(penalties).alias("penalty"))
+    by_penalty = score_each(examples, models).groupBy(per_variant(penalties).alias("penalty"))
     return by_penalty.agg(mean_loss("train"), mean_loss("test"))

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.errors import EmptyVocabularyError
+from moodmill.functions.literals import double_array
 from moodmill.functions.text import document_pieces
-from moodmill.functions.vectors import array_sum, sum_at
+from moodmill.functions.vectors import array_sum, binary_vector, sum_at
 from moodmill.operators.lookup import (
     computed_once,
     fetch_if_small,
@@ -31,6 +32,9 @@ from moodmill.operators.word_counts import (
 )
 from moodmill.workspace import cached, materialize
 
+# Documents with more feature words than this, on average, hardly ever have the same ones.
+MAX_WORDS_TO_MERGE = 4
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -65,6 +69,20 @@ class Vocabulary:
         """The same words with one more number about each."""
         return replace(self, table=self.table.withColumn(name, value))
 
+    def with_values(self, name: str, values: Sequence[float]) -> "Vocabulary":
+        """The same words with these numbers in word order. Many are joined, not inlined."""
+        if self.inline_words is not None:
+            return self.with_column(name, double_array(values)[F.col("idx")])
+        numbers = pa.table({"idx": pa.array(range(len(values)), pa.int32()), name: values})
+        joined = self.table.join(self.table.sparkSession.createDataFrame(numbers), "idx")
+        return replace(self, table=materialize(joined, "vocabulary"))
+
+    def word_list(self) -> list[str]:
+        """All words in order, for a model that has to hold them."""
+        if self.inline_words is not None:
+            return self.inline_words
+        return self.table.select("idx", "word").toArrow().sort_by("idx")["word"].to_pylist()
+
     def write(self, path: str) -> None:
         """Write the table to a new Parquet folder, which ``Vocabulary.of`` can take up again."""
         (self.table if self.inline_words is None else self.table.coalesce(1)).write.parquet(path)
@@ -129,6 +147,12 @@ def count_vectorizer(spark: SparkSession, words: Sequence[str]) -> CountVectoriz
     return CountVectorizerModel(spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
 
 
+def _mark_words(cut: DataFrame, words: Sequence[str]) -> DataFrame:
+    """Replace the pieces in ``text`` by a 0/1 MLlib vector ``features`` over some ``words``."""
+    vectorizer = count_vectorizer(cut.sparkSession, words).setBinary(True)
+    return vectorizer.setInputCol("text").setOutputCol("features").transform(cut).drop("text")
+
+
 def vectorize_binary(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace ``text`` by ``present``, the ascending numbers of the vocabulary words in it."""
     # Short pieces need not be filtered out, as no vocabulary word equals one.
@@ -136,8 +160,7 @@ def vectorize_binary(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if vocabulary.inline_words is None:
         found = join_matches(cut, F.col("text"), vocabulary.table, "word", F.col("idx"), "present")
     elif vocabulary.inline_words:
-        vectorizer = count_vectorizer(docs.sparkSession, vocabulary.inline_words)
-        vectors = vectorizer.setInputCol("text").setOutputCol("present").transform(cut)
+        vectors = _mark_words(cut, vocabulary.inline_words).withColumnRenamed("features", "present")
         found = computed_once(vectors, "present", F.unwrap_udt("present")["indices"])
     else:
         found = cut.withColumn("present", F.array().cast("array<int>"))
@@ -153,7 +176,26 @@ def count_patterns(features: DataFrame, *by: str) -> DataFrame:
     return features.groupBy(*by, "present").agg(F.count("*").alias("n_docs"))
 
 
-def corpus_patterns(corpus: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Vectorize a corpus once, and store its counted patterns for fitting and evaluating."""
-    features = vectorize_binary(corpus, vocabulary)
-    return materialize(count_patterns(features, "split", "label"), "patterns")
+def word_examples(docs: DataFrame, vocabulary: Vocabulary, sizes: ClassSizes) -> DataFrame:
+    """Rows to fit on: ``split``, ``label``, ``present``, its MLlib ``features`` and ``n_docs``.
+
+    Equal rows are merged only if the texts have so few feature words that the shuffle pays.
+    """
+    docs = docs.select("split", "label", "text")
+    if vocabulary.inline_words:
+        cut = docs.withColumn("text", document_pieces(F.col("text")))
+        rows = _mark_words(cut, vocabulary.inline_words)
+    else:
+        vector = binary_vector(F.col("present"), max(vocabulary.size, 1))
+        rows = vectorize_binary(docs, vocabulary).withColumn("features", vector).drop("present")
+    (mentions,) = vocabulary.totals([F.col("pos_df") + F.col("neg_df")])
+    if mentions <= MAX_WORDS_TO_MERGE * sum(sizes):
+        rows = rows.groupBy(rows.columns).agg(F.count("*").alias("n_docs"))
+    else:
+        rows = rows.withColumn("n_docs", F.lit(1).cast("long"))
+    return rows.withColumn("present", F.unwrap_udt("features")["indices"])
+
+
+def stored_examples(corpus: DataFrame, vocabulary: Vocabulary, sizes: ClassSizes) -> DataFrame:
+    """Vectorize a corpus once, and store its ``word_examples`` for fitting and evaluating."""
+    return materialize(word_examples(corpus, vocabulary, sizes), "examples")

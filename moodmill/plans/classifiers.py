@@ -1,18 +1,22 @@
 """Reports that fit a classifier and publish its parameters or its predictions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodmill.functions.literals import double_array
 from moodmill.functions.polarity import probability
-from moodmill.models.bernoulli import parameter_table
+from moodmill.jobs.release import ModelRegistry
+from moodmill.models.bernoulli import fit_bernoulli_nb, parameter_table
 from moodmill.models.gaussian import fit_gaussian_nb
 from moodmill.models.logistic import LogisticModel, fit_dense_logistic, fit_word_logistic
 from moodmill.models.word_model import WordModel
 from moodmill.operators.corpus import held_out, training, usable_vectors
 from moodmill.operators.evaluation import confusion_counts, confusion_matrix
-from moodmill.operators.vocabulary import count_patterns, select_vocabulary, vectorize_binary
+from moodmill.operators.vocabulary import select_vocabulary, word_examples
 from moodmill.plans import sql_parts as sql
-from moodmill.plans.inputs import REVIEW_VECTOR_WIDTH, naive_bayes
+from moodmill.plans.inputs import CORPORA, REVIEW_VECTOR_WIDTH, naive_bayes
 from moodmill.session import keys_frame
 from moodmill.sources.tables import read_table, read_texts
 from moodmill.workspace import new_folder, store
@@ -57,8 +61,8 @@ def _word_odds_ratios(
     train = training(read_texts(spark, data_dir, "reviews"))
     vocabulary, sizes = select_vocabulary(train, read_table(spark, data_dir, "stop_words"))
     sizes.require_both()
-    patterns = count_patterns(vectorize_binary(train, vocabulary.require_words()), "label")
-    (model,) = fit_word_logistic(patterns, vocabulary, sizes, penalize_intercept=penalize_intercept)
+    examples = word_examples(train, vocabulary.require_words(), sizes)
+    (model,) = fit_word_logistic(examples, vocabulary, sizes, penalize_intercept=penalize_intercept)
     model.save(output or new_folder(spark, "model"))
     intercept = keys_frame(spark, "word", [""]).withColumn("weight", F.lit(model.bias))
     weights = model.vocabulary.table.select("word", "weight").union(intercept)
@@ -139,3 +143,31 @@ def logistic_dense_predictions(
     predictions = LogisticModel.load(spark, output).predict(held_out(reviews))
     p_pos = probability(F.col("log_odds")).alias("p_pos")
     return predictions.select("doc_id", "label", p_pos, "predicted")
+
+
+def logistic_dense_weights(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """What a unit of each coordinate multiplies a review's odds of ``pos`` by.
+
+    Coordinate -1 is the intercept, which is penalised like any weight.
+    """
+    model = fit_dense_logistic(training(_dense_reviews(spark, data_dir)), penalize_intercept=True)
+    model.save(spark, output or new_folder(spark, "model"))
+    weight = double_array([model.intercept, *model.weights])[F.col("dim") + 1]
+    return keys_frame(spark, "dim", range(-1, len(model.weights))).withColumns(
+        {"odds_ratio": F.exp(weight), "n_docs": F.lit(model.n_docs).cast("long")}
+    )
+
+
+def train_and_promote_classifier(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Release post classifiers fitted on the reviews, on the posts and on both, in that order."""
+    registry = ModelRegistry(spark, output or new_folder(spark, "registry"))
+    reviews, posts = (read_texts(spark, data_dir, name) for name in CORPORA)
+    stop_words = read_table(spark, data_dir, "stop_words")
+    for name, docs in {"reviews": reviews, "posts": posts, "both": reviews.union(posts)}.items():
+        fit = partial(fit_bernoulli_nb, training(docs), stop_words)
+        registry.release(name, fit, held_out(posts))
+    return registry.history().drop("name")

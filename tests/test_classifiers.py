@@ -9,7 +9,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import functions as F
 
-from moodmill.errors import EmptyVocabularyError, MissingClassError
+from moodmill.errors import EmptyVocabularyError, MissingClassError, UnfinishedFitError
 from moodmill.jobs.archive import score_archive
 from moodmill.jobs.classify import classify_bag_of_words, fit_word_models
 from moodmill.models.bernoulli import fit_bernoulli_nb
@@ -107,10 +107,31 @@ def test_penalised_intercept_by_hand(films, stop_words, any_table_size):
     assert model.bias == pytest.approx(0.19675, abs=1e-5)
 
 
-def test_a_fit_that_is_cut_short_says_so(films, stop_words, monkeypatch, capsys):
+def test_an_unfinished_fit_is_never_saved(films, stop_words, monkeypatch, tmp_path):
     monkeypatch.setattr("moodmill.models.logistic.MAX_ITERATIONS", 2)
-    fit_word_models(films, stop_words)
-    assert "still improving after 2 iterations" in capsys.readouterr().err
+    with pytest.raises(UnfinishedFitError, match="still improving after 2 iterations"):
+        classify_bag_of_words(films, stop_words, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_selector_fits_more_words_than_go_into_a_plan(films, oversized):
+    numeric = training(films).withColumn("label", (F.col("label") == "pos").cast("double"))
+    tokens = DocumentTokenizer(inputCol="text", outputCol="tokens").transform(numeric)
+    fitted = FeatureWordSelector(inputCol="tokens", outputCol="features").fit(tokens)
+    assert fitted.vocabulary == ["dull", "film", "great"]
+
+
+def test_dense_weights_with_a_penalised_intercept(spark, sample_dir):
+    vectors = {row["doc_id"]: row["embedding"] for row in read_rows(sample_dir, "review_vectors")}
+    docs = plain.split_of(read_rows(sample_dir, "reviews"), "train")
+    rows = [np.array(vectors.get(doc["doc_id"]) or [], float) for doc in docs]
+    usable = [i for i, row in enumerate(rows) if len(row) == 32 and np.isfinite(row).all()]
+    x, is_pos = np.array([rows[i] for i in usable]), plain.targets(docs)[usable]
+    weights, bias = plain.logistic_minimum(x, is_pos, penalize_intercept=True)
+    assert rows_of(classifiers.logistic_dense_weights(spark, sample_dir)) == [
+        (dim, pytest.approx(np.exp(weight), rel=1e-4), len(usable))
+        for dim, weight in enumerate([bias, *weights], -1)
+    ]
 
 
 def test_saved_gaussian_naive_bayes_by_hand(spark, tmp_path):
