@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodmill.functions.polarity import POLARITIES, is_polar, lexicon_label, summed_hits
 from moodmill.functions.text import ascii_text, message_pieces
 from moodmill.operators.evaluation import confusion_counts
-from moodmill.operators.lexicon import Lexicon, lexicon_entries, score_lexicon
+from moodmill.operators.lexicon import Lexicon, lexicon_entries, score_lexicon, unambiguous_entries
+from moodmill.operators.lookup import lookup_join, word_table_bytes
 from moodmill.operators.statuses import drop_redeliveries, score_statuses
 from moodmill.operators.word_counts import (
     EVERY_DOCUMENT,
@@ -84,3 +85,23 @@ def candidate_words(
     return content_words(counts, stop_words.union(lines.select("word"))).select(
         "word", n_positive.alias("n_positive"), n_negative.alias("n_negative"), lean.alias("lean")
     )
+
+
+def shifter_words(docs: DataFrame, lines: DataFrame, min_pairs: int = 5) -> DataFrame:
+    """How often each word is followed by a listed word, and by one against its document's label.
+
+    ``lift`` compares that share with the share over all words. Far above 1, it suggests a negation.
+    """
+    tokens = docs.select("label", F.array_remove(message_pieces(F.col("text")), "").alias("first"))
+    neighbours = tokens.withColumn("word", F.slice("first", 2, F.size("first")))
+    pairs = neighbours.select("label", F.inline(F.arrays_zip("first", "word")))
+    entries = unambiguous_entries(lines)
+    listed = lookup_join(pairs, entries, ["word"], word_table_bytes(entries))
+    contrary = (F.col("polarity") == "positive") != (F.col("label") == "pos")
+    counts = listed.groupBy(F.col("first").alias("word")).agg(
+        F.count("*").alias("n_pairs"), F.count_if(contrary).alias("n_contrary")
+    )
+    counts = materialize(counts, "pair-counts")
+    overall = counts.agg(F.sum("n_contrary") / F.sum("n_pairs")).scalar()
+    lift = F.try_divide(F.col("n_contrary") / F.col("n_pairs"), overall)
+    return counts.where(F.col("n_pairs") >= min_pairs).withColumn("lift", lift)

@@ -9,6 +9,7 @@ from moodmill.operators.curation import (
     coverage_by_language,
     lexicon_accuracy,
     missed_hits,
+    shifter_words,
 )
 from moodmill.operators.evaluation import OUTCOMES
 from moodmill.operators.propagation import propagate_polarity
@@ -129,3 +130,25 @@ steps AS (
         FROM links JOIN steps USING (word) WHERE step < 10)
     GROUP BY step, word)
 SELECT word, n_statuses, score FROM steps ANTI JOIN anchors USING (word) WHERE step = 10"""
+
+
+def polarity_shifter_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words, such as negations, that tend to reverse the listed word after them in the posts."""
+    train = training(read_texts(spark, data_dir, "labeled_posts"))
+    return shifter_words(train, read_table(spark, data_dir, "lexicon"))
+
+
+SHIFTER_WORDS_SQL = f"""
+WITH posts AS (
+    SELECT label, {sql.message_tokens(sql.TEXT_AS_ASCII)} AS tokens
+    FROM labeled_posts WHERE split = 'train'),
+entries AS (
+    SELECT word AS listed, min(polarity) AS polarity
+    FROM lexicon GROUP BY word HAVING count(DISTINCT lexicon.polarity) = 1),
+pairs AS (
+    SELECT word, (polarity = 'positive') <> (label = 'pos') AS contrary
+    FROM (SELECT label, unnest(tokens) AS word, unnest(tokens[2:]) AS listed FROM posts)
+    JOIN entries USING (listed))
+SELECT word, count(*) AS n_pairs, count(*) FILTER (contrary) AS n_contrary,
+    avg(contrary::INT) / (SELECT nullif(avg(contrary::INT), 0) FROM pairs) AS lift
+FROM pairs GROUP BY word HAVING n_pairs >= 5"""
