@@ -20,7 +20,7 @@ class StatusArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = f"{SCHEMAS['statuses']}, deleted boolean, received_at timestamp, line_id long"
+        schema = f"{SCHEMAS['statuses']}, deleted boolean, capture long, line_id long"
         self._table = KeyedTable(spark, path, schema, ["status_id"])
 
     def start_from(self, statuses: DataFrame) -> None:
@@ -29,12 +29,17 @@ class StatusArchive:
             once = drop_redeliveries(statuses, *STATUS_COLUMNS[1:])
             self._table.upsert(once.withColumn("deleted", F.lit(False)))
 
-    def merge(self, lines: DataFrame) -> None:
-        """Apply a capture: its last line for a status replaces the row, and a delete is final."""
-        rank = F.struct("deleted", "received_at", "line_id")
+    def merge(self, lines: DataFrame, capture: int = 0) -> None:
+        """Apply feed lines: a status's greatest ``line_id`` gives its row, and a delete is final.
+
+        Pieces of a capture can be merged one by one. If a later capture numbers its lines afresh,
+        give it a greater ``capture`` number, which ranks before the line.
+        """
+        rank = F.struct("deleted", F.zeroifnull("capture").alias("capture"), "line_id")
         stored = self._table.read().where(F.col("line_id").isNotNull())
         stored = stored.select("status_id", rank.alias("stored_rank"))
-        compared = _changes(lines).join(stored, "status_id", "left")
+        numbered = _changes(lines).withColumn("capture", F.lit(capture).cast("long"))
+        compared = numbered.join(stored, "status_id", "left")
         newer = F.col("stored_rank").isNull() | (rank > F.col("stored_rank"))
         with cached(compared.where(newer).drop("stored_rank")) as changes:
             if changes.count():
@@ -54,7 +59,7 @@ def _changes(lines: DataFrame) -> DataFrame:
     """The deciding line of a capture for each status that it mentions."""
     deleted = F.col("deleted_id").isNotNull()
     fields = [F.when(~deleted, F.col(name)).alias(name) for name in STATUS_COLUMNS[1:]]
-    change = F.struct(deleted.alias("deleted"), "line_id", "received_at", *fields)
+    change = F.struct(deleted.alias("deleted"), "line_id", *fields)
     return (
         parse_feed(lines)
         .where(holds_status() | deleted)

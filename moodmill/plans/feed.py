@@ -7,6 +7,7 @@ from moodmill.functions.instants import hour_start
 from moodmill.jobs.archive import StatusArchive
 from moodmill.jobs.feed import ingest_feed, split_capture
 from moodmill.operators.feed import line_outcome, parse_feed
+from moodmill.operators.outages import outage_report
 from moodmill.operators.series import polarity_series
 from moodmill.operators.sketches import delay_quantiles
 from moodmill.plans import sql_parts as sql
@@ -109,3 +110,22 @@ QUALIFY row_number() OVER (PARTITION BY status_id ORDER BY line_id DESC NULLS LA
 def approx_feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late statuses arrive each hour, which says how long count windows must stay open."""
     return delay_quantiles(parse_feed(read_texts(spark, data_dir, "feed_lines")))
+
+
+def feed_outage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the feed fell silent for over 10 seconds, and how many statuses were held up."""
+    return outage_report(read_texts(spark, data_dir, "feed_lines"))
+
+
+OUTAGES_SQL = f"""
+WITH {sql.PARSED_FEED},
+lines AS (SELECT kind, ts, {sql.instant("received_at")} AS arrival FROM parsed),
+silences AS (
+    SELECT lag(arrival) OVER (ORDER BY arrival) AS silent_from, arrival AS resumed_at FROM lines
+    QUALIFY epoch_us(resumed_at) - epoch_us(silent_from) > 10000000)
+SELECT silent_from, resumed_at,
+    (epoch_ms({sql.period("resumed_at", 10)}) - epoch_ms({sql.period("silent_from", 10)}))
+        // 10000 - 1 AS empty_windows,
+    count(arrival) AS n_pending, max(arrival) AS caught_up_at
+FROM silences LEFT JOIN lines ON kind = 'status' AND ts < resumed_at AND arrival >= resumed_at
+GROUP BY silent_from, resumed_at"""

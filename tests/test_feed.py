@@ -11,6 +11,7 @@ from moodmill.jobs.archive import StatusArchive
 from moodmill.jobs.feed import split_capture
 from moodmill.operators.feed import line_outcome, parse_feed
 from moodmill.operators.geo import Box
+from moodmill.operators.outages import outage_report
 from moodmill.sources.feed_capture import read_statuses
 from tests.handmade import at, frame, rows_of
 
@@ -111,10 +112,10 @@ def texts(archive):
 def test_captures_merge_alike_in_any_order_and_any_number_of_times(spark, new_archive):
     earlier = capture(spark, ['{"delete":{"id":2}}', status(text="first"), status(id=4)])
     later = capture(spark, [status(text="second"), status(id=2, text="back")], received=60)
-    for captures in ([earlier, later], [later, earlier]):
+    for captures in ([(earlier, 0), (later, 1)], [(later, 1), (earlier, 0)]):
         archive, folder = new_archive()
-        for lines in captures:
-            archive.merge(lines)
+        for lines, number in captures:
+            archive.merge(lines, number)
         written = sorted(Path(folder).rglob("*"))
         archive.merge(earlier)
         assert sorted(Path(folder).rglob("*")) == written
@@ -130,3 +131,27 @@ def test_a_stopped_merge_leaves_the_archive_readable_and_can_be_rerun(spark, new
     assert texts(archive) == before
     archive.merge(lines)
     assert texts(archive) == [(1, "hi", "feed"), *before[1:], (4, "hi", "feed")]
+
+
+def test_a_capture_merged_in_pieces_equals_one_merge(spark, new_archive):
+    # The second line was received before the first.
+    lines = [(1, at(9), status(text="first")), (2, at(5), status(text="second"))]
+    for pieces in ([lines], [lines[:1], lines], [lines[1:], lines[:1]]):
+        archive, _ = new_archive()
+        for piece in pieces:
+            archive.merge(frame(spark, "feed_lines", piece))
+        assert texts(archive)[0] == (1, "second", "feed")
+
+
+def test_silences_and_the_statuses_they_held_up(spark):
+    def posted(second):
+        return status(ts=at(second).isoformat(), lang="fr")
+
+    arrivals = [(-1, ""), (9, "{"), (19.5, posted(19.5)), (25, posted(19)), (61, "")]
+    arrivals += [(61, posted(-500)), (70, posted(-500)), (200, posted(201))]
+    lines = frame(spark, "feed_lines", [(-i, at(s), line) for i, (s, line) in enumerate(arrivals)])
+    assert rows_of(outage_report(lines)) == [
+        (at(9), at(19.5), 0, 3, at(70)),
+        (at(25), at(61), 3, 2, at(70)),
+        (at(70), at(200), 12, 0, None),
+    ]
