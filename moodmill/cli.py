@@ -3,25 +3,30 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import partial
 from importlib import import_module
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.errors import InputError
-from moodmill.jobs import archive, classify, counting, feed
+from moodmill.jobs import archive, catch_up, classify, counting, feed
+from moodmill.jobs.release import ModelRegistry
+from moodmill.models.bernoulli import fit_bernoulli_nb
+from moodmill.operators.corpus import held_out, training
 from moodmill.operators.geo import WORLD, Box
 from moodmill.operators.lexicon import Lexicon
 from moodmill.operators.statuses import ENGLISH, filter_language
+from moodmill.operators.vocabulary import english_stop_words
 from moodmill.plans import REPORT_MODULES
 from moodmill.session import get_session
 from moodmill.sources.feed_capture import CAPTURE_FORMATS
 from moodmill.sources.filesystem import Location
 from moodmill.sources.tables import read_path
-from moodmill.sources.text_files import read_lexicon, read_lines
+from moodmill.sources.text_files import read_labeled_corpus, read_lexicon, read_lines
 from moodmill.sources.topics import DEFAULT_TOPIC, FolderLog, select_topic
 from moodmill.streaming.runner import RunOptions
 
-LOG_HELP = "a folder of messages, or kafka://host:port"
+LOG_HELP = "a folder of messages, or kafka://host:port[?option=value&...]"
 FORMAT_HELP = "a feed_lines table, or text files of JSON lines (default: %(default)s)"
 DURATION_HELP = "stop after this many seconds; 0 for no limit (default: %(default)s)"
 
@@ -49,6 +54,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         topic=args.topic,
         options=RunOptions(args.follow, args.duration),
         capture_format=args.format,
+        shard=args.shard,
     )
 
 
@@ -63,11 +69,24 @@ def _count(spark: SparkSession, args: argparse.Namespace) -> None:
         topic=args.topic,
         duration=args.duration,
         follow=args.follow,
-        lateness=args.lateness,
         by_arrival=args.by_arrival,
     )
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off a backlog of messages in rate-limited batches, keeping a ledger of offsets."""
+    catch_up.catch_up(
+        spark,
+        args.source,
+        Lexicon(read_lexicon(spark, args.positive, args.negative)),
+        args.output,
+        args.rate_limit,
+        topic=args.topic,
+        starting_offsets=dict(args.start or []),
+        duration=args.duration,
+    )
+
+
 def _chart(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a count history into the two series of a chart."""
     counting.export_chart_series(spark, args.counts, args.output)
@@ -80,18 +99,30 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     counting.backfill_history(messages, lexicon, args.output)
 
 
+def _stop_words(spark: SparkSession, path: str | None) -> DataFrame:
+    return read_lines(spark, path, "word") if path else english_stop_words(spark)
+
+
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit Naive Bayes and logistic regression to a corpus, and evaluate both."""
-    stop_words = read_lines(spark, args.stop_words, "word") if args.stop_words else None
+    stop_words = _stop_words(spark, args.stop_words)
     classify.classify_corpus(
         spark, args.corpus, args.method, args.output, stop_words, args.penalize_intercept
     )
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit a new version of Naive Bayes, and serve it if it clearly beats the serving one."""
+    corpus = read_labeled_corpus(spark, args.corpus)
+    fit = partial(fit_bernoulli_nb, training(corpus), _stop_words(spark, args.stop_words))
+    ModelRegistry(spark, args.output).release(args.name, fit, held_out(corpus))
+
+
 def _label(spark: SparkSession, args: argparse.Namespace) -> None:
     """Label a table of statuses with a saved bag-of-words model."""
     statuses = filter_language(read_path(spark, args.statuses, "statuses"), args.languages)
-    archive.score_archive(statuses, args.model, args.output)
+    model_path = ModelRegistry(spark, args.model).serving_path() or args.model
+    archive.score_archive(statuses, model_path, args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +130,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     target = archive.StatusArchive(spark, args.output)
     if args.start_from:
         target.start_from(read_path(spark, args.start_from, "statuses"))
-    target.merge(read_path(spark, args.capture, "feed_lines"))
+    target.merge(read_path(spark, args.capture, "feed_lines"), args.capture_number)
     if args.compact:
         target.compact()
 
@@ -122,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
 
     def command(run: Callable) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:], help=run.__doc__, description=run.__doc__)
+        name = run.__name__[1:].replace("_", "-")
+        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("--output", required=True, help="the folder that the job writes to")
         added.set_defaults(run=run)
         return added
@@ -131,33 +163,40 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("source", help="the feed capture")
     ingest.add_argument("sink", help=LOG_HELP)
     ingest.add_argument("--format", choices=CAPTURE_FORMATS, default="parquet", help=FORMAT_HELP)
+    ingest.add_argument("--shard", type=int, default=0, help="one per producer of a folder log")
     ingest.add_argument(
         "--box", nargs=4, type=float, default=WORLD, metavar=Box._fields, help="default: the world"
     )
 
     count = command(_count)
     count.add_argument("source", help=LOG_HELP)
-    clock = count.add_mutually_exclusive_group()
-    clock.add_argument("--lateness", help="drop messages later than this, such as '3 hours'")
-    clock.add_argument("--by-arrival", action="store_true", help="count per batch, not per window")
+    count.add_argument("--by-arrival", action="store_true", help="count per batch, not per window")
+
+    backlog = command(_catch_up)
+    backlog.add_argument("source", help="a folder of messages")
+    backlog.add_argument("--rate-limit", type=int, required=True, help="per shard and batch")
+    backlog.add_argument("--start", nargs=2, type=int, action="append", metavar=("SHARD", "OFFSET"))
 
     command(_chart).add_argument("counts", help="the output folder of count or backfill")
 
     backfill = command(_backfill)
     backfill.add_argument("source", help="a folder of messages")
 
-    fit = command(_classify)
-    fit.add_argument("corpus", help="the folder with train-pos.txt and the three other files")
+    fit, release = command(_classify), command(_release)
+    for job in (fit, release):
+        job.add_argument("corpus", help="the folder with train-pos.txt and the three other files")
+        job.add_argument("--stop-words", help="a word list; by default Spark's English one")
+    release.add_argument("name", help="names the release; a second run of it does nothing")
     fit.add_argument("method", choices=classify.METHODS)
-    fit.add_argument("--stop-words", help="a word list; by default Spark's English one")
     fit.add_argument("--penalize-intercept", action="store_true", help="as LIBLINEAR does")
 
     label = command(_label)
     label.add_argument("statuses", help="a table of statuses")
-    label.add_argument("model", help="naive_bayes or logistic in the output folder of classify")
+    label.add_argument("model", help="a model saved by classify, or the output folder of release")
 
     merge = command(_merge)
     merge.add_argument("capture", help="a table of feed lines")
+    merge.add_argument("--capture-number", type=int, default=0, help="raise it if line ids restart")
     merge.add_argument("--start-from", help="a table of statuses to fill a new archive with")
     merge.add_argument("--compact", action="store_true", help="rewrite it for faster reading")
 
@@ -168,13 +207,15 @@ def _parser() -> argparse.ArgumentParser:
 
     for job in (ingest, label):
         job.add_argument("--languages", nargs="+", default=ENGLISH, help="tags (default: en)")
-    for job in (ingest, count, backfill):
+    for job in (ingest, count, backfill, backlog):
         job.add_argument("--topic", default=DEFAULT_TOPIC, help="default: %(default)s")
-    for job in (count, backfill):
+    for job in (count, backfill, backlog):
         job.add_argument("--positive", required=True, help="the positive word list")
         job.add_argument("--negative", required=True, help="the negative word list")
-    for job, duration in ((ingest, None), (count, counting.DEFAULT_DURATION_SECONDS)):
+    for job in (ingest, count):
         job.add_argument("--follow", action="store_true", help="wait for new input at the end")
+    for job in (ingest, count, backlog):
+        duration = None if job is ingest else counting.DEFAULT_DURATION_SECONDS
         job.add_argument("--duration", type=_seconds, default=duration, help=DURATION_HELP)
     return parser
 

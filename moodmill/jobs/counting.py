@@ -11,6 +11,7 @@ from moodmill.sources.topics import DEFAULT_TOPIC, open_log
 from moodmill.streaming.counts import (
     arrival_history,
     count_history,
+    recounted_offsets,
     stream_polarity,
     write_count_history,
 )
@@ -36,7 +37,6 @@ def count_polarity(
     topic: str = DEFAULT_TOPIC,
     duration: float | None = DEFAULT_DURATION_SECONDS,
     follow: bool = False,
-    lateness: str | None = None,
     by_arrival: bool = False,
 ) -> DataFrame:
     """Count the listed words in a topic of the log at ``source``, and return the history.
@@ -50,17 +50,27 @@ def count_polarity(
     options = RunOptions(follow, duration)
     if by_arrival:
         return write_count_history(messages, lexicon, output, options)
-    return stream_polarity(messages, lexicon, output, options, lateness)
+    return stream_polarity(messages, lexicon, output, options)
+
+
+def _mark_recounted(messages: DataFrame, output: str) -> None:
+    marks = recounted_offsets(messages.sparkSession, output)
+    ends = messages.groupBy("shard_id").agg(F.max("msg_offset").alias("last_offset")).dropna()
+    with cached(ends.subtract(marks.read())) as moved:
+        if moved.count():
+            marks.upsert(moved.hint("rebalance"))
 
 
 def backfill_history(messages: DataFrame, lexicon: Lexicon, output: str) -> DataFrame:
     """Make the history under ``output`` agree with a table of ``messages`` and ``lexicon``.
 
     Only missing or wrong counts are written, so a second run changes nothing. A corrected row
-    keeps its first count as ``hits_before``. The table must hold all messages of its windows.
-    Stop any stream on this history first. If it is resumed, a late message will rewrite its window
-    from the stream's own counts.
+    keeps its first count as ``hits_before``. The table must hold the whole log so far. Stop any
+    stream on this history first. Once resumed, it adds only the messages that have come since,
+    which it knows by their offsets.
     """
+    if {"shard_id", "msg_offset"} <= set(messages.columns):
+        _mark_recounted(messages, output)
     history = count_history(messages.sparkSession, output)
     counts = unpivot_polarity(windowed_polarity(messages, lexicon))
     if history.is_new():

@@ -26,13 +26,15 @@ def ingest_feed(
     topic: str = DEFAULT_TOPIC,
     options: RunOptions = UNTIL_CAUGHT_UP,
     capture_format: str = "parquet",
+    shard: int = 0,
 ) -> None:
     """Stream the feed lines at ``source`` and publish the wanted texts to the log at ``sink``.
 
     ``output`` holds the checkpoint and the quarantine; use it again to resume.
     """
     lines = stream_feed_lines(spark, source, capture_format)
-    ingest_statuses(lines, open_log(sink), output, languages, box, topic, options)
+    log, has_line_ids = open_log(sink), capture_format == "parquet"
+    ingest_statuses(lines, log, output, languages, box, topic, options, shard, has_line_ids)
 
 
 def split_capture(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:

@@ -62,10 +62,11 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 0 along ``order``, however unevenly its values are spread.
 
     The blocks are the partitions of a range sort. Their bounds come from sampling, so the sorted
-    rows are stored before they are counted; a recomputation could cut them differently.
+    rows are stored before they are counted; a recomputation could cut them differently. With an
+    empty ``order``, rows are numbered as they are read, and none is shuffled.
     """
     marks = {"_block": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    ordered = materialize(rows.orderBy(*order).withColumns(marks), "ordered")
+    ordered = materialize((rows.orderBy(*order) if order else rows).withColumns(marks), "ordered")
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     rows_before = F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0))
     shifts = ordered.groupBy("_block").agg((rows_before - F.min("_serial")).alias("_shift"))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.polarity import positive_share
+from moodmill.jobs.catch_up import catch_up
 from moodmill.models.bernoulli import word_probability
 from moodmill.operators.corpus import training
 from moodmill.operators.statuses import filter_language
 from moodmill.plans import sql_parts as sql
 from moodmill.plans.inputs import naive_bayes, saved, word_lists
 from moodmill.session import empty_frame
-from moodmill.sources.tables import read_table, stream_table
+from moodmill.sources.tables import read_table, stream_table, table_path
 from moodmill.sources.topics import FolderLog, select_topic
 from moodmill.streaming import authors, classifier, counts, lateness
 from moodmill.streaming.ingest import ingest_keywords
@@ -101,8 +102,10 @@ def stream_late_messages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The posts more than 10 seconds behind their shard, with the hits they add to old windows."""
-    # A table's files need not be in offset order, so a batch has to take all that are there.
-    posts = select_topic(stream_table(spark, data_dir, "messages", files_per_batch=None))
+    # If the table's files are not in offset order, a batch has to take all that are there.
+    stored = select_topic(read_table(spark, data_dir, "messages"))
+    in_order = lateness.arrives_in_offset_order(stored)
+    posts = select_topic(stream_table(spark, data_dir, "messages", bounded=in_order))
     output = output or new_folder(spark, "late-messages")
     lexicon = word_lists(spark, data_dir)
     return lateness.stream_late_messages(posts, lexicon, output)
@@ -196,3 +199,24 @@ def stream_naive_bayes_update(
 POST_MODEL_SQL = f"""
 WITH {sql.naive_bayes(sql.POSTS)}
 SELECT word, pos_df, neg_df, p AS p_given_pos, q AS p_given_neg FROM vocabulary"""
+
+
+def stream_backlog_catch_up(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The ledger of working off the posts in four batches: one run that stops, one that ends."""
+    output = output or new_folder(spark, "catch-up")
+    shards = select_topic(read_table(spark, data_dir, "messages")).groupBy("shard_id").count()
+    rate_limit = shards.agg(F.ceil(F.max("count") / 4)).first()[0] or 1
+    source, lexicon = table_path(data_dir, "messages"), word_lists(spark, data_dir)
+    catch_up(spark, source, lexicon, output, rate_limit, duration=0)
+    return catch_up(spark, source, lexicon, output, rate_limit, duration=None)
+
+
+CATCH_UP_LEDGER_SQL = f"""
+WITH {sql.SCORED_POSTS},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY shard_id ORDER BY msg_offset) AS n FROM scored)
+SELECT (n - 1) // (SELECT (max(n) + 3) // 4 FROM ranked) AS batch_no, shard_id,
+    min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS n_messages,
+    {sql.SUMMED_HITS}
+FROM ranked GROUP BY batch_no, shard_id"""

@@ -33,8 +33,8 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether everything runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

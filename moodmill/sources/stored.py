@@ -77,19 +77,32 @@ class BatchLog(_StoredTable):
 
 
 class DailyTable(_StoredTable):
-    """A table divided by its ``day`` column, in which a run replaces the days it has rows for."""
+    """A table divided by its ``day`` column, in which a run replaces the days it has rows for.
+
+    Replaced days stay on disk. So all runs lie in a hidden subfolder, and a plain read of the table
+    fails instead of counting a day twice. Give other readers the ``day_folders``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, f"{path.rstrip('/')}/_runs", schema)
 
     def replace_days(self, rows: DataFrame) -> None:
         """Write ``rows`` as a new run, which from then on supplies all of their days."""
         run = max(map(int, self._values("run")), default=-1) + 1
         self._add(rows, f"run={run}", ["day"])
 
+    def day_folders(self) -> list[str]:
+        """The Parquet folder of each day, from the last run that had any rows for it."""
+        return [f"{self.path}/{folder}" for folder in self._current_folders()]
+
     def read(self) -> DataFrame:
-        """Every day's rows, from the last run that had any for it."""
+        """Every day's current rows."""
+        return self._scan(self._current_folders(), "run long").drop("run")
+
+    def _current_folders(self) -> list[str]:
         runs = sorted(map(int, self._values("run")))
         newest = {day: run for run in runs for day in self._values("day", f"run={run}")}
-        folders = [f"run={run}/day={day}" for day, run in newest.items()]
-        return self._scan(folders, "run long").drop("run")
+        return [f"run={run}/day={day}" for day, run in sorted(newest.items())]
 
 
 class KeyedTable(_StoredTable):

@@ -27,8 +27,8 @@ SCHEMAS = {
         "box_id long, box_name string, west double, south double, east double, north double"
     ),
 }
-# A stream works through a backlog in steps of this many files, so a failure repeats one step.
-FILES_PER_BATCH = 4096
+# A stream works through a backlog in steps of this size, so a stop or a failure waits for one step.
+BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 # By default Spark does not cut a file into smaller splits than this.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -71,12 +71,14 @@ def stream_files(
     spark: SparkSession,
     path: str,
     schema: str,
-    files_per_batch: int | None = FILES_PER_BATCH,
+    files_per_batch: int | None = None,
+    bounded: bool = True,
     **options: str,
 ) -> DataFrame:
     """Read a file or folder as a stream. It holds Parquet unless a ``format`` is given.
 
-    With ``files_per_batch=None``, a batch takes every file that has arrived.
+    A batch takes the oldest ``files_per_batch`` files, by default as many as make up a few dozen
+    megabytes per core. Unless it is ``bounded``, it takes every file that has arrived.
     """
     source = Location(spark, path)
     source.require_present()
@@ -86,11 +88,12 @@ def stream_files(
         path = f"{parent}{separator}{{{name}}}"
     if files_per_batch is not None:
         options["maxFilesPerTrigger"] = str(files_per_batch)
+    elif bounded:
+        cores = spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * cores)
     return spark.readStream.format("parquet").load(path, schema=schema, **options)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bounded: bool = True) -> DataFrame:
     """Read the table ``name`` of a data folder as a stream."""
-    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], files_per_batch)
+    return stream_files(spark, table_path(data_dir, name), SCHEMAS[name], bounded=bounded)

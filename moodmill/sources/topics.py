@@ -1,15 +1,19 @@
 """The message log between the producing and the consuming jobs: Kafka, or a folder in its place."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.sources.filesystem import Location, published
-from moodmill.sources.tables import FILES_PER_BATCH, SCHEMAS, stream_files
+from moodmill.sources.tables import SCHEMAS, stream_files
 
 DEFAULT_TOPIC = "posts"
 KAFKA_SCHEME = "kafka://"
+# About as many messages as a batch of files has.
+BATCH_MESSAGES_PER_CORE = 500_000
 
 
 def select_topic(messages: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
@@ -33,7 +37,7 @@ class FolderLog:
     """Messages in Parquet files. Each published batch is stored exactly once."""
 
     path: str
-    files_per_batch: int | None = FILES_PER_BATCH
+    files_per_batch: int | None = None
 
     def read_message_stream(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
         """One topic's messages as a stream, from the oldest file on."""
@@ -61,14 +65,31 @@ class FolderLog:
 
 @dataclass(frozen=True)
 class KafkaLog:
-    """Messages on Kafka brokers. Needs Spark's Kafka connector; delivery is at least once."""
+    """Messages on Kafka brokers. Needs Spark's Kafka connector; delivery is at least once.
+
+    ``options`` go to the connector, and override the defaults of ``source_options``.
+    """
 
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def sink_options(self) -> dict[str, str]:
+        """What the connector needs to reach the brokers."""
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
+
+    def source_options(self, topic: str, cores: int) -> dict[str, str]:
+        """A new stream starts at the earliest offsets, and takes a backlog in bounded batches."""
+        return {
+            "subscribe": topic,
+            "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": str(BATCH_MESSAGES_PER_CORE * cores),
+            **self.sink_options(),
+        }
 
     def read_message_stream(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
-        """One topic's messages as a stream, from the earliest offsets on."""
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_records(reader.load(subscribe=topic, startingOffsets="earliest"))
+        """One topic's messages as a stream."""
+        options = self.source_options(topic, spark.sparkContext.defaultParallelism)
+        return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def create(self, spark: SparkSession) -> None:
         """Topics are created on the brokers, so there is nothing to do."""
@@ -76,7 +97,7 @@ class KafkaLog:
     def write_messages(self, messages: DataFrame, batch_name: str) -> None:
         """Publish a batch. The messages get the time at which they are sent."""
         writer = to_kafka_records(messages, batch_name).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        writer.options(**self.sink_options()).save()
 
 
 MessageLog = FolderLog | KafkaLog
@@ -106,7 +127,8 @@ def to_kafka_records(messages: DataFrame, batch_name: str) -> DataFrame:
 
 
 def open_log(address: str) -> MessageLog:
-    """The log at ``kafka://host:port[,host:port]``, or in the folder that ``address`` names."""
+    """The log at ``kafka://host:port[,host:port][?option=value&...]``, or else in a folder."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaLog(address.removeprefix(KAFKA_SCHEME))
+        servers, _, options = address.removeprefix(KAFKA_SCHEME).partition("?")
+        return KafkaLog(servers, dict(parse_qsl(options)))
     return FolderLog(address)

@@ -21,6 +21,7 @@ from moodmill.sources.filesystem import Location
 from moodmill.sources.stored import BatchLog, KeyedTable
 from moodmill.sources.tables import SCHEMAS
 from moodmill.streaming.runner import LARGE_STATE, UNTIL_CAUGHT_UP, RunOptions, run_stream
+from moodmill.streaming.windows import add_to_windows
 
 VERDICTS = (*LABELS, "unreadable")
 WINDOW_SCHEMA = "window_start timestamp, n_pos long, n_neg long, n_unreadable long"
@@ -32,21 +33,13 @@ def unreadable_messages(spark: SparkSession, output: str) -> BatchLog:
     return BatchLog(spark, f"{output}/unreadable", SCHEMAS["messages"])
 
 
-def _verdict_rows(decoded: DataFrame, model: WordModel) -> DataFrame:
-    """For each message, its window and a 1 in the counter of its verdict."""
+def _count_verdicts(decoded: DataFrame, model: WordModel) -> DataFrame:
+    """Per window, how many messages have each verdict."""
     window_start = period_start(F.col("ts"), INTERVAL_SECONDS).alias("window_start")
     predictions = model.predict(decoded.select(window_start, "text", F.isnull("text").alias("bad")))
     verdict = F.when(F.col("bad"), "unreadable").otherwise(F.col("predicted"))
-    ones = [(verdict == name).cast("long").alias(f"n_{name}") for name in VERDICTS]
-    return predictions.select("window_start", *ones)
-
-
-def _add_to_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The counters of the windows that ``new`` has rows for, with those rows added."""
-    sums = [F.sum(f"n_{name}").alias(f"n_{name}") for name in VERDICTS]
-    both = stored.unionByName(new.withColumn("changed", F.lit(True)), allowMissingColumns=True)
-    totals = both.groupBy("window_start").agg(F.max("changed").alias("changed"), *sums)
-    return totals.where("changed").drop("changed")
+    counts = [F.count_if(F.col("verdict") == name).alias(f"n_{name}") for name in VERDICTS]
+    return predictions.withColumn("verdict", verdict).groupBy("window_start").agg(*counts)
 
 
 def stream_predictions(
@@ -65,8 +58,8 @@ def stream_predictions(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         set_aside.append(batch.where(text.isNull()), batch_id)
-        verdicts = _verdict_rows(batch.withColumn("text", text), model)
-        table.upsert(_add_to_windows(table.read(), verdicts), batch_id)
+        counts = _count_verdicts(batch.withColumn("text", text), model)
+        add_to_windows(table, counts, counts.columns[1:], batch_id)
 
     run_stream(messages.where(F.col("ts").isNotNull()), output, record, options)
     return table.read()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from moodmill.functions.instants import MINUTE
 from moodmill.functions.polarity import summed_hits
 from moodmill.operators.lexicon import Lexicon, polarity_totals, score_lexicon, unpivot_polarity
+from moodmill.operators.lookup import lookup_join
 from moodmill.operators.series import (
     INTERVAL_SECONDS,
     running_totals,
@@ -23,15 +24,19 @@ from moodmill.streaming.runner import (
     limit_lateness,
     run_stream,
 )
+from moodmill.streaming.windows import add_to_windows
+from moodmill.workspace import cached
 
 WINDOW_STATE_PARTITIONS = 4
+COUNTERS = ("n_messages", "hits")
+SHARD_ROW_BYTES = 48
 
 
 def _window_state(lexicon: Lexicon) -> dict[str, str]:
     """Settings for a stream that shuffles nothing but each task's totals per window.
 
-    Every state partition costs a commit per batch, so the thousands that suit a large cluster's
-    other shuffles would take longer than the counting.
+    Every partition costs a commit or a file per batch, so the thousands that suit a large
+    cluster's other shuffles would take longer than the counting.
     """
     return {SHUFFLE_PARTITIONS: str(WINDOW_STATE_PARTITIONS)} if lexicon.is_inline else {}
 
@@ -42,6 +47,11 @@ def count_history(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/history", schema, ["window_start", "polarity"])
 
 
+def recounted_offsets(spark: SparkSession, output: str) -> KeyedTable:
+    """Up to which offset of each shard a backfill has put the messages into the history."""
+    return KeyedTable(spark, f"{output}/recounted", "shard_id long, last_offset long", ["shard_id"])
+
+
 def arrival_history(spark: SparkSession, output: str) -> BatchLog:
     """Hits per batch and polarity."""
     return BatchLog(spark, f"{output}/batches", "polarity string, n_messages long, hits long")
@@ -52,23 +62,36 @@ def _window_table(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/windows", schema, ["window_start"])
 
 
+def _not_yet_counted(batch: DataFrame, recounted: KeyedTable) -> DataFrame:
+    """The messages that arrived after the last backfill."""
+    if recounted.is_new():
+        return batch
+    marks = recounted.read()
+    marked = lookup_join(batch, marks, ["shard_id"], marks.count() * SHARD_ROW_BYTES, "left")
+    return marked.where(F.coalesce(F.col("msg_offset") > F.col("last_offset"), F.lit(True)))
+
+
 def stream_polarity(
-    messages: DataFrame,
-    lexicon: Lexicon,
-    output: str,
-    options: RunOptions = UNTIL_CAUGHT_UP,
-    lateness: str | None = None,
+    messages: DataFrame, lexicon: Lexicon, output: str, options: RunOptions = UNTIL_CAUGHT_UP
 ) -> DataFrame:
-    """Count hits per 10-second window of the messages' own time, and keep them as a history."""
+    """Count hits per 10-second window of the messages' own time, and keep them as a history.
+
+    Each batch adds to the stored counts, so it builds on whatever a backfill has corrected.
+    """
     history = count_history(messages.sparkSession, output)
+    recounted = recounted_offsets(messages.sparkSession, output)
 
-    def record(windows: DataFrame, batch_id: int) -> None:
-        stored = history.upsert(unpivot_polarity(windows), batch_id).drop("hits_before")
+    def record(batch: DataFrame, batch_id: int) -> None:
+        windows = windowed_polarity(_not_yet_counted(batch, recounted), lexicon)
+        with cached(windows):
+            stored = add_to_windows(history, unpivot_polarity(windows), COUNTERS, batch_id)
+            totals = windows.agg(F.sum("n_messages").alias("n_messages"), *summed_hits())
+            preview_counts(f"Batch {batch_id}", unpivot_polarity(totals.fillna(0)))
         newest_first = stored.orderBy(F.desc("window_start"), F.desc("polarity"))
-        preview_counts(f"Batch {batch_id}, latest windows", newest_first)
+        preview_counts("Its latest windows", newest_first.drop("hits_before"))
 
-    windows = windowed_polarity(limit_lateness(messages, lateness), lexicon)
-    run_stream(windows, output, record, options, _window_state(lexicon))
+    needed = messages.select("shard_id", "msg_offset", "ts", "msg_value")
+    run_stream(needed, output, record, options, _window_state(lexicon))
     return history.read()
 
 

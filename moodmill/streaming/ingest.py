@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moodmill.operators.feed import holds_status, line_outcome, parse_feed
 from moodmill.operators.geo import WORLD, Box
+from moodmill.operators.ordering import number_rows
 from moodmill.operators.statuses import ENGLISH, filter_keywords, filter_language
 from moodmill.sources.stored import BatchLog
 from moodmill.sources.tables import SCHEMAS
@@ -15,10 +16,22 @@ from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream, s
 from moodmill.workspace import cached
 
 
-def _send(posts: DataFrame, sink: MessageLog, topic: str, output: str, batch_id: int) -> None:
+def _with_next_offsets(posts: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """Number a batch's posts as ``msg_offset``, going on from where the batch before it ended."""
+    ledger = BatchLog(posts.sparkSession, f"{output}/offsets", "next_offset long")
+    first = sum(row.next_offset for row in ledger.read_batch(batch_id - 1).collect())
+    numbered = number_rows(posts.drop("msg_offset"), [], "msg_offset")
+    ledger.append(numbered.agg((F.count("*") + first).alias("next_offset")), batch_id)
+    return numbered.withColumn("msg_offset", F.col("msg_offset") + first)
+
+
+def _send(
+    posts: DataFrame, sink: MessageLog, topic: str, shard: int, output: str, batch_id: int
+) -> None:
     """Publish a batch under a name that a replay repeats and no other producer uses."""
     name = f"{stream_id(posts.sparkSession, output)}-{batch_id:010d}"
-    sink.write_messages(encode_messages(posts, topic), name)
+    in_shard = posts.withColumn("shard_id", F.lit(shard).cast("long"))
+    sink.write_messages(encode_messages(in_shard, topic), name)
 
 
 def quarantine(spark: SparkSession, output: str) -> BatchLog:
@@ -34,12 +47,15 @@ def ingest_statuses(
     box: Box = WORLD,
     topic: str = DEFAULT_TOPIC,
     options: RunOptions = UNTIL_CAUGHT_UP,
+    shard: int = 0,
+    has_line_ids: bool = True,
 ) -> None:
     """Publish the statuses in a stream of feed lines that are in ``languages`` and in ``box``.
 
-    A message carries its line's number as the offset and its arrival as the time; if that is not
-    known, the time of the status. Lines that are not statuses go to the quarantine under
-    ``output``. A failed write stops the job.
+    A message's offset is its line's id, or the next free number if lines have none. Its time is the
+    line's arrival, or failing that the status's. Each producer of a folder log needs a ``shard`` of
+    its own. Lines that are not statuses go to the quarantine under ``output``. A failed write stops
+    the job.
     """
     sink.create(lines.sparkSession)
     set_aside = quarantine(lines.sparkSession, output)
@@ -51,7 +67,8 @@ def ingest_statuses(
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             posts = batch.where(holds_status()).drop("kind").toDF("msg_offset", "ts", "text")
-            _send(posts, sink, topic, output, batch_id)
+            posts = posts if has_line_ids else _with_next_offsets(posts, output, batch_id)
+            _send(posts, sink, topic, shard, output, batch_id)
             set_aside.append(batch.where(~holds_status()), batch_id)
 
     run_stream(routed, output, publish, options)
@@ -65,15 +82,18 @@ def ingest_keywords(
     languages: Sequence[str] = ENGLISH,
     topic: str = DEFAULT_TOPIC,
     options: RunOptions = UNTIL_CAUGHT_UP,
+    shard: int = 0,
 ) -> None:
     """Publish the statuses of a stream that mention a followed keyword, wherever they are from.
 
-    In a folder log, each message also keeps its ``status_id`` and the ``terms`` that matched.
+    In a folder log, messages get the next offsets of ``shard``, and each also keeps its
+    ``status_id`` and the ``terms`` that matched.
     """
     sink.create(statuses.sparkSession)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _send(filter_keywords(batch, track_terms), sink, topic, output, batch_id)
+        posts = _with_next_offsets(filter_keywords(batch, track_terms), output, batch_id)
+        _send(posts, sink, topic, shard, output, batch_id)
 
     candidates = filter_language(statuses, languages).select("status_id", "ts", "text")
     run_stream(candidates, output, publish, options)

@@ -1,9 +1,9 @@
 """Finding the messages that arrive well behind the others of their shard."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.errors import OutOfOrderError
+from moodmill.errors import InputError, OutOfOrderError
 from moodmill.functions.instants import MICROS
 from moodmill.functions.polarity import POLARITIES
 from moodmill.operators.lexicon import Lexicon, score_lexicon
@@ -11,6 +11,7 @@ from moodmill.operators.ordering import preceding_max
 from moodmill.operators.series import INTERVAL_SECONDS
 from moodmill.sources.stored import BatchLog
 from moodmill.streaming.runner import UNTIL_CAUGHT_UP, RunOptions, run_stream
+from moodmill.workspace import cached
 
 # A shard is divided between tasks in runs of 2**16 offsets.
 OFFSET_BLOCK_BITS = 16
@@ -21,6 +22,18 @@ LATE_SCHEMA = (
 PROGRESS_SCHEMA = "shard_id long, last_offset long, newest_ts timestamp, went_back boolean"
 
 
+def arrives_in_offset_order(log: DataFrame) -> bool:
+    """Whether a stream may cut a scanned log between any two files, going by their ages."""
+    age = F.unix_millis("_metadata.file_modification_time").alias("written")
+    files = log.groupBy("shard_id", age, "_metadata.file_path").agg(
+        F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")
+    )
+    by_offset = Window.partitionBy("shard_id").orderBy("first")
+    overlaps = F.lag("last").over(by_offset) >= F.col("first")
+    not_newer = F.lag("written").over(by_offset) >= F.col("written")
+    return files.select((overlaps | not_newer).alias("astray")).where("astray").isEmpty()
+
+
 def _advance(progress: DataFrame, batch: DataFrame) -> DataFrame:
     """Each shard's last offset and greatest time once ``batch`` has been consumed."""
     rows = batch.select(*POSITION).unionByName(progress, allowMissingColumns=True)
@@ -53,6 +66,8 @@ def stream_late_messages(
 
     Batches must follow each shard's offsets, as a message log delivers them. The shards' progress
     is a small table, not per-key stream state, which would give a busy shard to a single task.
+    A batch is read and scored once, and only its positions and hits are shuffled. A message without
+    a shard or an offset is an error.
     """
     spark = messages.sparkSession
     late = BatchLog(spark, f"{output}/late", LATE_SCHEMA)
@@ -60,11 +75,15 @@ def stream_late_messages(
 
     def record(batch: DataFrame, batch_id: int) -> None:
         before = progress.read_batch(batch_id - 1)
-        rewound = progress.append(_advance(before, batch), batch_id).where("went_back").first()
-        if rewound:
-            raise OutOfOrderError(f"Batch {batch_id} goes back in shard {rewound.shard_id}.")
-        scored = score_lexicon(_late_in_batch(batch, before, seconds), lexicon, "msg_value")
-        late.append(scored.select(*POSITION, "behind_us", *POLARITIES), batch_id)
+        scored = score_lexicon(batch, lexicon, "msg_value").select(*POSITION, *POLARITIES)
+        with cached(scored):
+            if scored.where("shard_id IS NULL OR msg_offset IS NULL").count():
+                raise InputError(f"Batch {batch_id} has messages without a shard or an offset.")
+            rewound = progress.append(_advance(before, scored), batch_id).where("went_back").first()
+            if rewound:
+                raise OutOfOrderError(f"Batch {batch_id} goes back in shard {rewound.shard_id}.")
+            behind = _late_in_batch(scored, before, seconds)
+            late.append(behind.select(*POSITION, "behind_us", *POLARITIES), batch_id)
 
     timed = messages.where(F.col("ts").isNotNull())
     run_stream(timed.select(*POSITION, "msg_value"), output, record, options)

@@ -1,7 +1,6 @@
 """Starting a stream from its checkpoint and stopping it between batches."""
 
 import threading
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -20,7 +19,6 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-GRACE_SECONDS = 300
 POLL_SECONDS = 0.05
 # A stream copies the session's settings as it starts, so streams start one at a time.
 _STARTING = threading.Lock()
@@ -60,18 +58,24 @@ def stream_id(spark: SparkSession, output: str) -> str:
     return Location(spark, f"{output}/checkpoint/metadata").read_json()["id"]
 
 
+def _is_at_work(query: StreamingQuery) -> bool:
+    status = query.status
+    starting = status["message"].startswith("Initializing")
+    return query.isActive and (starting or status["isTriggerActive"])
+
+
 def run_bounded(query: StreamingQuery, duration: float | None) -> None:
-    """Wait until the query ends or ``duration`` is over, then let the running batch finish.
+    """Wait until the query ends or ``duration`` is over, then until the running batch commits.
 
-    A batch that outlasts the grace period is interrupted and replayed by the next run.
+    That wait has no limit, so every run gets on by at least one batch, however long it takes.
     """
     try:
         if query.awaitTermination(duration) is False:
-            deadline, progress = time.monotonic() + GRACE_SECONDS, query.lastProgress
-            while query.isActive and query.status["isTriggerActive"]:
-                if query.lastProgress != progress or time.monotonic() > deadline:
-                    break
+            progress = query.lastProgress
+            while _is_at_work(query) and query.lastProgress == progress:
                 query.awaitTermination(POLL_SECONDS)
+            if failure := query.exception():
+                raise failure
     finally:
         query.stop()
 

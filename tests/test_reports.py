@@ -27,6 +27,7 @@ STATED_IN_SQL = {
     feed.parse_feed_statuses: feed.FEED_STATUSES_SQL,
     feed.feed_outcome_audit: feed.FEED_OUTCOMES_SQL,
     feed.merge_feed_into_archive: feed.MERGED_ARCHIVE_SQL,
+    feed.feed_outage_report: feed.OUTAGES_SQL,
     messages.tokenize_messages: messages.MESSAGE_TOKENS_SQL,
     messages.score_messages: messages.MESSAGE_SCORES_SQL,
     messages.polarity_totals: messages.TOPIC_TOTALS_SQL,
@@ -48,6 +49,7 @@ STATED_IN_SQL = {
     word_lists.lexicon_coverage_by_language: word_lists.LANGUAGE_COVERAGE_SQL,
     word_lists.lexicon_candidates: word_lists.CANDIDATE_WORDS_SQL,
     word_lists.propagate_word_polarity: word_lists.PROPAGATED_POLARITY_SQL,
+    word_lists.polarity_shifter_words: word_lists.SHIFTER_WORDS_SQL,
     features.corpus_class_profile: features.CLASS_PROFILE_SQL,
     features.tokenize_documents: features.DOCUMENT_TOKENS_SQL,
     features.class_document_frequency: features.CLASS_FREQUENCIES_SQL,
@@ -81,6 +83,7 @@ STATED_IN_SQL = {
     live.stream_author_sessions: live.AUTHOR_SESSIONS_SQL,
     live.stream_author_latest_mood: live.LATEST_MOODS_SQL,
     live.stream_naive_bayes_update: live.POST_MODEL_SQL,
+    live.stream_backlog_catch_up: live.CATCH_UP_LEDGER_SQL,
 }
 # Between them, these use every operator that has a second way for large lookup tables.
 WITH_LOOKUPS = [

@@ -32,8 +32,9 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get(CHECKPOINT_SETTING) in file
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -130,6 +131,9 @@ def test_a_rerun_replaces_only_its_days(spark, tmp_path):
     table.replace_days(spark.createDataFrame([(1, monday), (2, tuesday), (3, tuesday)], schema))
     table.replace_days(spark.createDataFrame([(4, tuesday)], schema))
     assert rows_of(table.read()) == [(1, monday), (4, tuesday)]
+    assert rows_of(spark.read.parquet(*table.day_folders())) == [(1,), (4,)]
+    with pytest.raises(PySparkException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(str(tmp_path))
 
 
 def test_log_addresses():
@@ -137,6 +141,18 @@ def test_log_addresses():
     assert open_log("/data/log") == FolderLog("/data/log")
 
 
+def test_kafka_batches_are_bounded_and_options_reach_the_connector():
+    assert KafkaLog("one:9092").source_options("posts", cores=4) == {
+        "kafka.bootstrap.servers": "one:9092",
+        "subscribe": "posts",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "2000000",
+    }
+    log = open_log("kafka://one:9092?startingOffsets=latest&maxOffsetsPerTrigger=9&kafka.acks=all")
+    assert log.options.items() <= log.source_options("posts", cores=4).items()
+    assert log.options["maxOffsetsPerTrigger"] == "9" and log.sink_options()["kafka.acks"] == "all"
+
+
 def test_messages_survive_the_mapping_to_and_from_kafka_columns(spark):
     sent = to_kafka_records(encode_messages(frame(spark, "text string", [("café",)])), "batch")
     from_broker = {"offset": F.lit(5), "partition": F.lit(2), "timestamp": F.lit(at(1))}

@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, stopped, replayed and resumed."""
 
 import json
+import re
 import time
 from pathlib import Path
 
@@ -8,16 +9,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moodmill.jobs.counting import export_chart_series
+from moodmill.jobs.catch_up import catch_up
+from moodmill.jobs.counting import backfill_history, export_chart_series
 from moodmill.jobs.feed import ingest_feed
 from moodmill.models.bernoulli import fit_bernoulli_nb
 from moodmill.operators.corpus import training
+from moodmill.operators.lexicon import Lexicon
 from moodmill.operators.series import batch_history_totals
 from moodmill.plans import inputs
+from moodmill.sources import tables
 from moodmill.sources.filesystem import Location
+from moodmill.sources.stored import BatchLog
 from moodmill.sources.tables import SCHEMAS, read_table, stream_files, table_path
 from moodmill.sources.topics import FolderLog
-from moodmill.streaming import authors, classifier, counts, ingest, lateness
+from moodmill.streaming import authors, classifier, counts, ingest, lateness, retractions
 from moodmill.streaming.runner import RunOptions, run_stream
 from tests.handmade import arrow_table, at, frame, rows_of
 
@@ -87,6 +92,7 @@ def jobs(spark, awkward_dir, lexicon):
         "late": with_lexicon(lateness.stream_late_messages),
         "moods": with_lexicon(authors.stream_latest_moods),
         "sessions": with_lexicon(authors.stream_sessions),
+        "retractions": with_lexicon(retractions.stream_retractions),
     }
 
 
@@ -105,6 +111,7 @@ def jobs(spark, awkward_dir, lexicon):
         ("late", "messages"),
         ("moods", "statuses"),
         ("sessions", "statuses"),
+        ("retractions", "feed_lines"),
     ],
 )
 def test_cuts_crashes_and_restarts_change_nothing(spark, awkward_dir, jobs, tmp_path, job, name):
@@ -259,3 +266,135 @@ def test_a_producer_that_starts_afresh_is_not_taken_for_a_replay(spark, awkward_
         state.rename(tmp_path / generation)
         sizes.append(log.read_messages(spark).count())
     assert sizes[1] == 2 * sizes[0] > 0
+
+
+def feed_line(status_id, second, text, lang="en"):
+    fields = {"id": status_id, "ts": at(second).isoformat(), "text": text, "lang": lang}
+    return json.dumps({**fields, "lon": 0, "lat": 0})
+
+
+def test_every_run_commits_a_batch_however_short_its_duration(spark, tmp_path):
+    inbox, committed = Inbox(spark, tmp_path / "in", "messages"), []
+    for offset in range(3):
+        inbox.deliver([message(offset, 0, "")])
+    for _ in range(3):
+        options = RunOptions(duration=0.01)
+        run_stream(inbox.stream(), str(tmp_path), lambda *batch: time.sleep(1.5), options)
+        committed.append(len(list(tmp_path.glob("checkpoint/commits/[0-9]"))))
+    assert committed[0] < 3 and all(n > run for run, n in enumerate(committed))
+
+
+def test_a_backlog_of_files_is_cut_by_bytes(spark, tmp_path, monkeypatch):
+    inbox, batches = Inbox(spark, tmp_path / "in", "messages"), []
+    for offset in range(5):
+        inbox.deliver([message(offset, 0, "")])
+    two_files = 2.5 * (inbox.folder / "0.parquet").stat().st_size
+    per_core = int(two_files / spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(tables, "BATCH_BYTES_PER_CORE", per_core)
+    stream = FolderLog(str(inbox.folder)).read_message_stream(spark).select("msg_offset")
+    run_stream(stream, str(tmp_path), lambda batch, _: batches.append(rows_of(batch)), RunOptions())
+    assert batches == [[(0,), (1,)], [(2,), (3,)], [(4,)]]
+
+
+def test_the_preview_has_the_totals_of_a_batch_of_many_windows(spark, lexicon, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path / "in", "messages")
+    inbox.deliver([message(n, 10 * n, "good great bad") for n in range(8)])
+    counts.stream_polarity(inbox.stream(), lexicon, f"{tmp_path}/out")
+    shown = " ".join(capsys.readouterr().err.split())
+    assert "Batch 0 n_messages polarity hits 8 positive 16 8 negative 8" in shown
+    assert "and 6 more rows" in shown
+
+
+def test_a_resumed_stream_builds_on_a_backfill(spark, lexicon, tmp_path):
+    inbox, output = Inbox(spark, tmp_path / "in", "messages"), f"{tmp_path}/out"
+    revised = Lexicon(frame(spark, "lexicon", [("good", "positive"), ("bad", "negative")]))
+    inbox.deliver([message(0, 0, "mixed"), message(1, 1, "mixed"), message(2, 50, "bad")])
+    counts.stream_polarity(inbox.stream(), lexicon, output)
+    # The backfill counts this message before the stream has seen it.
+    inbox.deliver([message(3, 51, "bad")])
+    backfill_history(FolderLog(str(inbox.folder)).read_messages(spark), revised, output)
+    inbox.deliver([message(4, 2, "good")])
+    resumed = counts.stream_polarity(inbox.stream(), revised, output)
+    assert rows_of(resumed) == [
+        (at(0), "negative", 3, 0, 2),
+        (at(0), "positive", 3, 1, 2),
+        (at(50), "negative", 2, 2, 1),
+        (at(50), "positive", 2, 0, 0),
+    ]
+    fresh = counts.stream_polarity(inbox.stream(), revised, f"{tmp_path}/fresh")
+    assert rows_of(resumed.drop("hits_before")) == rows_of(fresh.drop("hits_before"))
+
+
+@pytest.mark.parametrize("capture_format", ["parquet", "text"])
+def test_late_messages_are_found_in_a_produced_log(spark, lexicon, tmp_path, capture_format):
+    inbox, log = Inbox(spark, tmp_path / "in", "feed_lines"), FolderLog(f"{tmp_path}/log")
+    for line_id, second in enumerate([1_000, 0]):
+        line = feed_line(line_id, second, "good")
+        if capture_format == "text":
+            (inbox.folder / f"{line_id}.jsonl").write_text(line)
+        else:
+            inbox.deliver([(line_id, at(second), line)])
+        options = {"capture_format": capture_format, "shard": 3}
+        ingest_feed(spark, str(inbox.folder), log.path, f"{tmp_path}/state", **options)
+    late = lateness.stream_late_messages(log.read_message_stream(spark), lexicon, f"{tmp_path}/out")
+    assert rows_of(late) == [(3, 1, at(0), 1_000_000_000, 1, 0)]
+
+
+def test_a_message_without_a_position_is_refused(spark, lexicon, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "messages").deliver([message(None, 0, "")])
+    with pytest.raises(StreamingQueryException, match="without a shard or an offset"):
+        lateness.stream_late_messages(inbox.stream(), lexicon, f"{tmp_path}/out")
+
+
+def test_a_log_is_cut_only_if_its_files_follow_its_offsets(spark, tmp_path):
+    inbox, verdicts = Inbox(spark, tmp_path / "in", "messages"), []
+    for offsets in ([3, 1], [4, 9], [5]):
+        inbox.deliver([message(offset, 0, "") for offset in offsets])
+        verdicts.append(lateness.arrives_in_offset_order(spark.read.parquet(str(inbox.folder))))
+    assert verdicts == [True, True, False]
+
+
+def test_finding_late_messages_shuffles_no_text(spark, lexicon, tmp_path, monkeypatch, capsys):
+    append = BatchLog.append
+    monkeypatch.setattr(
+        BatchLog, "append", lambda log, rows, n: rows.explain("formatted") or append(log, rows, n)
+    )
+    inbox = Inbox(spark, tmp_path / "in", "messages").deliver([message(0, 0, "good")])
+    lateness.stream_late_messages(inbox.stream(), lexicon, f"{tmp_path}/out")
+    shuffled = re.findall(r"Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled and not any("msg_value" in columns for columns in shuffled)
+
+
+def test_notices_and_resent_statuses_move_stored_counts(spark, lexicon, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "feed_lines")
+
+    def windows_after(lines):
+        stream = inbox.deliver([(line_id, at(0), line) for line_id, line in lines.items()]).stream()
+        return rows_of(retractions.stream_retractions(stream, lexicon, f"{tmp_path}/out"))
+
+    first = {1: feed_line(1, 0, "good bad"), 5: feed_line(2, 10, "good"), 6: '{"delete":{"id":3}}'}
+    assert windows_after(first) == [(at(0), 1, 0, 1, 1), (at(10), 1, 0, 1, 0)]
+    second = {7: '{"delete":{"id":1}}', 4: feed_line(2, 30, "bad"), 8: feed_line(3, 20, "good")}
+    gone = (0, 1, 0, 0)
+    assert windows_after(second) == [(at(0), *gone), (at(10), 1, 0, 1, 0), (at(20), *gone)]
+    third = {9: feed_line(2, 10, "good", "fr"), 10: '{"delete":{"id":1}}', 11: feed_line(3, 0, "")}
+    assert windows_after(third) == [(at(0), 0, 2, 0, 0)]
+
+
+def test_a_backlog_is_worked_off_over_stops_and_crashes(spark, lexicon, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path / "in", "messages")
+    inbox.deliver([message(offset, 0, "good") for offset in (70_000, 2, 9, 4, -5, 10)])
+    inbox.deliver([(0, 1, "posts", None, None, b"bad"), (5, 0, "other", None, None, b"bad")])
+
+    def run(duration):
+        source, output = str(inbox.folder), f"{tmp_path}/out"
+        return rows_of(catch_up(spark, source, lexicon, output, 2, "posts", {0: 2}, duration))
+
+    first_batch = [(0, 0, 2, 4, 2, 2, 0), (0, 1, 0, 0, 1, 0, 1)]
+    assert run(duration=0) == first_batch
+    shown = " ".join(capsys.readouterr().err.split())
+    assert "3 positive 2 3 negative 1 Backlog left: 3 messages" in shown
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "rename", lambda *paths: 1 / 0)
+        run(duration=None)
+    assert run(None) == [*first_batch, (1, 0, 9, 10, 2, 2, 0), (2, 0, 70_000, 70_000, 1, 1, 0)]
