@@ -15,16 +15,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodmill.functions.matrices import list_matrix
 from moodmill.llm.batches import numbers, text_batches
 from moodmill.llm.documents import id_and_text
-from moodmill.llm.ragged import offsets_of, owners
+from moodmill.llm.ragged import offsets_of, owners, run_starts
 from moodmill.llm.sparse_logistic import Feature, fit_sparse_logistic, sigmoid
-from moodmill.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from moodmill.llm.words import NOT_ALPHANUMERIC, split_words
 from moodmill.sources.filesystem import Location
 from moodmill.workspace import materialize
 
 # A word's evidence stops growing at this many occurrences, so length alone convicts no text.
 MAX_OCCURRENCES = 3
+# A word also counts as its stems, such as "idio-", so that an unseen inflection is recognised.
+STEM_LENGTHS = (4, 5, 6)
 
 
 @dataclass(frozen=True)
@@ -40,26 +43,47 @@ class ChainSettings:
     max_rows: int = 20_000
     max_bytes: int = 128 * 1024 * 1024
     max_words: int = 1_000
-    penalty: float = 1.0
+    penalty: float = 3.0
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
-
-
-def _in_steps(texts: pa.Array) -> Iterator[pa.Array]:
-    return (rows["text"] for rows in text_batches([pa.record_batch({"text": texts})]))
+def _terms(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """For words, then each length of stem: the distinct ones, each token's, and its text."""
+    words = split_words(pc.utf8_lower(texts), NOT_ALPHANUMERIC)
+    encoded, text_of_token = words.values.dictionary_encode(), owners(words.counts)
+    tokens = encoded.indices.to_numpy()
+    yield encoded.dictionary, tokens, text_of_token
+    for length in STEM_LENGTHS:
+        cut = pc.utf8_replace_slice(encoded.dictionary, length, 2**31, "-")
+        is_longer = pc.greater(pc.utf8_length(encoded.dictionary), length)
+        stems = pc.if_else(is_longer, cut, "").dictionary_encode()
+        yield stems.dictionary, stems.indices.to_numpy()[tokens], text_of_token
 
 
 def _word_features(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     """The text, word and value of every feature that is not zero."""
-    words = _words(texts)
-    found = pc.index_in(words.values, value_set=vocabulary).fill_null(-1).to_numpy()
-    cells = (owners(words.counts)[found >= 0] << 32) + found[found >= 0]
-    cells, counts = np.unique(cells, return_counts=True)
+    cells = []
+    for distinct, tokens, text_of_token in _terms(texts):
+        found = pc.index_in(distinct, value_set=vocabulary).fill_null(-1).to_numpy()[tokens]
+        cells.append((text_of_token[found >= 0] << 32) + found[found >= 0])
+    cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     return *np.divmod(cells, 1 << 32), np.log2(1 + np.minimum(counts, MAX_OCCURRENCES))
 
 
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of each ``fold`` and ``labels`` each word and stem occurs."""
+    for docs in text_batches(batches):
+        traits = np.column_stack([docs["fold"].to_numpy(), list_matrix(docs["labels"])])
+        _, firsts, kinds = np.unique(traits, axis=0, return_index=True, return_inverse=True)
+        for distinct, tokens, text_of_token in _terms(docs["text"]):
+            mentions = np.sort(tokens.astype(np.int64) * len(docs) + text_of_token)
+            words, texts = np.divmod(mentions[run_starts(mentions)], len(docs))
+            cells, counts = np.unique(words * len(docs) + firsts[kinds[texts]], return_counts=True)
+            words, texts = np.divmod(cells, len(docs))
+            counted = docs.select(["fold", "labels"]).take(texts)
+            counted = counted.append_column("word", distinct.take(words))
+            yield counted.append_column("n_docs", pa.array(counts))
+
+
 @dataclass(frozen=True)
 class ToxicityChain:
     """Per category: an intercept and the weights of earlier categories, then those of words."""
@@ -82,7 +106,8 @@ class ToxicityChain:
         """An array with the probability of each category. Null is scored as an empty text."""
 
         def predict(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._predict(some) for some in _in_steps(texts)])
+            steps = text_batches([pa.record_batch({"text": texts})])
+            return pa.concat_arrays([self._predict(step["text"]) for step in steps])
 
         return F.arrow_udf(predict, "array<double>")(F.make_valid_utf8(text))
 
@@ -134,11 +159,9 @@ def _typical_words(sample: DataFrame, totals: np.ndarray, max_words: int) -> pa.
     out gives the words of the final model.
     """
 
-    def word_lists(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_words(some).lists() for some in _in_steps(texts)])
-
     def count_outside(category: int, fold: int, label: int) -> Column:
-        return F.count_if((F.col("labels")[category] == label) & (F.col("fold") != fold))
+        counted = (F.col("labels")[category] == label) & (F.col("fold") != fold)
+        return F.sum(F.when(counted, F.col("n_docs")).otherwise(0))
 
     choices = []
     for category, fold in product(*map(range, totals.shape[:2])):
@@ -156,9 +179,9 @@ def _typical_words(sample: DataFrame, totals: np.ndarray, max_words: int) -> pa.
                 strength.alias("strength"),
             )
         )
-    words = F.explode(F.array_distinct(F.arrow_udf(word_lists, "array<string>")("text")))
-    mentions = sample.select("labels", "fold", words.alias("word"))
-    rated = mentions.groupBy("word").agg(F.array(*choices).alias("choices"))
+    schema = "fold long, labels array<int>, word string, n_docs long"
+    counts = sample.mapInArrow(_count_documents, schema).where(F.col("word") != "")
+    rated = counts.groupBy("word").agg(F.array(*choices).alias("choices"))
     rated = rated.select("word", F.inline("choices"))
     place = F.row_number().over(
         Window.partitionBy("category", "fold").orderBy(F.desc("strength"), "word")
@@ -240,5 +263,5 @@ def fit_toxicity_chain(
             out_of_fold[folds == fold] = predicted[folds == fold]
         chain_weights.append(weights[: len(chained)].tolist())
         word_weights.append(np.bincount(words, weights[len(chained) :], len(vocabulary)).tolist())
-        chained.append(Feature(everyone, out_of_fold, settings.penalty))
+        chained.append(Feature(everyone, out_of_fold))
     return ToxicityChain(list(categories), vocabulary.to_pylist(), chain_weights, word_weights)
