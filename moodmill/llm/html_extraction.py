@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.batches import text_batches
-from moodmill.llm.html_tokens import BLOCK, LANDMARKS, Token, tokenize_html
+from moodmill.llm.html_tokens import BLOCK, LANDMARKS, VOID, Token, tokenize_html
 
 # The cost of a tag that is never in main text, in words that always are.
 TAG_COST = 6.5
 # The chance of being main text by region, which counts as one observation of each feature.
 PRIORS = {"inside": 0.99, "unmarked": 0.7, "outside": 0.01, "furniture": 0.01}
+# The tags that have a weight of their own. All others share one.
+TAG_KINDS = {name: f"<{name}>" for name in (*BLOCK, *VOID, "a")}
 
 
 def best_region(scores: Sequence[float]) -> slice:
@@ -58,14 +60,18 @@ def _features(tokens: list[Token], landmarks: tuple[str, ...]) -> list[tuple[str
     regions = {"furniture": "furniture", "form": "furniture", **dict.fromkeys(landmarks, "inside")}
     elsewhere = "outside" if landmarks else "unmarked"
     return [
-        (
-            regions.get(zone, elsewhere),
-            kind if text else f"<{kind}>" if kind in BLOCK or kind == "a" else "<inline>",
-        )
+        (regions.get(zone, elsewhere), kind if text else TAG_KINDS.get(kind, "<inline>"))
         for zone, kind, text, _ in tokens
     ]
 
 
+def _whole_blocks(tokens: list[Token], region: slice) -> slice:
+    """Widen a region so that no link or emphasis cuts its first or last block short."""
+    edges = [place for place, token in enumerate(tokens) if not token.text and token.kind in BLOCK]
+    start = max((place for place in edges if place <= region.start), default=0)
+    return slice(start, min((place for place in edges if place >= region.stop), default=None))
+
+
 @dataclass(frozen=True)
 class TokenWeights:
     """For each feature that was seen in training, the chance that its tokens are main text."""
@@ -76,15 +82,17 @@ class TokenWeights:
         """The text of the best region, without any furniture that interrupts it."""
         tokens = tokenize_html(html)
         n_words = _word_counts(tokens)
-        features = _features(tokens, _landmark_zones(tokens, n_words))
+        landmarks = _landmark_zones(tokens, n_words)
+        features = _features(tokens, landmarks)
         chances = [self.chances.get(feature, PRIORS[feature[0]]) for feature in features]
         scores, in_furniture = [], False
         for token, count, (region, _), chance in zip(tokens, n_words, features, chances):
-            # A box of furniture costs one tag, so that an advert does not cut an article in two.
-            is_free = token.text or in_furniture and region == "furniture"
+            # An advert must not cut an article in two, so a box of furniture costs one tag, and
+            # none on a page that marks where its article ends.
+            is_free = token.text or region == "furniture" and (in_furniture or landmarks)
             scores.append(chance * count if is_free else TAG_COST * (chance - 1))
             in_furniture = region == "furniture"
-        best, parts = best_region(scores), []
+        best, parts = _whole_blocks(tokens, best_region(scores)), []
         for token, (region, _), chance in zip(tokens[best], features[best], chances[best]):
             if not token.text:
                 parts.append(" " if token.kind in BLOCK else "")
