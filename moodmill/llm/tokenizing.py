@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import batched
+import re
+from itertools import batched, filterfalse, pairwise
 from pathlib import Path
 from struct import pack
 
@@ -19,8 +20,11 @@ from moodmill.llm.words import WHITE_SPACE, split_words
 from moodmill.operators.lookup import can_broadcast
 
 ID_BYTES = 4
-MAX_CACHED_WORDS = 500_000
-TEXTS_PER_CALL = 4_096
+MAX_CACHED_WORDS = 750_000
+TEXTS_PER_CALL = 1_024
+WORDS_PER_TEXT = 32
+# A word of Latin letters, and the marks that may close it.
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]*)")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -50,19 +54,25 @@ def load_tokenizer(definition: str) -> Tokenizer:
 class TextEncoder:
     """Turns batches of texts into token ids, with no special tokens added.
 
-    A vocabulary that marks word ends and drops white space encodes a word the same way everywhere.
-    With one of those, a task encodes each distinct word once, which is several times faster.
+    A vocabulary that marks word ends and drops case and white space encodes a word the same way
+    everywhere. With one of those, a task encodes each distinct word once, which is far faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._cache: dict[str, bytes] = {}
         described = json.loads(definition)
+        suffix = described["model"].get("end_of_word_suffix")
+        together, *apart = self._encode([f"Ab,.{WHITE_SPACE.decode()}É!", "ab", ",.", "é", "!"])
         self._by_word = (
-            bool(described["model"].get("end_of_word_suffix"))
-            and all(len(token["content"].split()) == 1 for token in described["added_tokens"])
-            and self._encode([f"a{WHITE_SPACE.decode()}b"])[0] == b"".join(self._encode(["a", "b"]))
+            bool(suffix)
+            and together == b"".join(apart)
+            and all(re.fullmatch(r"<\S+>", token["content"]) for token in described["added_tokens"])
         )
+        if self._by_word:
+            vocabulary = described["model"]["vocab"]
+            self._ends_word = np.zeros(self._tokenizer.get_vocab_size(), bool)
+            self._ends_word[list(vocabulary.values())] = [t.endswith(suffix) for t in vocabulary]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [
@@ -71,12 +81,36 @@ class TextEncoder:
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
         ]
 
+    def _encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Words of letters only. A call costs more than a word, so many are encoded in one text."""
+        ids = b"".join(self._encode([" ".join(some) for some in batched(stems, WORDS_PER_TEXT)]))
+        ends = ID_BYTES * (np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 1)
+        if len(ends) != len(stems):
+            return self._encode(stems)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _remember(self, words: list[str]) -> None:
+        """Add unseen words to the cache. Variants in case or closing marks share a stem."""
+        cache, plain, stems, others = self._cache, [], set(), set()
+        for word, match in zip(words, map(PLAIN_WORD.fullmatch, words)):
+            if not match:
+                others.add(word)
+                continue
+            stem, marks = match[1].lower(), match[2]
+            if stem not in cache:
+                stems.add(stem)
+            if stem != word:
+                plain.append((word, stem, marks))
+                others.add(marks)
+        cache.update(zip(stems, self._encode_stems(list(stems))))
+        cache.update(zip(others, self._encode(list(others))))
+        cache.update({word: cache[stem] + cache[marks] for word, stem, marks in plain})
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
-        unseen = [word for word in words if word not in self._cache]
-        self._cache.update(zip(unseen, self._encode(unseen)))
-        return [self._cache[word] for word in words]
+        self._remember(list(filterfalse(self._cache.__contains__, words)))
+        return list(map(self._cache.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
