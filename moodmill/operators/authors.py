@@ -58,7 +58,7 @@ def activity_slots(parts: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
     """Summarise each author's statuses, scored in parts, per clock slot of ``gap`` seconds.
 
     No pause inside a slot can exceed ``gap``, so a slot never spans two sessions. Unlike a
-    session, a slot is a fixed key: it combines before the shuffle and a late status updates it.
+    session, a slot is a fixed key: it combines before the shuffle and a late status adds to it.
     """
     slots = parts.groupBy("user_id", F.window("ts", f"{gap} seconds")).agg(
         F.min("ts").alias("first_ts"),
@@ -70,9 +70,13 @@ def activity_slots(parts: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFram
 
 
 def sessions_from_slots(slots: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """Chain each author's slots into sessions, which a pause of more than ``gap`` seconds ends."""
+    """Chain each author's slots into sessions, which a pause of more than ``gap`` seconds ends.
+
+    A slot may come in several rows, whose times overlap.
+    """
     timeline = Window.partitionBy("user_id").orderBy("first_ts")
-    pause = F.unix_micros("first_ts") - F.unix_micros(F.lag("last_ts").over(timeline))
+    so_far = F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    pause = F.unix_micros("first_ts") - F.unix_micros(so_far)
     return (
         slots.withColumn("opens", pause > gap * MICROS)
         .withColumn("session", F.count_if("opens").over(timeline))

@@ -42,15 +42,21 @@ def stream_sessions(
 ) -> DataFrame:
     """Keep every author's bouts of posting, open ones included.
 
-    The stream maintains fixed time slots, which are chained into sessions on reading. Spark's own
-    session windows would hold open sessions back and send a busy author's rows to one task.
+    Each batch records its activity in fixed time slots, which are chained into sessions on reading.
+    Spark's own session windows would hold open sessions back and send a busy author's rows to one
+    task.
     """
     schema = (
-        "user_id long, slot_start timestamp, first_ts timestamp, last_ts timestamp, "
+        "batch_id long, user_id long, slot_start timestamp, first_ts timestamp, last_ts timestamp, "
         "n_statuses long, positive long, negative long"
     )
-    table = KeyedTable(statuses.sparkSession, f"{output}/slots", schema, ["user_id", "slot_start"])
+    keys = ["batch_id", "user_id", "slot_start"]
+    table = KeyedTable(statuses.sparkSession, f"{output}/slots", schema, keys)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        slots = activity_slots(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        table.upsert(slots, batch_id)
+
     needed = statuses.select("status_id", "user_id", "ts", "text")
-    slots = activity_slots(first_deliveries(needed, lexicon, lateness))
-    run_stream(slots, output, table.upsert, options, LARGE_STATE)
+    run_stream(first_deliveries(needed, lexicon, lateness), output, record, options, LARGE_STATE)
     return sessions_from_slots(table.read())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.instants import MINUTE
-from moodmill.functions.polarity import summed_hits
+from moodmill.functions.polarity import POLARITIES, summed_hits
 from moodmill.operators.lexicon import Lexicon, polarity_totals, score_lexicon, unpivot_polarity
 from moodmill.operators.lookup import lookup_join
 from moodmill.operators.series import (
@@ -90,8 +90,7 @@ def stream_polarity(
         newest_first = stored.orderBy(F.desc("window_start"), F.desc("polarity"))
         preview_counts("Its latest windows", newest_first.drop("hits_before"))
 
-    needed = messages.select("shard_id", "msg_offset", "ts", "msg_value")
-    run_stream(needed, output, record, options, _window_state(lexicon))
+    run_stream(messages.drop("topic", "msg_key"), output, record, options, _window_state(lexicon))
     return history.read()
 
 
@@ -157,6 +156,10 @@ def stream_distinct_statuses(
 ) -> DataFrame:
     """Count statuses and hits per 10-second window, each status once however often it comes."""
     table = _window_table(statuses.sparkSession, output)
+
+    def record(batch: DataFrame, batch_id: int) -> None:
+        add_to_windows(table, sum_windows(batch), ["n_messages", *POLARITIES], batch_id)
+
     parts = first_deliveries(statuses.select("status_id", "ts", "text"), lexicon, lateness)
-    run_stream(sum_windows(parts), output, table.upsert, options, LARGE_STATE)
+    run_stream(parts, output, record, options, LARGE_STATE)
     return table.read().withColumnRenamed("n_messages", "n_statuses")

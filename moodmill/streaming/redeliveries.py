@@ -1,28 +1,21 @@
 """Counting each status of a stream once, in whichever batches its copies arrive."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moodmill.operators.lexicon import Lexicon
 from moodmill.streaming.runner import limit_lateness
 
 
-def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from copies.aggregate([]).to_batches()
-
-
 def first_deliveries(statuses: DataFrame, lexicon: Lexicon, lateness: str | None) -> DataFrame:
-    """Score a stream of statuses in parts, and drop all but the first delivery of each.
+    """Score a stream of statuses in parts, and pass each on only in the first batch that has it.
 
-    Scoring comes first, so that no text is shuffled. A stream's ``dropDuplicates`` combines nothing
-    before its shuffle, so a flood of copies is thinned out where it is read; otherwise one task
-    would receive it all. Copies share their ``ts``, and having that in the key lets a lateness
-    limit expire the ids.
+    Scoring comes first, so that no text is shuffled. Unlike ``dropDuplicates``, an aggregation
+    combines a flood of copies before its shuffle. The clock stands still during a batch and its
+    replays, so a status is new if it has been seen at only one time. Copies share their ``ts``, and
+    having that in the key lets a lateness limit expire the ids.
     """
-    parts = lexicon.score_in_parts(statuses, "text")
-    thinned = parts.mapInArrow(_merge_copies, parts.schema)
-    return limit_lateness(thinned, lateness).dropDuplicates(["status_id", "ts", "part"])
+    parts = limit_lateness(lexicon.score_in_parts(statuses, "text"), lateness)
+    deliveries = parts.withColumn("seen", F.current_timestamp()).groupBy(parts.columns)
+    judged = deliveries.agg((F.min("seen") == F.max("seen")).alias("is_new"))
+    return judged.where("is_new").drop("is_new")
