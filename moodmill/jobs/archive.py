@@ -70,13 +70,18 @@ def _changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def prediction_table(spark: SparkSession, output: str) -> DailyTable:
+    """The labels that ``score_archive`` has written."""
+    schema = "status_id long, ts timestamp, predicted string, log_odds double, day date"
+    return DailyTable(spark, output, schema)
+
+
 def score_archive(statuses: DataFrame, model_path: str, output: str) -> DataFrame:
     """Label each status once with a saved model. Replaces their days in the table ``output``."""
     spark = statuses.sparkSession
     predictions = WordModel.load(spark, model_path).predict(statuses)
     once = drop_redeliveries(predictions, "ts", "predicted", "log_odds")
-    schema = "status_id long, ts timestamp, predicted string, log_odds double, day date"
-    table = DailyTable(spark, output, schema)
+    table = prediction_table(spark, output)
     by_day = once.withColumn("day", utc_day(F.col("ts")))
     # Ranges give a quiet day few files and share a busy one between tasks.
     table.replace_days(by_day.repartitionByRange("day", "status_id"))

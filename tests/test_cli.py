@@ -3,7 +3,7 @@
 import pytest
 
 from moodmill import cli
-from moodmill.jobs.archive import StatusArchive
+from moodmill.jobs.archive import StatusArchive, prediction_table
 from moodmill.jobs.classify import classify_corpus
 from moodmill.plans import feed, live, messages
 from moodmill.sources.tables import table_path
@@ -62,7 +62,7 @@ def test_classify_then_label(spark, run, corpus_dir, awkward_dir, capsys):
         assert f"{model} pos 2 1 0.6 {model} neg 1 1 0.6" in shown
     statuses = table_path(awkward_dir, "statuses")
     labelled = run("label", statuses, f"{output}/logistic", output="labels")
-    assert spark.read.parquet(labelled).count() == len(english_statuses(awkward_dir))
+    assert prediction_table(spark, labelled).read().count() == len(english_statuses(awkward_dir))
 
 
 def test_classify_by_paragraph_vectors(spark, run, corpus_dir):
