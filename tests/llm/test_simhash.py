@@ -1,7 +1,7 @@
 """SimHash fingerprints, their links and their components against brute force."""
 
 import random
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -24,8 +24,12 @@ def plain_fingerprint(text, width=3):
 
 
 def plain_groups(fingerprints, max_distance=2):
-    pairs = combinations(fingerprints.items(), 2)
-    links = [(a, b) for (a, x), (b, y) in pairs if (x ^ y).bit_count() <= max_distance]
+    ids, every = np.array(list(fingerprints)), np.array(list(fingerprints.values()), np.uint64)
+    links = [
+        (doc_id, other)
+        for doc_id, bits in zip(fingerprints, every)
+        for other in ids[np.bitwise_count(every ^ bits) <= max_distance].tolist()
+    ]
     return smallest_reachable(fingerprints, links)
 
 
@@ -33,12 +37,13 @@ def signed(bits):
     return bits - (bits >> 63 << 64)
 
 
-def test_the_sample_corpus_matches_brute_force(spark, sample_dir):
-    docs = read_rows(sample_dir, "documents")
+def test_the_sample_corpus_matches_brute_force(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs = read_rows(data_dir, "documents")
     fingerprints = {doc["doc_id"]: plain_fingerprint(doc["text"]) for doc in docs}
     groups = plain_groups(fingerprints)
     assert len(set(groups.values())) < len(set(fingerprints.values()))
-    assert rows_of(queries.simhash_duplicates(spark, sample_dir)) == sorted(
+    assert rows_of(queries.simhash_duplicates(spark, data_dir)) == sorted(
         (doc_id, f"{bits:016x}", groups[doc_id]) for doc_id, bits in fingerprints.items()
     )
 
