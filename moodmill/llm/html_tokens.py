@@ -41,8 +41,8 @@ FURNITURE_WORDS = set(
     social sponsor sponsored subscribe widget""".split()
 )
 CONTENT_WORDS = set("article content entry main post story".split())
-# A class such as "has-sidebar" describes the layout, not the element.
-LAYOUT_WORDS = set("has no with without".split())
+# A class such as "has-sidebar" or "tag-social" describes the page, not the element.
+LAYOUT_WORDS = set("category has no tag with without".split())
 # The zones in which a site says its article lies, most specific first.
 LANDMARKS = ("article", "main", "content")
 
@@ -92,7 +92,9 @@ def _zone(outer: str, name: str, attributes: str) -> str:
     if name == "main":
         return "main"
     # An article's own header holds its title.
-    if outer == "furniture" or marks and not (outer == "article" and marks == {"header"}):
+    if outer in ("article", "main"):
+        marks.discard("header")
+    if outer == "furniture" or marks:
         return "furniture"
     if name in ("article", "form"):
         return name

@@ -34,7 +34,7 @@ PAGES = {
         f"{FIRST} {SECOND} linked end",
     ),
     "a layout class is not furniture": (
-        f"<form><div class='has-sidebar'><div class=post><p>{FIRST}</p></div>"
+        f"<form><div class='has-sidebar'><div class='post tag-ads'><p>{FIRST}</p></div>"
         f"<div class=sidebar>{OTHER}</div></div></form>",
         FIRST,
     ),
