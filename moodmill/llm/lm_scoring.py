@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
+from moodmill.functions.matrices import pack, unpack
 from moodmill.llm.batches import binary_rows, flat_bytes, text_batches
 from moodmill.llm.documents import id_and_text
 from moodmill.llm.lm_vocabulary import MAX_LISTED_BYTES, WordList, count_tokens
@@ -51,19 +52,18 @@ class ModelSettings:
 
 
 def _update_batch(blocks: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    packed, _ = flat_bytes(pack(changes.reshape(len(blocks) * BLOCK_ROWS, -1)))
     columns = [
-        binary_rows(values.ravel(), np.arange(len(blocks) + 1) * math.prod(values.shape[1:]))
-        for values in (uses.astype("<f4"), changes.astype("<f2"))
+        binary_rows(values, np.arange(len(blocks) + 1) * (len(values) // len(blocks)))
+        for values in (uses.astype("<f4").ravel(), packed)
     ]
     return pa.record_batch([blocks, *columns], ["block", "uses", "changes"])
 
 
 def _read_updates(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    uses, changes = (
-        flat_bytes(batch[name])[0].view(kind).reshape(len(batch), BLOCK_ROWS, -1)
-        for name, kind in (("uses", "<f4"), ("changes", "<f2"))
-    )
-    return batch["block"].to_numpy(), uses, changes
+    width = len(batch["changes"][0].as_py()) // BLOCK_ROWS - 1
+    uses, changes = flat_bytes(batch["uses"])[0].view("<f4"), unpack(batch["changes"], width)
+    return batch["block"].to_numpy(), _in_blocks(uses), _in_blocks(changes)
 
 
 def _in_blocks(values: np.ndarray) -> np.ndarray:
@@ -110,7 +110,7 @@ def _train_round(texts: DataFrame, words: Shipped, model: MaxEnt) -> None:
 def _score(
     words: Shipped, model: Shipped, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.append(words.value.counts, 0)
+    counts, maxent = np.append(words.value.counts, 0), model.value.copy()
     log_counts, log_masses = np.log10(counts + 1), np.log10(np.maximum(words.value.slot_masses, 1))
     for docs in text_batches(batches, TEXT_BYTES):
         tokens, unlisted = words.value.encode(docs["text"])
@@ -121,7 +121,7 @@ def _score(
                 "n_tokens": tokens.counts,
                 "n_known": per_text(np.sign(counts)[tokens.words]),
                 "log_counts": per_text(log_counts[tokens.words]),
-                "log_rates": per_text(model.value.log10_chances(tokens) - log_masses[tokens.slots]),
+                "log_rates": per_text(maxent.log10_chances(tokens) - log_masses[tokens.slots]),
                 "unlisted": unlisted.lists(),
             }
         )

@@ -6,7 +6,6 @@ n-gram and skip feature of the history. Features are hashed to rows, so the mode
 however many n-grams there are. See Goodman (2001) and Mikolov et al. (2011).
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -18,6 +17,8 @@ from moodmill.llm.ragged import ranges
 FEATURES = (("slots", (1,)), ("words", (1,)), ("words", (1, 2)), ("slots", (2,)), ("slots", (3,)))
 HASH_MULTIPLIER = 1_000_003
 TOKENS_PER_STEP = 2_048
+DRAWS = 2
+CACHE_BYTES = 128
 # A row's step is 1 / (DAMPING + its uses in this step + DECAY * its uses so far).
 DAMPING = 20.0
 DECAY = 0.05
@@ -53,60 +54,76 @@ class MaxEnt:
         return cls(biases.astype(np.float32), weights, np.zeros(n_rows))
 
     def copy(self) -> "MaxEnt":
-        return MaxEnt(self.biases, self.weights.copy(), self.uses.copy())
-
-    def _steps(self, tokens: Tokens) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
-        """Per step: its tokens, and the rows, softmax and right answer of their two choices.
-
-        A step takes every so-manyth token, so that it is not ruled by one text.
-        """
+        """A copy whose rows begin where cache lines do, as fetching them is most of the work."""
+        memory = np.empty(self.weights.nbytes + CACHE_BYTES, np.uint8)
+        start = -memory.ctypes.data % CACHE_BYTES
+        weights = np.ndarray(self.weights.shape, np.float32, memory, start)
+        weights[:] = self.weights
+        return MaxEnt(self.biases, weights, self.uses.copy())
+
+    def _histories(self, tokens: Tokens) -> np.ndarray:
+        """Per feature and token, the first of the rows that it is hashed to, one per softmax."""
         width, n_rows = self.weights.shape[1], len(self.weights) // len(FEATURES)
         places = ranges(0, tokens.counts)
-        histories = np.zeros((len(FEATURES), len(places)), np.int32)
-        for history, (name, distances) in zip(histories, FEATURES):
-            hashed = 0
+        histories = np.zeros((len(FEATURES), len(places)), np.uint32)
+        for number, (hashed, (name, distances)) in enumerate(zip(histories, FEATURES)):
+            symbols = getattr(tokens, name).astype(np.uint32) + 1
             for distance in distances:
-                earlier = np.roll(getattr(tokens, name), distance).astype(np.int64) + 1
-                hashed = hashed * HASH_MULTIPLIER + earlier * (places >= distance)
-            history[:] = hashed * (width + 1) % (n_rows - width)
-        histories += np.arange(len(FEATURES), dtype=np.int32)[:, None] * n_rows
-        n_steps = -(-len(places) // TOKENS_PER_STEP)
-        for chosen in (slice(first, None, n_steps) for first in range(n_steps)):
-            classes, members = np.divmod(tokens.slots[chosen], width)
-            softmaxes = np.concatenate([np.full(len(classes), width), classes])
-            rows = np.tile(histories[:, chosen], 2) + softmaxes
-            yield chosen, rows, softmaxes, np.concatenate([classes, members])
-
-    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Unnormalised probabilities, and their sum in each softmax."""
+                hashed *= HASH_MULTIPLIER
+                hashed += np.roll(symbols, distance) * (places >= distance)
+            hashed *= width + 1
+            # NumPy divides by a constant many times faster than it takes a remainder.
+            hashed -= hashed // (n_rows - width) * (n_rows - width)
+            hashed += number * n_rows
+        return histories
+
+    def _choices(self, histories: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows, softmax and right answer of the tokens' choices of class, then of slot."""
+        width = self.weights.shape[1]
+        classes = slots // width
+        softmaxes = np.concatenate([np.full(len(slots), width), classes])
+        answers = np.concatenate([classes, slots - classes * width])
+        return np.tile(histories, 2) + softmaxes, softmaxes, answers
+
+    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
+        """The unnormalised probabilities in each softmax."""
         odds = self.biases.take(softmaxes, axis=0)
         for feature_rows in rows:
             odds += self.weights.take(feature_rows, axis=0)
-        np.exp(odds, out=odds)
-        return odds, odds @ np.ones(odds.shape[1], np.float32)
+        return np.exp(odds, out=odds)
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token's slot, given the tokens before it in its text."""
-        result = np.zeros(len(tokens.slots))
-        for chosen, rows, softmaxes, answers in self._steps(tokens):
-            odds, totals = self._odds(rows, softmaxes)
+        result, histories = np.zeros(len(tokens.slots)), self._histories(tokens)
+        for start in range(0, len(result), TOKENS_PER_STEP):
+            chosen = slice(start, start + TOKENS_PER_STEP)
+            rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
+            odds = self._odds(rows, softmaxes)
+            totals = odds @ np.ones(odds.shape[1], np.float32)
             chances = odds[np.arange(len(answers)), answers].astype(float) / totals
-            result[chosen] = np.log10(chances).reshape(2, -1).sum(axis=0)
+            result[chosen] = np.log10(np.multiply(*chances.reshape(2, -1)))
         return result
 
     def learn(self, tokens: Tokens) -> None:
-        """Take gradient steps on the log likelihood of all ``tokens``, each seen once."""
-        # Adding single-precision pairs as complex numbers halves the slowest part of a step.
-        pairs = self.weights.view(np.complex64)
-        columns = np.arange(pairs.shape[1])
-        for _, rows, softmaxes, answers in self._steps(tokens):
-            gradient, totals = self._odds(rows, softmaxes)
-            gradient /= -totals[:, None]
-            gradient[np.arange(len(answers)), answers] += 1
-            for feature_rows in rows:
-                before = self.uses[feature_rows]
-                np.add.at(self.uses, feature_rows, 1.0)
-                sizes = 1 / (DAMPING + self.uses[feature_rows] - (1 - DECAY) * before)
-                changes = (gradient * sizes.astype(np.float32)[:, None]).view(np.complex64)
-                cells = feature_rows[:, None] * len(columns) + columns
-                np.add.at(pairs.reshape(-1), cells.ravel(), changes.ravel())
+        """Take stochastic gradient steps on the log likelihood of all ``tokens``, each seen once.
+
+        A softmax's gradient is its right answer less its predictions. A few draws from those
+        predictions stand in for them without bias, so a step changes three weights of a row instead
+        of all. Neighbouring tokens share many rows, so it takes them in reading order.
+        """
+        histories = self._histories(tokens)
+        width, random = self.weights.shape[1], np.random.default_rng(len(tokens.slots))
+        adding_up = np.tril(np.ones((width, width), np.float32))
+        pulls = np.array([1, *[-1 / DRAWS] * DRAWS], np.float32)[:, None]
+        for start in range(0, len(tokens.slots), TOKENS_PER_STEP):
+            chosen = slice(start, start + TOKENS_PER_STEP)
+            rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
+            running = adding_up @ self._odds(rows, softmaxes).T
+            uniform, stretch = random.random(len(answers), np.float32), running[-1] / DRAWS
+            marks = ((draw + uniform) * stretch for draw in range(DRAWS))
+            drawn = [(running[:-1] < mark).sum(axis=0, dtype=np.uint16) for mark in marks]
+            before = self.uses.take(rows)
+            np.add.at(self.uses, rows.ravel(), 1.0)
+            sizes = 1 / (DAMPING + self.uses.take(rows) - (1 - DECAY) * before).astype(np.float32)
+            cells = rows[:, None] * width + np.stack([answers, *drawn])
+            np.add.at(self.weights.reshape(-1), cells.ravel(), (sizes[:, None] * pulls).ravel())
