@@ -97,7 +97,7 @@ def _format(
         for part in parts:
             encoding = tokenizer.encode(part["text"], add_special_tokens=False)
             part["input_ids"] = np.array(encoding.ids, np.int32)
-            part["loss_mask"] = overlap_mask(encoding.offsets, part.pop("spans"))
+            part["loss_mask"] = overlap_mask(encoding, part.pop("spans"))
         yield _to_batch(parts)
 
 

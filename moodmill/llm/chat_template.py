@@ -1,12 +1,12 @@
 """The chat template: how turns are marked in a text, and which tokens of it are trained on."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Sequence
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
-from moodmill.llm.ragged import ranges
 from moodmill.llm.tokenizing import load_tokenizer
 
 # A turn's text lies between two markers. Each is a token, so no token can straddle its edges.
@@ -52,15 +52,13 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def overlap_mask(
-    token_spans: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]
-) -> np.ndarray:
-    """Which tokens overlap one of ``spans``, by two binary searches per span."""
-    token_starts, token_ends = np.fromiter(token_spans, (np.int64, 2)).T
-    starts, ends = np.fromiter((span for span in spans if span[0] < span[1]), (np.int64, 2)).T
-    firsts = np.searchsorted(token_ends, starts, "right")
-    mask = np.zeros(len(token_starts), bool)
-    mask[ranges(firsts, np.searchsorted(token_starts, ends) - firsts)] = True
+def overlap_mask(encoding: Encoding, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    """Which tokens overlap one of ``spans``, by two binary searches of their offsets per span."""
+    tokens, mask = range(len(encoding)), np.zeros(len(encoding), bool)
+    for start, end in spans:
+        first = bisect_right(tokens, start, key=lambda token: encoding.token_to_chars(token)[1])
+        stop = bisect_left(tokens, end, first, key=lambda token: encoding.token_to_chars(token)[0])
+        mask[first:stop] |= start < end
     return mask
 
 
