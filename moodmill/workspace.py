@@ -40,9 +40,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         Location(spark, folder).remove()
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Write ``rows`` as a new Parquet table and return a scan of it. Never overwrites."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
