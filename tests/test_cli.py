@@ -5,6 +5,7 @@ import pytest
 from moodmill import cli
 from moodmill.jobs.archive import StatusArchive, prediction_table
 from moodmill.jobs.classify import classify_corpus
+from moodmill.jobs.release import ModelRegistry
 from moodmill.plans import feed, live, messages
 from moodmill.sources.tables import table_path
 from moodmill.sources.text_files import corpus_file
@@ -112,3 +113,25 @@ def test_a_kept_report_carries_on_where_it_was(spark, run, awkward_dir, tmp_path
         versions.append(sorted(tmp_path.glob("kept/*/version=*")))
     assert versions[0] and versions[0] == versions[1]
     assert_matches_sql(spark.read.parquet(output), awkward_dir, sql)
+
+
+def test_catch_up_from_given_offsets(spark, awkward_dir, tmp_path):
+    (tmp_path / "words.txt").write_text("good\n")
+    lists = ["--positive", f"{tmp_path}/words.txt", "--negative", f"{tmp_path}/words.txt"]
+    limits = ["--rate-limit", "10000", "--start", "0", "100", "--output", f"{tmp_path}/out"]
+    cli.main(["catch-up", table_path(awkward_dir, "messages"), *lists, *limits], spark)
+    posts = [row for row in read_rows(awkward_dir, "messages") if row["topic"] == "posts"]
+    due = sum(row["shard_id"] != 0 or row["msg_offset"] >= 100 for row in posts)
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger")
+    assert rows_of(ledger.groupBy("batch_id").sum("n_messages")) == [(0, due)]
+
+
+def test_label_with_the_serving_release(spark, awkward_dir, tmp_path):
+    for split, label, text in FILM_NOTES:
+        with open(tmp_path / corpus_file(split, label), "a") as file:
+            print(text, file=file)
+    registry, labelled = f"{tmp_path}/registry", f"{tmp_path}/labels"
+    cli.main(["release", str(tmp_path), "monday", "--output", registry], spark)
+    assert ModelRegistry(spark, registry).evaluations() == [(1, "monday", 3, None, None, True)]
+    cli.main(["label", table_path(awkward_dir, "statuses"), registry, "--output", labelled], spark)
+    assert prediction_table(spark, labelled).read().count() == len(english_statuses(awkward_dir))
