@@ -14,8 +14,6 @@ import numpy as np
 
 Group = tuple[int, ...]
 
-MAX_SWEEPS = 30
-
 
 def fewest_bins(lengths: list[int], capacity: int) -> int:
     """A number of bins that no packing can beat."""
@@ -100,11 +98,12 @@ def _sweep(bins: list[list[int]], capacity: int) -> bool:
 
 
 def improve_by_exchanges(bins: list[list[int]], capacity: int) -> list[list[int]]:
-    """Exchange pieces until no bin can be saved, none helps, or ``MAX_SWEEPS`` have been made."""
+    """Exchange pieces until no bin can be saved or no exchange helps.
+
+    Every exchange raises the sum of squared fills, which is bounded, so the search ends.
+    """
     target = fewest_bins([length for content in bins for length in content], capacity)
     bins = [list(content) for content in bins]
-    for _ in range(MAX_SWEEPS):
-        if len(bins) == target or not _sweep(bins, capacity):
-            break
+    while len(bins) > target and _sweep(bins, capacity):
         bins = [content for content in bins if content]
     return bins
