@@ -64,13 +64,13 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License."""
 
-GPL_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
-terms of the GNU General Public License as published by the Free Software Foundation, either
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU {kind} Public License as published by the Free Software Foundation, either
 version {version} of the License, or (at your option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details."""
+{kind} Public License for more details."""
 
 MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 If a copy of the MPL was not distributed with this file, You can obtain one at
@@ -97,16 +97,31 @@ NAMES = {
     "MPL-2.0": "the Mozilla Public License, version 2.0",
 }
 OPENINGS = ("Distributed under", "Licensed under", "Released under", "This work is licensed under")
+# The terms of each Creative Commons licence, as its standard notice spells them out.
+CREATIVE_COMMONS = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+}
+CC_NOTICE = "This work is licensed under a Creative Commons {terms} 4.0 International License"
 
 TEMPLATES = (
+    ("AGPL-3.0", GNU_NOTICE.format(kind="Affero General", version=3)),
     ("All-Rights-Reserved", "All rights reserved"),
     ("Apache-2.0", APACHE_NOTICE),
     ("BSD-2-Clause", f"{BSD_CONDITIONS}\n\n{BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{BSD_CONDITIONS}\n\n{BSD_ENDORSEMENT}\n\n{BSD_DISCLAIMER}"),
-    ("GPL-2.0", GPL_NOTICE.format(version=2)),
-    ("GPL-3.0", GPL_NOTICE.format(version=3)),
+    ("GPL-2.0", GNU_NOTICE.format(kind="General", version=2)),
+    ("GPL-3.0", GNU_NOTICE.format(kind="General", version=3)),
     ("ISC", ISC),
+    ("LGPL-2.1", GNU_NOTICE.format(kind="Lesser General", version=2.1)),
+    ("LGPL-3.0", GNU_NOTICE.format(kind="Lesser General", version=3)),
     ("MIT", MIT),
     ("MPL-2.0", MPL_NOTICE),
     *((license, f"{opening} {name}") for license, name in NAMES.items() for opening in OPENINGS),
+    *((license, CC_NOTICE.format(terms=terms)) for license, terms in CREATIVE_COMMONS.items()),
+    *((license, f"SPDX-License-Identifier: {license}") for license in NAMES),
 )

@@ -7,7 +7,7 @@ import pytest
 
 from moodmill.errors import InputError
 from moodmill.llm import queries
-from moodmill.llm.license_templates import MIT, TEMPLATES
+from moodmill.llm.license_templates import GNU_NOTICE, MIT, TEMPLATES
 from moodmill.llm.licenses import match_licenses, scan_licenses
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
@@ -58,6 +58,23 @@ def test_licences_are_found_within_longer_texts(spark):
     ]
 
 
+def test_related_licences_are_told_apart(spark):
+    commons = "This work is licensed under a Creative Commons {} 4.0 International License."
+    lesser = GNU_NOTICE.format(kind="Lesser General", version=2.1).replace("program", "library")
+    notices = {
+        "AGPL-3.0": GNU_NOTICE.format(kind="Affero General", version=3),
+        "LGPL-2.1": lesser,
+        "GPL-2.0": "// SPDX-License-Identifier: GPL-2.0-only",
+        "MIT": "# SPDX-License-Identifier: MIT",
+        None: "# SPDX-License-Identifier: Unheard",
+        "CC-BY-4.0": commons.format("Attribution"),
+        "CC-BY-NC-SA-4.0": commons.format("Attribution-NonCommercial-ShareAlike"),
+    }
+    docs = enumerate(f"{notice}\n\n{prose(1, 300)}" for notice in notices.values())
+    scanned = scan_licenses(table(spark, "documents", docs))
+    assert [row[-1] for row in rows_of(scanned)] == [[name] if name else [] for name in notices]
+
+
 def test_the_sample_corpus_is_scanned_without_python(spark, sample_dir, capsys):
     notice = re.compile("(?im)^(all rights reserved|.*(licensed|released) under .*)\\.$")
     docs = read_rows(sample_dir, "documents")
