@@ -110,7 +110,7 @@ def _train_round(texts: DataFrame, words: Shipped, model: MaxEnt) -> None:
 def _score(
     words: Shipped, model: Shipped, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    counts, maxent = np.append(words.value.counts, 0), model.value.copy()
+    counts, maxent = np.append(words.value.counts, 0), model.value
     log_counts, log_masses = np.log10(counts + 1), np.log10(np.maximum(words.value.slot_masses, 1))
     for docs in text_batches(batches, TEXT_BYTES):
         tokens, unlisted = words.value.encode(docs["text"])

@@ -7,6 +7,7 @@ however many n-grams there are. See Goodman (2001) and Mikolov et al. (2011).
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -18,8 +19,11 @@ FEATURES = (("slots", (1,)), ("words", (1,)), ("words", (1, 2)), ("slots", (2,))
 HASH_MULTIPLIER = 1_000_003
 TOKENS_PER_STEP = 2_048
 DRAWS = 2
+# Each softmax's draws come from a table of this many answers, filled in proportion to frequency.
+TABLE_PLACES = 4_096
 CACHE_BYTES = 128
-# A row's step is 1 / (DAMPING + its uses in this step + DECAY * its uses so far).
+# A row's step is RATE / (DAMPING + its uses in this step + DECAY * its uses so far).
+RATE = 2.5
 DAMPING = 20.0
 DECAY = 0.05
 
@@ -32,6 +36,12 @@ class Tokens(NamedTuple):
     counts: np.ndarray
 
 
+def _aligned_like(weights: np.ndarray) -> np.ndarray:
+    """Room for rows that begin where cache lines do, as fetching them is most of the work."""
+    memory = np.empty(weights.nbytes + CACHE_BYTES, np.uint8)
+    return np.ndarray(weights.shape, np.float32, memory, -memory.ctypes.data % CACHE_BYTES)
+
+
 @dataclass
 class MaxEnt:
     """``weights`` has a row per hashed feature, and ``uses`` says how often each was trained.
@@ -54,12 +64,13 @@ class MaxEnt:
         return cls(biases.astype(np.float32), weights, np.zeros(n_rows))
 
     def copy(self) -> "MaxEnt":
-        """A copy whose rows begin where cache lines do, as fetching them is most of the work."""
-        memory = np.empty(self.weights.nbytes + CACHE_BYTES, np.uint8)
-        start = -memory.ctypes.data % CACHE_BYTES
-        weights = np.ndarray(self.weights.shape, np.float32, memory, start)
-        weights[:] = self.weights
-        return MaxEnt(self.biases, weights, self.uses.copy())
+        """A copy to train, in new arrays with NumPy's own types.
+
+        An unpickled array has an equal type of its own, for which ``np.add.at`` is far slower.
+        """
+        weights, uses = _aligned_like(self.weights), np.empty(len(self.uses))
+        weights[:], uses[:] = self.weights, self.uses
+        return MaxEnt(self.biases, weights, uses)
 
     def _histories(self, tokens: Tokens) -> np.ndarray:
         """Per feature and token, the first of the rows that it is hashed to, one per softmax."""
@@ -85,45 +96,56 @@ class MaxEnt:
         answers = np.concatenate([classes, slots - classes * width])
         return np.tile(histories, 2) + softmaxes, softmaxes, answers
 
-    def _odds(self, rows: np.ndarray, softmaxes: np.ndarray) -> np.ndarray:
-        """The unnormalised probabilities in each softmax."""
-        odds = self.biases.take(softmaxes, axis=0)
-        for feature_rows in rows:
-            odds += self.weights.take(feature_rows, axis=0)
-        return np.exp(odds, out=odds)
+    @cached_property
+    def _factors(self) -> np.ndarray:
+        """What each weight multiplies the odds by, so that scoring takes no exponentials."""
+        return np.exp(self.weights, out=_aligned_like(self.weights))
 
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
-        """The log10 probability of each token's slot, given the tokens before it in its text."""
+        """The log10 probability of each token's slot, given the tokens before it in its text.
+
+        Both softmaxes are normalised over all their answers. Training must be over by now.
+        """
         result, histories = np.zeros(len(tokens.slots)), self._histories(tokens)
+        shares, width = np.exp(self.biases), self.weights.shape[1]
         for start in range(0, len(result), TOKENS_PER_STEP):
             chosen = slice(start, start + TOKENS_PER_STEP)
             rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
-            odds = self._odds(rows, softmaxes)
-            totals = odds @ np.ones(odds.shape[1], np.float32)
-            chances = odds[np.arange(len(answers)), answers].astype(float) / totals
+            odds = shares.take(softmaxes, axis=0)
+            for feature_rows in rows:
+                odds *= self._factors.take(feature_rows, axis=0)
+            totals = odds @ np.ones(width, np.float32)
+            chances = odds.take(np.arange(len(answers)) * width + answers).astype(float) / totals
             result[chosen] = np.log10(np.multiply(*chances.reshape(2, -1)))
         return result
 
+    def _draw_table(self, random: np.random.Generator) -> np.ndarray:
+        """A row per softmax, of which each answer fills its share on average."""
+        running = np.cumsum(np.exp(self.biases, dtype=float), axis=1)
+        marks = (np.arange(TABLE_PLACES) + random.random()) / TABLE_PLACES
+        return np.array([np.searchsorted(row, marks * row[-1]) for row in running], np.int16)
+
     def learn(self, tokens: Tokens) -> None:
-        """Take stochastic gradient steps on the log likelihood of all ``tokens``, each seen once.
+        """Take stochastic gradient steps on all ``tokens``, each seen once, by sampled softmax.
 
-        A softmax's gradient is its right answer less its predictions. A few draws from those
-        predictions stand in for them without bias, so a step changes three weights of a row instead
-        of all. Neighbouring tokens share many rows, so it takes them in reading order.
+        The right answer competes with a few that are drawn by frequency, so a step touches three
+        weights of a row instead of all. The biases are those frequencies and cancel out, and the
+        weights tend to those of the full softmax (Ma and Collins, 2018). Neighbouring tokens share
+        many rows, so they are taken in reading order.
         """
-        histories = self._histories(tokens)
-        width, random = self.weights.shape[1], np.random.default_rng(len(tokens.slots))
-        adding_up = np.tril(np.ones((width, width), np.float32))
-        pulls = np.array([1, *[-1 / DRAWS] * DRAWS], np.float32)[:, None]
+        histories, random = self._histories(tokens), np.random.default_rng(len(tokens.slots))
+        weights, width = self.weights.reshape(-1), self.weights.shape[1]
+        table = self._draw_table(random)
         for start in range(0, len(tokens.slots), TOKENS_PER_STEP):
             chosen = slice(start, start + TOKENS_PER_STEP)
             rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
-            running = adding_up @ self._odds(rows, softmaxes).T
-            uniform, stretch = random.random(len(answers), np.float32), running[-1] / DRAWS
-            marks = ((draw + uniform) * stretch for draw in range(DRAWS))
-            drawn = [(running[:-1] < mark).sum(axis=0, dtype=np.uint16) for mark in marks]
+            places = random.integers(TABLE_PLACES, size=(DRAWS, len(answers)), dtype=np.uint16)
+            rivals = table.take(softmaxes * TABLE_PLACES + places)
+            cells = rows[:, None] * width + np.vstack([answers, rivals])
+            odds = np.exp(weights.take(cells).sum(axis=0))
+            pulls = odds / -odds.sum(axis=0)
+            pulls[0] += 1
             before = self.uses.take(rows)
             np.add.at(self.uses, rows.ravel(), 1.0)
-            sizes = 1 / (DAMPING + self.uses.take(rows) - (1 - DECAY) * before).astype(np.float32)
-            cells = rows[:, None] * width + np.stack([answers, *drawn])
-            np.add.at(self.weights.reshape(-1), cells.ravel(), (sizes[:, None] * pulls).ravel())
+            slowness = (DAMPING + self.uses.take(rows) - (1 - DECAY) * before).astype(np.float32)
+            np.add.at(weights, cells.ravel(), ((RATE / slowness)[:, None] * pulls).ravel())

@@ -1,5 +1,7 @@
 """Broadcasting a model of bounded size to tasks that have no copy of this package."""
 
+from dataclasses import fields
+
 from pyspark.sql import SparkSession
 
 
@@ -8,7 +10,8 @@ class Shipped:
 
     def __init__(self, spark: SparkSession, record):
         self._kind = type(record)
-        self._fields = spark.sparkContext.broadcast(vars(record))
+        values = {field.name: getattr(record, field.name) for field in fields(record)}
+        self._fields = spark.sparkContext.broadcast(values)
 
     @property
     def value(self):

@@ -1,6 +1,7 @@
 """The language model: exact counts, true probabilities, and a gain on unseen text."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -13,7 +14,7 @@ import pytest
 from moodmill.errors import InputError
 from moodmill.llm import queries
 from moodmill.llm.lm_scoring import ModelSettings, fit_language_model
-from moodmill.llm.maxent import Tokens
+from moodmill.llm.maxent import MaxEnt, Tokens
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
 
@@ -91,6 +92,23 @@ def test_probabilities_add_up_to_one(spark, echoing):
     assert scored.first().score == pytest.approx(terms.sum())
 
 
+def test_sampled_training_finds_the_true_chances():
+    random_slots = np.random.default_rng(5).integers(16, size=200_000)
+    # Half of the tokens repeat the one before them, and the others are drawn evenly.
+    repeats = np.random.default_rng(6).random(len(random_slots)) < 0.5
+    slots = random_slots[np.maximum.accumulate(np.where(repeats, 0, np.arange(len(repeats))))]
+    seen, unseen = (Tokens(half, half, np.array([len(half)])) for half in np.split(slots, 2))
+    model = MaxEnt.untrained(np.ones((4, 4)), 4_096)
+    model.learn(seen)
+    best = 17 / 32 * math.log10(17 / 32) + 15 / 32 * math.log10(1 / 32)
+    assert model.log10_chances(unseen).mean() == pytest.approx(best, abs=0.05)
+
+
+def test_a_shipped_model_is_trained_in_arrays_of_built_in_types():
+    model = pickle.loads(pickle.dumps(MaxEnt.untrained(np.ones((2, 2)), 64))).copy()
+    assert model.weights.dtype is np.dtype("f4") and model.uses.dtype is np.dtype("f8")
+
+
 def test_a_model_too_large_to_broadcast_is_refused():
     with pytest.raises(InputError, match="too large"):
         replace(SMALL, blocks_per_feature=1_000_000)
