@@ -14,6 +14,7 @@ LENGTH_LINE = re.compile(rb"\n(?i:Content-Length):[ \t]*(\d{1,18})[ \t]*\r")
 HTTP_TYPE_LINE = re.compile(rb"\n(?i:Content-Type:[ \t]*application/http)")
 BLANK_LINE = b"\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b\x08"
+GZIP_FORMAT = zlib.MAX_WBITS | 16
 READ_BYTES = 16 * 1024
 
 
@@ -42,7 +43,7 @@ def _plain_candidates(file: pa.NativeFile, start: int, end: int) -> np.ndarray:
 
 def _member_end(file: pa.NativeFile, offset: int, at_hand: memoryview) -> int | None:
     """Where the gzip member at ``offset`` ends, if there is a sound one that holds a record."""
-    inflater, head, used = zlib.decompressobj(zlib.MAX_WBITS | 16), b"", 0
+    inflater, head, used = zlib.decompressobj(GZIP_FORMAT), b"", 0
     while not inflater.eof:
         more = at_hand[used : used + READ_BYTES] or file.read_at(READ_BYTES, offset + used)
         if not more:
@@ -74,7 +75,7 @@ def find_candidates(file: pa.NativeFile, start: int, end: int) -> np.ndarray:
 
 def parse_records(data: bytes) -> Iterator[tuple[str, str | None, bytes]]:
     """The WARC header, HTTP header and payload of each record between two true boundaries."""
-    stream = gzip.open(io.BytesIO(data)) if data.startswith(GZIP_MAGIC) else io.BytesIO(data)
+    stream = io.BytesIO(gzip.decompress(data) if data.startswith(GZIP_MAGIC) else data)
     while header := stream.readline():
         while (line := stream.readline()) not in (b"\r\n", b""):
             header += line

@@ -13,11 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
+from moodmill.llm.warc_files import locate
 from moodmill.llm.warc_format import find_candidates, parse_records
 from moodmill.operators.skew import join_skewed, with_counts
 from moodmill.workspace import materialize
@@ -35,7 +35,7 @@ class DamagedArchiveError(InputError):
 
 
 def _open(path: str) -> pa.NativeFile:
-    filesystem, name = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    filesystem, name = locate(path)
     return filesystem.open_input_file(name)
 
 

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.llm.warc_files import write_archives
 from moodmill.operators.lookup import broadcast_if_small
 from moodmill.operators.skew import join_skewed
 from moodmill.workspace import materialize
@@ -36,7 +37,7 @@ def _record_id(page_id: Column) -> Column:
 
 
 def _record(date: str) -> Column:
-    """A page's record without the two line ends that close it. Null fields are left out."""
+    """The bytes of a page's record. Null fields are left out."""
     is_revisit = F.col("original").isNotNull()
     http_head = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "]
     head = F.concat(F.lit(LINE_END.join(http_head)), F.octet_length("payload"), F.lit(2 * LINE_END))
@@ -57,7 +58,8 @@ def _record(date: str) -> Column:
         "Content-Length": F.octet_length(head) + F.octet_length(body),
     }
     lines = [F.concat(F.lit(f"{name}: "), value.cast("string")) for name, value in fields.items()]
-    return F.concat_ws(LINE_END, F.lit("WARC/1.1"), *lines, F.lit(""), F.concat(head, body))
+    block = F.concat(head, body, F.lit(2 * LINE_END))
+    return F.concat_ws(LINE_END, F.lit("WARC/1.1"), *lines, F.lit(""), block).cast("binary")
 
 
 def write_warc(
@@ -73,13 +75,12 @@ def write_warc(
     url is ``about:blank``. Repeated rows give repeated records, and a row with a null id is always
     a response. Other columns are ignored. Records are dated ``captured_at``, by default now.
 
-    Each task writes one uncompressed archive through Spark's text writer, so a failed attempt
-    leaves nothing behind. That writer also chooses the file names.
+    Each task writes one ``.warc.gz`` archive, compressed record by record.
     """
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("payload"))
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     revisits = broadcast_if_small(_find_revisits(pages, min_revisit_bytes), REVISIT_ROW_BYTES)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = pages.join(revisits, ["page_id", "digest"], "left").select(_record(date))
-    records.write.text(path, compression="none", lineSep=2 * LINE_END)
+    pages = pages.join(revisits, ["page_id", "digest"], "left")
+    write_archives(pages.select(_record(date).alias("record")), path)

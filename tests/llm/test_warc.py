@@ -2,10 +2,12 @@
 
 import gzip
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 
-from moodmill.llm import queries
+from moodmill.llm import queries, warc_files
 from moodmill.llm.warc_reader import DamagedArchiveError, read_warc
 from moodmill.llm.warc_writer import write_warc
 from tests.handmade import rows_of
@@ -81,3 +83,33 @@ def test_urls_cannot_forge_headers_and_a_revisit_stores_no_payload(spark, tmp_pa
         ("about:blank", "response", body.encode()),
         (long_url, "revisit", b""),
     ]
+
+
+def test_any_record_can_be_unpacked_from_its_offset(spark, tmp_path):
+    folder, pages = tmp_path / "crawl é 100%", [(i, None, prose(i, 200)) for i in range(30)]
+    write_warc(table(spark, "pages", pages), str(folder))
+    archives = {file.name: file.read_bytes() for file in folder.iterdir()}
+    assert all(name.endswith(".warc.gz") for name in archives)
+    records = read_warc(spark, str(folder)).collect()
+    assert sorted(row.payload.decode() for row in records) == sorted(html for *_, html in pages)
+    for row in records:
+        onward = archives[row.path.rpartition("/")[2]][row.offset :]
+        assert gzip.decompress(onward).startswith(row.header.encode())
+    with pytest.raises(FileExistsError):
+        write_warc(table(spark, "pages", []), str(folder))
+
+
+def test_lost_and_repeated_attempts_leave_one_whole_archive(spark, tmp_path, monkeypatch):
+    def batches(lost):
+        yield pa.record_batch({"record": [record(b"first")]})
+        if lost:
+            raise ConnectionError
+        yield pa.record_batch({"record": [record(b"second")]})
+
+    task = SimpleNamespace(partitionId=lambda: 3, taskAttemptId=iter(range(3)).__next__)
+    monkeypatch.setattr(warc_files, "TaskContext", SimpleNamespace(get=lambda: task))
+    with pytest.raises(ConnectionError):
+        list(warc_files._write_archive(tmp_path.as_uri(), batches(lost=True)))
+    for _ in range(2):
+        list(warc_files._write_archive(tmp_path.as_uri(), batches(lost=False)))
+    assert rows_of(read_warc(spark, str(tmp_path)).select("payload")) == [(b"first",), (b"second",)]
