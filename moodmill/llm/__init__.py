@@ -1,5 +1,5 @@
 """Preparing training data for language models: from web archives to packed sequences.
 
 Nothing else in the library imports this subpackage. Besides NumPy and Arrow, its tasks need
-``tokenizers`` and ``xxhash`` on the executors.
+``tiktoken``, ``tokenizers`` and ``xxhash`` on the executors.
 """

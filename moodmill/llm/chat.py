@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.batches import text_batches
-from moodmill.llm.chat_template import chat_tokenizer, masked_text, overlap_mask, parse, render
+from moodmill.llm.chat_template import masked_text, overlap_mask, parse, render
+from moodmill.llm.chat_tokenizers import BYTE_BPE_PATTERN, chat_tokenizer
 from moodmill.llm.tokenizing import ship_tokenizer
 from moodmill.operators.skew import BUSIEST_KEYS
 
@@ -32,13 +33,15 @@ class ChatSettings:
     """The texts of ``trained_roles`` are under the loss, with their end marker if ``train_on_end``.
 
     A conversation too large for one row is cut between turns into parts of up to
-    ``part_characters``, and shared between tasks at about ``task_turns`` each.
+    ``part_characters``, and shared between tasks at about ``task_turns`` each. A ``tiktoken``
+    vocabulary does not say how it cuts texts, so it is given ``split_pattern``.
     """
 
     trained_roles: tuple[str, ...] = ("assistant",)
     train_on_end: bool = False
     part_characters: int = 1_000_000
     task_turns: int = 10_000
+    split_pattern: str = BYTE_BPE_PATTERN
 
 
 def _limited(rows: Iterable[dict], column: str, max_characters: int) -> Iterator[list[dict]]:
@@ -93,11 +96,10 @@ def _format(
 ) -> Iterator[pa.RecordBatch]:
     tokenizer = None
     for parts in _limited(_render_parts(settings, batches), "text", CHARACTERS_PER_BATCH):
-        tokenizer = tokenizer or chat_tokenizer(definition.value)
+        tokenizer = tokenizer or chat_tokenizer(definition.value, settings.split_pattern)
         for part in parts:
-            encoding = tokenizer.encode(part["text"], add_special_tokens=False)
-            part["input_ids"] = np.array(encoding.ids, np.int32)
-            part["loss_mask"] = overlap_mask(encoding, part.pop("spans"))
+            part["input_ids"], starts, ends = tokenizer.encode(part["text"])
+            part["loss_mask"] = overlap_mask(starts, ends, part.pop("spans"))
         yield _to_batch(parts)
 
 
@@ -108,7 +110,8 @@ def format_conversations(
 
     Each conversation is rendered whole and encoded once, and the tokens' offsets place the mask.
     It gives one row, marked ``whole``, unless it exceeds the sizes in ``settings``. Its rows in the
-    order of ``part`` then add up to the same text, ids and mask.
+    order of ``part`` then add up to the same text, ids and mask. The vocabulary is a ``tokenizers``
+    JSON file or a ``tiktoken`` rank file.
 
     A null role or text is empty. Turns are ordered by ``turn`` with nulls last, then by role and
     text, and repeated rows are repeated turns. Rows with a null id form one conversation. Other
@@ -140,7 +143,7 @@ def _read_back(
                     "n_turns": len(turns),
                     "formatted_chars": len(text),
                     "turns": "".join(f"{role}\n{said}\n" for role, said in turns),
-                    "loss": masked_text(tokenizer, ids, mask),
+                    "loss": masked_text(tokenizer.decode, ids, mask),
                 }
             )
         yield _to_batch(found)

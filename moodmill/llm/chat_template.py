@@ -1,13 +1,9 @@
 """The chat template: how turns are marked in a text, and which tokens of it are trained on."""
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 import numpy as np
-from tokenizers import Encoding, Tokenizer
-
-from moodmill.llm.tokenizing import load_tokenizer
 
 # A turn's text lies between two markers. Each is a token, so no token can straddle its edges.
 START, SEPARATOR, END = MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
@@ -43,27 +39,17 @@ def parse(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
-def chat_tokenizer(definition: str) -> Tokenizer:
-    """A tokenizer with the markers added after its own vocabulary, unless it has them."""
-    tokenizer = load_tokenizer(definition)
-    tokenizer.add_special_tokens(list(MARKERS))
-    # A post-processor may trim white space from the offsets, and it would then miss the mask.
-    tokenizer.post_processor = None
-    return tokenizer
-
-
-def overlap_mask(encoding: Encoding, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+def overlap_mask(
+    starts: np.ndarray, ends: np.ndarray, spans: Sequence[tuple[int, int]]
+) -> np.ndarray:
     """Which tokens overlap one of ``spans``, by two binary searches of their offsets per span."""
-    tokens, mask = range(len(encoding)), np.zeros(len(encoding), bool)
+    mask = np.zeros(len(starts), bool)
     for start, end in spans:
-        first = bisect_right(tokens, start, key=lambda token: encoding.token_to_chars(token)[1])
-        stop = bisect_left(tokens, end, first, key=lambda token: encoding.token_to_chars(token)[0])
-        mask[first:stop] |= start < end
+        mask[ends.searchsorted(start, "right") : starts.searchsorted(end)] |= start < end
     return mask
 
 
-def masked_text(tokenizer: Tokenizer, ids: np.ndarray, mask: np.ndarray) -> str:
-    """Decode and unescape what a model would be trained on, leaving out the markers."""
+def masked_text(decode: Callable[[np.ndarray], str], ids: np.ndarray, mask: np.ndarray) -> str:
+    """Decode and unescape each run of ids that a model would be trained on."""
     edges = np.flatnonzero(np.diff(mask, prepend=False, append=False))
-    runs = [ids[start:end].tolist() for start, end in edges.reshape(-1, 2)]
-    return "".join(map(unescape, tokenizer.decode_batch(runs)))
+    return "".join(unescape(decode(ids[start:end])) for start, end in edges.reshape(-1, 2))

@@ -36,7 +36,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
-    """Send a tokenizer's JSON file to the executors, which need no copy of their own."""
+    """Send a tokenizer's file to the executors, which need no copy of their own."""
     if not can_broadcast(Path(path).stat().st_size):
         raise InputError(f"{path} is too large for a tokenizer.")
     return spark.sparkContext.broadcast(Path(path).read_text("utf-8"))
