@@ -7,13 +7,18 @@ none of them can lose a match:
 - A document must hold one of a template's longest bigrams, since a match cannot lack them all.
 - Enough of a passage's bigrams must occur in some template.
 - A passage meets only the templates that are close enough to it in size.
+
+A licence may also start and end at any word, so *windows* of words are compared too. Adding one of
+a template's bigrams to a window never lowers their coefficient, and adding another never raises it.
+So the best windows start and end where runs of the template's bigrams do, and only those are tried.
 """
 
 import json
 import math
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
@@ -49,14 +54,20 @@ def _bigrams() -> Column:
     return _neighbours(lambda first, second: F.xxhash64(first, second))
 
 
+def _listed(bigrams: Collection[int]) -> str:
+    return ", ".join(f"{bigram}L" for bigram in sorted(bigrams))
+
+
 def _count_among(bigrams: Collection[int]) -> Column:
     """How many elements of the column ``bigrams`` are in a set, at one hash lookup each."""
-    listed = ", ".join(f"{bigram}L" for bigram in sorted(bigrams))
-    return F.size(F.expr(f"filter(bigrams, bigram -> bigram IN ({listed}))"))
+    return F.size(F.expr(f"filter(bigrams, bigram -> bigram IN ({_listed(bigrams)}))"))
 
 
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """Each template's ``license``, ``n_paragraphs`` and distinct ``wording``, longest first."""
+    """Each template's ``license``, sizes and distinct ``wording``, longest first.
+
+    A template of one sentence also has its last bigram as ``ending``.
+    """
     listed = json.dumps([{"license": license, "text": text} for license, text in templates])
     rows = F.inline(F.from_json(F.lit(listed), "array<struct<license string, text string>>"))
     table = spark.range(1, numPartitions=1).select(rows).withColumn("words", _words(F.col("text")))
@@ -69,7 +80,44 @@ def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
         "license",
         F.size(F.split("text", PARAGRAPH_END)).alias("n_paragraphs"),
         F.array_distinct(F.sort_array(sized, asc=False)["bigram"]).alias("wording"),
+        F.size("words").alias("n_words"),
+        F.when(~F.col("text").rlike(SENTENCE_END), F.get(F.reverse(_bigrams()), 0)).alias("ending"),
+    )
+
+
+class _Templates(NamedTuple):
+    """The templates' ``table``, and the bigrams and bounds by which comparisons are avoided."""
+
+    table: DataFrame
+    rows: list
+    share: float
+    every: set[int]
+    telling: set[int]
+
+
+def _prepare(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float
+) -> _Templates:
+    if not 0 < min_dice <= 1:
+        raise InputError("The Dice threshold must be above 0 and at most 1.")
+    # In a match, the shared bigrams are at least this part of either side.
+    share, size = min_dice / (2 - min_dice) - SLACK, F.size("wording")
+    table = _template_table(spark, templates).withColumn(
+        "telling", F.slice("wording", 1, (size - F.ceil(share * size) + 1).cast("int"))
     )
+    rows = table.collect()
+    if not rows or not all(template.wording for template in rows):
+        raise InputError("A licence scan needs templates, each of at least two words.")
+    every = {bigram for template in rows for bigram in template.wording}
+    telling = {bigram for template in rows for bigram in template.telling}
+    return _Templates(table, rows, share, every, telling)
+
+
+def _suspects(docs: DataFrame, telling: Collection[int]) -> DataFrame:
+    """``doc_id``, ``text`` and all ``bigrams`` in order, of the rows that hold a telling one."""
+    rows = docs.select("doc_id", "text").withColumn("words", _words(F.col("text")))
+    rows = computed_once(rows.withColumn("bigrams", _bigrams()), "n", _count_among(telling))
+    return rows.where("n > 0").select("doc_id", "text", "bigrams")
 
 
 def _passages(docs: DataFrame, max_paragraphs: int) -> DataFrame:
@@ -90,7 +138,7 @@ def _passages(docs: DataFrame, max_paragraphs: int) -> DataFrame:
     return computed_once(words, "bigrams", F.array_distinct(_bigrams())).drop("words")
 
 
-def match_licenses(
+def match_passages(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """``doc_id``, ``license`` and best ``dice`` for each licence that a passage matches.
@@ -99,22 +147,8 @@ def match_licenses(
     ``min_dice``; a tie goes to the first licence by name. ``templates`` pairs licences with
     wordings of two words or more.
     """
-    if not 0 < min_dice <= 1:
-        raise InputError("The Dice threshold must be above 0 and at most 1.")
-    table = _template_table(docs.sparkSession, templates)
-    known = table.collect()
-    if not known or not all(template.wording for template in known):
-        raise InputError("A licence scan needs templates, each of at least two words.")
-    # In a match, the shared bigrams are at least this part of either side.
-    share = min_dice / (2 - min_dice) - SLACK
-    every, telling = set(), set()
-    for wording in (template.wording for template in known):
-        every.update(wording)
-        telling.update(wording[: len(wording) - math.ceil(share * len(wording)) + 1])
-
-    suspects = docs.select("doc_id", "text").withColumn("words", _words(F.col("text")))
-    suspects = computed_once(suspects.withColumn("bigrams", _bigrams()), "n", _count_among(telling))
-    suspects = suspects.where("n > 0").select("doc_id", "text")
+    table, known, share, every, telling = _prepare(docs.sparkSession, templates, min_dice)
+    suspects = _suspects(docs, telling).drop("bigrams")
     passages = _passages(suspects, max(template.n_paragraphs for template in known))
     size, template_size = F.size("bigrams"), F.size("wording")
     passages = passages.where((size > 0) & (_count_among(every) >= share * size))
@@ -137,20 +171,152 @@ def match_licenses(
     return best.groupBy("doc_id", "best.license").agg(F.max("best.dice").alias("dice"))
 
 
+def _candidates(docs: DataFrame, known: _Templates) -> DataFrame:
+    """Each text with each template of which it holds enough bigrams, and their ``places``."""
+    places = f"transform(bigrams, (bigram, i) -> if(bigram IN ({_listed(known.every)}), i, -1))"
+    texts = _suspects(docs, known.telling).select(
+        "doc_id",
+        "bigrams",
+        F.xxhash64("text").alias("text_key"),
+        F.array_remove(F.expr(places), -1).alias("places"),
+    )
+    held = F.array_distinct(F.transform("places", lambda place: F.get("bigrams", place)))
+    anchors = F.expr(f"filter(held, bigram -> bigram IN ({_listed(known.telling)}))")
+    texts = computed_once(texts.withColumn("held", held), "anchors", anchors)
+    pairs = lookup_join(
+        texts.withColumn("anchor", F.explode("anchors")),
+        known.table.withColumn("anchor", F.explode("telling")),
+        ["anchor"],
+        sum(16 * len(each.wording) * len(each.telling) for each in known.rows),
+    )
+    # A pair meets once for each telling bigram that it shares, and is kept for the least.
+    pairs = pairs.where(
+        (F.col("anchor") == F.array_min(F.array_intersect("anchors", "telling")))
+        & (F.size(F.array_intersect("held", "wording")) >= known.share * F.size("wording"))
+    )
+    own = F.filter("places", lambda place: F.array_contains("wording", F.get("bigrams", place)))
+    return computed_once(pairs, "places", own)
+
+
+def _windows(pairs: DataFrame, share: float, min_dice: float) -> DataFrame:
+    """The matching windows of ``_candidates``, each from bigram ``start`` to bigram ``end``."""
+    template_size, reach = F.size("wording"), F.ceil(F.col("n_words") / share).cast("int")
+
+    def run_edges(step: int) -> Column:
+        return F.filter(
+            F.sequence(F.lit(0), F.size("places") - 1),
+            lambda i: ~F.get("places", i + step).eqNullSafe(F.get("places", i) + step),
+        )
+
+    def place(edges: str, run: Column) -> Column:
+        return F.get("places", F.get(edges, run))
+
+    def spans_from(first: Column) -> Column:
+        def within_bounds(last: Column) -> Column:
+            n_hits = F.get("lasts", last) - F.get("firsts", first) + 1
+            distance = place("firsts", last) - place("lasts", first)
+            return (n_hits >= share * template_size) & (distance < reach)
+
+        lasts = F.sequence(first, F.least(first + reach, F.size("lasts") - 1))
+        start = place("firsts", first).alias("start")
+        return F.transform(
+            F.filter(lasts, within_bounds),
+            lambda last: F.struct(start, place("lasts", last).alias("end")),
+        )
+
+    def compared(span: Column) -> Column:
+        start, end = span["start"], span["end"]
+        bigrams = F.slice("bigrams", start + 1, end - start + 1)
+        shared = F.size(F.array_intersect(bigrams, "wording"))
+        # A notice ends in its licence's name, so a window must gain nothing by stopping before it.
+        least_size = F.when(~F.array_contains(bigrams, F.col("ending")), template_size)
+        size = F.greatest(F.size(F.array_distinct(bigrams)), least_size)
+        dice = 2 * shared / (size + template_size)
+        return F.struct(
+            start.alias("start"), end.alias("end"), shared.alias("shared"), dice.alias("dice")
+        )
+
+    runs = computed_once(computed_once(pairs, "firsts", run_edges(-1)), "lasts", run_edges(1))
+    matches = F.transform(
+        "firsts",
+        lambda _, first: F.filter(
+            F.transform(spans_from(first), compared), lambda window: window["dice"] >= min_dice
+        ),
+    )
+    return runs.select("doc_id", "text_key", "license", F.inline(F.flatten(matches)))
+
+
+def _best_apart(windows: DataFrame) -> DataFrame:
+    """Take each text's windows best first, leaving out those that overlap one already taken."""
+
+    def take(taken: Column, window: Column) -> Column:
+        overlaps = F.exists(
+            taken,
+            lambda other: (other["start"] <= window["end"]) & (window["start"] <= other["end"]),
+        )
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(window)))
+
+    # Chains of overlapping windows are settled one by one, as a text may have very many.
+    in_order = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    reached = F.max("end").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    opening = F.when(F.col("start") > F.coalesce(reached, F.lit(-1)), F.col("start"))
+    ranked = F.struct(-F.col("dice"), -F.col("shared"), "license", "end", -F.col("start"))
+    chains = (
+        windows.withColumn("opening", opening)
+        .withColumn("chain", F.max("opening").over(in_order))
+        .withColumn("window", F.struct(ranked.alias("rank"), "start", "end", "license", "dice"))
+        .groupBy("doc_id", "text_key", "chain")
+        .agg(F.sort_array(F.collect_set("window")).alias("windows"))
+    )
+    return chains.select("doc_id", F.inline(F.aggregate("windows", F.slice("windows", 1, 0), take)))
+
+
+def match_windows(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
+) -> DataFrame:
+    """``doc_id``, ``license`` and best ``dice`` for each licence that a run of words matches.
+
+    Related licences share most of their wording, so of overlapping windows only the best counts.
+    A tie goes to the one that shares more bigrams, then to the first licence by name.
+    """
+    known = _prepare(docs.sparkSession, templates, min_dice)
+    windows = _windows(_candidates(docs, known), known.share, min_dice)
+    return _best_apart(windows).groupBy("doc_id", "license").agg(F.max("dice").alias("dice"))
+
+
+def _all_matches(
+    docs: DataFrame, templates: Sequence[tuple[str, str]], min_dice: float
+) -> DataFrame:
+    """The rows of ``match_licenses``, with the best of passages alone as ``passage_dice``."""
+    passages = match_passages(docs, templates, min_dice).withColumn("passage_dice", F.col("dice"))
+    windows = match_windows(docs, templates, min_dice).withColumn("passage_dice", F.lit(0.0))
+    best = (F.max(name).alias(name) for name in ("dice", "passage_dice"))
+    return passages.unionByName(windows).groupBy("doc_id", "license").agg(*best)
+
+
+def match_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
+) -> DataFrame:
+    """``doc_id``, ``license`` and best ``dice`` for each licence of a passage or a window."""
+    return _all_matches(docs, templates, min_dice).drop("passage_dice")
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = MIN_DICE
 ) -> DataFrame:
     """For each row: ``doc_id``, its best ``license`` and ``dice``, and all its sorted ``licenses``.
 
     Without a match, as for a null or empty text or a null id, the first two are null and the list
-    is empty. A tie goes to the first licence by name. Rows with the same id get the same result,
-    from all their texts. Other columns are ignored. Only ids and matches are shuffled.
+    is empty. A tie goes to the licence that a passage matches better, then to the first by name.
+    Rows with the same id get the same result, from all their texts. Other columns are ignored. Only
+    ids and matches are shuffled.
     """
+    rank = F.struct(-F.col("dice"), -F.col("passage_dice"), "license")
     found = (
-        match_licenses(docs, templates, min_dice)
+        _all_matches(docs, templates, min_dice)
         .groupBy("doc_id")
         .agg(
-            F.min_by("license", F.struct(-F.col("dice"), "license")).alias("license"),
+            F.min_by("license", rank).alias("license"),
             F.max("dice").alias("dice"),
             F.sort_array(F.collect_list("license")).alias("licenses"),
         )

@@ -1,5 +1,6 @@
 """The licence scan against a comparison of every passage with every template."""
 
+import math
 import random
 import re
 
@@ -8,20 +9,50 @@ import pytest
 from moodmill.errors import InputError
 from moodmill.llm import queries
 from moodmill.llm.license_templates import GNU_NOTICE, MIT, TEMPLATES
-from moodmill.llm.licenses import match_licenses, scan_licenses
+from moodmill.llm.licenses import match_licenses, match_passages, scan_licenses
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
 
 
-def bigrams(text):
+def bigram_list(text):
     respelled = text.lower().replace("licence", "license").replace("https", "http")
     words = re.findall(r"[^\W_]+", respelled)
-    return set(zip(words, words[1:]))
+    return list(zip(words, words[1:]))
+
+
+def bigrams(text):
+    return set(bigram_list(text))
+
+
+def plain_windows(text, min_dice):
+    """Each licence's best coefficient, from every window that starts with one of its bigrams."""
+    own, windows, taken, found = bigram_list(text), [], set(), {}
+    for license, template in TEMPLATES:
+        listed, is_notice = bigram_list(template), "\n" not in template
+        wording, reach = set(listed), math.ceil((len(listed) + 1) * (2 - min_dice) / min_dice)
+        for start in (place for place, bigram in enumerate(own) if bigram in wording):
+            seen, shared = set(), 0
+            for end, bigram in enumerate(own[start : start + reach], start):
+                shared += bigram in wording and bigram not in seen
+                seen.add(bigram)
+                size = max(len(seen), len(wording) * (is_notice and listed[-1] not in seen))
+                if (dice := 2 * shared / (size + len(wording))) >= min_dice:
+                    beside = {*own[max(start - 1, 0) : start], *own[end + 1 : end + 2]}
+                    if bigram in wording and not beside & wording:
+                        windows.append((-dice, -shared, license, end, -start))
+                    found[None] = max(found.get(None, 0), dice)
+    best_of_all = found.pop(None, None)
+    for loss, _, license, end, back in sorted(windows):
+        if taken.isdisjoint(range(-back, end + 1)):
+            taken.update(range(-back, end + 1))
+            found.setdefault(license, -loss)
+    assert max(found.values(), default=None) == best_of_all
+    return found
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
 def test_pruning_loses_no_match(spark, min_dice):
-    rng, docs, expected = random.Random(1), [], []
+    rng, docs, expected, with_windows = random.Random(1), [], [], []
     wordings = [(license, bigrams(text)) for license, text in TEMPLATES]
     for doc_id in range(600):
         words, damage = re.findall(r"\w+", rng.choice(TEMPLATES[: 9 + doc_id])[1]), rng.random() / 4
@@ -30,10 +61,41 @@ def test_pruning_loses_no_match(spark, min_dice):
         own = bigrams(text)
         best = min((-2 * len(own & other) / (len(own) + len(other)), n) for n, other in wordings)
         docs.append((doc_id, text))
+        found = plain_windows(text, min_dice)
         if -best[0] >= min_dice:
             expected.append((doc_id, best[1], -best[0]))
+            found[best[1]] = max(found.get(best[1], 0), -best[0])
+        with_windows += [(doc_id, *match) for match in sorted(found.items())]
     assert 50 < len(expected) < len(docs)
-    assert rows_of(match_licenses(table(spark, "documents", docs), min_dice=min_dice)) == expected
+    docs = table(spark, "documents", docs)
+    assert rows_of(match_passages(docs, min_dice=min_dice)) == expected
+    assert rows_of(match_licenses(docs, min_dice=min_dice)) == with_windows
+
+
+@pytest.mark.parametrize("inside, around", [("\n", "\n"), (" ", ". "), (" ", " ")])
+def test_licences_are_found_whatever_sets_them_off(spark, inside, around):
+    texts = [
+        around.join([prose(1, 200), inside.join(text.rstrip(".").split("\n\n")), prose(2, 200)])
+        for _, text in TEMPLATES
+    ]
+    docs = table(spark, "documents", enumerate(text.replace("\n", inside) for text in texts))
+    assert rows_of(scan_licenses(docs)) == [
+        (doc_id, license, 1.0, [license]) for doc_id, (license, _) in enumerate(TEMPLATES)
+    ]
+
+
+def test_neighbouring_shortened_and_unknown_licences_in_one_line(spark):
+    second, third = (GNU_NOTICE.format(kind="General", version=number) for number in (2, 3))
+    cases = [
+        (f"{second} {third.replace('program', 'tool')} {MIT}", ["GPL-2.0", "GPL-3.0", "MIT"]),
+        (" ".join(MIT.split()[:120]), ["MIT"]),
+        ("released under the Apache License Version 1.1", []),
+        ("this work is licensed under the terms below", []),
+        ("all rights reserved and so on and on " * 5_000, ["All-Rights-Reserved"]),
+    ]
+    texts = (" ".join([prose(1, 200), *text.split(), prose(2, 200)]) for text, _ in cases)
+    scanned = scan_licenses(table(spark, "documents", enumerate(texts)))
+    assert [row[-1] for row in rows_of(scanned)] == [licenses for _, licenses in cases]
 
 
 def test_licences_are_found_within_longer_texts(spark):
