@@ -15,15 +15,24 @@ from moodmill.errors import InputError
 from moodmill.functions.matrices import pack, unpack
 from moodmill.llm.batches import binary_rows, flat_bytes, text_batches
 from moodmill.llm.documents import id_and_text
-from moodmill.llm.lm_vocabulary import MAX_LISTED_BYTES, WordList, count_tokens
+from moodmill.llm.lm_blocks import event_parcels, plan_blocks, score_parcels
+from moodmill.llm.lm_vocabulary import (
+    MAX_LISTED_BYTES,
+    WordList,
+    count_tokens,
+    encode_texts,
+    fetch_ranking,
+    rank_words,
+)
+from moodmill.llm.lm_words import Blocks, Ranking
 from moodmill.llm.maxent import FEATURES, MaxEnt
-from moodmill.llm.ragged import offsets_of
 from moodmill.llm.shipping import Shipped
 from moodmill.operators.lookup import can_broadcast
 from moodmill.workspace import materialize
 
 TOKENS_PER_TASK = 20_000_000
-TEXT_BYTES = 4 * 1024 * 1024
+# A block of word weights that has more tokens than this to score is copied.
+SCORED_PER_COPY = 2_000_000
 # Updates are shuffled in blocks of this many rows of weights.
 BLOCK_ROWS = 64
 UPDATE_SCHEMA = "block long, uses binary, changes binary"
@@ -33,15 +42,17 @@ UPDATE_SCHEMA = "block long, uses binary, changes binary"
 class ModelSettings:
     """The size of a language model and the course of its training.
 
-    There are ``classes`` classes of as many slots each. Each feature is hashed to
-    ``blocks_per_feature`` blocks of weights. Tasks know the ``listed_words`` commonest words, and
-    the counts of the others are joined. The documents are seen once, divided over ``rounds``.
+    There are ``classes`` classes of as many slots each. Each feature of slots is hashed to
+    ``blocks_per_feature`` blocks of weights, for which the documents are divided over ``rounds``.
+    Features of words get a block of their own weights for every ``tokens_per_block`` training
+    tokens. Tasks know the ``listed_words`` commonest words, and the others are joined.
     """
 
     classes: int = 32
     blocks_per_feature: int = 625
     listed_words: int = 250_000
     rounds: int = 2
+    tokens_per_block: int = 250_000
 
     def __post_init__(self):
         n_weights = len(FEATURES) * self.blocks_per_feature * BLOCK_ROWS * self.classes
@@ -75,8 +86,8 @@ def _learn(
 ) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on a task's texts, and give the blocks that changed."""
     model = start.value.copy()
-    for docs in text_batches(batches, TEXT_BYTES):
-        model.learn(words.value.encode(docs["text"])[0])
+    for texts in text_batches(batches):
+        model.learn(words.value.decode(texts))
     model.weights -= start.value.weights
     uses, changes = _in_blocks(model.uses - start.value.uses), _in_blocks(model.weights)
     for blocks in filter(len, np.array_split(np.flatnonzero(uses.any(axis=(1, 2))), 16)):
@@ -107,36 +118,24 @@ def _train_round(texts: DataFrame, words: Shipped, model: MaxEnt) -> None:
         _in_blocks(model.weights)[blocks] += changes
 
 
-def _score(
-    words: Shipped, model: Shipped, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    counts, maxent = np.append(words.value.counts, 0), model.value
-    log_counts, log_masses = np.log10(counts + 1), np.log10(np.maximum(words.value.slot_masses, 1))
-    for docs in text_batches(batches, TEXT_BYTES):
-        tokens, unlisted = words.value.encode(docs["text"])
-        per_text = partial(np.add.reduceat, indices=offsets_of(tokens.counts)[:-1])
-        yield pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_tokens": tokens.counts,
-                "n_known": per_text(np.sign(counts)[tokens.words]),
-                "log_counts": per_text(log_counts[tokens.words]),
-                "log_rates": per_text(maxent.log10_chances(tokens) - log_masses[tokens.slots]),
-                "unlisted": unlisted.lists(),
-            }
-        )
-
-
 @dataclass(frozen=True)
 class LanguageModel:
-    """The table of all token ``counts``, which grows with the corpus, and the parts that do not."""
+    """Tables of all words and training texts, which grow with the corpus, and the small parts."""
 
-    counts: DataFrame
+    ranked: DataFrame
+    texts: DataFrame
     n_tokens: int
     n_distinct: int
     words: WordList
+    ranking: Ranking
+    blocks: Blocks
     maxent: MaxEnt
 
+    @property
+    def counts(self) -> DataFrame:
+        """The ``count`` of each distinct ``word``, and of the end token."""
+        return self.ranked.select("word", "count")
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
@@ -145,28 +144,24 @@ class LanguageModel:
         end. So a null or empty text has one token. Repeated rows and rows with a null id each get
         their own result, and other columns are ignored.
         """
-        spark = docs.sparkSession
-        sums = id_and_text(docs).mapInArrow(
-            partial(_score, Shipped(spark, self.words), Shipped(spark, self.maxent)),
-            "doc_id long, n_tokens long, n_known long, log_counts double, log_rates double, "
-            "unlisted array<string>",
-        )
-        sums = materialize(sums.withColumn("row", F.monotonically_increasing_id()), "token-sums")
-        # The common words were looked up in the tasks, so no busy word is left in this join.
-        rare = (
-            sums.select("row", F.explode("unlisted").alias("word"))
-            .join(self.counts, "word")
-            .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+        parts = self.words, self.blocks, self.maxent, self.ranking
+        words, blocks, maxent, ranking = (Shipped(docs.sparkSession, part) for part in parts)
+        texts = encode_texts(id_and_text(docs), words, self.ranked)
+        n_scored = texts.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
+        scores = score_parcels(
+            event_parcels(self.texts, words, blocks, with_rows=False),
+            event_parcels(texts, words, blocks, with_rows=True),
+            maxent,
+            ranking,
+            n_copies=n_scored // (self.blocks.count * SCORED_PER_COPY) + 1,
         )
-        log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
-        return sums.join(rare, "row", "left").select(
+        return texts.join(scores, "row").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_rates")).alias("score"),
+            "n_known",
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            "score",
         )
 
 
@@ -184,10 +179,14 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         words.slot_masses.reshape(settings.classes, -1), settings.blocks_per_feature * BLOCK_ROWS
     )
     shipped = Shipped(spark, words)
+    ranked = materialize(rank_words(counts, words), "ranked-words")
+    texts = encode_texts(docs, shipped, ranked)
     n_tasks = math.ceil(n_tokens / settings.rounds / TOKENS_PER_TASK)
     n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
     for number in range(settings.rounds):
-        texts = docs.where(F.pmod(F.xxhash64("doc_id"), settings.rounds) == number).select("text")
-        _train_round(texts.coalesce(n_tasks), shipped, model)
+        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), settings.rounds) == number)
+        _train_round(chosen.coalesce(n_tasks), shipped, model)
+    blocks = plan_blocks(texts, shipped, ranked, n_tokens, settings.tokens_per_block)
     shipped.destroy()
-    return LanguageModel(counts, n_tokens, n_distinct, words, model)
+    ranking = fetch_ranking(ranked, settings.classes)
+    return LanguageModel(ranked, texts, n_tokens, n_distinct, words, ranking, blocks, model)

@@ -1,23 +1,27 @@
 """The words of a language model: exact counts of all of them, and the slots that predict them.
 
 The commonest words each have a slot of their own. Every other word shares one with the words that
-end like it, and gets a part of the slot's probability in proportion to its count plus one. A shared
-slot also keeps one count for unseen words, so the probabilities of all tokens add up to 1.
+end like it, and has a rank there by its count. Its mass is its count plus one. A shared slot keeps
+rank 0 and one count for unseen words, so the probabilities of all tokens add up to 1.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.llm.batches import flat_bytes, numbers, text_batches
+from moodmill.llm.batches import binary_rows, flat_bytes, numbers, text_batches
+from moodmill.llm.lm_words import Ranking
 from moodmill.llm.maxent import Tokens
-from moodmill.llm.ragged import offsets_of
+from moodmill.llm.ragged import offsets_of, ranges
+from moodmill.llm.shipping import Shipped
 from moodmill.llm.words import WHITE_SPACE, Words, split_words
+from moodmill.workspace import new_folder, scratch_folder, store
 
 # The token that ends a text. No word can equal it.
 END = " "
@@ -25,6 +29,7 @@ ENDING_BYTES = 3
 # Longer words are never listed, so that the list has a bounded size.
 MAX_LISTED_BYTES = 64
 COUNTING_BYTES = 8 * 1024 * 1024
+ENCODING_BYTES = 4 * 1024 * 1024
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -49,6 +54,13 @@ def shared_slots(words: pa.Array, n_slots: int) -> np.ndarray:
     return n_slots // 2 + (endings * 2_654_435_761 >> 16) % (n_slots // 2)
 
 
+def _shared_slot(n_slots: int) -> Column:
+    def slots_of(words: pa.Array) -> pa.Array:
+        return pa.array(shared_slots(words, n_slots))
+
+    return F.arrow_udf(slots_of, "long")("word").alias("slot")
+
+
 @dataclass(frozen=True)
 class WordList:
     """The commonest words, which tasks know without a join, and the mass of every slot."""
@@ -57,16 +69,13 @@ class WordList:
     counts: np.ndarray
     slots: np.ndarray
     slot_masses: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def of_counts(cls, counts: DataFrame, max_words: int, n_slots: int) -> "WordList":
         """The end token and up to ``max_words`` words, from the result of ``count_tokens``."""
-
-        def slots_of(words: pa.Array) -> pa.Array:
-            return pa.array(shared_slots(words, n_slots))
-
         masses = np.repeat([0.0, 1.0], n_slots // 2)
-        by_slot = counts.groupBy(F.arrow_udf(slots_of, "long")("word").alias("slot"))
+        by_slot = counts.groupBy(_shared_slot(n_slots))
         by_slot = by_slot.agg(F.sum(F.col("count") + 1).alias("mass"))
         np.add.at(masses, *numbers(by_slot.toArrow(), "slot", "mass"))
 
@@ -78,7 +87,9 @@ class WordList:
         slots, own = shared_slots(words, n_slots), np.arange(min(len(words), n_slots // 2))
         np.subtract.at(masses, slots[own], amounts[own] + (amounts[own] > 0))
         slots[own], masses[own] = own, amounts[own] + 1
-        return cls(words, amounts, slots, masses)
+        ranks = (slots >= n_slots // 2).astype(np.int64)
+        ranks[np.argsort(slots, stable=True)] += ranges(0, np.bincount(slots))
+        return cls(words, amounts, slots, masses, ranks * n_slots + slots)
 
     def encode(self, texts: pa.Array) -> tuple[Tokens, Words]:
         """The tokens of ``texts``, and their unlisted words, which all get the next free number."""
@@ -91,3 +102,99 @@ class WordList:
         slots[rare] = shared_slots(unlisted.values, len(self.slot_masses))
         found, slots = np.insert(found, ends[1:], 0), np.insert(slots, ends[1:], 0)
         return Tokens(found, slots, words.counts + 1), unlisted
+
+    def decode(self, texts: pa.RecordBatch) -> Tokens:
+        """The tokens of rows of ``encode_texts``, with each word as its code."""
+        data, offsets = flat_bytes(texts["text"])
+        found, offsets = data.view("<i4"), offsets // 4
+        codes = np.where(found < 0, -found, self.codes[np.maximum(found, 0)])
+        unlisted = np.flatnonzero(found < 0)
+        places, joined = (part.to_numpy() for part in texts["rare"].flatten().flatten())
+        n_joined = texts["rare"].value_lengths().fill_null(0).to_numpy()
+        firsts = np.repeat(np.searchsorted(unlisted, offsets[:-1]), n_joined)
+        codes[unlisted[firsts + places]] = joined
+        return Tokens(codes, codes % len(self.slot_masses), np.diff(offsets))
+
+
+def rank_words(counts: DataFrame, words: WordList) -> DataFrame:
+    """``counts`` with each word's ``slot`` and a ``code`` of its own. Listed words rank first."""
+    n_slots = len(words.slot_masses)
+    own = words.words[: n_slots // 2]
+    own = counts.sparkSession.createDataFrame(pa.table({"word": own, "own": np.arange(len(own))}))
+    slots = counts.join(F.broadcast(own), "word", "left").select(
+        "word",
+        "count",
+        F.coalesce("own", _shared_slot(n_slots)).alias("slot"),
+        (F.octet_length("word") > MAX_LISTED_BYTES).alias("is_long"),
+    )
+    order = Window.partitionBy("slot").orderBy("is_long", F.desc("count"), "word")
+    rank = F.row_number().over(order) - (F.col("slot") < n_slots // 2).cast("long")
+    return slots.withColumn("code", rank * n_slots + F.col("slot"))
+
+
+def fetch_ranking(ranked: DataFrame, width: int) -> Ranking:
+    """The runs of equal counts in the result of ``rank_words``."""
+    shared = np.arange(width**2 // 2, width**2)
+    runs = ranked.where(F.col("slot") >= width**2 // 2).groupBy("slot", "is_long", "count")
+    runs = runs.agg(F.min("code").alias("code"), F.count("*").alias("size")).toArrow()
+    unseen = [shared, shared, np.zeros_like(shared), np.ones_like(shared)]
+    runs = np.hstack([unseen, numbers(runs, "code", "slot", "count", "size")])
+    _, slots, counts, sizes = runs[:, np.lexsort(runs[:2])]
+    knots, masses = offsets_of(sizes), offsets_of(sizes * (counts + 1))
+    starts = knots[np.searchsorted(slots, np.arange(width**2 + 1))]
+    return Ranking(width, starts, knots.astype(float), masses.astype(float))
+
+
+def _encode(words: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.append(words.value.counts, 0)
+    log_counts = np.log10(counts + 1)
+    for docs in text_batches(batches, ENCODING_BYTES):
+        tokens, unlisted = words.value.encode(docs["text"])
+        offsets = offsets_of(tokens.counts)
+        found = np.where(tokens.words < len(counts) - 1, tokens.words, -tokens.slots)
+        yield pa.record_batch(
+            {
+                "doc_id": docs["doc_id"],
+                "n_tokens": tokens.counts,
+                "n_known": np.add.reduceat(np.sign(counts)[tokens.words], offsets[:-1]),
+                "log_counts": np.add.reduceat(log_counts[tokens.words], offsets[:-1]),
+                "text": binary_rows(found.astype("<i4"), offsets),
+                "unlisted": unlisted.lists(),
+            }
+        )
+
+
+def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame) -> DataFrame:
+    """Store each document as a numbered ``row``, with its sums of counts and its tokens.
+
+    ``text`` holds each token's place in the list of words, or else minus its slot. ``rare`` has the
+    codes of the unlisted words that were seen in training.
+    """
+    spark = docs.sparkSession
+    texts = docs.mapInArrow(
+        partial(_encode, words),
+        "doc_id long, n_tokens long, n_known long, log_counts double, text binary, "
+        "unlisted array<string>",
+    ).withColumn("row", F.monotonically_increasing_id())
+    with scratch_folder(spark, "listed-tokens") as folder:
+        texts = store(texts, folder, compression="zstd")
+        # The common words were looked up in the tasks, so no busy word is left in this join.
+        rare = (
+            texts.select("row", F.posexplode("unlisted").alias("place", "word"))
+            .join(ranked, "word")
+            .groupBy("row")
+            .agg(
+                F.collect_list(F.struct("place", "code")).alias("rare"),
+                F.sum(F.log10(F.col("count") + 1)).alias("log_rare"),
+            )
+        )
+        texts = texts.join(rare.hint("merge"), "row", "left").select(
+            "row",
+            "doc_id",
+            "n_tokens",
+            (F.col("n_known") + F.zeroifnull(F.array_size("rare"))).alias("n_known"),
+            (F.col("log_counts") + F.zeroifnull("log_rare")).alias("log_counts"),
+            "text",
+            "rare",
+        )
+        return store(texts, new_folder(spark, "tokens"), compression="zstd")

@@ -2,8 +2,8 @@
 
 Slots are arranged in a square. One softmax picks the row, or class, and a second picks the slot
 within the class. Each adds up the log of the slot frequencies and one row of weights for every
-n-gram and skip feature of the history. Features are hashed to rows, so the model has a fixed size
-however many n-grams there are. See Goodman (2001) and Mikolov et al. (2011).
+earlier slot that it reads. There are only so many slots, so this part has a fixed size; the weights
+of words are in ``lm_words``. See Goodman (2001) and Mikolov et al. (2011).
 """
 
 from dataclasses import dataclass
@@ -14,9 +14,8 @@ import numpy as np
 
 from moodmill.llm.ragged import ranges
 
-# What each feature reads of the history, and how far back: three n-grams and two skips.
-FEATURES = (("slots", (1,)), ("words", (1,)), ("words", (1, 2)), ("slots", (2,)), ("slots", (3,)))
-HASH_MULTIPLIER = 1_000_003
+# How far back the slot of each feature lies: a bigram and two skips.
+FEATURES = (1, 2, 3)
 TOKENS_PER_STEP = 2_048
 DRAWS = 2
 # Each softmax's draws come from a table of this many answers, filled in proportion to frequency.
@@ -35,6 +34,11 @@ class Tokens(NamedTuple):
     slots: np.ndarray
     counts: np.ndarray
 
+    def before(self, name: str, distances: tuple[int, ...]) -> np.ndarray:
+        """Per distance, the words or slots that far back. Before a text lie end tokens, or 0."""
+        values, places = getattr(self, name), ranges(0, self.counts)
+        return np.array([np.roll(values, back) * (places >= back) for back in distances])
+
 
 def _aligned_like(weights: np.ndarray) -> np.ndarray:
     """Room for rows that begin where cache lines do, as fetching them is most of the work."""
@@ -72,25 +76,13 @@ class MaxEnt:
         weights[:], uses[:] = self.weights, self.uses
         return MaxEnt(self.biases, weights, uses)
 
-    def _histories(self, tokens: Tokens) -> np.ndarray:
-        """Per feature and token, the first of the rows that it is hashed to, one per softmax."""
-        width, n_rows = self.weights.shape[1], len(self.weights) // len(FEATURES)
-        places = ranges(0, tokens.counts)
-        histories = np.zeros((len(FEATURES), len(places)), np.uint32)
-        for number, (hashed, (name, distances)) in enumerate(zip(histories, FEATURES)):
-            symbols = getattr(tokens, name).astype(np.uint32) + 1
-            for distance in distances:
-                hashed *= HASH_MULTIPLIER
-                hashed += np.roll(symbols, distance) * (places >= distance)
-            hashed *= width + 1
-            # NumPy divides by a constant many times faster than it takes a remainder.
-            hashed -= hashed // (n_rows - width) * (n_rows - width)
-            hashed += number * n_rows
-        return histories
-
-    def _choices(self, histories: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _choices(self, earlier: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
         """The rows, softmax and right answer of the tokens' choices of class, then of slot."""
-        width = self.weights.shape[1]
+        width, n_rows = self.weights.shape[1], len(self.weights) // len(FEATURES)
+        histories = earlier * (width + 1)
+        # NumPy divides by a constant many times faster than it takes a remainder.
+        histories -= histories // (n_rows - width) * (n_rows - width)
+        histories += np.arange(len(FEATURES))[:, None] * n_rows
         classes = slots // width
         softmaxes = np.concatenate([np.full(len(slots), width), classes])
         answers = np.concatenate([classes, slots - classes * width])
@@ -101,19 +93,24 @@ class MaxEnt:
         """What each weight multiplies the odds by, so that scoring takes no exponentials."""
         return np.exp(self.weights, out=_aligned_like(self.weights))
 
+    def odds(self, earlier: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The softmax, right answer and all odds of each choice, given the ``earlier`` slots."""
+        rows, softmaxes, answers = self._choices(earlier, slots)
+        odds = np.exp(self.biases).take(softmaxes, axis=0)
+        for feature_rows in rows:
+            odds *= self._factors.take(feature_rows, axis=0)
+        return softmaxes, answers, odds
+
     def log10_chances(self, tokens: Tokens) -> np.ndarray:
         """The log10 probability of each token's slot, given the tokens before it in its text.
 
         Both softmaxes are normalised over all their answers. Training must be over by now.
         """
-        result, histories = np.zeros(len(tokens.slots)), self._histories(tokens)
-        shares, width = np.exp(self.biases), self.weights.shape[1]
+        result, earlier = np.zeros(len(tokens.slots)), tokens.before("slots", FEATURES)
+        width = self.weights.shape[1]
         for start in range(0, len(result), TOKENS_PER_STEP):
             chosen = slice(start, start + TOKENS_PER_STEP)
-            rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
-            odds = shares.take(softmaxes, axis=0)
-            for feature_rows in rows:
-                odds *= self._factors.take(feature_rows, axis=0)
+            _, answers, odds = self.odds(earlier[:, chosen], tokens.slots[chosen])
             totals = odds @ np.ones(width, np.float32)
             chances = odds.take(np.arange(len(answers)) * width + answers).astype(float) / totals
             result[chosen] = np.log10(np.multiply(*chances.reshape(2, -1)))
@@ -133,12 +130,12 @@ class MaxEnt:
         weights tend to those of the full softmax (Ma and Collins, 2018). Neighbouring tokens share
         many rows, so they are taken in reading order.
         """
-        histories, random = self._histories(tokens), np.random.default_rng(len(tokens.slots))
+        earlier, random = tokens.before("slots", FEATURES), np.random.default_rng(len(tokens.slots))
         weights, width = self.weights.reshape(-1), self.weights.shape[1]
         table = self._draw_table(random)
         for start in range(0, len(tokens.slots), TOKENS_PER_STEP):
             chosen = slice(start, start + TOKENS_PER_STEP)
-            rows, softmaxes, answers = self._choices(histories[:, chosen], tokens.slots[chosen])
+            rows, softmaxes, answers = self._choices(earlier[:, chosen], tokens.slots[chosen])
             places = random.integers(TABLE_PLACES, size=(DRAWS, len(answers)), dtype=np.uint16)
             rivals = table.take(softmaxes * TABLE_PLACES + places)
             cells = rows[:, None] * width + np.vstack([answers, rivals])

@@ -14,6 +14,7 @@ import pytest
 from moodmill.errors import InputError
 from moodmill.llm import queries
 from moodmill.llm.lm_scoring import ModelSettings, fit_language_model
+from moodmill.llm.lm_words import WordWeights, events_of
 from moodmill.llm.maxent import MaxEnt, Tokens
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
@@ -88,8 +89,33 @@ def test_probabilities_add_up_to_one(spark, echoing):
     tokens = model.words.encode(pa.array(["w1 rare149 never"]))[0]
     counts = np.array([dict(rows_of(model.counts))["w1"], 2, 0, 300])
     terms = model.maxent.log10_chances(tokens) + np.log10((counts + 1) / masses[tokens.slots])
-    scored = model.score(table(spark, "documents", [(1, "W1 rare149 never")]))
-    assert scored.first().score == pytest.approx(terms.sum())
+    docs = table(spark, "documents", [(1, "W1 rare149 never")])
+    without_word_weights = replace(model, texts=model.texts.where("n_tokens < 0"))
+    assert without_word_weights.score(docs).first().score == pytest.approx(terms.sum())
+
+    seen = [events_of(model.words.decode(rows)) for rows in model.texts.toArrow().to_batches()]
+    weights = WordWeights(model.maxent, model.ranking, np.hstack(seen))
+    codes = dict(rows_of(model.ranked.select("word", "code")))
+    assert [codes[word] for word in model.words.words.to_pylist()] == list(model.words.codes)
+    every = [*codes.values(), *range(32, 64)]
+    assert len(set(every)) == len(every)
+    events = np.array([[code, codes["w3"], codes["w2"], codes["w1"]] for code in every]).T
+    assert (10 ** weights.log10_chances(events)).sum() == pytest.approx(1, abs=1e-5)
+    coded = tokens._replace(words=np.array([codes["w1"], codes["rare149"], tokens.slots[2], 0]))
+    expected = weights.log10_chances(events_of(coded)).sum()
+    assert model.score(docs).first().score == pytest.approx(expected)
+
+
+def test_unlisted_words_of_one_slot_predict_each_other(spark):
+    # Made-up words with equal counts and endings, which only their neighbours tell apart.
+    right = [f"a{number}ing b{number}ing" for number in range(300)]
+    wrong = [f"a{number}ing b{(number + 1) % 300}ing" for number in range(300)]
+    settings = replace(SMALL, listed_words=0, tokens_per_block=2_000)
+    model = fit_language_model(table(spark, "documents", enumerate(right * 20)), settings)
+    assert model.blocks.count == 9
+    scores = rows_of(model.score(table(spark, "documents", enumerate(right + wrong))))
+    base, score = np.array([row[-2:] for row in scores]).T.reshape(2, 2, -1)
+    assert np.allclose(base[0], base[1]) and (score[0] > score[1]).all()
 
 
 def test_sampled_training_finds_the_true_chances():
