@@ -4,7 +4,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,6 @@ from moodmill.llm.shipping import Shipped
 from moodmill.operators.lookup import can_broadcast
 from moodmill.workspace import materialize
 
-TOKENS_PER_TASK = 20_000_000
 # A block of word weights that has more tokens than this to score is copied.
 SCORED_PER_COPY = 2_000_000
 # Updates are shuffled in blocks of this many rows of weights.
@@ -43,9 +41,10 @@ class ModelSettings:
     """The size of a language model and the course of its training.
 
     There are ``classes`` classes of as many slots each. Each feature of slots is hashed to
-    ``blocks_per_feature`` blocks of weights, for which the documents are divided over ``rounds``.
-    Features of words get a block of their own weights for every ``tokens_per_block`` training
-    tokens. Tasks know the ``listed_words`` commonest words, and the others are joined.
+    ``blocks_per_feature`` blocks of weights, which are learned from shards of about
+    ``tokens_per_shard`` tokens, in ``rounds`` merges at least. Features of words get a block of
+    their own weights for every ``tokens_per_block`` training tokens. Tasks know the
+    ``listed_words`` commonest words, and the others are joined.
     """
 
     classes: int = 32
@@ -53,6 +52,7 @@ class ModelSettings:
     listed_words: int = 250_000
     rounds: int = 2
     tokens_per_block: int = 250_000
+    tokens_per_shard: int = 2_000_000
 
     def __post_init__(self):
         n_weights = len(FEATURES) * self.blocks_per_feature * BLOCK_ROWS * self.classes
@@ -61,6 +61,12 @@ class ModelSettings:
         if self.classes % 2:
             raise InputError("The number of classes must be even.")
 
+    def schedule(self, n_tokens: int) -> tuple[int, int]:
+        """The number of merges, and of shards in each. Both grow as the root of ``n_tokens``."""
+        n_shards = max(math.ceil(n_tokens / self.tokens_per_shard), 1)
+        n_merges = max(self.rounds, math.isqrt(n_shards))
+        return n_merges, math.ceil(n_shards / n_merges)
+
 
 def _update_batch(blocks: np.ndarray, uses: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
     packed, _ = flat_bytes(pack(changes.reshape(len(blocks) * BLOCK_ROWS, -1)))
@@ -81,12 +87,10 @@ def _in_blocks(values: np.ndarray) -> np.ndarray:
     return values.reshape(len(values) // BLOCK_ROWS, BLOCK_ROWS, -1)
 
 
-def _learn(
-    words: Shipped, start: Shipped, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Train a copy of the model on a task's texts, and give the blocks that changed."""
+def _learn(words: Shipped, start: Shipped, shard: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Train a copy of the model on a shard's texts, and give the blocks that changed."""
     model = start.value.copy()
-    for texts in text_batches(batches):
+    for texts in text_batches(shard.sort_by("order").to_batches()):
         model.learn(words.value.decode(texts))
     model.weights -= start.value.weights
     uses, changes = _in_blocks(model.uses - start.value.uses), _in_blocks(model.weights)
@@ -95,7 +99,7 @@ def _learn(
 
 
 def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weigh each task's change of a row by its uses, so tasks that never saw it dilute nothing."""
+    """Weigh each shard's change of a row by its uses, so those without it dilute nothing."""
     all_uses, sums = defaultdict(float), defaultdict(float)
     for batch in filter(len, batches):
         for block, uses, changes in zip(*_read_updates(batch)):
@@ -110,7 +114,9 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _train_round(texts: DataFrame, words: Shipped, model: MaxEnt) -> None:
     start = Shipped(texts.sparkSession, model)
-    updates = texts.mapInArrow(partial(_learn, words, start), UPDATE_SCHEMA)
+    updates = texts.groupBy("shard").applyInArrow(
+        lambda shard: pa.Table.from_batches(_learn(words, start, shard)), UPDATE_SCHEMA
+    )
     averaged = updates.repartition("block").mapInArrow(_average, UPDATE_SCHEMA).toArrow()
     start.destroy()
     for blocks, uses, changes in map(_read_updates, filter(len, averaged.to_batches())):
@@ -168,8 +174,9 @@ class LanguageModel:
 def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Learn from every token of ``docs``. With no documents, all slots are equally likely.
 
-    In each round, every task takes gradient steps on its own texts from the same weights, and the
-    changes are averaged in a shuffle. A lost task is simply run again from those weights.
+    Shards take gradient steps on their own texts from the same slot weights, and their changes are
+    averaged in a shuffle before the next shards start. A lost task is simply run again. A hash of
+    each document fixes its shard and its place there, so files and cores do not affect the model.
     """
     docs, spark = id_and_text(docs), docs.sparkSession
     counts = materialize(count_tokens(docs.select("text")), "token-counts")
@@ -181,11 +188,11 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     shipped = Shipped(spark, words)
     ranked = materialize(rank_words(counts, words), "ranked-words")
     texts = encode_texts(docs, shipped, ranked)
-    n_tasks = math.ceil(n_tokens / settings.rounds / TOKENS_PER_TASK)
-    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
-    for number in range(settings.rounds):
-        chosen = texts.where(F.pmod(F.xxhash64("doc_id"), settings.rounds) == number)
-        _train_round(chosen.coalesce(n_tasks), shipped, model)
+    n_merges, n_shards = settings.schedule(n_tokens)
+    sharded = texts.select("text", "rare", F.xxhash64("doc_id", "text").alias("order"))
+    sharded = sharded.withColumn("shard", F.pmod("order", n_merges * n_shards))
+    for number in range(n_merges):
+        _train_round(sharded.where(F.col("shard") % n_merges == number), shipped, model)
     blocks = plan_blocks(texts, shipped, ranked, n_tokens, settings.tokens_per_block)
     shipped.destroy()
     ranking = fetch_ranking(ranked, settings.classes)

@@ -53,15 +53,21 @@ def test_odd_texts_and_words_beyond_the_list(spark, training):
     assert all(-math.inf < row[-1] < 0 for row in scores)
 
 
-@pytest.fixture(scope="module")
-def echoing(spark):
-    """Made-up texts in which most words repeat the third before them, and a model of 300."""
+def echoing_texts():
+    """Made-up texts in which most words repeat the third before them."""
     rng, texts = random.Random(3), []
     for number in range(320):
         words = prose(number, 3, 20).split()
         while len(words) < 150:
             words.append(words[-3] if rng.random() < 0.8 else f"w{rng.randrange(20)}")
         texts.append(" ".join([*words, f"rare{number % 150}"]))
+    return texts
+
+
+@pytest.fixture(scope="module")
+def echoing(spark):
+    """Twenty echoing texts, and a model of the other 300."""
+    texts = echoing_texts()
     return texts[300:], fit_language_model(table(spark, "documents", enumerate(texts[:300])), SMALL)
 
 
@@ -74,6 +80,26 @@ def test_skip_features_see_what_ngrams_cannot(spark, echoing):
     assert score[0].sum() > 0.6 * base[0].sum()
 
 
+def test_the_layout_of_the_corpus_does_not_change_the_scores(spark, echoing):
+    unseen, model = echoing
+    docs = table(spark, "documents", reversed(list(enumerate(echoing_texts()[:300]))))
+    other = fit_language_model(docs.repartition(5), SMALL)
+    unseen = table(spark, "documents", enumerate(unseen))
+    scores = [rows_of(each.score(unseen).select("doc_id", "score")) for each in (model, other)]
+    assert scores[0] == scores[1]
+
+
+@pytest.mark.parametrize("tokens_per_shard, schedule", [(12_000, (2, 2)), (3_000, (4, 4))])
+def test_the_gain_holds_with_more_shards(spark, tokens_per_shard, schedule):
+    docs = list(enumerate(echoing_texts()))
+    settings = replace(SMALL, tokens_per_shard=tokens_per_shard)
+    model = fit_language_model(table(spark, "documents", docs[:300]), settings)
+    assert settings.schedule(model.n_tokens) == schedule
+    scores = rows_of(model.score(table(spark, "documents", docs[300:])))
+    base, score = np.sum([row[-2:] for row in scores], axis=0)
+    assert score > 0.6 * base
+
+
 def test_probabilities_add_up_to_one(spark, echoing):
     _, model = echoing
     history = model.words.encode(pa.array(["w1 w2 w3"]))[0]
