@@ -3,40 +3,39 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.llm.batches import ROW_BYTES
+from moodmill.llm.batches import ROW_BYTES, text_batches
 from moodmill.llm.documents import drop_documents
-from moodmill.llm.phrase_search import PASSAGE_SCHEMA, Windows, find_passages
+from moodmill.llm.phrase_search import (
+    PASSAGE_SCHEMA,
+    WINDOWS_SCHEMA,
+    Windows,
+    cut_windows,
+    find_passages,
+)
 from moodmill.llm.postings import PositionalIndex
-from moodmill.llm.shipping import Shipped
 from moodmill.session import empty_frame
 from moodmill.workspace import materialize, new_folder
 
 WINDOW_WORDS = 10
-# The index is searched for this many characters of items at a time.
+# A task searches a segment for this many characters of items at a time.
 BLOCK_CHARACTERS = 2_000_000
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0)
-    block, size = [], 0
-    for item in items.toLocalIterator():
-        block.append(item)
-        size += len(item.text) + ROW_BYTES
-        if size >= BLOCK_CHARACTERS:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _window_blocks(benchmark: DataFrame, window_words: int) -> DataFrame:
+    """Store the windows of all items, in one row for each ``block`` of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8("text"))
+    items, block_size = items.toDF("item_id", "text").where(F.length("text") > 0), BLOCK_CHARACTERS
+    size = items.agg(F.zeroifnull(F.sum(F.octet_length("text") + ROW_BYTES))).first()[0]
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_batches(batches, block_size):
+            yield cut_windows(block, window_words)
 
-def _search_block(index: PositionalIndex, windows: Shipped, slop: int) -> DataFrame:
-    segments = index.restricted_to(windows.value.terms).groupBy("segment")
-    return segments.applyInArrow(
-        lambda rows: find_passages(windows.value, slop, rows), PASSAGE_SCHEMA
-    )
+    blocks = items.repartition(size // block_size + 1).mapInArrow(cut, WINDOWS_SCHEMA)
+    return materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "windows")
 
 
 def search_benchmark(
@@ -50,17 +49,24 @@ def search_benchmark(
     Passages of unbroken phrases are ``exact`` and are kept apart from proximity matches. An item
     with no words matches nothing.
 
-    Only the postings of the items' own terms are shuffled. A large benchmark is searched in blocks
-    of bounded size, one after the other.
+    Of the index, only the postings of the items' own terms are shuffled. Each segment meets each
+    block of windows, and all blocks are searched in one pass.
     """
-    spark = benchmark.sparkSession
-    passages = empty_frame(spark, PASSAGE_SCHEMA)
-    for items in _item_blocks(benchmark):
-        item_ids, texts = (pa.array(column, pa.string()) for column in zip(*items))
-        windows = Shipped(spark, Windows.of_items(item_ids, texts, window_words))
-        passages = passages.union(materialize(_search_block(index, windows, slop), "passages"))
-        windows.destroy()
-    return passages
+    blocks = _window_blocks(benchmark, window_words)
+    numbers = [row.block for row in blocks.select("block").collect()]
+    if not numbers:
+        return empty_frame(benchmark.sparkSession, PASSAGE_SCHEMA)
+    meetings = index.segments().withColumn("block", F.explode(F.lit(numbers).cast("array<long>")))
+    postings = index.postings_of(blocks.select("block", F.explode("terms").alias("term")))
+    postings = postings.unionByName(meetings, allowMissingColumns=True)
+    windows = meetings.select("segment", "block").join(blocks, "block")
+    windows = windows.withColumnsRenamed({"segment": "to_segment", "block": "from_block"})
+
+    def search(rows: pa.Table, block: pa.Table) -> pa.Table:
+        return find_passages(Windows.of_block(block), slop, rows)
+
+    met = postings.groupBy("segment", "block").cogroup(windows.groupBy("to_segment", "from_block"))
+    return materialize(met.applyInArrow(search, PASSAGE_SCHEMA), "passages")
 
 
 def contamination_report(index: PositionalIndex, passages: DataFrame) -> DataFrame:

@@ -13,6 +13,30 @@ CANDIDATES_PER_STEP = 500_000
 PASSAGE_SCHEMA = (
     "segment long, ordinal long, doc_id long, item_id string, exact boolean, start long, end long"
 )
+WINDOWS_SCHEMA = (
+    "terms array<string>, item_ids array<string>, words array<int>, "
+    "items array<int>, starts array<int>, sizes array<int>"
+)
+
+
+def cut_windows(items: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    """One row for a block of items, with its ``words`` as places in its ``terms``.
+
+    ``items``, ``starts`` and ``sizes`` say whose each window is and which of the words it holds.
+    """
+    words = index_terms(items["text"])
+    terms = words.values.dictionary_encode()
+    n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
+    columns = {
+        "terms": terms.dictionary,
+        "item_ids": items["item_id"],
+        "words": terms.indices,
+        "items": owners(n_windows).astype(np.int32),
+        "starts": ranges(offsets_of(words.counts)[:-1], n_windows).astype(np.int32),
+        "sizes": np.repeat(np.minimum(words.counts, width), n_windows).astype(np.int32),
+    }
+    lists = [pa.ListArray.from_arrays([0, len(values)], values) for values in columns.values()]
+    return pa.record_batch(lists, list(columns))
 
 
 @dataclass(frozen=True)
@@ -30,15 +54,14 @@ class Windows:
     places: np.ndarray
 
     @classmethod
-    def of_items(cls, item_ids: pa.Array, texts: pa.Array, width: int) -> "Windows":
-        words = index_terms(texts)
-        terms = words.values.dictionary_encode()
-        n_windows = np.maximum(words.counts - width + 1, words.counts > 0)
-        items = owners(n_windows)
-        places = np.minimum(np.arange(width), words.counts[items, None] - 1).astype(np.int32)
-        starts = ranges(offsets_of(words.counts)[:-1], n_windows)
-        term_ids = terms.indices.to_numpy()[starts[:, None] + places]
-        return cls(terms.dictionary, item_ids, items, term_ids, places)
+    def of_block(cls, block: pa.Table) -> "Windows":
+        """The windows in one row of ``cut_windows``."""
+        words, items, starts, sizes = (
+            block[name][0].values.to_numpy() for name in ("words", "items", "starts", "sizes")
+        )
+        places = np.minimum(np.arange(sizes.max(initial=1), dtype=np.int32), sizes[:, None] - 1)
+        terms, item_ids = block["terms"][0].values, block["item_ids"][0].values
+        return cls(terms, item_ids, items.astype(np.int64), words[starts[:, None] + places], places)
 
 
 class PostingLists:

@@ -19,6 +19,7 @@ from moodmill.llm.batches import binary_rows, flat_bytes, text_batches
 from moodmill.llm.documents import id_and_text
 from moodmill.llm.ragged import offsets_of
 from moodmill.llm.words import NOT_ALPHANUMERIC, Words, split_words
+from moodmill.operators.lookup import lookup_join, word_table_bytes
 
 SEGMENT_BYTES = 8 * 1024 * 1024
 # A segment has one row per term, and one row with no term that lists its documents.
@@ -97,9 +98,12 @@ class PositionalIndex:
             "segment", "ordinal", "doc_id", "n_words"
         )
 
-    def restricted_to(self, terms: pa.Array) -> DataFrame:
-        """The rows that a search for a bounded set of ``terms`` needs."""
-        wanted = self.rows.sparkSession.createDataFrame(pa.table({"term": terms}))
-        postings = self.rows.join(F.broadcast(wanted), "term", "left_semi")
-        lists = self._document_lists().select("segment", "doc_ids", "lengths")
-        return postings.select("segment", "term", "gaps").unionByName(lists, True)
+    def segments(self) -> DataFrame:
+        """Each ``segment`` with the ``doc_ids`` and ``lengths`` of its documents."""
+        return self._document_lists().select("segment", "doc_ids", "lengths")
+
+    def postings_of(self, wanted: DataFrame) -> DataFrame:
+        """Each row of ``wanted`` with the ``gaps`` of its ``term`` in each ``segment``."""
+        table_bytes = word_table_bytes(wanted.select(F.col("term").alias("word")))
+        postings = self.rows.select("segment", "term", "gaps")
+        return lookup_join(postings, wanted, ["term"], table_bytes)

@@ -61,6 +61,17 @@ def test_phrase_and_proximity_matches_across_segments(spark, tmp_path, monkeypat
     ]
 
 
+def test_many_blocks_are_cut_in_tasks_and_searched_in_one_pass(spark, tmp_path, monkeypatch):
+    texts = [(i, prose(i, 12)) for i in range(20)]
+    index = PositionalIndex.build(table(spark, "documents", texts), f"{tmp_path}/index")
+    items = table(spark, "benchmark", [*texts, (20, "?!" * 400)])
+    monkeypatch.setattr(decontamination, "BLOCK_CHARACTERS", 700)
+    monkeypatch.setattr(type(items), "toLocalIterator", lambda _: pytest.fail("Items fetched."))
+    found = search_benchmark(index, items)
+    assert rows_of(found.drop("segment", "ordinal")) == [(i, str(i), True, 0, 12) for i, _ in texts]
+    assert len({path.rpartition("/")[0] for path in found.inputFiles()}) == 1
+
+
 def test_null_and_repeated_ids_and_a_very_long_text(spark, tmp_path, any_table_size):
     long = "leak " * 400_000 + "leaked phrase"
     docs = [(None, "leaked phrase"), (1, "a leaked phrase"), (1, "clean"), (2, long), (3, None)]
