@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,26 +11,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.batches import numbers, text_batches
-from moodmill.llm.lm_words import Blocks, WordWeights, events_of, mix, parts_of
-from moodmill.llm.ragged import ranges, run_starts
+from moodmill.llm.lm_words import Blocks, Ranking, WordWeights, events_of, mix, parts_of
+from moodmill.llm.maxent import MaxEnt
+from moodmill.llm.ragged import offsets_of, owners, ranges, run_starts
 from moodmill.llm.shipping import Shipped
 
 # A history that would fill more than this part of a block is divided.
 BUSY_SHARE = 0.25
 # Scores are added as whole multiples of this, so that their order does not matter.
 SCORE_UNIT = 2.0**-24
+# A batch of texts sends a parcel to every block, so small batches would make tiny parcels.
+DEALING_BYTES = 8 * 1024 * 1024
+# The first rows of a parcel are its events. The next two say whether each is to be learned from,
+# and how many texts of the batch it comes after the event before it.
+SEEN, STEPS = 4, 5
 
 
 def _compress(matrix: np.ndarray) -> bytes:
     """Whole numbers, with their bytes of like significance together, as most of those are zero."""
-    planes = np.ascontiguousarray(matrix, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-    return np.array(matrix.shape, "<i8").tobytes() + pa.compress(planes, "zstd", asbytes=True)
+    n_bytes = 4 if np.abs(matrix).max() < 2**31 else 8
+    planes = np.ascontiguousarray(matrix, f"<i{n_bytes}").view(np.uint8).reshape(-1, n_bytes).T
+    header = np.array([n_bytes, *matrix.shape], "<i4").tobytes()
+    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _expand(data: bytes) -> np.ndarray:
-    shape = np.frombuffer(data, "<i8", 2)
-    planes = np.frombuffer(pa.decompress(data[16:], 8 * int(shape.prod()), "zstd"), np.uint8)
-    return planes.reshape(8, -1).T.copy().view("<i8").reshape(shape)
+    n_bytes, *shape = np.frombuffer(data, "<i4", 3).tolist()
+    planes = np.frombuffer(pa.decompress(data[12:], n_bytes * math.prod(shape), "zstd"), np.uint8)
+    return np.stack(planes.reshape(n_bytes, -1), axis=1).view(f"<i{n_bytes}").reshape(shape)
 
 
 def _count_pairs(
@@ -37,7 +46,9 @@ def _count_pairs(
 ) -> Iterator[pa.RecordBatch]:
     for texts in text_batches(batches):
         pairs = words.value.decode(texts).before("words", (1, 2))
-        keys = mix(*pairs[:, (parts_of(pairs, busy_words) > 1).all(axis=0)])
+        for distance in range(2):
+            pairs = pairs.compress(parts_of(pairs[distance], busy_words) > 1, axis=1)
+        keys = mix(*pairs)
         yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
 
 
@@ -58,58 +69,89 @@ def plan_blocks(
 
 
 def _deal(
-    words: Shipped, blocks: Shipped, with_rows: bool, batches: Iterator[pa.RecordBatch]
+    words: Shipped, blocks: Shipped, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for texts in text_batches(batches):
+    for texts in text_batches(batches, DEALING_BYTES):
         tokens, rows = words.value.decode(texts), texts["row"].to_numpy()
-        events = events_of(tokens)
+        events, text_of = events_of(tokens), owners(tokens.counts)
         homes = blocks.value.of(events, ranges(0, tokens.counts))
-        if with_rows:
-            events = np.vstack([events, np.repeat(rows, tokens.counts)])
         order = np.argsort(homes.astype(np.min_scalar_type(blocks.value.count)), stable=True)
-        starts = run_starts(homes[order])
-        parcels = [_compress(events.take(part, axis=1)) for part in np.split(order, starts[1:])]
-        columns = [homes[order[starts]], np.full(len(starts), rows[0]), pa.array(parcels)]
-        yield pa.record_batch(columns, ["block", "batch", "events"])
+        starts, seen = run_starts(homes[order]), texts["seen"].to_numpy(zero_copy_only=False)
+        parcels = [_compress(rows[None])]
+        for part in np.split(order, starts[1:]):
+            own = text_of.take(part)
+            parcel = np.vstack([events.take(part, axis=1), seen[own], np.diff(own, prepend=0)])
+            parcels.append(_compress(parcel))
+        columns = [np.append(-1 - rows[0], homes[order[starts]]), np.full(len(parcels), rows[0])]
+        yield pa.record_batch([*columns, pa.array(parcels)], ["block", "batch", "events"])
+
 
+def event_parcels(texts: DataFrame, words: Shipped, blocks: Shipped, scored: bool) -> DataFrame:
+    """The ``events`` of each ``batch`` of encoded texts for each ``block``.
 
-def event_parcels(texts: DataFrame, words: Shipped, blocks: Shipped, with_rows: bool) -> DataFrame:
-    """The ``events`` of each ``batch`` of encoded texts for each ``block``."""
-    deal = partial(_deal, words, blocks, with_rows)
-    return texts.mapInArrow(deal, "block long, batch long, events binary")
+    A text that is both ``seen`` and ``scored`` is sent once. Each batch also has a parcel that
+    lists its rows, under a negative block number of its own.
+    """
+    deal, needed = partial(_deal, words, blocks), texts.select("row", "seen", "text", "rare")
+    parcels = needed.mapInArrow(deal, "block long, batch long, events binary")
+    return parcels.withColumn("scored", F.lit(scored))
+
+
+@dataclass
+class _Scorer:
+    """Scores blocks one after the other, with lookup tables that a task builds once."""
+
+    maxent: Shipped
+    ranking: Shipped
+
+    @cached_property
+    def _parts(self) -> tuple[MaxEnt, Ranking]:
+        return self.maxent.value, self.ranking.value
+
+    def _sums(self, parcels: list[np.ndarray], scored: list[bool]) -> Iterator[bytes]:
+        seen = [parcel[:SEEN].compress(parcel[SEEN], axis=1) for parcel in parcels]
+        weights = WordWeights(*self._parts, np.hstack(seen, dtype=np.int64))
+        asked = [parcel for parcel, wanted in zip(parcels, scored) if wanted]
+        logs = weights.log10_chances(np.hstack([each[:SEEN] for each in asked], dtype=np.int64))
+        logs = np.rint(logs / SCORE_UNIT).astype(np.int64)
+        ends = offsets_of(np.array([parcel.shape[1] for parcel in asked]))[1:]
+        for parcel, own_logs in zip(asked, np.split(logs, ends)):
+            starts = run_starts(parcel[STEPS].cumsum())
+            yield _compress(np.vstack([parcel[STEPS, starts], np.add.reduceat(own_logs, starts)]))
+
+    def score_block(self, parcels: pa.Table) -> pa.Table:
+        asked, lists_rows = parcels.filter(parcels["scored"]), parcels["block"][0].as_py() < 0
+        sums = asked["events"]
+        if len(asked) and not lists_rows:
+            expanded = [_expand(data) for data in parcels["events"].to_pylist()]
+            sums = pa.array(self._sums(expanded, parcels["scored"].to_pylist()), pa.binary())
+        columns = [asked["batch"], np.full(len(asked), lists_rows), sums]
+        return pa.table(columns, ["batch", "lists_rows", "sums"])
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
-    rows, sums = np.hstack([_expand(data) for data in parcels["sums"].to_pylist()])
-    rows, which = np.unique(rows, return_inverse=True)
-    return pa.table({"row": rows, "score": np.bincount(which, sums) * SCORE_UNIT})
+    *sums, rows = parcels.sort_by("lists_rows")["sums"].to_pylist()
+    (rows,) = _expand(rows)
+    totals = np.zeros(len(rows), np.int64)
+    for steps, logs in map(_expand, sums):
+        totals[steps.cumsum()] += logs
+    return pa.table({"row": rows.astype(np.int64), "score": totals * SCORE_UNIT})
 
 
 def score_parcels(
-    training: DataFrame, scored: DataFrame, maxent: Shipped, ranking: Shipped, n_copies: int
+    parcels: DataFrame, maxent: Shipped, ranking: Shipped, n_copies: int
 ) -> DataFrame:
-    """The ``score`` of each ``row``, from ``n_copies`` equal copies of each block.
+    """The ``score`` of each scored ``row``, from ``n_copies`` equal copies of each block.
 
     A block's weights are many times larger than its training events, so the task that needs them
-    learns them from those, and they are never stored or sent.
+    learns them from those, and they are never stored or sent. Only parcels that are not scored
+    reach every copy, so with several copies the scored texts must not be ``seen`` ones.
     """
-
-    def score_block(seen: pa.Table, asked: pa.Table) -> pa.Table:
-        sums = []
-        if len(asked):
-            parts = map(_expand, seen["events"].to_pylist())
-            events = np.hstack([np.zeros((4, 0), np.int64), *parts])
-            weights = WordWeights(maxent.value, ranking.value, events)
-            for parcel in map(_expand, asked["events"].to_pylist()):
-                logs = np.rint(weights.log10_chances(parcel[:-1]) / SCORE_UNIT).astype(np.int64)
-                starts = run_starts(parcel[-1])
-                sums.append(np.vstack([parcel[-1, starts], np.add.reduceat(logs, starts)]))
-        packed = pa.array(map(_compress, sums), pa.binary())
-        return pa.table({"batch": asked["batch"], "sums": packed})
-
-    copies = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1)))
-    training = training.withColumn("copy", copies).groupBy("block", "copy")
-    scored = scored.withColumn("copy", F.pmod(F.xxhash64("batch"), n_copies))
-    together = training.cogroup(scored.groupBy("block", "copy"))
-    sums = together.applyInArrow(score_block, "batch long, sums binary")
+    scorer = _Scorer(maxent, ranking)
+    one = F.array(F.pmod(F.xxhash64("batch"), n_copies))
+    every = F.sequence(F.lit(0).cast("long"), F.lit(n_copies - 1))
+    copied = parcels.withColumn("copy", F.explode(F.when(F.col("scored"), one).otherwise(every)))
+    sums = copied.groupBy("block", "copy").applyInArrow(
+        lambda block: scorer.score_block(block), "batch long, lists_rows boolean, sums binary"
+    )
     return sums.groupBy("batch").applyInArrow(_add_up, "row long, score double")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
@@ -126,9 +126,10 @@ def _train_round(texts: DataFrame, words: Shipped, model: MaxEnt) -> None:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Tables of all words and training texts, which grow with the corpus, and the small parts."""
+    """Tables of all words, the encoded corpus and its training texts, and the small parts."""
 
     ranked: DataFrame
+    corpus: DataFrame
     texts: DataFrame
     n_tokens: int
     n_distinct: int
@@ -142,25 +143,32 @@ class LanguageModel:
         """The ``count`` of each distinct ``word``, and of the end token."""
         return self.ranked.select("word", "count")
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row.
 
         Both scores are log10 probabilities of the whole text: by add-one token frequencies, and by
         the model. Tokens are the words between ASCII white space, with A to Z lower-cased, and one
         end. So a null or empty text has one token. Repeated rows and rows with a null id each get
         their own result, and other columns are ignored.
+
+        Without ``docs``, this scores the corpus that the model was fitted on, held-out rows
+        included. Its texts are encoded already, and are shuffled once for learning and scoring.
         """
         parts = self.words, self.blocks, self.maxent, self.ranking
-        words, blocks, maxent, ranking = (Shipped(docs.sparkSession, part) for part in parts)
-        texts = encode_texts(id_and_text(docs), words, self.ranked)
+        words, blocks, maxent, ranking = (Shipped(self.texts.sparkSession, part) for part in parts)
+        unseen = {"seen": F.lit(False)}
+        if docs is None:
+            texts = self.corpus
+        else:
+            texts = encode_texts(id_and_text(docs).withColumns(unseen), words, self.ranked)
         n_scored = texts.agg(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-        scores = score_parcels(
-            event_parcels(self.texts, words, blocks, with_rows=False),
-            event_parcels(texts, words, blocks, with_rows=True),
-            maxent,
-            ranking,
-            n_copies=n_scored // (self.blocks.count * SCORED_PER_COPY) + 1,
-        )
+        n_copies = n_scored // (self.blocks.count * SCORED_PER_COPY) + 1
+        if docs is None and n_copies == 1:
+            parcels = event_parcels(texts, words, blocks, scored=True)
+        else:
+            parcels = event_parcels(texts.withColumns(unseen), words, blocks, scored=True)
+            parcels = parcels.union(event_parcels(self.texts, words, blocks, scored=False))
+        scores = score_parcels(parcels, maxent, ranking, n_copies)
         log_total = math.log10(self.n_tokens + self.n_distinct + 1)
         return texts.join(scores, "row").select(
             "doc_id",
@@ -171,15 +179,20 @@ class LanguageModel:
         )
 
 
-def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, settings: ModelSettings = ModelSettings(), held_out: Column | None = None
+) -> LanguageModel:
     """Learn from every token of ``docs``. With no documents, all slots are equally likely.
 
+    Rows that meet ``held_out``, a condition on ``doc_id`` and ``text``, are only kept for scoring.
+
     Shards take gradient steps on their own texts from the same slot weights, and their changes are
     averaged in a shuffle before the next shards start. A lost task is simply run again. A hash of
     each document fixes its shard and its place there, so files and cores do not affect the model.
     """
     docs, spark = id_and_text(docs), docs.sparkSession
-    counts = materialize(count_tokens(docs.select("text")), "token-counts")
+    docs = docs.withColumn("seen", F.lit(True) if held_out is None else ~held_out.eqNullSafe(True))
+    counts = materialize(count_tokens(docs.where("seen").select("text")), "token-counts")
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     words = WordList.of_counts(counts, settings.listed_words, settings.classes**2)
     model = MaxEnt.untrained(
@@ -187,13 +200,13 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     )
     shipped = Shipped(spark, words)
     ranked = materialize(rank_words(counts, words), "ranked-words")
-    texts = encode_texts(docs, shipped, ranked)
     n_merges, n_shards = settings.schedule(n_tokens)
-    sharded = texts.select("text", "rare", F.xxhash64("doc_id", "text").alias("order"))
-    sharded = sharded.withColumn("shard", F.pmod("order", n_merges * n_shards))
+    corpus = encode_texts(docs, shipped, ranked, n_merges)
+    texts, shard = corpus.where("seen"), F.pmod("order", n_merges * n_shards).alias("shard")
     for number in range(n_merges):
-        _train_round(sharded.where(F.col("shard") % n_merges == number), shipped, model)
+        part = texts.where(F.col("part") == number)
+        _train_round(part.select("text", "rare", "order", shard), shipped, model)
     blocks = plan_blocks(texts, shipped, ranked, n_tokens, settings.tokens_per_block)
     shipped.destroy()
     ranking = fetch_ranking(ranked, settings.classes)
-    return LanguageModel(ranked, texts, n_tokens, n_distinct, words, ranking, blocks, model)
+    return LanguageModel(ranked, corpus, texts, n_tokens, n_distinct, words, ranking, blocks, model)

@@ -155,6 +155,7 @@ def _encode(words: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"],
+                "seen": docs["seen"],
                 "n_tokens": tokens.counts,
                 "n_known": np.add.reduceat(np.sign(counts)[tokens.words], offsets[:-1]),
                 "log_counts": np.add.reduceat(log_counts[tokens.words], offsets[:-1]),
@@ -164,16 +165,17 @@ def _encode(words: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         )
 
 
-def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame) -> DataFrame:
+def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame, n_parts: int = 1) -> DataFrame:
     """Store each document as a numbered ``row``, with its sums of counts and its tokens.
 
     ``text`` holds each token's place in the list of words, or else minus its slot. ``rare`` has the
-    codes of the unlisted words that were seen in training.
+    codes of the unlisted words that were seen in training. ``seen`` marks the training texts. A
+    hash gives each text its ``order``, and one of ``n_parts`` that can each be read alone.
     """
     spark = docs.sparkSession
     texts = docs.mapInArrow(
         partial(_encode, words),
-        "doc_id long, n_tokens long, n_known long, log_counts double, text binary, "
+        "doc_id long, seen boolean, n_tokens long, n_known long, log_counts double, text binary, "
         "unlisted array<string>",
     ).withColumn("row", F.monotonically_increasing_id())
     with scratch_folder(spark, "listed-tokens") as folder:
@@ -191,10 +193,13 @@ def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame) -> DataFram
         texts = texts.join(rare.hint("merge"), "row", "left").select(
             "row",
             "doc_id",
+            "seen",
             "n_tokens",
             (F.col("n_known") + F.zeroifnull(F.array_size("rare"))).alias("n_known"),
             (F.col("log_counts") + F.zeroifnull("log_rare")).alias("log_counts"),
             "text",
             "rare",
+            F.xxhash64("doc_id", "text").alias("order"),
         )
-        return store(texts, new_folder(spark, "tokens"), compression="zstd")
+        texts = texts.withColumn("part", F.pmod("order", n_parts))
+        return store(texts, new_folder(spark, "tokens"), ["part"], compression="zstd")

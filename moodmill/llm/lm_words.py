@@ -27,13 +27,19 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A non-negative hash of each row of whole numbers."""
-    hashed = np.ones(len(columns[0]), np.uint64)
+    hashed = np.ones(1, np.uint64)
     for column in columns:
-        hashed = (hashed * MIXER + column.astype(np.uint64)) * MIXER
+        hashed = hashed * MIXER + column.astype(np.int64, copy=False).view(np.uint64)
+        hashed *= MIXER
         hashed ^= hashed >> 32
     return (hashed >> 1).view(np.int64)
 
 
+def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant many times faster than it takes a remainder."""
+    return values - values // divisor * divisor
+
+
 def events_of(tokens: Tokens) -> np.ndarray:
     """A column per token, for ``tokens`` whose words are codes."""
     earlier = tokens.before("words", (1, 2)), tokens.before("slots", (3,))
@@ -70,18 +76,37 @@ class Ranking:
             digits, highest = digits + (highest > 0), highest // self.width
         return digits
 
+    @cached_property
+    def _odds(self) -> tuple[np.ndarray, np.ndarray]:
+        """The odds of the softmaxes at and after a knot, with sorted keys of digit and first word.
+
+        Any other softmax lies within a run of equal counts, and has the odds of the one before it.
+        """
+        keys, odds = [np.zeros(0, np.int64)], [np.zeros((0, self.width), np.float32)]
+        words = np.concatenate([self.knots[:-1], self.knots[1:] - 1]).astype(np.int64)
+        starts = self.starts[np.searchsorted(self.starts, words, "right") - 1]
+        for digit in range(self._digits.max()):
+            span = self.width**digit
+            firsts = words - _remainder(words - starts, span * self.width)
+            firsts = np.union1d(firsts, firsts + span * self.width)
+            firsts = firsts[firsts < self.starts[-1]]
+            stops = self.starts[np.searchsorted(self.starts, firsts, "right")]
+            edges = np.minimum(firsts[:, None] + span * np.arange(self.width + 1), stops[:, None])
+            keys.append(digit * self.starts[-1] + firsts)
+            odds.append(np.diff(np.interp(edges, self.knots, self.masses)).astype(np.float32))
+        return np.concatenate(keys), np.vstack(odds)
+
     def choices(self, codes: np.ndarray) -> Choices:
         """The choices that lead from each word's slot to the word."""
-        ranks, slots = np.divmod(codes, self.width**2)
-        tokens, spans = owners(self._digits[slots]), self.width ** ranges(0, self._digits[slots])
-        ranks, slots = ranks[tokens], slots[tokens]
-        firsts = self.starts[slots] + ranks - ranks % (spans * self.width)
-        softmaxes, one, which = np.unique(mix(firsts, spans), True, True)
-        edges = firsts[one, None] + spans[one, None] * np.arange(self.width + 1)
-        edges = np.minimum(edges, self.starts[slots[one, None] + 1])
-        odds = np.diff(np.interp(edges, self.knots, self.masses)).astype(np.float32)
-        answers = ranks // spans % self.width
-        return Choices(tokens, softmaxes[which], answers, odds.take(which, axis=0))
+        ranks, slots = codes // self.width**2, _remainder(codes, self.width**2)
+        tokens, digits = owners(self._digits[slots]), ranges(0, self._digits[slots])
+        spans = (self.width ** np.arange(self._digits.max())).take(digits)
+        leading = (ranks.take(tokens) / spans).astype(np.int64)
+        answers = _remainder(leading, self.width)
+        firsts = self.starts.take(slots).take(tokens) + (leading - answers) * spans
+        keys, odds = self._odds
+        rows = np.searchsorted(keys, digits * self.starts[-1] + firsts, "right") - 1
+        return Choices(tokens, mix(firsts, spans), answers, odds.take(rows, axis=0))
 
 
 @dataclass(frozen=True)
@@ -98,9 +123,12 @@ class Blocks:
     def of(self, events: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The last word decides, then the one before a busy word, then the rest of the history."""
         _, last, second, third = events
-        word_part = mix(second) % parts_of(last, self.busy_words)
-        pair_part = mix(third, places) % parts_of(mix(last, second), self.busy_pairs)
-        return mix(last, word_part, pair_part) % self.count
+        word_parts, pair_part = parts_of(last, self.busy_words), np.zeros_like(last)
+        # Only a busy word can end a busy pair.
+        busy = np.flatnonzero(word_parts > 1)
+        pair_parts = parts_of(mix(last[busy], second[busy]), self.busy_pairs)
+        pair_part[busy] = mix(third[busy], places[busy]) % pair_parts
+        return _remainder(mix(last, mix(second) % word_parts, pair_part), self.count)
 
 
 def parts_of(keys: np.ndarray, busy: np.ndarray) -> np.ndarray:
@@ -121,25 +149,26 @@ class WordWeights:
     def _choices(self, events: np.ndarray) -> tuple[Choices, np.ndarray]:
         """All choices of some events, and per feature where their weights start."""
         codes, last, second, _ = events
-        slots = events % self._ranking.width**2
+        slots = _remainder(events, self._ranking.width**2)
         upper = np.tile(np.arange(len(codes)), 2), *self._maxent.odds(slots[1:], slots[0])
         choices = Choices(*map(np.concatenate, zip(upper, self._ranking.choices(codes))))
         histories = last, mix(last, second)
         keys = [mix(history[choices.tokens], choices.softmaxes) for history in histories]
-        return choices, np.array(keys) % self.size
+        return choices, _remainder(np.array(keys), self.size)
 
     def _learn(self, events: np.ndarray) -> np.ndarray:
         """See each event once, by sampled softmax. Rivals are drawn by their odds, which cancel."""
         random, width = np.random.default_rng(events.shape[1]), self._ranking.width
-        order = random.permutation(np.argsort(mix(*events)))
+        events = events.take(random.permutation(np.argsort(mix(*events))), axis=1)
         weights = np.zeros(self.size + width, np.float32)
         uses = np.zeros(self.size // WEIGHTS_PER_COUNTER, np.float32)
-        up_to = np.triu(np.ones((width, width), np.float32))
-        for start in range(0, len(order), TOKENS_PER_STEP):
-            choices, firsts = self._choices(events[:, order[start : start + TOKENS_PER_STEP]])
-            running = choices.odds @ up_to
-            marks = random.random((DRAWS, len(running), 1), np.float32) * running[:, -1:]
-            cells = firsts[:, None] + np.vstack([choices.answers, (running > marks).argmax(axis=2)])
+        up_to, count_type = np.tri(width, dtype=np.float32), np.min_scalar_type(width)
+        for start in range(0, events.shape[1], TOKENS_PER_STEP):
+            choices, firsts = self._choices(events[:, start : start + TOKENS_PER_STEP])
+            running = up_to @ choices.odds.T
+            marks = random.random((DRAWS, 1, running.shape[1]), np.float32) * running[-1]
+            rivals = _remainder((running <= marks).view(np.uint8).sum(1, count_type), width)
+            cells = firsts[:, None] + np.vstack([choices.answers, rivals])
             odds = np.exp(weights.take(cells).sum(axis=0))
             pulls = odds / -odds.sum(axis=0)
             pulls[0] += 1

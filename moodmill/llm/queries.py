@@ -124,8 +124,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability by a model that has not seen one document in seven."""
     docs = read_corpus(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = fit_language_model(docs.where(~held_out))
-    return model.score(docs).select(
+    model = fit_language_model(docs, held_out=held_out)
+    return model.score().select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

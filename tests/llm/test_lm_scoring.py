@@ -10,11 +10,12 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
-from moodmill.llm import queries
+from moodmill.llm import lm_scoring, queries
 from moodmill.llm.lm_scoring import ModelSettings, fit_language_model
-from moodmill.llm.lm_words import WordWeights, events_of
+from moodmill.llm.lm_words import Ranking, WordWeights, events_of
 from moodmill.llm.maxent import MaxEnt, Tokens
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
@@ -164,3 +165,24 @@ def test_a_shipped_model_is_trained_in_arrays_of_built_in_types():
 def test_a_model_too_large_to_broadcast_is_refused():
     with pytest.raises(InputError, match="too large"):
         replace(SMALL, blocks_per_feature=1_000_000)
+
+
+def test_a_corpus_is_sent_once_for_learning_and_scoring(spark, echoing, monkeypatch):
+    docs = table(spark, "documents", enumerate(echoing_texts()))
+    expected = np.array(rows_of(echoing[1].score(docs)))
+    model = fit_language_model(docs, SMALL, held_out=F.col("doc_id") >= 300)
+    scores = model.score()
+    assert scores._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert np.allclose(rows_of(scores), expected, rtol=1e-7)
+    monkeypatch.setattr(lm_scoring, "SCORED_PER_COPY", 20_000)
+    assert np.allclose(rows_of(model.score()), expected, rtol=1e-7)
+
+
+def test_the_digits_of_a_rank_share_out_the_mass_of_its_slot():
+    sizes, masses = np.array([1, 2, 37, 150, 1, 70]), np.array([1, 9, 3, 2, 1, 2])
+    knots, totals = (np.append(0.0, np.cumsum(each)) for each in (sizes, sizes * masses))
+    ranking = Ranking(2, np.array([0, 0, 0, 190, 261]), knots, totals)
+    for slot, own in enumerate(np.split(np.repeat(masses, sizes), [190]), 2):
+        tokens, _, answers, odds = ranking.choices(np.arange(len(own)) * 4 + slot)
+        logs = np.log(odds[np.arange(len(odds)), answers] / odds.sum(axis=1))
+        assert np.allclose(np.exp(np.bincount(tokens, logs)), own / own.sum())
