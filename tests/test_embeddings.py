@@ -11,6 +11,7 @@ from moodmill.errors import MissingClassError
 from moodmill.jobs.classify import classify_embeddings
 from moodmill.models import embedding_steps, paragraph_vectors
 from moodmill.models.embedding_steps import EmbeddingSettings
+from moodmill.models.logistic import fit_dense_logistic
 from moodmill.models.paragraph_vectors import ParagraphVectors, fit_paragraph_vectors
 from moodmill.models.suggestions import SUGGESTIONS_PER_WORD, suggest_words
 from moodmill.operators import neighbours
@@ -210,3 +211,16 @@ def test_suggestions_are_bare_words_that_are_not_listed_yet(spark, tmp_path):
     unlisted = [("don't", 1), ("fine", 3), ("once", 1)]
     assert suggested() == [(word, *other) for word in ("Good", "bad") for other in unlisted]
     assert suggested(min_occurrences=2) == [("Good", "fine", 3), ("bad", "fine", 3)]
+
+
+def test_correlated_vectors_are_fitted_in_a_few_passes(spark, monkeypatch):
+    monkeypatch.setattr("moodmill.models.logistic.MAX_ITERATIONS", 10)
+    rng = np.random.default_rng(10)
+    sources = rng.standard_normal((2_000, 12))
+    x = (sources * np.geomspace(0.01, 3, 12)) @ rng.standard_normal((12, 12)) + 1
+    x = x.astype(np.float32).astype(float)
+    is_pos = sources[:, ::3].sum(axis=1) + rng.logistic(size=len(x)) > 0
+    rows = [("pos" if pos else "neg", vector) for pos, vector in zip(is_pos, x.tolist())]
+    model = fit_dense_logistic(frame(spark, "label string, embedding array<float>", rows))
+    weights, bias = plain.logistic_minimum(x, is_pos.astype(float))
+    assert [*model.weights, model.intercept] == pytest.approx([*weights, bias], abs=1e-7)
