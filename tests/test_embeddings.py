@@ -224,3 +224,28 @@ def test_correlated_vectors_are_fitted_in_a_few_passes(spark, monkeypatch):
     model = fit_dense_logistic(frame(spark, "label string, embedding array<float>", rows))
     weights, bias = plain.logistic_minimum(x, is_pos.astype(float))
     assert [*model.weights, model.intercept] == pytest.approx([*weights, bias], abs=1e-7)
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The rows of the last table that training has stored under each name."""
+    tables, store = {}, paragraph_vectors.store
+
+    def remember(rows, path, **options):
+        stored = store(rows, path, **options)
+        tables[path.rpartition("/")[2]] = stored.collect()
+        return stored
+
+    monkeypatch.setattr(paragraph_vectors, "store", remember)
+    return tables
+
+
+def test_only_words_that_the_broadcast_cannot_hold_are_joined(
+    spark, tmp_path, monkeypatch, stored_rows
+):
+    texts = [" ".join(f"word{n}" for n in range(30) if i < 20 + n) for i in range(50)]
+    docs = frame(spark, "doc_id long, text string", list(enumerate(texts)))
+    word_bytes = 2 * QUICK.size + paragraph_vectors.WORD_ROW_BYTES
+    monkeypatch.setattr(paragraph_vectors, "BROADCAST_BYTES", 27 * word_bytes)
+    fit_paragraph_vectors(docs, f"{tmp_path}/model", replace(QUICK, epochs=1))
+    assert len({row.key for row in stored_rows["requests"]}) == 3
