@@ -1,13 +1,16 @@
 """Paragraph vectors: their training order, what they learn, and the search for similar words."""
 
 import random
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from moodmill.errors import MissingClassError
+from moodmill.functions.matrices import pack
 from moodmill.jobs.classify import classify_embeddings
 from moodmill.models import embedding_steps, paragraph_vectors
 from moodmill.models.embedding_steps import EmbeddingSettings
@@ -249,3 +252,26 @@ def test_only_words_that_the_broadcast_cannot_hold_are_joined(
     monkeypatch.setattr(paragraph_vectors, "BROADCAST_BYTES", 27 * word_bytes)
     fit_paragraph_vectors(docs, f"{tmp_path}/model", replace(QUICK, epochs=1))
     assert len({row.key for row in stored_rows["requests"]}) == 3
+
+
+def peak_bytes(function, *arguments):
+    tracemalloc.start()
+    try:
+        function(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_a_task_holds_its_weights_once_to_train_and_packed_to_infer():
+    keys = np.arange(60_000)
+    weights = np.random.default_rng(11).random((len(keys), 200), np.float32) / 50
+    words = pa.table({"key": keys, "occurrences": keys * 0 + 2, "weights": pack(weights)})
+    noise = words.append_column("slots", [keys * 0 + 1])
+    noise = noise.append_column("outputs", pack(weights[:, 100:]))
+    words, ids = words.append_column("shared", [keys >= 0]), np.arange(600)
+    docs = pa.table({"doc_id": ids, "sort_key": ids, "tokens": keys.reshape(600, -1).tolist()})
+    sampling = embedding_steps.Sampling(EmbeddingSettings(epochs=1), 2 * len(keys))
+    training = peak_bytes(embedding_steps.train_shard, 0, docs, words[:0], words, 0, sampling)
+    inferring = peak_bytes(embedding_steps.infer_shard, docs, words, noise, sampling)
+    assert training < 1.5 * weights.nbytes and inferring < 0.5 * weights.nbytes
