@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.errors import MissingClassError
-from moodmill.functions.matrices import pack
+from moodmill.functions.matrices import pack, pack_exactly, unpack_exactly
 from moodmill.jobs.classify import classify_embeddings
 from moodmill.models import embedding_steps, paragraph_vectors
 from moodmill.models.embedding_steps import EmbeddingSettings
@@ -275,3 +275,27 @@ def test_a_task_holds_its_weights_once_to_train_and_packed_to_infer():
     training = peak_bytes(embedding_steps.train_shard, 0, docs, words[:0], words, 0, sampling)
     inferring = peak_bytes(embedding_steps.infer_shard, docs, words, noise, sampling)
     assert training < 1.5 * weights.nbytes and inferring < 0.5 * weights.nbytes
+
+
+def test_sums_of_changes_are_packed_without_rounding():
+    sizes = 2 ** np.arange(31)[:, None]
+    units = np.random.default_rng(12).integers(1 - sizes, sizes, (31, 13))
+    column = pa.concat_arrays([pack_exactly(units.astype(np.int32)), pack_exactly(units << 9)])
+    assert (unpack_exactly(column, 13) * 2**16 == np.vstack([units, units << 9])).all()
+
+
+def test_a_task_writes_one_change_per_word_for_all_its_shards(
+    spark, topical_docs, tmp_path, monkeypatch, stored_rows
+):
+    docs, cores = frame(spark, "reviews", topical_docs), spark.sparkContext.defaultParallelism
+
+    def train(name):
+        model = fit_paragraph_vectors(docs, f"{tmp_path}/{name}", replace(QUICK, shards=6 * cores))
+        keys = [row.key for row in stored_rows["shards"] if row.shared]
+        most_rows = np.unique_counts(keys).counts.max()
+        return most_rows, rows_of(model.document_vectors()), rows_of(model.words())
+
+    most_pooled, *pooled = train("pooled")
+    monkeypatch.setattr(paragraph_vectors, "MIN_POOLED_SHARDS", 1_000)
+    most_apart, *apart = train("apart")
+    assert most_pooled <= cores < most_apart and pooled == apart
