@@ -1,8 +1,8 @@
 """Taking the tokens of encoded texts to their blocks of word weights, and their scores back."""
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.llm.batches import numbers, text_batches
-from moodmill.llm.lm_words import Blocks, Ranking, WordWeights, events_of, mix, parts_of
+from moodmill.llm.lm_words import Blocks, Ranking, WordWeights, events_of, mix
 from moodmill.llm.maxent import MaxEnt
-from moodmill.llm.ragged import offsets_of, owners, ranges, run_starts
+from moodmill.llm.ragged import offsets_of, ranges, run_starts
 from moodmill.llm.shipping import Shipped
 
 # A history that would fill more than this part of a block is divided.
@@ -27,62 +27,140 @@ DEALING_BYTES = 8 * 1024 * 1024
 SEEN, STEPS = 4, 5
 
 
-def _compress(matrix: np.ndarray) -> bytes:
-    """Whole numbers, with their bytes of like significance together, as most of those are zero."""
-    n_bytes = 4 if np.abs(matrix).max() < 2**31 else 8
-    planes = np.ascontiguousarray(matrix, f"<i{n_bytes}").view(np.uint8).reshape(-1, n_bytes).T
-    header = np.array([n_bytes, *matrix.shape], "<i4").tobytes()
-    return header + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+def _compress(rows: Sequence[np.ndarray], starts: Sequence[int] = (0,)) -> list[bytes]:
+    """A parcel for the columns from each of ``starts`` to the next, of rows of whole numbers.
 
-
-def _expand(data: bytes) -> np.ndarray:
-    n_bytes, *shape = np.frombuffer(data, "<i4", 3).tolist()
-    planes = np.frombuffer(pa.decompress(data[12:], n_bytes * math.prod(shape), "zstd"), np.uint8)
-    return np.stack(planes.reshape(n_bytes, -1), axis=1).view(f"<i{n_bytes}").reshape(shape)
+    Bytes of like significance lie together, and those that a row never needs are left out.
+    """
+    widths = [8 if row.min() < 0 else (int(row.max()).bit_length() + 7) // 8 for row in rows]
+    planes = np.empty((sum(widths), len(rows[0])), np.uint8)
+    for row, own in zip(rows, np.split(planes, np.cumsum(widths))):
+        for place, plane in enumerate(own):
+            np.right_shift(row, 8 * place, out=plane, casting="unsafe")
+    return [
+        bytes([len(rows), *widths])
+        + part.shape[1].to_bytes(4)
+        + pa.compress(part.ravel(), "zstd", asbytes=True)
+        for part in np.split(planes, starts[1:], axis=1)
+    ]
+
+
+def _expand(parcels: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of several parcels side by side, and how many columns each parcel has."""
+    n_rows = parcels[0][0]
+    widths = [data[1 : n_rows + 1] for data in parcels]
+    sizes = [int.from_bytes(data[n_rows + 1 : n_rows + 5]) for data in parcels]
+    widest = np.max([list(each) for each in set(widths)], axis=0)
+    firsts, offsets = offsets_of(widest), offsets_of(sizes)
+    places = {each: ranges(firsts[:-1], list(each)) for each in set(widths)}
+    planes = np.zeros((firsts[-1], offsets[-1]), np.uint8)
+    for data, own, start, size in zip(parcels, map(places.get, widths), offsets.tolist(), sizes):
+        flat = pa.decompress(data[n_rows + 5 :], len(own) * size, "zstd")
+        planes[own, start : start + size] = np.frombuffer(flat, np.uint8).reshape(len(own), size)
+    rows = np.zeros((n_rows, offsets[-1]), np.uint32 if widest.max() <= 4 else np.int64)
+    for row, own in zip(rows, np.split(planes, firsts[1:])):
+        for plane in own[::-1]:
+            row <<= 8
+            row |= plane
+    return rows, np.array(sizes)
+
+
+def _commonest(counted: list[np.ndarray], n_kept: int) -> np.ndarray:
+    """Merge rows of keys and counts, and take the same off all counts until ``n_kept`` are left."""
+    keys, counts = np.hstack(counted)
+    order = np.argsort(keys, stable=True)
+    starts = run_starts(keys[order])
+    keys, counts = keys[order[starts]], np.add.reduceat(counts[order], starts)
+    if len(keys) > n_kept:
+        counts -= np.partition(counts, -n_kept - 1)[-n_kept - 1]
+    return np.array([keys, counts]).compress(counts > 0, axis=1)
 
 
 def _count_pairs(
-    words: Shipped, busy_words: np.ndarray, batches: Iterator[pa.RecordBatch]
+    words: Shipped,
+    blocks: Blocks,
+    n_kept: int,
+    among: np.ndarray | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    """One summary of a task's pairs of busy words, or only of those ``among`` some sorted keys.
+
+    It has at most ``n_kept`` rows. Counts are exact if there are no more pairs than that, and else
+    too low by less than one in ``n_kept`` tokens (Misra and Gries, 1982).
+    """
+    counted, n_held = [np.zeros((2, 0), np.int64)], 0
     for texts in text_batches(batches):
         pairs = words.value.decode(texts).before("words", (1, 2))
         for distance in range(2):
-            pairs = pairs.compress(parts_of(pairs[distance], busy_words) > 1, axis=1)
-        keys = mix(*pairs)
-        yield pa.record_batch(list(np.unique(keys, return_counts=True)), ["key", "count"])
+            pairs = pairs.compress(blocks.word_parts(pairs[distance]) > 1, axis=1)
+        found = np.array(np.unique(mix(*pairs), return_counts=True))
+        if among is not None:
+            found = found[:, among[np.searchsorted(among[:-1], found[0])] == found[0]]
+        counted.append(found)
+        n_held += found.shape[1]
+        if n_held > n_kept:
+            counted, n_held = [_commonest(counted, n_kept)], 0
+    yield pa.record_batch(list(_commonest(counted, n_kept)), ["key", "count"])
 
 
 def plan_blocks(
     texts: DataFrame, words: Shipped, ranked: DataFrame, n_tokens: int, tokens_per_block: int
 ) -> Blocks:
-    """As many blocks as the encoded training ``texts`` need, with their busy histories divided."""
+    """As many blocks as the encoded training ``texts`` need, with their busy histories divided.
 
-    def busy(counts: DataFrame) -> np.ndarray:
-        parts = F.ceil(F.col("count") / (BUSY_SHARE * tokens_per_block)).alias("parts")
-        found = counts.select("key", parts).where("parts > 1").toArrow().sort_by("key")
+    Pairs of busy words grow as the square of their number, but few are busy themselves. A bounded
+    summary per core names all that can be, and a second pass counts those exactly.
+    """
+    limit = BUSY_SHARE * tokens_per_block
+    n_kept = math.ceil(2 * n_tokens / limit)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    texts = texts.select("text", "rare").coalesce(cores)
+
+    def above(counts: DataFrame, least: float) -> np.ndarray:
+        parts = F.ceil(F.col("count") / limit).alias("parts")
+        found = counts.where(F.col("count") > least).select("key", parts).toArrow().sort_by("key")
         return np.array(numbers(found, "key", "parts"))
 
-    busy_words = busy(ranked.withColumnRenamed("code", "key"))
-    pairs = texts.mapInArrow(partial(_count_pairs, words, busy_words), "key long, count long")
-    busy_pairs = busy(pairs.groupBy("key").agg(F.sum("count").alias("count")))
-    return Blocks(max(math.ceil(n_tokens / tokens_per_block), 1), busy_words, busy_pairs)
+    def pairs(among: np.ndarray | None = None) -> DataFrame:
+        count = partial(_count_pairs, words, blocks, n_kept, among)
+        counts = texts.mapInArrow(count, "key long, count long")
+        return counts.groupBy("key").agg(F.sum("count").alias("count"))
+
+    n_blocks = max(math.ceil(n_tokens / tokens_per_block), 1)
+    busy_words = above(ranked.withColumnRenamed("code", "key"), limit)
+    blocks = Blocks(n_blocks, busy_words, np.zeros((2, 0), np.int64))
+    candidates, _ = above(pairs(), limit / 2)
+    if not len(candidates):
+        return blocks
+    return replace(blocks, busy_pairs=above(pairs(candidates), limit))
+
+
+def _sort_by_first(rows: list[np.ndarray]) -> list[np.ndarray]:
+    """With few keys, putting values in their places is faster than fetching them in order."""
+    places = np.empty(len(rows[0]), np.int64)
+    places[np.argsort(rows[0], stable=True)] = np.arange(len(places))
+    results = [np.empty_like(row) for row in rows]
+    for result, row in zip(results, rows):
+        result[places] = row
+    return results
 
 
 def _deal(
     words: Shipped, blocks: Shipped, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    words, blocks = words.value, blocks.value
     for texts in text_batches(batches, DEALING_BYTES):
-        tokens, rows = words.value.decode(texts), texts["row"].to_numpy()
-        events, text_of = events_of(tokens), owners(tokens.counts)
-        homes = blocks.value.of(events, ranges(0, tokens.counts))
-        order = np.argsort(homes.astype(np.min_scalar_type(blocks.value.count)), stable=True)
-        starts, seen = run_starts(homes[order]), texts["seen"].to_numpy(zero_copy_only=False)
-        parcels = [_compress(rows[None])]
-        for part in np.split(order, starts[1:]):
-            own = text_of.take(part)
-            parcel = np.vstack([events.take(part, axis=1), seen[own], np.diff(own, prepend=0)])
-            parcels.append(_compress(parcel))
-        columns = [np.append(-1 - rows[0], homes[order[starts]]), np.full(len(parcels), rows[0])]
+        tokens, rows = words.decode(texts), texts["row"].to_numpy()
+        events = events_of(tokens)
+        homes = blocks.of(events, ranges(0, tokens.counts))
+        text_of = np.repeat(np.arange(len(rows), dtype=np.int32), tokens.counts)
+        seen = np.repeat(texts["seen"].to_numpy(zero_copy_only=False).view(np.uint8), tokens.counts)
+        homes, text_of, seen, *events = _sort_by_first([homes, text_of, seen, *events])
+        starts = run_starts(homes)
+        steps = np.ediff1d(text_of, to_begin=text_of[0])
+        steps[starts] = text_of[starts]
+        parcels = _compress([rows]) + _compress([*events, seen, steps], starts)
+        columns = [np.append(-1 - rows[0], homes[starts]), np.full(len(parcels), rows[0])]
         yield pa.record_batch([*columns, pa.array(parcels)], ["block", "batch", "events"])
 
 
@@ -108,33 +186,39 @@ class _Scorer:
     def _parts(self) -> tuple[MaxEnt, Ranking]:
         return self.maxent.value, self.ranking.value
 
-    def _sums(self, parcels: list[np.ndarray], scored: list[bool]) -> Iterator[bytes]:
-        seen = [parcel[:SEEN].compress(parcel[SEEN], axis=1) for parcel in parcels]
-        weights = WordWeights(*self._parts, np.hstack(seen, dtype=np.int64))
-        asked = [parcel for parcel, wanted in zip(parcels, scored) if wanted]
-        logs = weights.log10_chances(np.hstack([each[:SEEN] for each in asked], dtype=np.int64))
-        logs = np.rint(logs / SCORE_UNIT).astype(np.int64)
-        ends = offsets_of(np.array([parcel.shape[1] for parcel in asked]))[1:]
-        for parcel, own_logs in zip(asked, np.split(logs, ends)):
-            starts = run_starts(parcel[STEPS].cumsum())
-            yield _compress(np.vstack([parcel[STEPS, starts], np.add.reduceat(own_logs, starts)]))
+    def _sums(self, parcels: list[bytes], scored: np.ndarray) -> list[bytes]:
+        rows, sizes = _expand(parcels)
+        events, seen, asked = rows[:SEEN], rows[SEEN] > 0, np.repeat(scored, sizes)
+        weights = WordWeights(*self._parts, events.compress(seen, axis=1))
+        logs, unseen = np.zeros(len(seen)), asked & ~seen
+        logs[unseen] = weights.log10_chances(events.compress(unseen, axis=1))
+        if (asked & seen).any():
+            logs[seen] = weights.log10_learned()
+        losses, steps = np.rint(logs[asked] / -SCORE_UNIT).astype(np.int64), rows[STEPS][asked]
+        firsts, starts_text = offsets_of(sizes[scored])[:-1], steps > 0
+        starts_text[firsts] = True
+        starts = np.flatnonzero(starts_text)
+        sums = [steps[starts], np.add.reduceat(losses, starts)]
+        return _compress(sums, np.searchsorted(starts, firsts))
 
     def score_block(self, parcels: pa.Table) -> pa.Table:
         asked, lists_rows = parcels.filter(parcels["scored"]), parcels["block"][0].as_py() < 0
         sums = asked["events"]
         if len(asked) and not lists_rows:
-            expanded = [_expand(data) for data in parcels["events"].to_pylist()]
-            sums = pa.array(self._sums(expanded, parcels["scored"].to_pylist()), pa.binary())
+            sums = self._sums(parcels["events"].to_pylist(), parcels["scored"].to_numpy())
+            sums = pa.array(sums, pa.binary())
         columns = [asked["batch"], np.full(len(asked), lists_rows), sums]
         return pa.table(columns, ["batch", "lists_rows", "sums"])
 
 
 def _add_up(parcels: pa.Table) -> pa.Table:
     *sums, rows = parcels.sort_by("lists_rows")["sums"].to_pylist()
-    (rows,) = _expand(rows)
+    (rows,), _ = _expand([rows])
+    (steps, losses), sizes = _expand(sums)
+    passed = offsets_of(steps)
+    text_of = passed[1:] - np.repeat(passed[offsets_of(sizes)[:-1]], sizes)
     totals = np.zeros(len(rows), np.int64)
-    for steps, logs in map(_expand, sums):
-        totals[steps.cumsum()] += logs
+    np.subtract.at(totals, text_of, losses.astype(np.int64))
     return pa.table({"row": rows.astype(np.int64), "score": totals * SCORE_UNIT})
 
 

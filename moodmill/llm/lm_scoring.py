@@ -27,7 +27,7 @@ from moodmill.llm.lm_words import Blocks, Ranking
 from moodmill.llm.maxent import FEATURES, MaxEnt
 from moodmill.llm.shipping import Shipped
 from moodmill.operators.lookup import can_broadcast
-from moodmill.workspace import materialize
+from moodmill.workspace import materialize, scratch_folder, short_lived_shuffles, store
 
 # A block of word weights that has more tokens than this to score is copied.
 SCORED_PER_COPY = 2_000_000
@@ -192,21 +192,22 @@ def fit_language_model(
     """
     docs, spark = id_and_text(docs), docs.sparkSession
     docs = docs.withColumn("seen", F.lit(True) if held_out is None else ~held_out.eqNullSafe(True))
-    counts = materialize(count_tokens(docs.where("seen").select("text")), "token-counts")
-    n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    words = WordList.of_counts(counts, settings.listed_words, settings.classes**2)
-    model = MaxEnt.untrained(
-        words.slot_masses.reshape(settings.classes, -1), settings.blocks_per_feature * BLOCK_ROWS
-    )
-    shipped = Shipped(spark, words)
-    ranked = materialize(rank_words(counts, words), "ranked-words")
-    n_merges, n_shards = settings.schedule(n_tokens)
-    corpus = encode_texts(docs, shipped, ranked, n_merges)
-    texts, shard = corpus.where("seen"), F.pmod("order", n_merges * n_shards).alias("shard")
-    for number in range(n_merges):
-        part = texts.where(F.col("part") == number)
-        _train_round(part.select("text", "rare", "order", shard), shipped, model)
-    blocks = plan_blocks(texts, shipped, ranked, n_tokens, settings.tokens_per_block)
-    shipped.destroy()
-    ranking = fetch_ranking(ranked, settings.classes)
+    with short_lived_shuffles(spark):
+        with scratch_folder(spark, "token-counts") as folder:
+            counts = store(count_tokens(docs.where("seen").select("text")), folder)
+            n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+            words = WordList.of_counts(counts, settings.listed_words, settings.classes**2)
+            ranked = materialize(rank_words(counts, words), "ranked-words")
+        masses = words.slot_masses.reshape(settings.classes, -1)
+        model = MaxEnt.untrained(masses, settings.blocks_per_feature * BLOCK_ROWS)
+        shipped = Shipped(spark, words)
+        n_merges, n_shards = settings.schedule(n_tokens)
+        corpus = encode_texts(docs, shipped, ranked, n_merges)
+        texts, shard = corpus.where("seen"), F.pmod("order", n_merges * n_shards).alias("shard")
+        for number in range(n_merges):
+            part = texts.where(F.col("part") == number)
+            _train_round(part.select("text", "rare", "order", shard), shipped, model)
+        blocks = plan_blocks(texts, shipped, ranked, n_tokens, settings.tokens_per_block)
+        shipped.destroy()
+        ranking = fetch_ranking(ranked, settings.classes)
     return LanguageModel(ranked, corpus, texts, n_tokens, n_distinct, words, ranking, blocks, model)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from moodmill.llm.batches import binary_rows, flat_bytes, numbers, text_batches
 from moodmill.llm.lm_words import Ranking
 from moodmill.llm.maxent import Tokens
-from moodmill.llm.ragged import offsets_of, ranges
+from moodmill.llm.ragged import offsets_of, ranges, remainder
 from moodmill.llm.shipping import Shipped
 from moodmill.llm.words import WHITE_SPACE, Words, split_words
 from moodmill.workspace import new_folder, scratch_folder, store
@@ -30,6 +30,7 @@ ENDING_BYTES = 3
 MAX_LISTED_BYTES = 64
 COUNTING_BYTES = 8 * 1024 * 1024
 ENCODING_BYTES = 4 * 1024 * 1024
+TOKEN_STORAGE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +99,7 @@ class WordList:
         found, ends = found.fill_null(len(self.words)).to_numpy(), offsets_of(words.counts)
         rare = np.flatnonzero(found == len(self.words))
         unlisted = Words(words.values.take(rare), np.diff(np.searchsorted(rare, ends)))
-        slots = np.append(self.slots, 0)[found]
+        slots = np.append(self.slots, 0).take(found)
         slots[rare] = shared_slots(unlisted.values, len(self.slot_masses))
         found, slots = np.insert(found, ends[1:], 0), np.insert(slots, ends[1:], 0)
         return Tokens(found, slots, words.counts + 1), unlisted
@@ -107,13 +108,15 @@ class WordList:
         """The tokens of rows of ``encode_texts``, with each word as its code."""
         data, offsets = flat_bytes(texts["text"])
         found, offsets = data.view("<i4"), offsets // 4
-        codes = np.where(found < 0, -found, self.codes[np.maximum(found, 0)])
-        unlisted = np.flatnonzero(found < 0)
         places, joined = (part.to_numpy() for part in texts["rare"].flatten().flatten())
+        fits = max(self.codes.max(), joined.max(initial=0)) < 2**31
+        codes = self.codes.astype(np.int32 if fits else np.int64).take(found, mode="clip")
+        unlisted = np.flatnonzero(found < 0)
+        codes[unlisted] = -found[unlisted]
         n_joined = texts["rare"].value_lengths().fill_null(0).to_numpy()
         firsts = np.repeat(np.searchsorted(unlisted, offsets[:-1]), n_joined)
         codes[unlisted[firsts + places]] = joined
-        return Tokens(codes, codes % len(self.slot_masses), np.diff(offsets))
+        return Tokens(codes, remainder(codes, len(self.slot_masses)), np.diff(offsets))
 
 
 def rank_words(counts: DataFrame, words: WordList) -> DataFrame:
@@ -147,7 +150,7 @@ def fetch_ranking(ranked: DataFrame, width: int) -> Ranking:
 
 def _encode(words: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.append(words.value.counts, 0)
-    log_counts = np.log10(counts + 1)
+    known, log_counts = np.sign(counts), np.log10(counts + 1)
     for docs in text_batches(batches, ENCODING_BYTES):
         tokens, unlisted = words.value.encode(docs["text"])
         offsets = offsets_of(tokens.counts)
@@ -157,8 +160,8 @@ def _encode(words: Shipped, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
                 "doc_id": docs["doc_id"],
                 "seen": docs["seen"],
                 "n_tokens": tokens.counts,
-                "n_known": np.add.reduceat(np.sign(counts)[tokens.words], offsets[:-1]),
-                "log_counts": np.add.reduceat(log_counts[tokens.words], offsets[:-1]),
+                "n_known": np.add.reduceat(known.take(tokens.words), offsets[:-1]),
+                "log_counts": np.add.reduceat(log_counts.take(tokens.words), offsets[:-1]),
                 "text": binary_rows(found.astype("<i4"), offsets),
                 "unlisted": unlisted.lists(),
             }
@@ -179,7 +182,7 @@ def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame, n_parts: in
         "unlisted array<string>",
     ).withColumn("row", F.monotonically_increasing_id())
     with scratch_folder(spark, "listed-tokens") as folder:
-        texts = store(texts, folder, compression="zstd")
+        texts = store(texts, folder, **TOKEN_STORAGE)
         # The common words were looked up in the tasks, so no busy word is left in this join.
         rare = (
             texts.select("row", F.posexplode("unlisted").alias("place", "word"))
@@ -202,4 +205,4 @@ def encode_texts(docs: DataFrame, words: Shipped, ranked: DataFrame, n_parts: in
             F.xxhash64("doc_id", "text").alias("order"),
         )
         texts = texts.withColumn("part", F.pmod("order", n_parts))
-        return store(texts, new_folder(spark, "tokens"), ["part"], compression="zstd")
+        return store(texts, new_folder(spark, "tokens"), ["part"], **TOKEN_STORAGE)

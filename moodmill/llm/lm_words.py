@@ -9,35 +9,52 @@ block only, and travels to it as an *event*: its code, those of the two words be
 slot of the third.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 from moodmill.llm.maxent import DAMPING, DECAY, DRAWS, RATE, TOKENS_PER_STEP, MaxEnt, Tokens
-from moodmill.llm.ragged import owners, ranges
+from moodmill.llm.ragged import offsets_of, owners, ranges, remainder, run_starts
 
 # A block has this many weights for each of its training tokens, which changes some twenty.
 WEIGHTS_PER_TOKEN = 64
 WEIGHTS_PER_COUNTER = 4
 MIXER = np.uint64(0x9E3779B97F4A7C15)
+# Events are worked on this many at a time: enough to hide NumPy's overhead, in little memory.
+EVENTS_PER_GROUP = 8_192
+# Common words have low codes. Those below this are looked up directly, and the others searched.
+DIRECT_CODES = 2**18
 
 
-def mix(*columns: np.ndarray) -> np.ndarray:
-    """A non-negative hash of each row of whole numbers."""
-    hashed = np.ones(1, np.uint64)
+def _stir(state: np.ndarray, column: np.ndarray) -> np.ndarray:
+    hashed = state + column.astype(np.int64, copy=False).view(np.uint64)
+    hashed *= MIXER
+    hashed ^= hashed >> 32
+    return hashed
+
+
+def _state(*columns: np.ndarray) -> np.ndarray:
+    """What ``mix`` has made of its first columns, to be shared by hashes that begin alike."""
+    state = MIXER
     for column in columns:
-        hashed = hashed * MIXER + column.astype(np.int64, copy=False).view(np.uint64)
-        hashed *= MIXER
-        hashed ^= hashed >> 32
-    return (hashed >> 1).view(np.int64)
+        state = _stir(state, column)
+        state *= MIXER
+    return state
 
 
-def _remainder(values: np.ndarray, divisor: int) -> np.ndarray:
-    """NumPy divides by a constant many times faster than it takes a remainder."""
-    return values - values // divisor * divisor
+def _finish(state: np.ndarray, column: np.ndarray) -> np.ndarray:
+    hashed = _stir(state, column)
+    hashed >>= 1
+    return hashed
+
+
+def mix(*columns: np.ndarray) -> np.ndarray:
+    """A non-negative hash of each row of whole numbers."""
+    return _finish(_state(*columns[:-1]), columns[-1]).view(np.int64)
 
 
 def events_of(tokens: Tokens) -> np.ndarray:
@@ -46,6 +63,27 @@ def events_of(tokens: Tokens) -> np.ndarray:
     return np.vstack([tokens.words, *earlier])
 
 
+def _running(odds: np.ndarray) -> np.ndarray:
+    """The running sums along each row, by a product, which is faster than ``cumsum``."""
+    return odds @ np.tri(odds.shape[1], dtype=np.float32).T
+
+
+def _draw(running: np.ndarray, rows: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """By bisection, where some ``rows`` of running odds first pass ``shares`` of their totals."""
+    flat, width = running.ravel(), running.shape[1]
+    starts = rows * width
+    totals = flat[width - 1 :].take(starts)
+    marks, found, left = np.multiply(shares, totals, order="C"), np.tile(starts, (DRAWS, 1)), width
+    while half := left // 2:
+        passed = flat[half - 1 :].take(found, mode="wrap") <= marks
+        found += passed.view(np.uint8) * np.min_scalar_type(half).type(half)
+        left -= half
+    found -= starts
+    # A mark can be rounded up to its total, and then counts as the first answer.
+    found[marks >= totals] = 0
+    return found
+
+
 class Choices(NamedTuple):
     """Softmaxes on the way to some tokens, with their ``odds`` before any word weights."""
 
@@ -87,7 +125,7 @@ class Ranking:
         starts = self.starts[np.searchsorted(self.starts, words, "right") - 1]
         for digit in range(self._digits.max()):
             span = self.width**digit
-            firsts = words - _remainder(words - starts, span * self.width)
+            firsts = words - remainder(words - starts, span * self.width)
             firsts = np.union1d(firsts, firsts + span * self.width)
             firsts = firsts[firsts < self.starts[-1]]
             stops = self.starts[np.searchsorted(self.starts, firsts, "right")]
@@ -96,17 +134,47 @@ class Ranking:
             odds.append(np.diff(np.interp(edges, self.knots, self.masses)).astype(np.float32))
         return np.concatenate(keys), np.vstack(odds)
 
-    def choices(self, codes: np.ndarray) -> Choices:
-        """The choices that lead from each word's slot to the word."""
-        ranks, slots = codes // self.width**2, _remainder(codes, self.width**2)
+    @cached_property
+    def running_odds(self) -> np.ndarray:
+        """The running sums along every row of ``odds``."""
+        return _running(self._odds[1])
+
+    def n_digits(self, codes: np.ndarray) -> np.ndarray:
+        """How many choices lie between each word's slot and the word."""
+        return self._digits.take(remainder(codes, self.width**2))
+
+    def _search(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        ranks, slots = codes // self.width**2, remainder(codes, self.width**2)
         tokens, digits = owners(self._digits[slots]), ranges(0, self._digits[slots])
         spans = (self.width ** np.arange(self._digits.max())).take(digits)
         leading = (ranks.take(tokens) / spans).astype(np.int64)
-        answers = _remainder(leading, self.width)
+        answers = remainder(leading, self.width)
         firsts = self.starts.take(slots).take(tokens) + (leading - answers) * spans
-        keys, odds = self._odds
-        rows = np.searchsorted(keys, digits * self.starts[-1] + firsts, "right") - 1
-        return Choices(tokens, mix(firsts, spans), answers, odds.take(rows, axis=0))
+        rows = np.searchsorted(self._odds[0], digits * self.starts[-1] + firsts, "right") - 1
+        return mix(firsts, spans), answers, rows
+
+    def paths(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The token, softmax, right answer and row of ``odds`` of each digit, lowest first.
+
+        Neighbours that differ only in their lowest digit pass the same softmaxes, found once.
+        """
+        lowest, n_digits = remainder(codes // self.width**2, self.width), self.n_digits(codes)
+        rounded = codes - lowest * self.width**2
+        runs, tokens, offsets = run_starts(rounded), owners(n_digits), offsets_of(n_digits)[:-1]
+        starts = np.repeat(offsets_of(n_digits[runs])[:-1], np.diff(runs, append=len(codes)))
+        places = (starts - offsets).take(tokens) + np.arange(len(tokens))
+        softmaxes, answers, rows = (found.take(places) for found in self._search(rounded[runs]))
+        answers[offsets[n_digits > 0]] = lowest[n_digits > 0]
+        return tokens, softmaxes, answers, rows
+
+    def odds(self, rows: np.ndarray) -> np.ndarray:
+        """The odds of all answers at some rows of ``paths``."""
+        return self._odds[1].take(rows, axis=0)
+
+    def choices(self, codes: np.ndarray) -> Choices:
+        """The choices that lead from each word's slot to the word."""
+        *path, rows = self.paths(codes)
+        return Choices(*path, self.odds(rows))
 
 
 @dataclass(frozen=True)
@@ -120,21 +188,101 @@ class Blocks:
     busy_words: np.ndarray
     busy_pairs: np.ndarray
 
-    def of(self, events: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The last word decides, then the one before a busy word, then the rest of the history."""
+    @cached_property
+    def _direct_parts(self) -> np.ndarray:
+        return parts_of(np.arange(DIRECT_CODES), self.busy_words).astype(np.int32)
+
+    def word_parts(self, codes: np.ndarray) -> np.ndarray:
+        """Into how many parts the histories that end in each word are divided."""
+        parts = self._direct_parts.take(codes, mode="clip")
+        others = np.flatnonzero(codes >= DIRECT_CODES)
+        parts[others] = parts_of(codes[others], self.busy_words)
+        return parts
+
+    def _of(self, events: np.ndarray, places: np.ndarray) -> np.ndarray:
         _, last, second, third = events
-        word_parts, pair_part = parts_of(last, self.busy_words), np.zeros_like(last)
-        # Only a busy word can end a busy pair.
+        word_parts, (word_part, pair_part) = self.word_parts(last), np.zeros((2, len(last)), int)
         busy = np.flatnonzero(word_parts > 1)
+        word_part[busy] = mix(second[busy]) % word_parts[busy]
+        # Only two busy words can make a busy pair.
+        busy = busy[self.word_parts(second[busy]) > 1]
         pair_parts = parts_of(mix(last[busy], second[busy]), self.busy_pairs)
         pair_part[busy] = mix(third[busy], places[busy]) % pair_parts
-        return _remainder(mix(last, mix(second) % word_parts, pair_part), self.count)
+        return remainder(mix(last, word_part, pair_part).view(np.uint64), self.count)
+
+    def of(self, events: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The last word decides, then the one before a busy word, then the rest of the history."""
+        homes = np.empty(len(places), np.min_scalar_type(self.count))
+        for start in range(0, len(homes), EVENTS_PER_GROUP):
+            chosen = slice(start, start + EVENTS_PER_GROUP)
+            homes[chosen] = self._of(events[:, chosen], places[chosen])
+        return homes
 
 
 def parts_of(keys: np.ndarray, busy: np.ndarray) -> np.ndarray:
     """Into how many parts each key is divided: one, unless it is ``busy``."""
-    found = np.searchsorted(busy[0], keys)
-    return np.where(np.append(busy[0], -1)[found] == keys, np.append(busy[1], 1)[found], 1)
+    if not busy.size:
+        return np.ones(len(keys), np.int64)
+    found = np.searchsorted(busy[0, :-1], keys)
+    return np.where(busy[0].take(found) == keys, busy[1].take(found), 1)
+
+
+class _Paths(NamedTuple):
+    """The choices of some events: those of class, those of slot, and then each event's digits.
+
+    ``firsts`` says per feature where their word weights start.
+    """
+
+    events: np.ndarray
+    tokens: np.ndarray
+    answers: np.ndarray
+    firsts: np.ndarray
+    digit_rows: np.ndarray
+
+
+class _Course:
+    """Where each choice comes when events are learned from in ``order``, a step at a time.
+
+    The choices of a step lie between two ``bounds``, in the order of ``_Paths``.
+    """
+
+    def __init__(self, order: np.ndarray, n_digits: np.ndarray):
+        self._turns, self._digits_before = np.empty_like(order), offsets_of(n_digits[order])
+        self._turns[order] = np.arange(len(order))
+        self._edges = np.append(np.arange(0, len(order), TOKENS_PER_STEP), len(order))
+        self.bounds = 2 * self._edges + self._digits_before[self._edges]
+
+    def places(self, chosen: np.ndarray) -> np.ndarray:
+        """The place of each choice of the ``chosen`` events."""
+        turns = self._turns.take(chosen)
+        steps, before = turns // TOKENS_PER_STEP, self._digits_before.take(turns)
+        starts, stops = self._edges.take(steps), self._edges[1:].take(steps)
+        classes = self.bounds.take(steps) + turns - starts
+        digits = ranges(2 * stops + before, self._digits_before[1:].take(turns) - before)
+        return np.concatenate([classes, classes + stops - starts, digits])
+
+
+class _Distinct:
+    """Equal events once, in ``groups`` by slot and rank, so that a group reads few distinct rows.
+
+    Each stands for as many of the given events as it ``counts``.
+    """
+
+    def __init__(self, events: np.ndarray, width: int):
+        self.by_hash = np.argsort(mix(*events))
+        events = events.take(self.by_hash, axis=1)
+        starts = run_starts(*events)
+        codes, counts = events[0].take(starts), np.diff(starts, append=events.shape[1])
+        keys = codes // width**3, remainder(codes, width**2)
+        order = np.lexsort([key.astype(np.uint16) for key in keys])
+        self._starts, self.counts = starts.take(order), counts.take(order)
+        self.events = events.take(self._starts, axis=1)
+        firsts = range(0, len(order), EVENTS_PER_GROUP)
+        self.groups = list(starmap(slice, pairwise([*firsts, len(order)])))
+
+    def members(self, group: slice) -> np.ndarray:
+        """The numbers of the given events that each one of ``group`` stands for, in turn."""
+        return self.by_hash.take(ranges(self._starts[group], self.counts[group]))
 
 
 class WordWeights:
@@ -143,50 +291,112 @@ class WordWeights:
     def __init__(self, maxent: MaxEnt, ranking: Ranking, events: np.ndarray):
         self._maxent, self._ranking = maxent, ranking
         self.size = WEIGHTS_PER_TOKEN * max(events.shape[1], 1)
-        factors = self._learn(events)
-        self._factors = sliding_window_view(np.exp(factors, out=factors), ranking.width)
-
-    def _choices(self, events: np.ndarray) -> tuple[Choices, np.ndarray]:
-        """All choices of some events, and per feature where their weights start."""
-        codes, last, second, _ = events
-        slots = _remainder(events, self._ranking.width**2)
-        upper = np.tile(np.arange(len(codes)), 2), *self._maxent.odds(slots[1:], slots[0])
-        choices = Choices(*map(np.concatenate, zip(upper, self._ranking.choices(codes))))
-        histories = last, mix(last, second)
-        keys = [mix(history[choices.tokens], choices.softmaxes) for history in histories]
-        return choices, _remainder(np.array(keys), self.size)
-
-    def _learn(self, events: np.ndarray) -> np.ndarray:
+        self._index_type = np.min_scalar_type(max(self.size, ranking.width))
+        self._learned = _Distinct(events, ranking.width)
+        self._learned_paths = list(self._paths(self._learned))
+        factors = self._learn(self._contests(events))
+        np.exp(factors, out=factors)
+        # Each overlapping run of factors is one element, which NumPy fetches faster than a row.
+        run = np.dtype((np.void, ranking.width * factors.itemsize))
+        self._factors = np.ndarray(self.size, run, factors, strides=factors.strides)
+
+    def _paths(self, distinct: _Distinct) -> Iterator[_Paths]:
+        width = self._ranking.width
+        for group in distinct.groups:
+            codes, last, second, _ = distinct.events[:, group].astype(np.int64)
+            upper, each = self._maxent.path(remainder(codes, width**2)), np.arange(len(codes))
+            tokens, *lower, digit_rows = self._ranking.paths(codes)
+            softmaxes, answers = map(np.concatenate, zip(upper, lower))
+            tokens = np.concatenate([each, each, tokens])
+            histories = _state(np.array([last, mix(last, second)])).take(tokens, axis=1)
+            yield _Paths(
+                distinct.events[:, group],
+                tokens.astype(np.min_scalar_type(len(codes))),
+                answers.astype(np.min_scalar_type(width)),
+                remainder(_finish(histories, softmaxes), self.size).astype(self._index_type),
+                digit_rows.astype(np.int32),
+            )
+
+    def _slot_odds(self, paths: _Paths) -> np.ndarray:
+        slots = remainder(paths.events, self._ranking.width**2)
+        return self._maxent.odds(slots[1:], slots[0])[-1]
+
+    def _with_rivals(self, paths: _Paths, counts: np.ndarray, shares: np.ndarray) -> list:
+        """Rows of firsts, answers and rivals, for events that each occur ``counts`` times."""
+        n_upper, own = 2 * len(counts), owners(counts)
+        n_digits = np.bincount(paths.tokens[n_upper:], minlength=len(counts))
+        upper = np.concatenate([own, own + len(counts)])
+        lower = ranges(offsets_of(n_digits).take(own), n_digits.take(own))
+        rivals = [
+            _draw(_running(self._slot_odds(paths)), upper, shares[:, : len(upper)]),
+            _draw(self._ranking.running_odds, paths.digit_rows[lower], shares[:, len(upper) :]),
+        ]
+        choices = np.concatenate([upper, lower + n_upper])
+        known = (row.take(choices, mode="wrap") for row in (*paths.firsts, paths.answers))
+        return [*known, *np.hstack(rivals, dtype=self._index_type, casting="unsafe")]
+
+    def _contests(self, events: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Per step of shuffled events, where their weights start, and their answers and rivals.
+
+        Rivals do not depend on word weights, so all are drawn first, group by group. Equal events
+        share their odds, but each has its own rivals and its own turn.
+        """
+        random, learned = np.random.default_rng(events.shape[1]), self._learned
+        course = _Course(random.permutation(learned.by_hash), self._ranking.n_digits(events[0]))
+        steps, n_choices = list(starmap(slice, pairwise(course.bounds))), course.bounds[-1]
+        shares = np.empty((n_choices, DRAWS), np.float32)
+        for step in steps:
+            drawn = random.random((DRAWS, step.stop - step.start), np.float32)
+            np.stack(drawn, axis=1, out=shares[step])
+        contests = np.empty((n_choices, 3 + DRAWS), self._index_type)
+        sources, done = np.empty(n_choices, self._index_type), 0
+        for group, paths in zip(learned.groups, self._learned_paths):
+            places = course.places(learned.members(group))
+            rows = self._with_rivals(paths, learned.counts[group], shares.take(places, axis=0).T)
+            np.stack(rows, axis=1, out=contests[done : done + len(places)])
+            sources[places] = np.arange(done, done + len(places), dtype=self._index_type)
+            done += len(places)
+        in_turn = (contests.take(sources[step], axis=0) for step in steps)
+        return (np.split(rows.T.astype(np.int64, order="C"), [2]) for rows in in_turn)
+
+    def _learn(self, contests: Iterator[list[np.ndarray]]) -> np.ndarray:
         """See each event once, by sampled softmax. Rivals are drawn by their odds, which cancel."""
-        random, width = np.random.default_rng(events.shape[1]), self._ranking.width
-        events = events.take(random.permutation(np.argsort(mix(*events))), axis=1)
-        weights = np.zeros(self.size + width, np.float32)
+        weights = np.zeros(self.size + self._ranking.width, np.float32)
         uses = np.zeros(self.size // WEIGHTS_PER_COUNTER, np.float32)
-        up_to, count_type = np.tri(width, dtype=np.float32), np.min_scalar_type(width)
-        for start in range(0, events.shape[1], TOKENS_PER_STEP):
-            choices, firsts = self._choices(events[:, start : start + TOKENS_PER_STEP])
-            running = up_to @ choices.odds.T
-            marks = random.random((DRAWS, 1, running.shape[1]), np.float32) * running[-1]
-            rivals = _remainder((running <= marks).view(np.uint8).sum(1, count_type), width)
-            cells = firsts[:, None] + np.vstack([choices.answers, rivals])
-            odds = np.exp(weights.take(cells).sum(axis=0))
-            pulls = odds / -odds.sum(axis=0)
-            pulls[0] += 1
+        for firsts, answers in contests:
             counters = firsts // WEIGHTS_PER_COUNTER
-            before = uses.take(counters)
+            before = uses.take(counters, mode="wrap")
             np.add.at(uses, counters.ravel(), np.float32(1))
-            slowness = DAMPING + uses.take(counters) - (1 - DECAY) * before
+            slowness = DAMPING + uses.take(counters, mode="wrap") - (1 - DECAY) * before
+            cells = firsts[:, None] + answers
+            odds = np.exp(np.add(*weights.take(cells, mode="wrap")))
+            pulls = odds / -odds.sum(axis=0)
+            pulls[0] += 1
             np.add.at(weights, cells.ravel(), ((RATE / slowness)[:, None] * pulls).ravel())
         return weights
 
+    def _log10_of(self, paths: _Paths) -> np.ndarray:
+        width, n_upper = self._ranking.width, 2 * paths.events.shape[1]
+        runs = (self._factors[firsts.astype(np.int64)] for firsts in paths.firsts)
+        odds, factors = (each.view(np.float32).reshape(-1, width) for each in runs)
+        odds[:n_upper] *= self._slot_odds(paths)
+        odds[n_upper:] *= self._ranking.odds(paths.digit_rows)
+        odds *= factors
+        right = odds.take(np.arange(0, odds.size, width) + paths.answers.astype(np.int64))
+        chances = right.astype(float) / (odds @ np.ones(width, np.float32))
+        return np.bincount(paths.tokens, np.log10(chances))
+
+    def _score(self, distinct: _Distinct, paths: Iterable[_Paths]) -> np.ndarray:
+        result = np.zeros(len(distinct.by_hash))
+        for group, logs in zip(distinct.groups, map(self._log10_of, paths)):
+            result[distinct.members(group)] = np.repeat(logs, distinct.counts[group])
+        return result
+
     def log10_chances(self, events: np.ndarray) -> np.ndarray:
         """The log10 probability of each event's word, with every softmax fully normalised."""
-        result, ones = np.zeros(events.shape[1]), np.ones(self._ranking.width, np.float32)
-        for start in range(0, len(result), TOKENS_PER_STEP):
-            chosen = slice(start, start + TOKENS_PER_STEP)
-            (tokens, _, answers, odds), firsts = self._choices(events[:, chosen])
-            for feature_firsts in firsts:
-                odds *= self._factors[feature_firsts]
-            chances = odds[np.arange(len(answers)), answers].astype(float) / (odds @ ones)
-            result[chosen] = np.bincount(tokens, np.log10(chances))
-        return result
+        distinct = _Distinct(events, self._ranking.width)
+        return self._score(distinct, self._paths(distinct))
+
+    def log10_learned(self) -> np.ndarray:
+        """The ``log10_chances`` of the training events, whose paths are known from learning."""
+        return self._score(self._learned, self._learned_paths)

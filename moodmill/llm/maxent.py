@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from moodmill.llm.ragged import ranges
+from moodmill.llm.ragged import offsets_of, remainder
 
 # How far back the slot of each feature lies: a bigram and two skips.
 FEATURES = (1, 2, 3)
@@ -36,8 +36,13 @@ class Tokens(NamedTuple):
 
     def before(self, name: str, distances: tuple[int, ...]) -> np.ndarray:
         """Per distance, the words or slots that far back. Before a text lie end tokens, or 0."""
-        values, places = getattr(self, name), ranges(0, self.counts)
-        return np.array([np.roll(values, back) * (places >= back) for back in distances])
+        values, starts = getattr(self, name), offsets_of(self.counts)[:-1]
+        earlier = np.empty((len(distances), len(values)), values.dtype)
+        for row, back in zip(earlier, distances):
+            row[back:] = values[:-back]
+            for place in range(back):
+                row[starts[self.counts > place] + place] = 0
+        return earlier
 
 
 def _aligned_like(weights: np.ndarray) -> np.ndarray:
@@ -76,17 +81,28 @@ class MaxEnt:
         weights[:], uses[:] = self.weights, self.uses
         return MaxEnt(self.biases, weights, uses)
 
-    def _choices(self, earlier: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The rows, softmax and right answer of the tokens' choices of class, then of slot."""
+    @cached_property
+    def _first_rows(self) -> np.ndarray:
+        """Per feature and earlier slot, the row of the first softmax. The others follow it."""
         width, n_rows = self.weights.shape[1], len(self.weights) // len(FEATURES)
-        histories = earlier * (width + 1)
-        # NumPy divides by a constant many times faster than it takes a remainder.
-        histories -= histories // (n_rows - width) * (n_rows - width)
-        histories += np.arange(len(FEATURES))[:, None] * n_rows
-        classes = slots // width
-        softmaxes = np.concatenate([np.full(len(slots), width), classes])
-        answers = np.concatenate([classes, slots - classes * width])
-        return np.tile(histories, 2) + softmaxes, softmaxes, answers
+        rows = np.arange(width**2) * (width + 1) % (n_rows - width)
+        return rows + np.arange(len(FEATURES))[:, None] * n_rows
+
+    def path(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The softmax and right answer of the tokens' choices of class, then of slot."""
+        width = self.weights.shape[1]
+        softmaxes, answers = np.empty((2, 2, len(slots)), np.int64)
+        softmaxes[0], softmaxes[1] = width, slots // width
+        answers[0], answers[1] = softmaxes[1], remainder(slots, width)
+        return softmaxes.ravel(), answers.ravel()
+
+    def _choices(self, earlier: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows of weights that each choice reads, and the ``path``."""
+        softmaxes, answers = self.path(slots)
+        rows = np.empty((len(FEATURES), 2, len(slots)), np.int64)
+        for first_rows, history, feature_rows in zip(self._first_rows, earlier, rows):
+            np.add(first_rows.take(history), softmaxes.reshape(2, -1), out=feature_rows)
+        return rows.reshape(len(FEATURES), -1), softmaxes, answers
 
     @cached_property
     def _factors(self) -> np.ndarray:
@@ -139,10 +155,11 @@ class MaxEnt:
             places = random.integers(TABLE_PLACES, size=(DRAWS, len(answers)), dtype=np.uint16)
             rivals = table.take(softmaxes * TABLE_PLACES + places)
             cells = rows[:, None] * width + np.vstack([answers, rivals])
-            odds = np.exp(weights.take(cells).sum(axis=0))
+            odds = np.exp(weights.take(cells, mode="wrap").sum(axis=0))
             pulls = odds / -odds.sum(axis=0)
             pulls[0] += 1
-            before = self.uses.take(rows)
+            before = self.uses.take(rows, mode="wrap")
             np.add.at(self.uses, rows.ravel(), 1.0)
-            slowness = (DAMPING + self.uses.take(rows) - (1 - DECAY) * before).astype(np.float32)
+            after = self.uses.take(rows, mode="wrap")
+            slowness = (DAMPING + after - (1 - DECAY) * before).astype(np.float32)
             np.add.at(weights, cells.ravel(), ((RATE / slowness)[:, None] * pulls).ravel())

@@ -8,6 +8,15 @@ import numpy as np
 PAIRS_PER_STEP = 100_000
 
 
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy masks bits, or divides by a constant, many times faster than it takes a remainder."""
+    if divisor & (divisor - 1) == 0:
+        return values & (divisor - 1)
+    whole = values // divisor
+    whole *= divisor
+    return np.subtract(values, whole, out=whole)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -3,9 +3,11 @@
 import math
 import pickle
 import random
+import time
 import zlib
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +15,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill.errors import InputError
-from moodmill.llm import lm_scoring, queries
+from moodmill.llm import lm_blocks, lm_scoring, lm_words, maxent, queries
 from moodmill.llm.lm_scoring import ModelSettings, fit_language_model
-from moodmill.llm.lm_words import Ranking, WordWeights, events_of
+from moodmill.llm.lm_words import Ranking, WordWeights, events_of, mix
 from moodmill.llm.maxent import MaxEnt, Tokens
+from moodmill.llm.shipping import Shipped
 from tests.handmade import read_rows, rows_of
 from tests.llm.handmade import ODD_TEXTS, prose, table
 
@@ -186,3 +189,97 @@ def test_the_digits_of_a_rank_share_out_the_mass_of_its_slot():
         tokens, _, answers, odds = ranking.choices(np.arange(len(own)) * 4 + slot)
         logs = np.log(odds[np.arange(len(odds)), answers] / odds.sum(axis=1))
         assert np.allclose(np.exp(np.bincount(tokens, logs)), own / own.sum())
+
+
+def test_busy_pairs_are_exact_without_sending_every_pair(spark, monkeypatch):
+    # Made-up texts of 120 busy words in any order, with pairs around the limit of 500 planted.
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(120)}" for _ in range(250)) for _ in range(320)]
+    texts += ["w1 w2"] * 1_100 + ["a b"] * 500 + ["b a"] * 501
+    settings = replace(SMALL, tokens_per_block=2_000)
+    model = fit_language_model(table(spark, "documents", enumerate(texts)), settings)
+    seen = [events_of(model.words.decode(rows)) for rows in model.texts.toArrow().to_batches()]
+    counts = Counter(mix(*np.hstack(seen)[1:3]).tolist())
+    expected = sorted([key, math.ceil(count / 500)] for key, count in counts.items() if count > 500)
+
+    sent, count_pairs = spark.sparkContext.accumulator(0), lm_blocks._count_pairs
+
+    def counting_rows(*arguments):
+        for batch in count_pairs(*arguments):
+            sent.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(lm_blocks, "_count_pairs", counting_rows)
+    texts, words = model.texts.coalesce(3), Shipped(spark, model.words)
+    blocks = lm_blocks.plan_blocks(texts, words, model.ranked, model.n_tokens, 2_000)
+    assert blocks.busy_pairs.T.tolist() == model.blocks.busy_pairs.T.tolist() == expected
+    assert 0 < sent.value < len(counts) / 10
+
+
+def test_fitting_leaves_no_shuffle_files_or_spare_counts(spark):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def leftovers():
+        shuffles = (path for folder in folders for path in folder.glob("*/shuffle_*.data"))
+        return {*shuffles, *shared.glob("token-counts-*")}
+
+    before = leftovers()
+    model = fit_language_model(table(spark, "documents", enumerate(echoing_texts())), SMALL)
+    # Spark removes shuffle files in the background.
+    deadline = time.monotonic() + 5
+    while leftovers() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not leftovers() - before
+    assert len(rows_of(model.score())) == 320
+
+
+def plain_word_chances(slot_model, ranking, seen, asked):
+    """Learn and score event by event, with no work shared between them."""
+    size, width = lm_words.WEIGHTS_PER_TOKEN * seen.shape[1], ranking.width
+
+    def choices(events):
+        slots, (codes, last, second, _) = events % width**2, events
+        upper = np.tile(np.arange(len(codes)), 2), *slot_model.odds(slots[1:], slots[0])
+        tokens, softmaxes, answers, odds = map(np.concatenate, zip(upper, ranking.choices(codes)))
+        keys = [mix(history[tokens], softmaxes) for history in (last, mix(last, second))]
+        return tokens, answers, odds, np.array(keys) % size
+
+    rng, step = np.random.default_rng(seen.shape[1]), maxent.TOKENS_PER_STEP
+    seen = seen[:, rng.permutation(np.argsort(mix(*seen)))]
+    weights, uses = np.zeros(size + width), np.zeros(size)
+    for start in range(0, seen.shape[1], step):
+        _, answers, odds, firsts = choices(seen[:, start : start + step])
+        running, counters = odds.cumsum(axis=1).T, firsts // lm_words.WEIGHTS_PER_COUNTER
+        marks = rng.random((maxent.DRAWS, 1, len(answers)), np.float32) * running[-1]
+        cells = firsts[:, None] + np.vstack([answers, (running <= marks).sum(axis=1) % width])
+        odds = np.exp(weights[cells].sum(axis=0))
+        pulls = np.eye(len(odds), 1) - odds / odds.sum(axis=0)
+        now = np.bincount(counters.ravel(), minlength=size)
+        rates = maxent.RATE / (maxent.DAMPING + now[counters] + maxent.DECAY * uses[counters])
+        np.add.at(weights, cells, rates[:, None] * pulls)
+        uses += now
+    tokens, answers, odds, firsts = choices(asked)
+    odds = odds * np.exp(weights[firsts[..., None] + np.arange(width)].sum(axis=0))
+    return np.bincount(tokens, np.log10(odds[np.arange(len(odds)), answers] / odds.sum(axis=1)))
+
+
+def test_equal_events_share_work_but_are_each_learned_from():
+    knots = np.arange(9) * 70
+    ranking = Ranking(4, np.append(np.zeros(8, int), knots), 1.0 * knots, 2.0 * knots)
+    slot_model = MaxEnt.untrained(np.ones((4, 4)), 128)
+    codes = np.array([code for code in range(70 * 16) if code < 8 or code % 16 >= 8])
+    events = codes[np.random.default_rng(8).zipf(1.5, (4, 30_000)) % len(codes)]
+    events[3] %= 16
+    weights = WordWeights(slot_model, ranking, events[:, :25_000])
+    expected = plain_word_chances(slot_model, ranking, events[:, :25_000], events)
+    assert np.allclose(weights.log10_chances(events), expected, atol=1e-5)
+    assert np.allclose(weights.log10_learned(), expected[:25_000], atol=1e-5)
+
+
+def test_parcels_keep_numbers_of_any_size():
+    small, large = np.array([[0, 0, 0], [1, 255, 256]]), np.array([[-5, 7], [2**40, 2**31]])
+    parcels = lm_blocks._compress(small, [0, 1]) + lm_blocks._compress(large)
+    rows, sizes = lm_blocks._expand(parcels + lm_blocks._compress(0 * small))
+    assert (rows == np.hstack([small, large, 0 * small])).all() and list(sizes) == [1, 2, 2, 3]
